@@ -1,0 +1,83 @@
+"""The outcome of a daily run: whether a day can be merged, and how much it reads and writes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetlake.functions import times
+from fleetlake.functions.values import is_kept
+from fleetlake.operators.rollup import MEASURES, measures
+
+OK, FAILED = "ok", "failed"
+
+# The labels that every run carries, and the environment of a run that names none.
+JOB_TYPE = "etl_daily"
+COMPONENT = "etl_cleaner"
+DEFAULT_ENV = "dev"
+
+
+def labels(env: str | None) -> dict[str, str]:
+    """A run's labels, by which its cost is attributed."""
+    return {"job_type": JOB_TYPE, "env": DEFAULT_ENV if env is None else env.lower(), "component": COMPONENT}
+
+
+def as_scan(readings: DataFrame) -> DataFrame:
+    """Typed readings in the form of a scan. A row's `bytes` are those of the two columns that the rollup reads."""
+    size = F.coalesce(F.octet_length("device_id"), F.lit(0)) + 8
+    return readings.select("dt", "device_id", "value", F.lit(False).alias("is_bad"), size.alias("bytes"))
+
+
+def tally(scan: DataFrame) -> DataFrame:
+    """The rollup and the figures of the run report, per day and device, from a single pass over the input."""
+    return scan.groupBy("dt", "device_id").agg(
+        *measures(F.when(is_kept("value"), F.col("value"))),
+        F.count_if("is_bad").alias("bad_lines"),
+        F.sum("bytes").alias("bytes"),
+    )
+
+
+def rollup_rows(tallies: DataFrame) -> DataFrame:
+    """The rows to merge: those of the devices with a kept reading."""
+    return tallies.where(F.col("count") > 0).select("device_id", "dt", *MEASURES)
+
+
+def day_outcomes(tallies: DataFrame) -> DataFrame:
+    """Per day with input: the `reason` why it fails, or else its `affected_rows` and `input_bytes`.
+
+    The update is unconditional, so a row counts as affected even if its figures stay the same.
+    """
+    bad_lines = F.sum("bad_lines")
+    without_id = F.sum(F.when(F.col("device_id").isNull(), F.col("count")))
+    reason = F.when(bad_lines > 0, F.format_string("bad lines: %d", bad_lines)).when(
+        without_id > 0, F.format_string("kept readings without device_id: %d", without_id)
+    )
+    return tallies.groupBy("dt").agg(
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.count_if(F.col("count") > 0)).alias("affected_rows"),
+        F.when(reason.isNull(), F.sum("bytes")).alias("input_bytes"),
+    )
+
+
+def resolve_launches(launches: DataFrame) -> DataFrame:
+    """Type each launch's settings. No date means yesterday in UTC; text that isn't a date gives null."""
+    setting = F.col("process_date")
+    yesterday = F.date_sub(times.utc_day("started_at"), 1)
+    day = F.when(setting.isNull() | (setting == ""), yesterday).otherwise(times.parse_date(setting))
+    return launches.withColumns({"process_date": day, "env": F.lower(F.coalesce("env", F.lit(DEFAULT_ENV)))})
+
+
+def launch_reports(launches: DataFrame, readings: DataFrame) -> DataFrame:
+    """The report of each launch. A day is evaluated once, however many launches ask for it."""
+    resolved = resolve_launches(launches).withColumnRenamed("process_date", "dt")
+    outcomes = day_outcomes(tally(as_scan(readings.join(resolved, "dt", "left_semi"))))
+    ok = F.col("dt").isNotNull() & F.col("reason").isNull()
+    return resolved.join(outcomes, "dt", "left").select(
+        "run_id",
+        F.col("dt").alias("process_date"),
+        "env",
+        F.when(ok, OK).otherwise(FAILED).alias("status"),
+        F.when(ok, F.coalesce("affected_rows", F.lit(0))).alias("affected_rows"),
+        F.lit(JOB_TYPE).alias("job_type"),
+        F.lit(COMPONENT).alias("component"),
+        F.format_string("%s-%s-%d", F.lit(JOB_TYPE), times.format_compact("started_at"), "run_id").alias("job_id"),
+        F.when(ok, F.coalesce("input_bytes", F.lit(0))).alias("input_bytes"),
+    )

@@ -1,0 +1,106 @@
+"""Folders on the cluster's shared file system, and scratch space there."""
+
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fleetlake.errors import SettingError
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute, normalised URI, so that two spellings of a folder compare equal."""
+    return _locate(spark, path)[1].toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside `folder`; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give `source` the new name `target`, creating the folders above it."""
+    file_system, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise SettingError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(configured or _until_exit(spark, tempfile.mkdtemp(prefix="fleetlake-")))
+    return configured or context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder on shared storage that lasts until the application ends."""
+    return _until_exit(spark, f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in a new scratch folder at which nothing exists yet."""
+    return f"{scratch_folder(spark, label)}/{label}"
+
+
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = _locate(spark, new_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return new_folder
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` to a scratch table and read them back.
+
+    This cuts the lineage in a way that survives the loss of executors. It also tells the planner the true
+    size, so it broadcasts the table only if it is small, and can otherwise split a skewed join with it.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, which is empty if nothing has been written to `path` yet."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_frame(spark, schema)
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, with the given schema."""
+    fields = StructType.fromDDL(schema)
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
+
+
+def local_frame(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:
+    """A few rows that the application already holds, as a DataFrame that needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields)
