@@ -34,6 +34,13 @@ class DayReport:
     processed_at: datetime
 
 
+def raise_if_failed(reports: Sequence[DayReport]) -> None:
+    """Raise `RunFailedError` if any of the days failed."""
+    failures = [f"{report.process_date} ({report.reason})" for report in reports if report.status == runs.FAILED]
+    if failures:
+        raise RunFailedError(f"not merged: {', '.join(failures)}")
+
+
 @dataclass(frozen=True)
 class DailyJob:
     """One launch of the daily job, with its clock `now`.
@@ -53,10 +60,9 @@ class DailyJob:
 
     def run(self, process_date: str | date | None = None) -> DayReport:
         """Merge one day, by default yesterday in UTC. Raise `RunFailedError` if it fails."""
-        (report,) = self.run_days([resolve_day(process_date, self.now)])
-        if report.status == runs.FAILED:
-            raise RunFailedError(f"{report.process_date} was not merged ({report.reason})")
-        return report
+        reports = self.run_days([resolve_day(process_date, self.now)])
+        raise_if_failed(reports)
+        return reports[0]
 
     def backfill(self, first: date, last: date) -> list[DayReport]:
         """Merge a range of days. Started again with the same `job_id`, it skips the days that it has merged."""

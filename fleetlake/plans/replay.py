@@ -1,19 +1,18 @@
 """Putting exported tables back into the form that the jobs work on: a lake, a stored summary, a stream."""
 
-from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.days import day_range
 from fleetlake.operators.lines import file_lines, lake_files
 from fleetlake.sources import storage
+from fleetlake.sources.inbox import read_inbox
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.summary import SummaryTable
 from fleetlake.sources.tables import read_table
-from fleetlake.streaming.runner import Runner, await_all, read_inbox
+from fleetlake.streaming.runner import Runner, StreamJob, await_all
 
 # The period that the queries replay unless told otherwise, one day in it, and the clock after its end.
 MONTH = tuple(day_range(date(2024, 1, 1), date(2024, 1, 31)))
@@ -50,7 +49,7 @@ def restored_summary(spark: SparkSession, folder: str) -> SummaryTable:
     return summary
 
 
-def stream_through(rows: DataFrame, start: Callable[[DataFrame, Runner], list[StreamingQuery]], instalments: int = 2) -> None:
+def stream_through(rows: DataFrame, job: StreamJob, instalments: int = 2) -> None:
     """Deliver all `rows` to a streaming job in instalments, stopping and restarting it after each.
 
     Rows are dealt by hash, so every instalment holds rows that are late.
@@ -63,4 +62,4 @@ def stream_through(rows: DataFrame, start: Callable[[DataFrame, Runner], list[St
     for name in storage.child_names(spark, waiting):
         if name.startswith("instalment="):
             storage.move(spark, f"{waiting}/{name}", f"{inbox}/{name.removeprefix('instalment=')}")
-            await_all(start(read_inbox(spark, inbox, rows.schema), Runner(f"{folder}/checkpoint")))
+            await_all(job.start(read_inbox(spark, inbox, rows.schema), Runner(f"{folder}/checkpoint")))

@@ -19,13 +19,13 @@ from fleetlake.streaming.presence import DeviceSessions, SilenceAlerts
 
 
 def _final_result(job, spark: SparkSession, folder: str, table: str) -> DataFrame:
-    replay.stream_through(read_table(spark, folder, table), job.start)
+    replay.stream_through(read_table(spark, folder, table), job)
     return job.read()
 
 
 def _stream_fed_lake(spark: SparkSession, folder: str, instalments: int) -> Lake:
     job = IngestStream(replay.new_lake(spark), scratch_path(spark, "receipts"))
-    replay.stream_through(read_table(spark, folder, "ingest_requests"), job.start, instalments)
+    replay.stream_through(read_table(spark, folder, "ingest_requests"), job, instalments)
     return job.lake
 
 

@@ -13,10 +13,13 @@ from fleetlake.days import required_days, try_parse_day
 from fleetlake.errors import SettingError
 from fleetlake.operators import lines as line_format
 from fleetlake.sources import storage
+from fleetlake.sources.inbox import read_inbox
 from fleetlake.sources.partitioned import STREAM_LOG, read_partitions
 
 Days = date | Iterable[date] | None
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -48,15 +51,15 @@ class Lake:
 
     def objects(self) -> DataFrame:
         """Every file below the root, strays included. Files are opened only if `content` is used."""
-        if not storage.exists(self.spark, self.root):
-            return storage.empty_frame(self.spark, schemas.OBJECTS)
-        root = storage.qualified(self.spark, self.root).rstrip("/")
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root)
-        return files.select(
-            F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-            F.col("modificationTime").alias("written_at"),
-            F.col("content").cast("string"),
-        )
+        return self._objects_below(self.root)
+
+    def files(self) -> DataFrame:
+        """The objects that are lake files, with their day as `dt`."""
+        return line_format.lake_files(self._objects_below(self.path), self.prefix)
+
+    def object_stream(self, max_files: int | None = None) -> DataFrame:
+        """The objects below the prefix as a stream, each once, including those that land later."""
+        return self._as_objects(read_inbox(self.spark, self.path, _BINARY_FILES, "binaryFile", max_files))
 
     def lines(self, days: Days) -> DataFrame:
         """The non-blank lines of the days, as `(dt, line)`."""
@@ -99,6 +102,19 @@ class Lake:
         writer = self._line_writer(lines.select("dt", "line").hint("rebalance", "dt"))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.path)
 
+    def _objects_below(self, folder: str) -> DataFrame:
+        if not storage.exists(self.spark, folder):
+            return storage.empty_frame(self.spark, schemas.OBJECTS)
+        return self._as_objects(self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder))
+
+    def _as_objects(self, binary_files: DataFrame) -> DataFrame:
+        root = storage.qualified(self.spark, self.root).rstrip("/")
+        return binary_files.select(
+            F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
+            F.col("modificationTime").alias("written_at"),
+            F.col("content").cast("string"),
+        )
+
     def _line_writer(self, lines: DataFrame) -> DataFrameWriter:
         # A line that itself ends in CR needs a CRLF after it, or its CR would be read as part of the line end.
         line = F.col("line")
@@ -129,7 +145,7 @@ class LakeUnion:
 
     def files(self) -> DataFrame:
         """The lake files of all the lakes, with their day."""
-        return _union(line_format.lake_files(lake.objects(), lake.prefix) for lake in self.lakes)
+        return _union(lake.files() for lake in self.lakes)
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

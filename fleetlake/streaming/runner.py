@@ -1,22 +1,11 @@
-"""Reading an inbox as a stream, and starting the queries that consume it."""
+"""Starting streaming queries and waiting for them."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
-
-
-def read_inbox(
-    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", max_files: int | None = None
-) -> DataFrame:
-    """The rows of the files that appear below `path`, each file once, at most `max_files` per micro-batch."""
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    # By default a file is passed over if it is a week older than the newest one seen.
-    return reader.option("maxFileAge", "36500d").load(path)
 
 
 @dataclass(frozen=True)
@@ -48,6 +37,13 @@ class Runner:
         return rows.writeStream.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/{name}")
 
 
+class StreamJob(Protocol):
+    """A job that consumes one stream."""
+
+    def start(self, rows: DataFrame, runner: Runner, /) -> list[StreamingQuery]:
+        """Start the job's queries."""
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
     try:
