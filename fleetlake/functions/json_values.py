@@ -45,9 +45,3 @@ def as_string(value: Column) -> Column:
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for any other type."""
     return F.when(is_numeric(value), value.try_cast("double"))
-
-
-def as_quoted_number(value: Column) -> Column:
-    """The double in a JSON string that holds a JSON number and nothing else; otherwise null."""
-    text = as_string(value)
-    return F.when(text.rlike(rf"^{NUMBER_TEXT}\z"), text.try_cast("double"))

@@ -16,6 +16,7 @@ LAST_MICROS = 253_402_300_800 * SECOND - 1
 DATE_TEXT = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIME_TEXT = rf"^({DATE_TEXT}[T ]{_HOURS_MINUTES}:[0-5]\d(?:\.\d+)?)(?:Z|[+-]{_HOURS_MINUTES})?\z"
+_EPOCH_TEXT = r"^-?\d{1,15}(?:\.\d{1,38})?(?:[eE][+-]?\d{1,3})?\z"
 
 
 def _zoneless_epoch() -> Column:
@@ -57,6 +58,16 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"^{DATE_TEXT}\z"), text.try_cast("date"))
 
 
+def begins_like_date(text: Column) -> Column:
+    """A cheap test that spares other text a failed cast, which costs an exception."""
+    return (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+
+
+def utc_wall_clock(text: Column) -> Column:
+    """The instant at which a UTC clock shows zoneless `text`, whose form the caller has checked; null if never."""
+    return F.timestamp_seconds((text.try_cast("timestamp_ntz") - _zoneless_epoch()).cast("decimal(18,6)"))
+
+
 def time_text_micros(text: Column) -> Column:
     """Epoch microseconds of ISO 8601 time text, or null.
 
@@ -64,18 +75,18 @@ def time_text_micros(text: Column) -> Column:
     an optional `Z` or `±HH:MM` (none means UTC). Spark's own cast is far more lenient, and would read
     zoneless text in the session's zone.
     """
-    wall_clock = F.regexp_extract(text, _TIME_TEXT, 1).try_cast("timestamp_ntz")
-    as_if_utc = F.timestamp_seconds((wall_clock - _zoneless_epoch()).cast("decimal(18,6)"))
+    as_if_utc = utc_wall_clock(F.regexp_extract(text, _TIME_TEXT, 1))
     sign = F.substring(text, -6, 1)
     minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
-    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    offset = F.when(text.endswith("Z"), 0).when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
     return F.unix_micros(as_if_utc) - offset * MINUTE
 
 
-def epoch_micros(number: Column) -> Column:
-    """Epoch microseconds of a decimal number of seconds, or of milliseconds if above 2e10 in magnitude."""
+def epoch_micros(text: Column) -> Column:
+    """Epoch microseconds of a number of seconds, or of milliseconds if above 2e10 in magnitude; else null."""
+    number = text.try_cast("decimal(24,9)")
     unit = F.when(F.abs(number) > 20_000_000_000, SECOND // 1000).otherwise(SECOND)
-    return F.round(number * unit).try_cast("long")
+    return F.when(text.rlike(_EPOCH_TEXT), F.round(number * unit).try_cast("long"))
 
 
 def instant_of(micros: Column) -> Column:
@@ -85,7 +96,7 @@ def instant_of(micros: Column) -> Column:
 
 def parse_time_text(text: Column) -> Column:
     """The instant that ISO 8601 time text names, or null. See `time_text_micros` for the form."""
-    return instant_of(time_text_micros(text))
+    return instant_of(F.when(begins_like_date(text), time_text_micros(text)))
 
 
 def _utc_text(instant: Column | str) -> Column:

@@ -66,7 +66,9 @@ def rounded_mean(value: Column | str) -> Column:
     scale = 2.0**-64
     scaled_sum = F.sum(other * scale)
 
-    total = ordinary_sum.cast("decimal(19,0)") * F.expr("0.001BD") + decimal_sum.try_cast("decimal(37,18)")
+    # With one digit to spare on both sides, the addition keeps all eighteen places.
+    spare = "decimal(37,18)"
+    total = (ordinary_sum.cast("decimal(19,0)") / 1000).cast(spare) + decimal_sum.try_cast(spare)
     return (
         F.when(count == 0, F.lit(None))
         .when(scaled_sum.isNull(), floor_div(ordinary_sum + 5 * count, 10 * count) / 100)

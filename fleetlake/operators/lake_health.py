@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions import json_values, times
+from fleetlake.functions import times
 from fleetlake.operators import lines as line_format
 from fleetlake.operators.components import connected_components
+from fleetlake.operators.parsing import with_json_views
 from fleetlake.sources import storage
 
 _SERVICE_NAME = r"^dt=[^/]*/metrics-(\d{8})T\d{6}Z-[0-9a-f]{8}\.jsonl\z"
@@ -81,15 +82,16 @@ def freshness(files: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def _column_type(value: Column) -> Column:
+def _narrowest_type(value: Column) -> Column:
     """The narrowest column type that holds one JSON value; null for JSON null."""
-    kind = json_values.json_type(value)
+    kind = F.schema_of_variant(value)
+    is_time = times.time_text_micros(value.cast("string")).isNotNull()
     return (
-        F.when(F.schema_of_variant(value) == "BIGINT", "bigint")
-        .when(kind == "number", "double")
-        .when(kind == "object", "struct")
-        .when(times.parse_time_text(json_values.as_string(value)).isNotNull(), "timestamp")
-        .when(kind != "null", kind)
+        F.when(kind == "STRING", F.when(times.begins_like_date(value.cast("string")) & is_time, "timestamp").otherwise("string"))
+        .when(kind.startswith("DECIMAL"), "double")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind.startswith("OBJECT"), "struct")
+        .when(kind != "VOID", F.lower(kind))
     )
 
 
@@ -100,18 +102,27 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     Spark's own inference would let bad lines add fields, and takes bare dates and years for timestamps.
     """
     good = line_format.parse_lines(lines).where(line_format.is_good())
-    fields = good.select(F.explode_outer("all_fields").alias("field", "content")).where(F.col("field") != "dt")
-    seen = fields.select("field", _column_type(F.col("content")).alias("type")).distinct()
-    types = F.sort_array(F.collect_set("type"))
+    # The usual line needn't be parsed to know its types.
+    usual = (
+        F.col("is_plain")
+        & ~times.begins_like_date(F.col("reading.device_id"))
+        & F.substring_index("line", ":", -1).contains(".")
+    )
+    viewed = with_json_views(good.withColumn("other", F.when(~usual, F.col("line"))), "other", fields="map<string, variant>")
+    field_types = F.coalesce(
+        F.transform_values("fields", lambda _, value: _narrowest_type(value)),
+        F.expr("map('device_id', 'string', 'ts', 'timestamp', 'value', 'double')"),
+    )
+    seen = viewed.select(F.explode(field_types).alias("field", "type")).where(F.col("field") != "dt")
     data_type = (
-        F.when(F.array_size(types) == 1, types[0])
-        .when(types == F.lit(["bigint", "double"]), "double")
+        F.when(F.count("type") == 1, F.min("type"))
+        .when(F.every(F.col("type").isin("bigint", "double")), "double")
         .otherwise("string")
     )
     from_path = storage.local_frame(
         lines.sparkSession, [{"field": "dt", "data_type": dict(lines.dtypes)["dt"]}], "field string, data_type string"
     )
-    return seen.groupBy("field").agg(data_type.alias("data_type")).unionByName(from_path)
+    return seen.distinct().groupBy("field").agg(data_type.alias("data_type")).unionByName(from_path)
 
 
 def gateway_groups(files: DataFrame) -> DataFrame:

@@ -15,7 +15,13 @@ from fleetlake.operators.parsing import with_json_views, with_settled_column
 
 DEFAULT_PREFIX = "raw"
 READING_FIELDS = ("device_id", "ts", "value")
-UNTYPED_READING = "struct<device_id: variant, ts: variant, value: variant>"
+
+# A line exactly as ingest writes it, if the id needs no escapes.
+_PLAIN_LINE = (
+    r'^\{"device_id":"[^"\\\x00-\x1f]*+",'
+    rf'"ts":"{times.DATE_TEXT}T\d\d:\d\d:\d\d(?:\.\d++)?\+00:00",'
+    rf'"value":{json_values.NUMBER_TEXT}\}}\z'
+)
 
 
 def key_below(prefix: str) -> Column:
@@ -53,22 +59,42 @@ def file_lines(files: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `reading`, the typed fields of each `line`, which is null unless the line is good.
 
-    `all_fields` maps every top-level name in the line to its untyped value.
+    Nearly all lines are as ingest writes them, which `is_plain` tells. Their fields are cut out by position, in
+    half the time that parsing takes, and only the others go through the JSON parser.
     """
-    viewed = with_json_views(lines, "line", declared=UNTYPED_READING, all_fields="map<string, variant>")
-    declared, typed = F.col("declared"), F.col("reading")
-    converted = viewed.withColumn("ts_text", json_values.as_string(declared["ts"])).withColumn(
+    line, is_plain = F.col("line"), F.col("is_plain")
+    sorted_out = lines.withColumn("is_plain", line.rlike(_PLAIN_LINE)).withColumn("_foreign", F.when(~is_plain, line))
+    both = _with_parsed_reading(sorted_out, "_foreign").withColumn("_cut", F.when(is_plain, _cut_out_reading(line)))
+    reading = F.when(F.col("_cut.ts").isNotNull(), F.col("_cut")).otherwise(F.col("reading"))
+    return with_settled_column(both, "reading", reading).select(*lines.columns, "reading", "is_plain")
+
+
+def _cut_out_reading(plain_line: Column) -> Column:
+    device_id = F.substring_index(F.substring_index(plain_line, '"', 4), '"', -1)
+    wall_clock = F.substring_index(F.substring_index(plain_line, '"', -4), "+", 1)
+    value = F.substring_index(F.substring_index(plain_line, ":", -1), "}", 1)
+    return F.struct(
+        device_id.alias("device_id"),
+        times.utc_wall_clock(wall_clock).alias("ts"),
+        value.try_cast("double").alias("value"),
+    )
+
+
+def _with_parsed_reading(lines: DataFrame, text: str) -> DataFrame:
+    viewed = with_json_views(lines, text, _untyped="struct<device_id: variant, ts: variant, value: variant>")
+    untyped, typed = F.col("_untyped"), F.col("reading")
+    converted = viewed.withColumn("_ts_text", json_values.as_string(untyped["ts"])).withColumn(
         "reading",
         F.struct(
-            json_values.as_string(declared["device_id"]).alias("device_id"),
-            times.parse_time_text(F.col("ts_text")).alias("ts"),
-            json_values.as_number(declared["value"]).alias("value"),
+            json_values.as_string(untyped["device_id"]).alias("device_id"),
+            times.parse_time_text(F.col("_ts_text")).alias("ts"),
+            json_values.as_number(untyped["value"]).alias("value"),
         ),
     )
-    good = declared.isNotNull()
+    good = untyped.isNotNull()
     for field in READING_FIELDS:
-        good &= typed[field].isNotNull() | json_values.is_nothing(declared[field])
-    return with_settled_column(converted, "reading", F.when(good, typed)).drop("declared", "ts_text")
+        good &= typed[field].isNotNull() | json_values.is_nothing(untyped[field])
+    return converted.withColumn("reading", F.when(good, typed))
 
 
 def is_good() -> Column:

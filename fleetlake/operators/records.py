@@ -83,7 +83,10 @@ def last_reading_before_error(records: DataFrame, readings: DataFrame, within: i
     at = F.unix_micros("ts").alias("at")
     errors = readable(records.where(F.col("status") == "error")).select("record_id", "device_id", at)
     candidates = timed(clean(readings)).select("device_id", at, "value")
-    return latest_before(errors, candidates, "device_id", "at", "value", within).select(
+    matched = latest_before(
+        errors, candidates, probe_id="record_id", key="device_id", moment="at", payload="value", within=within
+    )
+    return matched.select(
         "record_id",
         "device_id",
         F.timestamp_micros("at").alias("error_ts"),
@@ -99,15 +102,17 @@ def escalations(events: DataFrame, within: int = DAY) -> DataFrame:
     mirror: complementing the bits of times and ids reverses their order.
     """
     mirrored_time = F.bitwise_not(F.unix_micros("ts")).alias("mirrored")
-    warnings = events.where(F.col("status") == "warn").select("record_id", "device_id", "ts", mirrored_time)
+    warnings = events.where(F.col("status") == "warn").select("record_id", "device_id", mirrored_time)
     errors = events.where(F.col("status") == "error").select(
         "device_id", mirrored_time, F.bitwise_not("record_id").alias("mirrored_id")
     )
-    matched = latest_before(warnings, errors, "device_id", "mirrored", "mirrored_id", within)
+    matched = latest_before(
+        warnings, errors, probe_id="record_id", key="device_id", moment="mirrored", payload="mirrored_id", within=within
+    )
     return matched.where(F.col("match").isNotNull()).select(
         F.col("record_id").alias("warn_id"),
         "device_id",
-        F.col("ts").alias("warn_ts"),
+        F.timestamp_micros(F.bitwise_not("mirrored")).alias("warn_ts"),
         F.bitwise_not("match.mirrored_id").alias("error_id"),
         F.timestamp_micros(F.bitwise_not("match.mirrored")).alias("error_ts"),
     )

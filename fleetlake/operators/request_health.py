@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions import json_values, times
 from fleetlake.functions.times import SECOND, floor_div
 from fleetlake.operators.lines import READING_FIELDS
-from fleetlake.operators.requests import EMPTY, INVALID, accepted_readings, flatten, is_accepted
+from fleetlake.operators.requests import EMPTY, INVALID, accepted_readings, decode, flatten, is_accepted
 from fleetlake.operators.sequences import Sequences, values_at_ranks
 from fleetlake.sources.storage import materialize
 
@@ -15,15 +15,13 @@ def _fault(pos: Column, field: str, error: Column | str) -> Column:
     return F.struct(pos.alias("pos"), F.lit(field).alias("field"), F.lit(error).alias("error"))
 
 
-def _element_faults(element: Column, pos: Column) -> Column:
-    reading = F.col("readings")[pos]
-    field_faults = [
-        F.when(reading[name].isNull(), _fault(pos, name, F.when(element[name].isNull(), "missing").otherwise(INVALID)))
-        for name in READING_FIELDS
-    ]
-    return F.when(element.isNull(), F.array(_fault(pos, "reading", INVALID))).otherwise(
-        F.array_compact(F.array(*field_faults))
-    )
+def _element_faults(fields: Column, pos: Column) -> Column:
+    def field_fault(name: str) -> Column:
+        error = F.when(F.map_contains_key(fields, name), INVALID).otherwise("missing")
+        return F.when(F.col("readings")[pos][name].isNull(), _fault(pos, name, error))
+
+    field_faults = F.array_compact(F.array(*map(field_fault, READING_FIELDS)))
+    return F.when(fields.isNull(), F.array(_fault(pos, "reading", INVALID))).otherwise(field_faults)
 
 
 def rejections(validated: DataFrame) -> DataFrame:
@@ -38,11 +36,13 @@ def rejections(validated: DataFrame) -> DataFrame:
     faults = (
         F.when(~F.col("is_object"), whole("body", INVALID))
         .when(~F.col("has_metrics"), whole("metrics", "missing"))
-        .when(F.col("metrics").isNull(), whole("metrics", INVALID))
+        .when(F.col("all_fields").isNull(), whole("metrics", INVALID))
         .when(F.col("status") == EMPTY, whole("metrics", EMPTY))
-        .otherwise(F.flatten(F.transform("metrics", _element_faults)))
+        .otherwise(F.flatten(F.transform("all_fields", _element_faults)))
     )
-    return validated.where(~is_accepted()).select("batch_id", "received_at", "body", faults.alias("faults"))
+    # Decoding the few rejected bodies again is cheaper than keeping these details for every request.
+    rejected = validated.where(~is_accepted()).select("batch_id", "received_at", "body", "status", "readings")
+    return decode(rejected).select("batch_id", "received_at", "body", faults.alias("faults"))
 
 
 def fault_rows(rejected: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ same code serves tables and streams.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions import json_values, times
+from fleetlake.functions import times
+from fleetlake.functions.json_values import NUMBER_TEXT
 from fleetlake.functions.values import is_finite
-from fleetlake.operators.lines import DEFAULT_PREFIX, READING_FIELDS, UNTYPED_READING
+from fleetlake.operators.lines import DEFAULT_PREFIX, READING_FIELDS
 from fleetlake.operators.parsing import with_json_views, with_settled_column
 
 OK, EMPTY, INVALID = "ok", "empty", "invalid"
@@ -21,8 +22,8 @@ def decode(requests: DataFrame) -> DataFrame:
 
     - `is_object`: the body is exactly one strict JSON object;
     - `has_metrics`: that object has a field `metrics`, of any type;
-    - `metrics`: the three declared fields of each element, untyped; null unless the field is an array;
-    - `all_fields`: the same elements as maps that include the undeclared fields.
+    - `metrics`: the text of the three declared fields of each element; null unless the field is an array;
+    - `all_fields`: the same elements as maps from every name to its untyped value.
 
     An element that isn't an object is null in both arrays.
     """
@@ -30,7 +31,8 @@ def decode(requests: DataFrame) -> DataFrame:
         requests,
         "body",
         outline="struct<metrics: variant>",
-        declared=f"struct<metrics: array<{UNTYPED_READING}>>",
+        # Only a JSON string converts to binary, which keeps the id 7 apart from the id "7".
+        declared="struct<metrics: array<struct<device_id: binary, ts: string, value: string>>>",
         complete="struct<metrics: array<map<string, variant>>>",
     )
     return viewed.select(
@@ -44,13 +46,11 @@ def decode(requests: DataFrame) -> DataFrame:
 
 def _convert(element: Column) -> Column:
     ts, value = element["ts"], element["value"]
-    micros = F.when(json_values.is_string(ts), times.time_text_micros(ts.try_cast("string"))).when(
-        json_values.is_numeric(ts), times.epoch_micros(ts.try_cast("decimal(24,9)"))
-    )
+    micros = F.when(times.begins_like_date(ts), times.time_text_micros(ts)).otherwise(times.epoch_micros(ts))
     return F.struct(
-        json_values.as_string(element["device_id"]).alias("device_id"),
+        element["device_id"].cast("string").alias("device_id"),
         micros.alias("micros"),
-        F.coalesce(json_values.as_number(value), json_values.as_quoted_number(value)).alias("value"),
+        F.when(value.rlike(rf"^{NUMBER_TEXT}\z"), value.try_cast("double")).alias("value"),
     )
 
 
@@ -65,8 +65,8 @@ def _check_ranges(converted: Column) -> Column:
 def coerce(decoded: DataFrame) -> DataFrame:
     """Add `readings`: the elements of `metrics` with typed fields, each null where it is missing or invalid.
 
-    `device_id` must be a string. `ts` may be time text or an epoch number. `value` may be a finite number,
-    quoted or not.
+    `device_id` must be a string. `ts` is time text or an epoch number, and `value` a finite number. Either
+    number may be quoted.
     """
     readings = F.transform(F.transform("metrics", _convert), _check_ranges)
     return with_settled_column(decoded, "readings", readings)
@@ -112,13 +112,8 @@ def accepted_readings(validated: DataFrame) -> DataFrame:
 
 def batch_key(prefix: str = DEFAULT_PREFIX) -> Column:
     """A request's logical name in the lake. The suffix comes from `batch_id`, so a retry gives the same name."""
-    return F.format_string(
-        "%s/dt=%s/metrics-%s-%s.jsonl",
-        F.lit(prefix),
-        arrival_day().cast("string"),
-        times.format_compact("received_at"),
-        F.substring(F.md5("batch_id"), 1, 8),
-    )
+    name = F.concat_ws("-", F.lit("metrics"), times.format_compact("received_at"), F.substring(F.md5("batch_id"), 1, 8))
+    return F.concat(F.lit(f"{prefix}/dt="), arrival_day().cast("string"), F.lit("/"), name, F.lit(".jsonl"))
 
 
 def receipts(validated: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:

@@ -40,6 +40,7 @@ def _with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     cuts = (
         rows.select(*key, position.alias("_cut"), uniform_hash(*key, *order).alias("_lot"))
         .where(F.col("_lot") < 1 / slice_rows(rows))
+        .distinct()
         .orderBy("_lot", *key, "_cut")
         .limit(MAX_CUTS)
         .groupBy(*key)
@@ -69,13 +70,23 @@ def _last_or_null(column: str) -> Column:
 
 
 class Sequences:
-    """Rows grouped by `key` and ordered by `order`. Together these must be non-null and identify a row."""
+    """Rows grouped by `key` and ordered by `order`, none of which may be null.
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-        self._columns = rows.columns
+    Rows that agree in all of these must be merged into one by giving `merge`, the aggregates that make up the
+    other columns besides their number, `copies`. Merging begins before the shuffle, so even countless copies of
+    one row do no harm.
+    """
+
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], merge: Sequence[Column] | None = None
+    ) -> None:
+        # Slicing comes first so that the repairs, which need only the keys that are cut, merge only those again.
+        self._sliced = _with_slices(rows, key, order)
+        if merge is not None:
+            self._sliced = self._sliced.groupBy(*key, _SLICE, *order).agg(F.count("*").alias("copies"), *merge)
+        self._columns = [name for name in self._sliced.columns if name != _SLICE]
         self._key = list(key)
         self._order = list(order)
-        self._sliced = _with_slices(rows, key, order)
         self._slice_key = [*key, _SLICE]
         self._whole_slice = Window.partitionBy(*self._slice_key)
         self._within_slice = self._whole_slice.orderBy(*order)
@@ -194,8 +205,7 @@ def values_at_ranks(
     `ranks` maps the size to positions in ascending order, counting from 1. Equal values are counted before
     anything is sorted, and unlike Spark's `percentile` no task ever holds all the values of a key.
     """
-    tallies = rows.groupBy(*key, value).agg(F.count("*").alias("_copies"))
-    ranked = Sequences(tallies, key, [value]).with_running_sum(F.col("_copies"), "_last_rank", "size")
+    ranked = Sequences(rows, key, [value], merge=[]).with_running_sum(F.col("copies"), "_last_rank", "size")
     picks = (
         F.min(F.when(F.col("_last_rank") >= rank, F.col(value))).alias(name)
         for name, rank in ranks(F.col("size")).items()
@@ -203,21 +213,19 @@ def values_at_ranks(
     return ranked.groupBy(*key, "size").agg(*picks)
 
 
-def latest_before(probes: DataFrame, events: DataFrame, key: str, moment: str, payload: str, within: int) -> DataFrame:
-    """An as-of join: add to each probe the `match`, the latest event of its key strictly before it.
+def latest_before(
+    probes: DataFrame, events: DataFrame, *, probe_id: str, key: str, moment: str, payload: str, within: int
+) -> DataFrame:
+    """An as-of join: give each probe the `match`, the latest event of its key strictly before it.
 
-    `moment` is an integer column of both sides. `match` is a struct of that event's moment and payload, ties
-    going to the greatest payload; it is null if there is no event `within` that distance. The two sides are
-    merged into one sequence instead of being joined, so the work is linear however dense they are. The
-    probes' columns must be non-null and tell the probes apart.
+    `moment` and the unique `probe_id` are integer columns. `match` is a struct of the event's moment and
+    payload, ties going to the greatest payload; it is null if there is no event `within` that distance. The two
+    sides are merged into one sequence instead of being joined, so the work is linear however dense they are.
     """
-    others = [name for name in probes.columns if name not in (key, moment)]
-    greatest = events.groupBy(key, moment).agg(F.max(payload).alias(payload))
-    tagged_probes = probes.withColumns({"_is_event": F.lit(False), "_tie": F.xxhash64(moment, *others)})
-    tagged_events = greatest.select(
-        key, moment, F.lit(True).alias("_is_event"), F.lit(0).alias("_tie"), F.struct(moment, payload).alias("_event")
-    )
-    merged = tagged_probes.unionByName(tagged_events, allowMissingColumns=True)
-    matched = Sequences(merged, [key], [moment, "_is_event", "_tie"]).with_running_max(F.col("_event"), "match")
+    asked = probes.select(key, moment, F.lit(False).alias("_is_event"), F.col(probe_id))
+    offered = events.select(key, moment, F.lit(True).alias("_is_event"), F.lit(0).alias(probe_id), payload)
+    both = asked.unionByName(offered, allowMissingColumns=True)
+    sequences = Sequences(both, [key], [moment, "_is_event", probe_id], merge=[F.max(payload).alias(payload)])
+    matched = sequences.with_running_max(F.when(F.col("_is_event"), F.struct(moment, payload)), "match")
     near = F.col(moment) - F.col("match")[moment] <= within
-    return matched.where(~F.col("_is_event")).select(*probes.columns, F.when(near, F.col("match")).alias("match"))
+    return matched.where(~F.col("_is_event")).select(probe_id, key, moment, F.when(near, F.col("match")).alias("match"))

@@ -33,14 +33,8 @@ def hourly_downsample(readings: DataFrame) -> DataFrame:
 
 def _steps(readings: DataFrame) -> DataFrame:
     """One point per device and instant, valued at the mean of its plausible readings, and the point after it."""
-    points = (
-        timed(readings)
-        .where(is_plausible("value"))
-        .select("device_id", F.unix_micros("ts").alias("at"), "value")
-        .groupBy("device_id", "at")
-        .agg(F.avg("value").alias("value"))
-    )
-    return Sequences(points, ["device_id"], ["at"]).with_neighbours(
+    plausible = timed(readings).where(is_plausible("value")).withColumn("at", F.unix_micros("ts"))
+    return Sequences(plausible, ["device_id"], ["at"], merge=[F.avg("value").alias("value")]).with_neighbours(
         lambda window: {"next_at": F.lead("at").over(window), "next_value": F.lead("value").over(window)}, after=1
     )
 
@@ -99,9 +93,8 @@ def daily_percentiles(readings: DataFrame, percents: tuple[int, ...] = (5, 50, 9
 
 def stuck_runs(readings: DataFrame, min_length: int = 5) -> DataFrame:
     """Stretches of at least `min_length` consecutive kept readings in which a device repeats one value."""
-    distinct = timed(clean(readings)).select("device_id", "ts", "value").distinct()
-    runs = Sequences(distinct, ["device_id"], ["ts", "value"]).runs("value", min_length=min_length)
-    return runs.select(
+    distinct = Sequences(timed(clean(readings)), ["device_id"], ["ts", "value"], merge=[])
+    return distinct.runs("value", min_length=min_length).select(
         "device_id",
         F.col("first").alias("start_ts"),
         F.col("last").alias("end_ts"),
@@ -112,15 +105,11 @@ def stuck_runs(readings: DataFrame, min_length: int = 5) -> DataFrame:
 
 def negative_episodes(readings: DataFrame) -> DataFrame:
     """Stretches of consecutive instants at which a device reported a negative value, and when it recovered."""
-    points = (
-        timed(readings)
-        .where(is_number("value"))
-        .groupBy("device_id", "ts")
-        .agg(F.min("value").alias("min_val"))
-        .withColumn("negative", F.col("min_val") < 0)
-    )
-    runs = Sequences(points, ["device_id"], ["ts"]).runs("negative", lowest=["min_val"])
-    return runs.where("negative").select(
+    lowest = F.min("value")
+    merge = [lowest.alias("min_val"), (lowest < 0).alias("negative")]
+    points = Sequences(timed(readings).where(is_number("value")), ["device_id"], ["ts"], merge)
+    episodes = points.runs("negative", lowest=["min_val"]).where("negative")
+    return episodes.select(
         "device_id",
         F.col("first").alias("start_ts"),
         F.col("last").alias("end_ts"),
@@ -132,7 +121,7 @@ def negative_episodes(readings: DataFrame) -> DataFrame:
 
 def spikes(readings: DataFrame, baseline: int = 20, max_z: float = 4.0) -> DataFrame:
     """Readings more than `max_z` standard deviations from the mean of the `baseline` readings before them."""
-    distinct = timed(readings).where(is_plausible("value")).select("device_id", "ts", "value").distinct()
+    distinct = Sequences(timed(readings).where(is_plausible("value")), ["device_id"], ["ts", "value"], merge=[])
 
     def recent(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(-baseline, -1)
@@ -143,9 +132,8 @@ def spikes(readings: DataFrame, baseline: int = 20, max_z: float = 4.0) -> DataF
         }
 
     return (
-        Sequences(distinct, ["device_id"], ["ts", "value"])
-        .with_neighbours(recent, before=baseline)
+        distinct.with_neighbours(recent, before=baseline)
         .withColumn("z", F.try_divide(F.col("value") - F.col("baseline_mean"), "baseline_sd"))
         .where((F.col("seen") == baseline) & (F.abs("z") > max_z))
-        .drop("seen")
+        .drop("seen", "copies")
     )

@@ -14,14 +14,14 @@ from fleetlake.functions.values import rounded_mean
 from fleetlake.jobs.daily import DailyJob
 from fleetlake.jobs.environment import Environment
 from fleetlake.operators import fleet, merge, rollup, runs
-from fleetlake.operators.lines import file_lines
+from fleetlake.operators.lines import file_lines, lake_files
 from fleetlake.plans import replay, sql_parts
 from fleetlake.plans.replay import CLOCK, DAY, MONTH
 from fleetlake.plans.sql_parts import KEPT, LAUNCHES, LINES, READINGS, REQUESTS, SUMMARY
 from fleetlake.sources.raw import RawSource, RawTable
 from fleetlake.sources.storage import materialize, scratch_folder, scratch_path
 from fleetlake.sources.summary import SummaryTable
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_for_parsing, read_table
 
 log = logging.getLogger(__name__)
 
@@ -135,9 +135,8 @@ QUALIFY processed_at = max(processed_at) OVER (PARTITION BY run_no, device_id)
 
 def daily_etl_catch_up(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Merge the days whose summary is missing or older than one of their files, and return the whole summary."""
-    files = replay.exported_files(spark, folder)
-    job = _job(replay.restored_lake(files), replay.restored_summary(spark, folder), now)
-    job.catch_up(files)
+    job = _job(replay.restored_lake(replay.exported_files(spark, folder)), replay.restored_summary(spark, folder), now)
+    job.catch_up(lake_files(read_table(spark, folder, "lake_objects")))
     return job.summary.read()
 
 
@@ -156,7 +155,7 @@ def requests_to_summary(spark: SparkSession, folder: str, env: str = runs.DEFAUL
     """The whole flow in one environment: requests into its lake, and every arrival day into its summary."""
     environment = Environment(spark, scratch_folder(spark, "environments"), env)
     environment.summary.replace(_summary(spark, folder))
-    environment.load(read_table(spark, folder, "ingest_requests"), now)
+    environment.load(read_for_parsing(spark, folder, "ingest_requests"), now)
     return environment.summary.read()
 
 

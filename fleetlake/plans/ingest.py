@@ -12,11 +12,11 @@ from fleetlake.operators import lines, records, request_health, requests, rollup
 from fleetlake.plans import replay, sql_parts
 from fleetlake.plans.sql_parts import KEPT, RECORDS, REQUESTS, TIMED
 from fleetlake.sources.storage import read_parquet, scratch_path
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_for_parsing, read_table
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ingest_requests")
+    return read_for_parsing(spark, folder, "ingest_requests")
 
 
 def _validated(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +119,7 @@ SELECT record_id, ts AS sent, {sql_parts.lake_time(sql_parts.time_text("ts"))} A
 
 def arrival_day(spark: SparkSession, folder: str) -> DataFrame:
     """The partition of each request: the UTC day on which it arrived."""
-    return _requests(spark, folder).select("batch_id", requests.arrival_day().alias("dt"))
+    return read_table(spark, folder, "ingest_requests").select("batch_id", requests.arrival_day().alias("dt"))
 
 
 ARRIVAL_DAY_SQL = f"WITH {REQUESTS} SELECT batch_id, dt FROM documents"
@@ -127,7 +127,7 @@ ARRIVAL_DAY_SQL = f"WITH {REQUESTS} SELECT batch_id, dt FROM documents"
 
 def batch_key(spark: SparkSession, folder: str) -> DataFrame:
     """The name under which each request is filed if it is accepted."""
-    return _requests(spark, folder).select("batch_id", requests.batch_key().alias("key"))
+    return read_table(spark, folder, "ingest_requests").select("batch_id", requests.batch_key().alias("key"))
 
 
 BATCH_KEY_SQL = f"WITH {REQUESTS} SELECT batch_id, {_KEY} AS key FROM documents"

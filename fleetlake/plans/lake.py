@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetlake.days import PLACEHOLDER_DAY, day_range
 from fleetlake.jobs import maintenance
 from fleetlake.operators import lake_health
-from fleetlake.operators.lines import file_lines
+from fleetlake.operators.lines import file_lines, lake_files
 from fleetlake.plans import replay
 from fleetlake.plans.sql_parts import FILES, LINES, READINGS, SUMMARY, time_text
 from fleetlake.sources.lake import Lake
@@ -182,7 +182,8 @@ LAKE_COMPACTION_SQL = f"WITH {LINES} SELECT dt, line FROM split_lines"
 
 def summary_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, whether the summary has caught up with the lake's files."""
-    return lake_health.freshness(replay.exported_files(spark, folder), read_table(spark, folder, "daily_summary"))
+    files = lake_files(read_table(spark, folder, "lake_objects"))
+    return lake_health.freshness(files, read_table(spark, folder, "daily_summary"))
 
 
 SUMMARY_FRESHNESS_SQL = f"""

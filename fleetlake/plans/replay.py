@@ -11,7 +11,7 @@ from fleetlake.sources import storage
 from fleetlake.sources.inbox import read_inbox
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.summary import SummaryTable
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_for_parsing, read_table
 from fleetlake.streaming.runner import Runner, StreamJob, await_all
 
 # The period that the queries replay unless told otherwise, one day in it, and the clock after its end.
@@ -22,7 +22,7 @@ CLOCK = datetime(2024, 2, 1, 2, tzinfo=UTC)
 
 def exported_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lake files among the exported objects."""
-    return lake_files(read_table(spark, folder, "lake_objects"))
+    return lake_files(read_for_parsing(spark, folder, "lake_objects"))
 
 
 def new_lake(spark: SparkSession) -> Lake:

@@ -35,7 +35,7 @@ def rounded_mean(value: str = "value") -> str:
     return f"""
         CASE WHEN max({value}) < 1e18
         THEN CAST((sum({billionths}) + 5000000 * count({value})) // (10000000 * count({value})) AS DOUBLE) / 100
-        ELSE round(fsum({value}) / count({value}), 2)
+        ELSE round((sum(if({value} < 1e18, 0, {value})) + fsum(if({value} < 1e18, {value}, 0))) / count({value}), 2)
         END"""
 
 

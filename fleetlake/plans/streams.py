@@ -11,7 +11,7 @@ from fleetlake.plans.replay import MONTH
 from fleetlake.plans.sql_parts import KEPT, LINES, READINGS, RECORDS, REQUESTS, TIMED
 from fleetlake.sources.lake import Lake, LakeUnion
 from fleetlake.sources.storage import scratch_path
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_for_parsing, read_table
 from fleetlake.streaming.aggregates import IngestHealth, LatestReadings, LiveSummary, SlidingFleetStats
 from fleetlake.streaming.alerts import RangeAlerts, WarningEscalations
 from fleetlake.streaming.ingest import ColumnarCopy, DistinctReadings, IngestStream
@@ -19,13 +19,13 @@ from fleetlake.streaming.presence import DeviceSessions, SilenceAlerts
 
 
 def _final_result(job, spark: SparkSession, folder: str, table: str) -> DataFrame:
-    replay.stream_through(read_table(spark, folder, table), job)
+    replay.stream_through(read_for_parsing(spark, folder, table), job)
     return job.read()
 
 
 def _stream_fed_lake(spark: SparkSession, folder: str, instalments: int) -> Lake:
     job = IngestStream(replay.new_lake(spark), scratch_path(spark, "receipts"))
-    replay.stream_through(read_table(spark, folder, "ingest_requests"), job, instalments)
+    replay.stream_through(read_for_parsing(spark, folder, "ingest_requests"), job, instalments)
     return job.lake
 
 

@@ -111,6 +111,6 @@ class KeyedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Range partitioning spreads a large partition over many tasks and gives its files disjoint key ranges,
         # so Parquet's statistics let a lookup by key skip most of them.
-        checked = merge.require(storage.empty_frame(self.spark, self.schema).unionByName(rows), self.required)
+        checked = merge.require(rows.select(StructType.fromDDL(self.schema).names), self.required)
         clustered = checked.repartitionByRange(*self._full_key).sortWithinPartitions(*self._full_key)
         return clustered.write.partitionBy(self.partition)

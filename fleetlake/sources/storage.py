@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -1,8 +1,11 @@
 """A folder of exported tables, each stored as `<name>.parquet`."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import schemas
+from fleetlake.sources import storage
 
 SCHEMAS = {
     "raw_readings": schemas.RAW,
@@ -13,7 +16,29 @@ SCHEMAS = {
     "run_launches": schemas.LAUNCHES,
 }
 
+# The tables that hold JSON text, each with the columns that put its rows in order of arrival.
+TEXT_ORDER = {"ingest_requests": ("received_at", "batch_id"), "lake_objects": ("object_key",)}
+
+# Parquet's default.
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table so that all cores share the work of parsing the JSON text in it, if it holds any.
+
+    A task can't read less than a row group, so an export with fewer of those than there are cores is dealt out
+    first. Dealing by range keeps a day's rows together, and so the files written per day few. A larger table is
+    never shuffled.
+    """
+    rows = read_table(spark, folder, name)
+    cores = spark.sparkContext.defaultParallelism
+    if name not in TEXT_ORDER or len(files := rows.inputFiles()) >= cores:
+        return rows
+    if sum(storage.file_size(spark, unquote(uri)) for uri in files) >= cores * ROW_GROUP_BYTES:
+        return rows
+    return rows.repartitionByRange(cores, *TEXT_ORDER[name])
