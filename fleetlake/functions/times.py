@@ -79,7 +79,7 @@ def time_text_micros(text: Column) -> Column:
     sign = F.substring(text, -6, 1)
     minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
     offset = F.when(text.endswith("Z"), 0).when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
-    return F.unix_micros(as_if_utc) - offset * MINUTE
+    return F.when(begins_like_date(text), F.unix_micros(as_if_utc) - offset * MINUTE)
 
 
 def epoch_micros(text: Column) -> Column:
@@ -90,13 +90,11 @@ def epoch_micros(text: Column) -> Column:
 
 
 def instant_of(micros: Column) -> Column:
-    """The instant at epoch `micros`, or null outside the years that time text can name."""
-    return F.when(micros.between(FIRST_MICROS, LAST_MICROS), F.timestamp_micros(micros))
-
+    """The instant at epoch `micros`, or null outside the years that time text can name.
 
-def parse_time_text(text: Column) -> Column:
-    """The instant that ISO 8601 time text names, or null. See `time_text_micros` for the form."""
-    return instant_of(F.when(begins_like_date(text), time_text_micros(text)))
+    Pass a column rather than a costly expression, which would be evaluated three times.
+    """
+    return F.when(micros.between(FIRST_MICROS, LAST_MICROS), F.timestamp_micros(micros))
 
 
 def _utc_text(instant: Column | str) -> Column:

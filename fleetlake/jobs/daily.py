@@ -8,12 +8,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake import schemas
+from fleetlake import schemas, storage
 from fleetlake.days import PLACEHOLDER_DAY, day_range, resolve_day
 from fleetlake.errors import RunFailedError
 from fleetlake.operators import lake_health, merge, runs
-from fleetlake.sources import storage
-from fleetlake.sources.partitioned import cached
+from fleetlake.sources.partitioned import in_partitions
 from fleetlake.sources.raw import RawSource
 from fleetlake.sources.summary import SummaryTable
 
@@ -88,10 +87,10 @@ class DailyJob:
         return storage.read_parquet(self.summary.spark, self.reports_path, schemas.DAY_REPORTS)
 
     def _commit(self, days: Sequence[date]) -> list[DayReport]:
-        with cached(runs.tally(self.source.scan(days))) as tallies:
+        with storage.cached(runs.tally(self.source.scan(days))) as tallies:
             outcomes = {row.dt: row for row in runs.day_outcomes(tallies).collect()}
             changed = [day for day, outcome in outcomes.items() if outcome.affected_rows]
-            rollup = runs.rollup_rows(tallies).where(F.col("dt").isin(changed))
+            rollup = runs.rollup_rows(tallies).where(in_partitions("dt", changed))
             self.summary.upsert_within(merge.stamp(rollup, self.now), changed)
         reports = [self._report(day, outcomes.get(day, _NO_INPUT)) for day in days]
         rows = storage.local_frame(self.summary.spark, [asdict(report) for report in reports], schemas.DAY_REPORTS)

@@ -10,7 +10,7 @@ from fleetlake.operators import request_health
 from fleetlake.operators import requests as request_ops
 from fleetlake.operators.lines import DEFAULT_PREFIX
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.partitioned import cached
+from fleetlake.storage import cached
 
 
 def ingest(requests: DataFrame, lake: Lake, receipts_path: str) -> None:

@@ -5,16 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from fleetlake import schemas
+from fleetlake import schemas, storage
 from fleetlake.errors import SettingError, VerificationError
 from fleetlake.operators import lines as line_format
-from fleetlake.sources import storage
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.partitioned import KeyedTable, cached
+from fleetlake.sources.partitioned import KeyedTable
 
 
 def require_separate(source: Lake, target: Lake) -> None:
-    """Refuse to write a copy over its own source, where it could replace files that land in the meantime."""
+    """Refuse to write a copy into its own source."""
     if storage.qualified(source.spark, source.path) == storage.qualified(target.spark, target.path):
         raise SettingError(f"{target.path} is the source lake; choose another folder for the copy")
 
@@ -22,12 +21,12 @@ def require_separate(source: Lake, target: Lake) -> None:
 def compact(source: Lake, target: Lake, days: Sequence[date]) -> dict[date, int]:
     """Copy the days' lines, valid or not, into a few large files each, and return the lines per day.
 
-    Each day of `target` is replaced as a whole, so a rerun doubles nothing. The copy is then counted against
-    the source; a difference raises `VerificationError`.
+    Days that `target` already has are left alone, so a rerun doubles nothing. All the days are then counted
+    against the source. A difference, as when files have landed since the copy, raises `VerificationError`.
     """
     require_separate(source, target)
     lines = source.lines(days)
-    target.replace_days(lines)
+    target.add_days(lines)
     expected, found = _lines_per_day(lines), _lines_per_day(target.lines(days))
     if found != expected:
         wrong = sorted(day for day in expected.keys() | found.keys() if expected.get(day) != found.get(day))
@@ -42,12 +41,13 @@ def _lines_per_day(lines: DataFrame) -> dict[date, int]:
 def quarantine_bad_lines(files: DataFrame, copy: Lake, quarantine_path: str) -> KeyedTable:
     """Write the good lines of the lake `files` unchanged to `copy`, and the bad ones to a quarantine table.
 
-    `files` should cover whole days, since each day of `copy` is replaced. The quarantine, which is returned,
-    is keyed by a line's origin. A rerun therefore doubles nothing in either.
+    `files` should cover whole days, since days that `copy` already has are left alone. The quarantine, which is
+    returned, is keyed by a line's origin. A rerun therefore doubles nothing in either.
     """
     quarantine = KeyedTable(files.sparkSession, quarantine_path, schemas.BAD_LINES, "dt", ("object_key", "line_no"))
     parsed = line_format.parse_lines(line_format.file_lines(files))
-    with cached(parsed.select("object_key", "line_no", "dt", "line", line_format.is_good().alias("good"))) as lines:
+    judged = parsed.select("object_key", "line_no", "dt", "line", line_format.is_good().alias("good"))
+    with storage.cached(judged) as lines:
         quarantine.upsert(lines.where(~lines.good))
-        copy.replace_days(lines.where(lines.good))
+        copy.add_days(lines.where(lines.good))
     return quarantine

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.values import is_plausible
 from fleetlake.operators.fleet import plausible_days
-from fleetlake.sources.storage import empty_frame, materialize
+from fleetlake.storage import empty_frame, materialize
 
 FEATURES = ("volume", "level", "spread")
 
@@ -18,6 +18,7 @@ def departures(summary: DataFrame, min_days: int = 14) -> DataFrame:
     """Each row's log count, average and range, less their means over the device's `min_days` or more rows."""
     device = Window.partitionBy("device_id")
     figures = (F.log("count"), F.col("avg_val"), F.col("max_val") - F.col("min_val"))
+    centred = [figure - F.avg(figure).over(device) for figure in figures]
     return (
         plausible_days(summary)
         .where((F.col("count") > 0) & is_plausible("min_val") & is_plausible("max_val"))
@@ -25,7 +26,7 @@ def departures(summary: DataFrame, min_days: int = 14) -> DataFrame:
             "device_id",
             "dt",
             F.count("*").over(device).alias("days"),
-            *((figure - F.avg(figure).over(device)).alias(name) for name, figure in zip(FEATURES, figures, strict=True)),
+            *(figure.alias(name) for name, figure in zip(FEATURES, centred, strict=True)),
         )
         .where(F.col("days") >= min_days)
         .drop("days")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.values import is_plausible
 from fleetlake.operators.rollup import identified
 from fleetlake.operators.sequences import slice_rows
-from fleetlake.sources.storage import materialize
+from fleetlake.storage import materialize
 
 # The most devices that are clipped across tasks, which bounds the broadcast of their figures.
 MAX_SPREAD_DEVICES = 250_000
@@ -97,7 +97,8 @@ def _clip_across_tasks(values: DataFrame, deviations: float, max_passes: int) ->
     shift = F.sum(distance * copies) / kept
     all_equal = F.min(value) == F.max(value)
     squares = F.when(all_equal, 0.0).otherwise(F.sum(distance * distance * copies) - kept * shift * shift)
-    remains = value.between(F.col("low"), F.col("high")) & _is_near(value, F.col("mean_val"), F.col("sd_val"), deviations)
+    is_near = _is_near(value, F.col("mean_val"), F.col("sd_val"), deviations)
+    remains = value.between(F.col("low"), F.col("high")) & is_near
     for number in range(max_passes + 1):
         remaining = levels.join(F.broadcast(state), "device_id").where(remains)
         advanced = remaining.groupBy("device_id", "readings").agg(

@@ -1,138 +1,91 @@
-"""The daily cycle of each device: fitted apart from its drift, and clustered by shape."""
+"""A fit per device that separates sensor drift from the daily cycle."""
 
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 from itertools import combinations_with_replacement
 from math import tau
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions import times
 from fleetlake.functions.times import DAY, HOUR
 from fleetlake.functions.values import is_plausible
 from fleetlake.operators.rollup import timed
-from fleetlake.sources.storage import materialize
 
 _TERMS = ("day", "cos", "sin")
+_VARIABLES = (*_TERMS, "value")
 
-BLOCKS = 8
-CLUSTERS = 4
 
-
-def _total(terms) -> Column:
-    return reduce(add, terms)
+def _covariance_name(first: str, second: str) -> str:
+    return "_".join(("cov", *sorted((first, second))))
 
 
-def _covariance(first: str, second: str) -> str:
-    return "_".join(("cov", *sorted((first, second))))
+def _covariance(first: str, second: str) -> Column:
+    return F.col(_covariance_name(first, second))
 
 
-def _determinant(columns: list[str]) -> Column:
+def _determinant(columns: Sequence[str]) -> Column:
     """Of the matrix of covariances between `_TERMS` and three `columns`."""
-    (a, b, c), (d, e, f), (g, h, i) = ([F.col(_covariance(term, column)) for column in columns] for term in _TERMS)
+    (a, b, c), (d, e, f), (g, h, i) = ([_covariance(term, column) for column in columns] for term in _TERMS)
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
-def cycle_models(readings: DataFrame, month: date, min_readings: int = 20, min_hours: int = 6, min_days: int = 3) -> DataFrame:
-    """Per device, the least-squares fit of a straight drift plus a 24-hour sine wave over one calendar month.
+def _count_different(small_number: Column) -> Column:
+    """Aggregate: how many whole numbers below 32 occur. A bit mask spares the shuffle of `count_distinct`."""
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), small_number.cast("int"))))
 
-    `intercept` is the level at the month's first midnight, UTC. A device needs `min_readings` plausible readings,
-    in `min_hours` different hours of the day and on `min_days` days. The fit needs only means and covariances,
-    which are aggregated before the shuffle, and is then solved by Cramer's rule.
-    """
+
+def _moments(readings: DataFrame, month: date) -> DataFrame:
+    """Per device, the means and covariances of `_VARIABLES` over the month, and how its readings are spread."""
     first_day = F.lit(month.replace(day=1))
     start, end = (F.unix_date(day).cast("long") * DAY for day in (first_day, F.add_months(first_day, 1)))
+    in_month = (F.col("ts") >= F.timestamp_micros(start)) & (F.col("ts") < F.timestamp_micros(end))
     elapsed = F.unix_micros("ts") - start
     angle = elapsed % DAY / DAY * tau
-    terms = (
+    pairs = combinations_with_replacement(_VARIABLES, 2)
+    return (
         timed(readings)
-        .where(is_plausible("value") & (F.col("ts") >= F.timestamp_micros(start)) & (F.col("ts") < F.timestamp_micros(end)))
-        .select("device_id", "value", (elapsed / DAY).alias("day"), F.cos(angle).alias("cos"), F.sin(angle).alias("sin"), (elapsed % DAY / HOUR).alias("hour"))
+        .where(is_plausible("value") & in_month)
+        .withColumns({"day": elapsed / DAY, "cos": F.cos(angle), "sin": F.sin(angle)})
+        .groupBy("device_id")
+        .agg(
+            F.count("*").alias("readings"),
+            _count_different(elapsed % DAY / HOUR).alias("hours"),
+            _count_different(F.col("day")).alias("days"),
+            *(F.avg(name).alias(f"mean_{name}") for name in _VARIABLES),
+            *(F.covar_pop(*pair).alias(_covariance_name(*pair)) for pair in pairs),
+        )
     )
 
-    def different(name: str) -> Column:
-        return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col(name).cast("int"))))
 
-    variables = (*_TERMS, "value")
-    moments = terms.groupBy("device_id").agg(
-        F.count("*").alias("readings"),
-        ((different("hour") >= min_hours) & (different("day") >= min_days)).alias("is_spread"),
-        *(F.avg(name).alias(f"mean_{name}") for name in variables),
-        *(F.covar_pop(a, b).alias(_covariance(a, b)) for a, b in combinations_with_replacement(variables, 2)),
-    )
+def cycle_models(
+    readings: DataFrame, month: date, min_readings: int = 20, min_hours: int = 6, min_days: int = 3
+) -> DataFrame:
+    """Per device, the least-squares fit of a straight drift plus a 24-hour sine wave over one calendar month.
 
-    variance = {name: F.col(_covariance(name, name)) for name in variables}
-    determinant = _determinant(list(_TERMS))
+    `intercept` is the level at the month's first midnight, UTC. A device needs `min_readings` plausible readings,
+    in `min_hours` different hours of the day and on `min_days` days. The fit needs only means and covariances,
+    which are aggregated before the shuffle, and is then solved by Cramer's rule.
+    """
+    variance = {name: _covariance(name, name) for name in _VARIABLES}
+    determinant = _determinant(_TERMS)
+    is_covered = (F.col("readings") >= min_readings) & (F.col("hours") >= min_hours) & (F.col("days") >= min_days)
     is_unique = determinant > 1e-12 * variance["day"] * variance["cos"] * variance["sin"]
-    slopes = {term: _determinant(["value" if other == term else other for other in _TERMS]) / determinant for term in _TERMS}
-    explained = _total(F.col(term) * F.col(_covariance(term, "value")) for term in _TERMS)
+
+    def slope(term: str) -> Column:
+        return _determinant(["value" if other == term else other for other in _TERMS]) / determinant
+
+    explained = sum(F.col(term) * _covariance(term, "value") for term in _TERMS)
     return (
-        moments.where((F.col("readings") >= min_readings) & F.col("is_spread") & (variance["value"] > 0) & is_unique)
-        .withColumns(slopes)
+        _moments(readings, month)
+        .where(is_covered & (variance["value"] > 0) & is_unique)
+        .withColumns({term: slope(term) for term in _TERMS})
         .select(
             "device_id",
             "readings",
-            (F.col("mean_value") - _total(F.col(term) * F.col(f"mean_{term}") for term in _TERMS)).alias("intercept"),
+            (F.col("mean_value") - sum(F.col(term) * F.col(f"mean_{term}") for term in _TERMS)).alias("intercept"),
             F.col("day").alias("drift_per_day"),
             F.hypot("cos", "sin").alias("amplitude"),
             F.sqrt(F.greatest(variance["value"] - explained, F.lit(0.0))).alias("rmse"),
         )
     )
-
-
-def daily_profiles(readings: DataFrame, min_span: float = 0.001) -> DataFrame:
-    """Per device, its mean in each three-hour block of the UTC day, centred and scaled to length 1.
-
-    Devices with an empty block, or whose means span less than `min_span`, have no shape and are left out.
-    """
-    block = F.pmod(times.period_index("ts", DAY // BLOCKS), BLOCKS)
-    block_means = F.array(*(F.avg(F.when(F.col("block") == number, F.col("value"))) for number in range(BLOCKS)))
-    means, centred = F.col("means"), F.col("centred")
-    return (
-        timed(readings)
-        .where(is_plausible("value"))
-        .withColumn("block", block)
-        .groupBy("device_id")
-        .agg(F.count("*").alias("readings"), block_means.alias("means"))
-        .where((F.array_size(F.array_compact(means)) == BLOCKS) & (F.array_max(means) - F.array_min(means) >= min_span))
-        .withColumn("level", _total(means[i] for i in range(BLOCKS)) / BLOCKS)
-        .withColumn("centred", F.array(*(means[i] - F.col("level") for i in range(BLOCKS))))
-        .withColumn("length", F.sqrt(_total(centred[i] * centred[i] for i in range(BLOCKS))))
-        .select("device_id", "readings", F.array(*(centred[i] / F.col("length") for i in range(BLOCKS))).alias("profile"))
-    )
-
-
-def _squared_distances(centres: list[list[float]]) -> Column:
-    """From a row's profile to each centre. As one SQL text, since it is built anew for every step."""
-    sums = (" + ".join(f"pow(profile[{i}] - ({x!r}D), 2)" for i, x in enumerate(centre)) for centre in centres)
-    return F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)")
-
-
-def profile_clusters(readings: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """Group the devices' daily profiles by k-means, with each one's `distance` from its cluster's mean.
-
-    The search starts from the quarter of the day in which a device peaks, so the result is repeatable and never
-    worse than that simple grouping. It stops when at most the share `tolerance` of the devices would still
-    move. Each step is one aggregation that returns a row per cluster.
-    """
-    profiles = materialize(daily_profiles(readings), "profiles")
-    mean_profile = F.array(*(F.avg(F.col("profile")[i]) for i in range(BLOCKS))).alias("centre")
-
-    def summarise(cluster: Column, moved: Column) -> list:
-        grouped = profiles.groupBy(cluster.alias("cluster"))
-        return sorted(grouped.agg(mean_profile, F.count("*").alias("size"), F.count_if(moved).alias("moved")).collect())
-
-    peak = F.array_position("profile", F.array_max("profile")) - 1
-    label = F.floor(peak * CLUSTERS / BLOCKS)
-    groups = summarise(label, F.lit(False))
-    while True:
-        # Labels that no device has are skipped, so that a cluster's number is its place in `groups`.
-        cluster = F.array_position(F.lit([group.cluster for group in groups]).cast("array<long>"), label) - 1
-        distances = _squared_distances([group.centre for group in groups])
-        label = F.array_position(distances, F.array_min(distances)) - 1
-        groups = summarise(label, label != cluster)
-        if sum(group.moved for group in groups) <= tolerance * sum(group.size for group in groups):
-            cluster = cluster.cast("int")
-            return profiles.select("device_id", "readings", cluster.alias("cluster"), F.sqrt(distances[cluster]).alias("distance"))

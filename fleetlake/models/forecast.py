@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators.fleet import plausible_days
-from fleetlake.sources.storage import materialize
+from fleetlake.storage import materialize
 
 FEATURES = ("last", "mean_3", "mean_7", "mean_28", "weekday", "bias")
 

@@ -49,7 +49,8 @@ class StatusModel:
         )
         baselines.write.parquet(f"{self.path}/baselines")
 
-        counts = self._in_cells(records).groupBy(*_CELL).agg(*(F.count_if(F.col("status") == s).alias(s) for s in STATUSES))
+        per_status = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
+        counts = self._in_cells(records).groupBy(*_CELL).agg(*per_status)
         size = sum(F.col(status) for status in STATUSES)
         overall, band = Window.partitionBy(), Window.partitionBy("band")
 

@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.sources.storage import materialize
+from fleetlake.storage import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     long chain takes a logarithmic number of steps. The graph only shrinks, a hub's neighbourhood is reduced
     before the shuffle, and every step is written to shared storage.
     """
-    edges = links.toDF("a", "b")
+    edges = materialize(links.toDF("a", "b").distinct(), "edges")
     merges = []
     for step in count():
         merges.append(materialize(_choose_leaders(edges, step), "leaders"))
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    def ranked(name: str):
+    def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), name).alias("rank"), F.col(name).alias("id"))
 
     best = F.least(ranked("a"), ranked("b")).alias("best")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.values import is_finite, uniform_hash
 from fleetlake.operators.rollup import clean, identified
-from fleetlake.sources.storage import materialize
 
 # 2**14 registers: at most 16 KB a day, with a standard error under 1%.
 SKETCH_BITS = 14
@@ -38,12 +37,8 @@ def active_devices(sketches: DataFrame) -> DataFrame:
 def daily_quantiles(readings: DataFrame, accuracy: int = 2000) -> DataFrame:
     """The fleet's median, 90th and 99th percentile per arrival day, off by about 1/`accuracy` of the ranks."""
     quantiles = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
-    return (
-        clean(readings)
-        .where(is_finite("value"))
-        .groupBy("dt")
-        .agg(F.count("*").alias("readings"), *(quantiles[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))))
-    )
+    named = (quantiles[index].alias(name) for index, name in enumerate(("p50", "p90", "p99")))
+    return clean(readings).where(is_finite("value")).groupBy("dt").agg(F.count("*").alias("readings"), *named)
 
 
 def heavy_devices(readings: DataFrame, one_in: int = 100) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlake.functions.values import is_number, is_plausible
-from fleetlake.sources.storage import materialize
+from fleetlake.storage import materialize
 
 
 def _history() -> WindowSpec:
@@ -42,12 +42,11 @@ def usual_ranges(summary: DataFrame, before: date, min_days: int = 7) -> DataFra
 
 def period_rollup(summary: DataFrame) -> DataFrame:
     """Weekly and monthly figures per device. The mean is weighted by the days' counts."""
-    periods = F.array(
-        *(F.struct(F.lit(grain).alias("grain"), F.trunc("dt", grain).alias("period_start")) for grain in ("week", "month"))
-    )
+    grains = ("week", "month")
+    periods = [F.struct(F.lit(grain).alias("grain"), F.trunc("dt", grain).alias("period_start")) for grain in grains]
     weight = F.when(is_number("avg_val") & (F.col("count") > 0), F.col("count"))
     return (
-        summary.select("*", F.inline(periods))
+        summary.select("*", F.inline(F.array(periods)))
         .groupBy("grain", "period_start", "device_id")
         .agg(
             F.count("*").alias("days"),
@@ -184,7 +183,8 @@ def neighbour_agreement(summary: DataFrame, locations: DataFrame, min_days: int
     size of a location, where comparing its devices in pairs would be quadratic.
     """
     exact = F.col("avg_val").cast("decimal(18,9)")
-    placed = materialize(plausible_days(summary).select("device_id", "dt", "avg_val").join(locations, "device_id"), "placed")
+    averages = plausible_days(summary).select("device_id", "dt", "avg_val")
+    placed = materialize(averages.join(locations, "device_id"), "placed")
     totals = placed.groupBy("location", "dt").agg(F.sum(exact).alias("total"), F.count("*").alias("present"))
     shared_days = materialize(totals.where(F.col("present") > 1), "location-days")
     own, others = F.col("avg_val"), F.col("others")

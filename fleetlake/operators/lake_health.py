@@ -3,22 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake import storage
 from fleetlake.functions import times
 from fleetlake.operators import lines as line_format
 from fleetlake.operators.components import connected_components
 from fleetlake.operators.parsing import with_json_views
-from fleetlake.sources import storage
 
 _SERVICE_NAME = r"^dt=[^/]*/metrics-(\d{8})T\d{6}Z-[0-9a-f]{8}\.jsonl\z"
 
 
+def _is_empty() -> Column:
+    """Whether an object has only blank lines. The search ends at the first other character."""
+    return ~F.col("content").rlike(r"[^ \t\r\n]|\r(?!\n)")
+
+
 def partition_inventory(files: DataFrame) -> DataFrame:
     """Files, bytes and good and bad lines per day, in one pass: a file is counted at its first line."""
-    contents = files.select(
-        "dt", "written_at", F.octet_length("content").cast("long").alias("bytes"), line_format.split_content().alias("all")
-    )
-    lines = contents.withColumn("is_empty", ~F.exists("all", line_format.is_filled)).select(
-        "dt", "written_at", "bytes", "is_empty", F.posexplode_outer("all").alias("pos", "line")
+    lines = files.withColumns({"bytes": F.octet_length("content").cast("long"), "is_empty": _is_empty()}).select(
+        "dt", "written_at", "bytes", "is_empty", F.posexplode(line_format.split_content()).alias("pos", "line")
     )
     first_line, good = F.col("pos") == 0, line_format.is_good()
     return (
@@ -45,7 +47,7 @@ def object_audit(objects: DataFrame, prefix: str = line_format.DEFAULT_PREFIX) -
         .when(day.isNull(), "bad_partition")
         .when(named_day == "", "foreign_name")
         .when(named_day != F.translate(day.cast("string"), "-", ""), "wrong_day")
-        .when(~F.col("content").rlike(r"[^ \t\r\n]|\r(?!\n)"), "empty")
+        .when(_is_empty(), "empty")
     )
     line_count = F.array_size(F.filter(line_format.split_content(), line_format.is_filled)).cast("long")
     findings = objects.select("object_key", finding.alias("finding"), line_count.alias("line_count"))
@@ -87,7 +89,7 @@ def _narrowest_type(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     is_time = times.time_text_micros(value.cast("string")).isNotNull()
     return (
-        F.when(kind == "STRING", F.when(times.begins_like_date(value.cast("string")) & is_time, "timestamp").otherwise("string"))
+        F.when(kind == "STRING", F.when(is_time, "timestamp").otherwise("string"))
         .when(kind.startswith("DECIMAL"), "double")
         .when(kind.startswith("ARRAY"), "array")
         .when(kind.startswith("OBJECT"), "struct")
@@ -108,7 +110,8 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         & ~times.begins_like_date(F.col("reading.device_id"))
         & F.substring_index("line", ":", -1).contains(".")
     )
-    viewed = with_json_views(good.withColumn("other", F.when(~usual, F.col("line"))), "other", fields="map<string, variant>")
+    others = good.withColumn("other", F.when(~usual, F.col("line")))
+    viewed = with_json_views(others, "other", fields="map<string, variant>")
     field_types = F.coalesce(
         F.transform_values("fields", lambda _, value: _narrowest_type(value)),
         F.expr("map('device_id', 'string', 'ts', 'timestamp', 'value', 'double')"),
@@ -133,9 +136,9 @@ def gateway_groups(files: DataFrame) -> DataFrame:
     """
     parsed = line_format.parse_lines(line_format.file_lines(files))
     named = parsed.select("object_key", "reading.device_id").where(F.col("device_id") != "")
-    members = storage.materialize(named.distinct(), "file-members")
-    hubs = storage.materialize(members.groupBy("object_key").agg(F.min("device_id").alias("hub")), "file-hubs")
-    labelled = connected_components(members.join(hubs, "object_key").select("device_id", "hub"))
+    members = named.groupBy("object_key").agg(F.collect_set("device_id").alias("devices"))
+    links = members.withColumn("hub", F.array_min("devices")).select("hub", F.explode("devices"))
+    labelled = connected_components(links)
     groups = labelled.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return labelled.join(storage.materialize(groups, "groups"), "component").select(
         F.col("node").alias("device_id"), "group_id", "group_size"

@@ -81,15 +81,17 @@ def _cut_out_reading(plain_line: Column) -> Column:
 
 
 def _with_parsed_reading(lines: DataFrame, text: str) -> DataFrame:
-    viewed = with_json_views(lines, text, _untyped="struct<device_id: variant, ts: variant, value: variant>")
     untyped, typed = F.col("_untyped"), F.col("reading")
-    converted = viewed.withColumn("_ts_text", json_values.as_string(untyped["ts"])).withColumn(
-        "reading",
-        F.struct(
-            json_values.as_string(untyped["device_id"]).alias("device_id"),
-            times.parse_time_text(F.col("_ts_text")).alias("ts"),
-            json_values.as_number(untyped["value"]).alias("value"),
-        ),
+    fields = (
+        json_values.as_string(untyped["device_id"]).alias("device_id"),
+        times.instant_of(F.col("_micros")).alias("ts"),
+        json_values.as_number(untyped["value"]).alias("value"),
+    )
+    converted = (
+        with_json_views(lines, text, _untyped="struct<device_id: variant, ts: variant, value: variant>")
+        .withColumn("_ts_text", json_values.as_string(untyped["ts"]))
+        .withColumn("_micros", times.time_text_micros(F.col("_ts_text")))
+        .withColumn("reading", F.struct(*fields))
     )
     good = untyped.isNotNull()
     for field in READING_FIELDS:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import DAY, parse_time_text
+from fleetlake.functions.times import DAY, instant_of, time_text_micros
 from fleetlake.functions.values import is_finite, is_kept
 from fleetlake.operators.parsing import with_settled_column
 from fleetlake.operators.rollup import clean, timed
@@ -14,7 +14,8 @@ STORED = "stored"
 
 def with_instant(records: DataFrame) -> DataFrame:
     """Add `instant`, the time that `ts` names, or null if it is unreadable."""
-    return with_settled_column(records, "instant", parse_time_text(F.col("ts")))
+    in_micros = records.withColumn("instant", time_text_micros(F.col("ts")))
+    return with_settled_column(in_micros, "instant", instant_of(F.col("instant")))
 
 
 def readable(records: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What ingest rejects, drops or stores twice. The functions take requests from `requests.validate`."""
+"""What ingest rejects, drops or stores twice. An argument `validated` comes from `requests.validate`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fleetlake.functions import json_values, times
 from fleetlake.functions.times import SECOND, floor_div
 from fleetlake.operators.lines import READING_FIELDS
-from fleetlake.operators.requests import EMPTY, INVALID, accepted_readings, decode, flatten, is_accepted
+from fleetlake.operators.requests import EMPTY, INVALID, accepted_readings, decode, flatten, is_accepted, validate
 from fleetlake.operators.sequences import Sequences, values_at_ranks
-from fleetlake.sources.storage import materialize
+from fleetlake.storage import materialize
 
 
 def _fault(pos: Column, field: str, error: Column | str) -> Column:
@@ -74,17 +74,18 @@ def unknown_field_census(validated: DataFrame) -> DataFrame:
     )
 
 
-def resent_batches(validated: DataFrame) -> DataFrame:
+def resent_batches(requests: DataFrame) -> DataFrame:
     """Accepted requests whose body equals an earlier one's, each numbered and tied to the first.
 
-    Bodies are compared by SHA-256, so they are never shuffled.
+    Bodies are grouped by SHA-256, and only the first request of each repeated body is validated.
     """
-    accepted = validated.where(is_accepted()).select(
-        F.unhex(F.sha2("body", 256)).alias("digest"), "received_at", "batch_id", "count"
-    )
-    sends = materialize(accepted, "sends")
-    groups = sends.groupBy("digest").agg(F.min(F.struct("received_at", "batch_id")).alias("first"), F.count("*").alias("n"))
-    firsts = materialize(groups.where(F.col("n") > 1).drop("n"), "first-sends")
+    digests = requests.select(F.unhex(F.sha2("body", 256)).alias("digest"), "received_at", "batch_id")
+    sends = materialize(digests.dropna(), "sends")
+    first = F.min(F.struct("received_at", "batch_id")).alias("first")
+    groups = sends.groupBy("digest").agg(first, F.count("*").alias("sends"))
+    repeated = materialize(groups.where(F.col("sends") > 1).select("digest", "first", "first.batch_id"), "repeated")
+    accepted = validate(requests.join(repeated, "batch_id")).where(is_accepted())
+    firsts = materialize(accepted.select("digest", "first", "count"), "first-sends")
     copies = sends.join(firsts, "digest").where(F.col("batch_id") != F.col("first.batch_id"))
     described = copies.select(
         "batch_id",

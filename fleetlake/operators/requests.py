@@ -46,10 +46,9 @@ def decode(requests: DataFrame) -> DataFrame:
 
 def _convert(element: Column) -> Column:
     ts, value = element["ts"], element["value"]
-    micros = F.when(times.begins_like_date(ts), times.time_text_micros(ts)).otherwise(times.epoch_micros(ts))
     return F.struct(
         element["device_id"].cast("string").alias("device_id"),
-        micros.alias("micros"),
+        F.coalesce(times.time_text_micros(ts), times.epoch_micros(ts)).alias("micros"),
         F.when(value.rlike(rf"^{NUMBER_TEXT}\z"), value.try_cast("double")).alias("value"),
     )
 

@@ -8,6 +8,7 @@ how the work is spread, never the result.
 
 from collections.abc import Callable, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,9 +20,9 @@ DEFAULT_SLICE_ROWS = 100_000
 
 # There are never more cuts than this; beyond it slices grow instead. The cuts and the per-slice carries are
 # the only things broadcast here, so neither grows with the data.
-CUT_BITS = 18
-MAX_CUTS = 2**CUT_BITS - 1
+MAX_CUTS = 250_000
 
+_MIN_CUTS = 4
 _SLICE = "_slice"
 
 
@@ -30,28 +31,39 @@ def slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def _with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each row's slice from 0 in sequence order. The number is null for a key that isn't cut.
+def _choose_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per long sequence, the sorted positions at which its slices start.
 
-    A row starts a slice if its hash is small. That needs no counting, follows any distribution of times or
-    values, and picks the same cuts when a lost stage is run again.
+    A row starts a slice if its hash is small. That takes one scan and no counting, and follows any distribution
+    of times or values. A key that draws only a few cuts is short, and is left whole.
     """
-    position = F.struct(*order)
-    cuts = (
-        rows.select(*key, position.alias("_cut"), uniform_hash(*key, *order).alias("_lot"))
-        .where(F.col("_lot") < 1 / slice_rows(rows))
+    return (
+        rows.select(*key, F.struct(*order).alias("_cut"), uniform_hash(*key, *order).alias("_lot"))
+        .where(F.col("_lot") < _MIN_CUTS / slice_rows(rows))
         .distinct()
-        .orderBy("_lot", *key, "_cut")
+        .orderBy("_lot")
         .limit(MAX_CUTS)
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .where(F.array_size("_cuts") >= _MIN_CUTS)
     )
-    sliced = rows.join(F.broadcast(cuts), list(key), "left").withColumns({"_position": position, _SLICE: F.lit(0)})
+
+
+def _with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each row's slice from 0 in sequence order. The number is null for a key that isn't cut."""
+    chosen = _choose_cuts(rows, key, order)
+    cuts = chosen.toArrow()
+    if not cuts.num_rows:
+        return rows.withColumn(_SLICE, F.lit(None).cast("int"))
+
+    most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
+    sliced = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts, chosen.schema)), list(key), "left")
+    sliced = sliced.withColumns({"_position": F.struct(*order), _SLICE: F.lit(0)})
     # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
-    for bit in reversed(range(CUT_BITS)):
-        further = f"{_SLICE} + {2**bit}"
-        step = F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, {_SLICE})")
-        sliced = sliced.withColumn(_SLICE, step)
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col(_SLICE) + 2**bit
+        is_reached = F.try_element_at("_cuts", further) <= F.col("_position")
+        sliced = sliced.withColumn(_SLICE, F.when(is_reached, further).otherwise(F.col(_SLICE)))
     number = F.when(F.col("_cuts").isNotNull(), F.col(_SLICE))
     return with_settled_column(sliced, _SLICE, number).drop("_cuts", "_position")
 

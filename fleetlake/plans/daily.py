@@ -19,9 +19,9 @@ from fleetlake.plans import replay, sql_parts
 from fleetlake.plans.replay import CLOCK, DAY, MONTH
 from fleetlake.plans.sql_parts import KEPT, LAUNCHES, LINES, READINGS, REQUESTS, SUMMARY
 from fleetlake.sources.raw import RawSource, RawTable
-from fleetlake.sources.storage import materialize, scratch_folder, scratch_path
 from fleetlake.sources.summary import SummaryTable
 from fleetlake.sources.tables import read_for_parsing, read_table
+from fleetlake.storage import materialize, scratch_folder, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +107,9 @@ _IN_MONTH = f"dt BETWEEN '{MONTH[0]}' AND '{MONTH[-1]}'"
 DAILY_ETL_BACKFILL_SQL = f"WITH {SUMMARY}, source AS ({_sound_days('raw_readings', _IN_MONTH, CLOCK)}) {_MERGED}"
 
 
-def daily_etl_rerun(spark: SparkSession, folder: str, day: date = DAY, clocks: Sequence[datetime] = RERUN_CLOCKS) -> DataFrame:
+def daily_etl_rerun(
+    spark: SparkSession, folder: str, day: date = DAY, clocks: Sequence[datetime] = RERUN_CLOCKS
+) -> DataFrame:
     """Run the same day at each of the `clocks` while files keep landing, and return the summary after each run."""
     lake, summary = replay.new_lake(spark), replay.new_summary(spark)
     to_land = replay.exported_files(spark, folder)
@@ -151,7 +153,9 @@ source AS ({_sound_days("lines", "dt IN (SELECT dt FROM due)", CLOCK, "NOT good"
 """
 
 
-def requests_to_summary(spark: SparkSession, folder: str, env: str = runs.DEFAULT_ENV, now: datetime = CLOCK) -> DataFrame:
+def requests_to_summary(
+    spark: SparkSession, folder: str, env: str = runs.DEFAULT_ENV, now: datetime = CLOCK
+) -> DataFrame:
     """The whole flow in one environment: requests into its lake, and every arrival day into its summary."""
     environment = Environment(spark, scratch_folder(spark, "environments"), env)
     environment.summary.replace(_summary(spark, folder))
@@ -269,7 +273,8 @@ def merge_change_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 MERGE_CHANGE_PREVIEW_SQL = f"""
 {_SOURCE_AND_SUMMARY}
-SELECT dt, device_id, CASE WHEN t.count IS NULL THEN 'insert' WHEN s.count IS NULL THEN 'keep' ELSE 'update' END AS action,
+SELECT dt, device_id,
+       CASE WHEN t.count IS NULL THEN 'insert' WHEN s.count IS NULL THEN 'keep' ELSE 'update' END AS action,
        t.count AS old_count, s.count AS new_count, t.avg_val AS old_avg, s.avg_val AS new_avg,
        s.count IS NOT NULL AND NOT coalesce(
            t.count = s.count AND t.avg_val = s.avg_val AND t.min_val = s.min_val AND t.max_val = s.max_val, false

@@ -73,8 +73,9 @@ SELECT device_id, dt, avg_val, count(*) OVER week AS days_7d,
        sum(avg_val * count) OVER week / sum(count) OVER week AS mean_7d,
        avg_val - max(avg_val) OVER day_before AS day_change
 FROM daily_summary WHERE count > 0 AND avg_val BETWEEN 0 AND 1e6
-WINDOW week AS (PARTITION BY device_id ORDER BY dt RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW),
-       day_before AS (PARTITION BY device_id ORDER BY dt RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+WINDOW history AS (PARTITION BY device_id ORDER BY dt),
+       week AS (history RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW),
+       day_before AS (history RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
 """
 
 

@@ -11,8 +11,8 @@ from fleetlake.jobs import ingest as jobs
 from fleetlake.operators import lines, records, request_health, requests, rollup
 from fleetlake.plans import replay, sql_parts
 from fleetlake.plans.sql_parts import KEPT, RECORDS, REQUESTS, TIMED
-from fleetlake.sources.storage import read_parquet, scratch_path
 from fleetlake.sources.tables import read_for_parsing, read_table
+from fleetlake.storage import read_parquet, scratch_path
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def ingest_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _KEY = """
-    'raw/dt=' || dt || '/metrics-' || strftime(received_at, '%Y%m%dT%H%M%SZ') || '-' || left(md5(batch_id), 8) || '.jsonl'
+    printf('raw/dt=%s/metrics-%s-%.8s.jsonl', dt, strftime(received_at, '%Y%m%dT%H%M%SZ'), md5(batch_id))
 """
 
 INGEST_RECEIPTS_SQL = f"""
@@ -144,7 +144,8 @@ def client_records_import(spark: SparkSession, folder: str, load_day: date = rep
     log, quarantine = read_table(spark, folder, "client_records"), scratch_path(spark, "quarantine")
     stored = jobs.import_records(log, replay.new_lake(spark), load_day, quarantine)
     set_aside = read_parquet(spark, quarantine, "record_id bigint, outcome string")
-    return stored.select("record_id", "outcome", *lines.stored_fields()).unionByName(set_aside, allowMissingColumns=True)
+    as_stored = stored.select("record_id", "outcome", *lines.stored_fields())
+    return as_stored.unionByName(set_aside, allowMissingColumns=True)
 
 
 CLIENT_RECORDS_IMPORT_SQL = f"""
@@ -219,7 +220,7 @@ GROUP BY ALL
 
 def resent_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted requests that repeat an earlier body, and so are counted twice in the summary."""
-    return request_health.resent_batches(_validated(spark, folder))
+    return request_health.resent_batches(read_table(spark, folder, "ingest_requests"))
 
 
 RESENT_BATCHES_SQL = f"""

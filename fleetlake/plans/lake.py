@@ -14,8 +14,8 @@ from fleetlake.plans import replay
 from fleetlake.plans.sql_parts import FILES, LINES, READINGS, SUMMARY, time_text
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.raw import RawTable
-from fleetlake.sources.storage import local_frame, scratch_path
 from fleetlake.sources.tables import read_table
+from fleetlake.storage import local_frame, scratch_path
 
 WEEK_START, WEEK_END = date(2024, 1, 10), date(2024, 1, 16)
 
@@ -71,7 +71,9 @@ def raw_partition_discovery(spark: SparkSession, folder: str) -> DataFrame:
 RAW_PARTITION_DISCOVERY_SQL = f"WITH {LINES} SELECT dt, count(*) AS lines FROM lines GROUP BY dt"
 
 
-def raw_empty_lake(spark: SparkSession, folder: str, days: Sequence[date] = (PLACEHOLDER_DAY, *replay.MONTH)) -> DataFrame:
+def raw_empty_lake(
+    spark: SparkSession, folder: str, days: Sequence[date] = (PLACEHOLDER_DAY, *replay.MONTH)
+) -> DataFrame:
     """Readings per asked day in an empty lake and in the loaded one. A day without files gives zeros."""
     asked = local_frame(spark, [{"dt": day} for day in days], "dt date")
 
@@ -130,7 +132,9 @@ def lake_partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 LAKE_PARTITION_INVENTORY_SQL = f"""
 WITH {LINES},
-per_file AS (SELECT object_key, count(*) FILTER (good) AS good, count(*) FILTER (NOT good) AS bad FROM lines GROUP BY ALL)
+per_file AS (
+    SELECT object_key, count(*) FILTER (good) AS good, count(*) FILTER (NOT good) AS bad FROM lines GROUP BY ALL
+)
 SELECT dt, count(*) AS files, count(*) - count(good) AS empty_files,
        CAST(sum(strlen(content)) AS BIGINT) AS total_bytes, max(strlen(content)) AS largest_file_bytes,
        CAST(coalesce(sum(good), 0) AS BIGINT) AS good_lines, CAST(coalesce(sum(bad), 0) AS BIGINT) AS bad_lines,

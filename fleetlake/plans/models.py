@@ -5,10 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.models import anomalies, baselines, cycles, forecast, levels, status
+from fleetlake.models import anomalies, baselines, cycles, forecast, levels, profiles, status
 from fleetlake.plans.replay import MONTH
-from fleetlake.sources.storage import scratch_folder
 from fleetlake.sources.tables import read_table
+from fleetlake.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def device_cycle_model(spark: SparkSession, folder: str, month: date = MONTH[0])
 
 def device_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The devices grouped by the shape of their daily cycle."""
-    return cycles.profile_clusters(read_table(spark, folder, "raw_readings"))
+    return profiles.profile_clusters(read_table(spark, folder, "raw_readings"))
 
 
 def status_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.operators import estimates, reading_health, rollup, series
 from fleetlake.plans import sql_parts
 from fleetlake.plans.sql_parts import KEPT, MEASURES, READINGS, TIMED
-from fleetlake.sources.storage import materialize
+from fleetlake.sources.sketches import SketchTable
 from fleetlake.sources.tables import read_table
+from fleetlake.storage import scratch_path
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +94,8 @@ WITH spellings AS (
            translate(trim(device_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS normal_id
     FROM raw_readings WHERE device_id IS NOT NULL GROUP BY device_id
 )
-SELECT device_id, normal_id, first(device_id) OVER (PARTITION BY normal_id ORDER BY readings DESC, device_id) AS main_id,
+SELECT device_id, normal_id,
+       first(device_id) OVER (PARTITION BY normal_id ORDER BY readings DESC, device_id) AS main_id,
        readings, days
 FROM spellings QUALIFY count(*) OVER (PARTITION BY normal_id) > 1
 """
@@ -212,7 +214,9 @@ def reading_spikes(spark: SparkSession, folder: str) -> DataFrame:
 READING_SPIKES_SQL = f"""
 WITH {READINGS},
 baselines AS (
-    SELECT *, list(value) OVER (PARTITION BY device_id ORDER BY ts, value ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS recent
+    SELECT *, list(value) OVER (
+        PARTITION BY device_id ORDER BY ts, value ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING
+    ) AS recent
     FROM (SELECT DISTINCT device_id, ts, value FROM readings WHERE {TIMED} AND value BETWEEN 0 AND 1e6)
 )
 SELECT device_id, ts, value, list_avg(recent) AS baseline_mean, list_stddev_samp(recent) AS baseline_sd,
@@ -223,7 +227,9 @@ FROM baselines WHERE len(recent) = 20 AND list_min(recent) < list_max(recent) AN
 
 def approx_active_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Store a small sketch per day, and estimate daily, weekly and cumulative active devices from those alone."""
-    return estimates.active_devices(materialize(estimates.device_sketches(_readings(spark, folder)), "sketches"))
+    sketches = SketchTable(spark, scratch_path(spark, "sketches"))
+    sketches.update(_readings(spark, folder))
+    return estimates.active_devices(sketches.read())
 
 
 def approx_daily_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake import storage
 from fleetlake.days import day_range
 from fleetlake.operators.lines import file_lines, lake_files
-from fleetlake.sources import storage
 from fleetlake.sources.inbox import read_inbox
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.summary import SummaryTable

@@ -71,7 +71,7 @@ documents AS (
     FROM ({_in_utc("ingest_requests", "received_at")})
 ),
 decoded AS (
-    SELECT *, CASE WHEN json_type(document, '$.metrics') = 'ARRAY' THEN json_extract(document, '$.metrics[*]') END AS metrics
+    SELECT *, if(json_type(document, '$.metrics') = 'ARRAY', json_extract(document, '$.metrics[*]'), NULL) AS metrics
     FROM documents
 ),
 untyped AS (

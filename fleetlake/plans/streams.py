@@ -10,8 +10,8 @@ from fleetlake.plans import replay, sql_parts
 from fleetlake.plans.replay import MONTH
 from fleetlake.plans.sql_parts import KEPT, LINES, READINGS, RECORDS, REQUESTS, TIMED
 from fleetlake.sources.lake import Lake, LakeUnion
-from fleetlake.sources.storage import scratch_path
 from fleetlake.sources.tables import read_for_parsing, read_table
+from fleetlake.storage import scratch_path
 from fleetlake.streaming.aggregates import IngestHealth, LatestReadings, LiveSummary, SlidingFleetStats
 from fleetlake.streaming.alerts import RangeAlerts, WarningEscalations
 from fleetlake.streaming.ingest import ColumnarCopy, DistinctReadings, IngestStream

@@ -8,13 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake import schemas
+from fleetlake import schemas, storage
 from fleetlake.days import required_days, try_parse_day
 from fleetlake.errors import SettingError
 from fleetlake.operators import lines as line_format
-from fleetlake.sources import storage
 from fleetlake.sources.inbox import read_inbox
-from fleetlake.sources.partitioned import STREAM_LOG, read_partitions
+from fleetlake.sources.partitioned import STREAM_LOG, in_partitions, read_partitions
 
 Days = date | Iterable[date] | None
 
@@ -94,13 +93,22 @@ class Lake:
         """Store `(dt, line)` rows as they are, in new files."""
         self._line_writer(lines).mode("append").text(self.path)
 
-    def replace_days(self, lines: DataFrame) -> None:
-        """Make `(dt, line)` rows the whole content of their days, so that writing them twice doubles nothing.
+    def add_days(self, lines: DataFrame) -> None:
+        """Store `(dt, line)` rows as whole days, except for days that the lake already has.
 
-        A day gets as few files as `spark.sql.adaptive.advisoryPartitionSizeInBytes` allows.
+        A day appears in one move once all its files are written, so doing this again after a stop doubles nothing.
+        It gets as few files as `spark.sql.adaptive.advisoryPartitionSizeInBytes` allows.
         """
-        writer = self._line_writer(lines.select("dt", "line").hint("rebalance", "dt"))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.path)
+        new = lines.select("dt", "line").where(~in_partitions("dt", self.days()))
+        writer = self._line_writer(new.hint("rebalance", "dt"))
+        folder = storage.WorkFolder(self.spark, f"{self.root}/_incoming", "days")
+        try:
+            incoming = Lake(self.spark, folder.path)
+            writer.text(incoming.path)
+            for day in incoming.days():
+                storage.move(self.spark, f"{incoming.path}/dt={day}", f"{self.path}/dt={day}")
+        finally:
+            folder.remove()
 
     def _objects_below(self, folder: str) -> DataFrame:
         if not storage.exists(self.spark, folder):

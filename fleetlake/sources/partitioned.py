@@ -1,15 +1,14 @@
 """Hive-partitioned folders: reading chosen partitions, and keyed Parquet tables that take upserts."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlake import storage
 from fleetlake.operators import merge
-from fleetlake.sources import storage
 
 # The commit log that a streaming file sink keeps in its output folder.
 STREAM_LOG = "_spark_metadata"
@@ -22,6 +21,11 @@ def device_bucket() -> Column:
     return F.pmod(F.hash("device_id"), DEVICE_BUCKETS)
 
 
+def in_partitions(column: str, values: Iterable) -> Column:
+    """Whether `column` has one of `values`. They are passed as text, which also works for dates such as year 1."""
+    return F.col(column).isin([str(value) for value in values])
+
+
 def read_partitions(
     spark: SparkSession, reader: DataFrameReader, path: str, schema: str, column: str, values: Iterable | None
 ) -> DataFrame:
@@ -38,7 +42,7 @@ def read_partitions(
         if column not in rows.columns:
             return storage.empty_frame(spark, schema)
         typed = rows.withColumn(column, F.col(column).cast(fields[column].dataType)).select(fields.names)
-        return typed if values is None else typed.where(F.col(column).isin(list(values)))
+        return typed if values is None else typed.where(in_partitions(column, values))
 
     present = {name for name in names if name.startswith(f"{column}=")}
     if values is not None:
@@ -49,22 +53,12 @@ def read_partitions(
     return reader.schema(fields).option("basePath", path).load(folders).select(fields.names)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the several actions of a block. What a lost executor held is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A partitioned Parquet table with one row per partition value and `key`, stored in that order.
 
-    A write replaces whole partitions when its job commits, and leaves the files of all others untouched. A
-    job that fails before then changes nothing. Parquet has no transactions: use one writer at a time.
+    A write replaces whole partitions when its job commits, and leaves the files of all others untouched. Rows
+    that fail a check change nothing. Parquet has no transactions: use one writer at a time.
     """
 
     spark: SparkSession
@@ -84,33 +78,73 @@ class KeyedTable:
         return [value for (value,) in rows.select(self.partition).distinct().collect()]
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions that they fall in."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        """Make `rows`, which don't come from this table, the whole content of the partitions that they fall in."""
+        self._finish_interrupted_rewrite()
+        self._overwrite(self._checked(rows))
+
+    def rewrite(self, partitions: Iterable | None, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace partitions with what `change` makes of their rows. One for which it gives no rows stays as it is.
+
+        Spark commits a partition by dropping the old folder and moving the new one in, so a crash in between
+        would lose rows that exist nowhere else. The new rows therefore go to a journal first, from which the next
+        write finishes the job.
+        """
+        self._finish_interrupted_rewrite()
+        entry = storage.WorkFolder(self.spark, self._journal, "rewrite")
+        try:
+            self._checked(change(self.read(partitions))).write.parquet(f"{entry.path}/rows")
+        except Exception:
+            entry.remove()
+            raise
+        storage.make_folder(self.spark, f"{entry.path}/ready")
+        self._apply(entry.path)
+        entry.remove()
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows that have the same key as one of `rows`, and insert the others."""
-        with cached(rows):
+        with storage.cached(rows):
             self.upsert_within(rows, self.partitions_of(rows))
 
     def upsert_within(self, rows: DataFrame, partitions: list) -> None:
         """Upsert rows that are known to fall in the given partitions."""
         if partitions:
-            self.replace(merge.upsert(self.read(partitions), rows, self._full_key))
+            self.rewrite(partitions, lambda stored: merge.upsert(stored, rows, self._full_key))
 
     def insert_new(self, rows: DataFrame) -> list:
         """Append those of `rows` whose key isn't stored yet, and return the partition values of all `rows`."""
-        with cached(rows):
+        self._finish_interrupted_rewrite()
+        with storage.cached(rows):
             partitions = self.partitions_of(rows)
-            self._writer(merge.inserts(self.read(partitions), rows, self._full_key)).mode("append").parquet(self.path)
+            new = merge.inserts(self.read(partitions), rows, self._full_key)
+            self._writer(self._checked(new)).mode("append").parquet(self.path)
         return partitions
 
     @property
     def _full_key(self) -> tuple[str, ...]:
         return (self.partition, *self.key)
 
+    @property
+    def _journal(self) -> str:
+        return f"{self.path}/_journal"
+
+    def _finish_interrupted_rewrite(self) -> None:
+        for name in storage.child_names(self.spark, self._journal):
+            entry = f"{self._journal}/{name}"
+            if storage.child_names(self.spark, entry) == ["ready", "rows"]:
+                self._apply(entry)
+
+    def _apply(self, entry: str) -> None:
+        self._overwrite(self.spark.read.schema(self.schema).parquet(f"{entry}/rows"))
+        storage.make_folder(self.spark, f"{entry}/applied")
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        return merge.require(rows.select(StructType.fromDDL(self.schema).names), self.required)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Range partitioning spreads a large partition over many tasks and gives its files disjoint key ranges,
         # so Parquet's statistics let a lookup by key skip most of them.
-        checked = merge.require(rows.select(StructType.fromDDL(self.schema).names), self.required)
-        clustered = checked.repartitionByRange(*self._full_key).sortWithinPartitions(*self._full_key)
+        clustered = rows.repartitionByRange(*self._full_key).sortWithinPartitions(*self._full_key)
         return clustered.write.partitionBy(self.partition)

@@ -31,7 +31,9 @@ class SummaryTable(KeyedTable):
         With no overlaps a lookup finds a device's row in a single file. Only other writers can cause them.
         """
         files = self.read().withColumn("file", F.input_file_name()).groupBy("dt", "file")
-        ranges = files.agg(F.count("*").alias("rows"), F.min("device_id").alias("low"), F.max("device_id").alias("high"))
+        ranges = files.agg(
+            F.count("*").alias("rows"), F.min("device_id").alias("low"), F.max("device_id").alias("high")
+        )
         earlier = Window.partitionBy("dt").orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
         return (
             ranges.withColumn("overlaps", F.col("low") <= F.max("high").over(earlier))

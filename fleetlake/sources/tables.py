@@ -4,8 +4,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake import schemas
-from fleetlake.sources import storage
+from fleetlake import schemas, storage
 
 SCHEMAS = {
     "raw_readings": schemas.RAW,

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,20 +57,45 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it."""
+    file_system, location = _locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
+class WorkFolder:
+    """A new, uniquely named folder inside `parent`. It is the only kind of path that the library deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        make_folder(spark, self.path)
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> str:
+        """Delete the folder when the application ends, and return its path."""
+        self._file_system.deleteOnExit(self._location)
+        return self.path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise SettingError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or _until_exit(spark, tempfile.mkdtemp(prefix="fleetlake-")))
-    return configured or context.getCheckpointDir()
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise SettingError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(WorkFolder(spark, Path(tempfile.gettempdir()).as_uri(), "fleetlake").remove_at_exit())
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder on shared storage that lasts until the application ends."""
-    return _until_exit(spark, f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
+    return WorkFolder(spark, shared_folder(spark), label).remove_at_exit()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -76,13 +103,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_folder(spark, label)}/{label}"
 
 
-def _until_exit(spark: SparkSession, new_folder: str) -> str:
-    file_system, location = _locate(spark, new_folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return new_folder
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to a scratch table and read them back.
 
@@ -95,6 +115,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for the several actions of a block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, which is empty if nothing has been written to `path` yet."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_frame(spark, schema)

@@ -11,8 +11,8 @@ from fleetlake import schemas
 from fleetlake.functions import times
 from fleetlake.operators import records as record_ops
 from fleetlake.operators.rollup import clean
-from fleetlake.sources.partitioned import KeyedTable
-from fleetlake.sources.storage import materialize, read_parquet
+from fleetlake.sources.partitioned import KeyedTable, in_partitions
+from fleetlake.storage import materialize, read_parquet
 from fleetlake.streaming.runner import Runner
 
 
@@ -71,7 +71,8 @@ class WarningEscalations:
         touched = self._events.insert_new(events.withColumn("day", times.utc_day("ts")))
         affected = _widened(touched, -1)
         matches = record_ops.escalations(self._events.read(_widened(affected, 1)))
-        self._escalations.replace(matches.withColumn("day", times.utc_day("warn_ts")).where(F.col("day").isin(affected)))
+        dated = matches.withColumn("day", times.utc_day("warn_ts"))
+        self._escalations.replace(dated.where(in_partitions("day", affected)))
 
     def read(self) -> DataFrame:
         """The escalations as they stand."""

@@ -12,7 +12,7 @@ from fleetlake.operators import requests as request_ops
 from fleetlake.operators.lines import READING_FIELDS
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.partitioned import KeyedTable
-from fleetlake.sources.storage import read_parquet
+from fleetlake.storage import read_parquet
 from fleetlake.streaming.runner import Runner
 
 

@@ -15,7 +15,8 @@ from fleetlake.functions.times import HOUR
 from fleetlake.operators import presence
 from fleetlake.operators.requests import is_accepted, validate
 from fleetlake.operators.rollup import identified, timed
-from fleetlake.sources.partitioned import KeyedTable, cached, device_bucket
+from fleetlake.sources.partitioned import KeyedTable, device_bucket, in_partitions
+from fleetlake.storage import cached
 from fleetlake.streaming.runner import Runner
 
 
@@ -42,14 +43,17 @@ class DeviceSessions:
 
     def publish(self, readings: DataFrame, batch_no: int) -> None:
         """Merge readings into their days. A day notes the micro-batch that wrote it, so none is counted twice."""
-        table, by = self._table, ("device_id", "day")
-        with cached(presence.blocks(readings.withColumn("day", times.utc_day("ts")), by, "ts", self.max_gap)) as new:
-            touched = table.partitions_of(new)
-            done = table.partitions_of(table.read(touched).where(F.col("batch_no") == batch_no))
-            days = sorted(set(touched) - set(done))
-            spans = table.read(days).drop("batch_no").unionByName(new.where(F.col("day").isin(days)))
+        by = ("device_id", "day")
+        new = presence.blocks(readings.withColumn("day", times.utc_day("ts")), by, "ts", self.max_gap)
+
+        def merge_into(stored: DataFrame) -> DataFrame:
+            done = self._table.partitions_of(stored.where(F.col("batch_no") == batch_no))
+            spans = stored.drop("batch_no").unionByName(new).where(~in_partitions("day", done))
             merged = presence.merge_spans(spans, by, self.max_gap, F.sum("events").alias("events"))
-            table.replace(merged.withColumn("batch_no", F.lit(batch_no).cast("long")))
+            return merged.withColumn("batch_no", F.lit(batch_no).cast("long"))
+
+        with cached(new):
+            self._table.rewrite(self._table.partitions_of(new), merge_into)
 
     def read(self) -> DataFrame:
         """The sessions as they stand, with the number of `readings` in each."""
@@ -70,7 +74,10 @@ class SilenceAlerts:
 
     @property
     def _table(self) -> KeyedTable:
-        schema = "device_id string, start_ts timestamp, end_ts timestamp, raised_at timestamp, cleared_at timestamp, bucket int"
+        schema = (
+            "device_id string, start_ts timestamp, end_ts timestamp, raised_at timestamp, cleared_at timestamp, "
+            "bucket int"
+        )
         return KeyedTable(self.spark, self.path, schema, "bucket", ("device_id", "start_ts"))
 
     def start(self, requests: DataFrame, runner: Runner) -> list[StreamingQuery]:
@@ -81,13 +88,17 @@ class SilenceAlerts:
 
     def publish(self, heard: DataFrame, batch_no: int) -> None:
         """Extend the spells, then raise, clear or withdraw alerts. Hearing the same again changes nothing."""
-        table, by = self._table, ["device_id"]
-        new = presence.blocks(heard, by, "received_at", self.max_silence).drop("events")
-        spans = table.read().select(new.columns).unionByName(new)
-        with cached(presence.merge_spans(spans, by, self.max_silence)) as spells:
-            (now,) = spells.agg(F.unix_micros(F.max("end_ts"))).first()
+        new = presence.blocks(heard, ["device_id"], "received_at", self.max_silence).drop("events")
+
+        def merge_into(stored: DataFrame) -> DataFrame:
+            spans = stored.select(new.columns).unionByName(new)
+            (now,) = spans.agg(F.unix_micros(F.max("end_ts"))).first()
+            spells = presence.merge_spans(spans, ["device_id"], self.max_silence)
             alerts = presence.with_silences(spells, self.max_silence, F.timestamp_micros(F.lit(now).cast("long")))
-            table.replace(alerts.withColumn("bucket", device_bucket()))
+            return alerts.withColumn("bucket", device_bucket())
+
+        with cached(new):
+            self._table.rewrite(None, merge_into)
 
     def read(self) -> DataFrame:
         """The alerts as they stand. `cleared_at` is null while the device is still silent."""

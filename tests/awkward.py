@@ -55,7 +55,7 @@ class Dice(random.Random):
     def instant(self):
         on_grid = START + timedelta(hours=3 * self.randrange(150))
         nudged = on_grid + self.rarely([timedelta(microseconds=1), timedelta(minutes=-47)], timedelta(), 0.3)
-        return self.rarely([nudged - (START - datetime(1969, 12, 25, tzinfo=UTC))], nudged, 0.003)
+        return self.rarely([nudged.replace(year=year) for year in (1, 1969)], nudged, 0.004)
 
     def value(self):
         return self.rarely([-1.0, 1.01, 300.0, round(self.uniform(-5, 50), 2)], 1.0, 0.35)
@@ -101,8 +101,9 @@ def _ingest_requests(dice):
 
 def _line(dice):
     reading = {"device_id": dice.device(), "ts": dice.instant().isoformat(), "value": dice.value()}
-    extra = dice.choice([{"n": 1}, {"mix": 1}, {"mix": 1.0}, {"any": "x"}, {"any": 2}, {"no": None}, {"dt": 3}, {"N": []}])
-    foreign = [{**reading, **extra}, {**reading, "ts": dice.time_text()}, {"device_id": "a"}, {**reading, "value": None}]
+    extras = [{"n": 1}, {"N": []}, {"mix": 1}, {"mix": 1.0}, {"any": "x"}, {"any": 2}, {"no": None}, {"dt": 3}]
+    changes = [dice.choice(extras), {"ts": dice.time_text()}, {"value": None}]
+    foreign = [{"device_id": "a"}, *(reading | change for change in changes)]
     return dice.rarely(["", " \t"], json.dumps(dice.rarely(foreign, reading, 0.3), separators=(",", ":")))
 
 
@@ -132,7 +133,8 @@ def _daily_summary(dice):
         for number, device in enumerate(["hot", *DEVICES]):
             if dice.random() < (0.5 if number % 3 == 2 else 0.95):
                 level = 1.0 if number == 1 else number // 2 + 20.0 * (offset > 2 * number) + dice.randrange(3)
-                figures = (dice.rarely([None, NAN, 3.4e38, -1.0], value) for value in (level, level / 2, level + dice.random()))
+                usual = (level, level / 2, level + dice.random())
+                figures = (dice.rarely([None, NAN, 3.4e38, -1.0], value) for value in usual)
                 rows.append((device, dt, dice.rarely([0], dice.randrange(1, 30)), *figures, processed))
     return rows
 
@@ -154,7 +156,8 @@ def _client_records(dice):
 
 def _run_launches(dice):
     settings = [None, "", " ", "2024-01-15", "2024-01-12", "2024-02-30", "2024-1-5", "20240115", "2030-01-01"]
-    return [(n, dice.instant(), dice.choice(settings), dice.choice([None, "", "PROD", "dev"])) for n in range(40)]
+    environments = [None, "", "PROD", "dev"]
+    return [(n, max(dice.instant(), START), dice.choice(settings), dice.choice(environments)) for n in range(40)]
 
 
 def tables(seed=1):

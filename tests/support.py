@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
-from fleetlake.sources.storage import local_frame
+from fleetlake.storage import local_frame
 
 NAN, INF = math.nan, math.inf
 

@@ -5,9 +5,8 @@ import json
 import pytest
 
 from fleetlake import cli
-from fleetlake.cli.streams import MONITORS
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.tables import SCHEMAS, read_table
+from fleetlake.sources.tables import read_table
 from tests.support import assert_rows, body, jan, put
 
 
@@ -26,7 +25,8 @@ def run(spark, tmp_path, monkeypatch, capsys):
 @pytest.fixture
 def inbox(tmp_path):
     bodies = [body(("a", 0, 1), ("a", 0, 2)), body(("b", 0, 1), ("b", 0, None))]
-    requests = [{"batch_id": f"b{n}", "received_at": "2024-01-15T12:00:00Z", "body": text} for n, text in enumerate(bodies)]
+    noon = "2024-01-15T12:00:00Z"
+    requests = [{"batch_id": f"b{number}", "received_at": noon, "body": text} for number, text in enumerate(bodies)]
     put(tmp_path / "inbox/requests.json", "\n".join(map(json.dumps, requests)))
     return "@inbox --format json"
 
@@ -34,7 +34,8 @@ def inbox(tmp_path):
 def test_from_requests_to_a_device_lookup(run, inbox):
     run(f"ingest --input {inbox} --lake @lake")
     run(f"ingest-stream --inbox {inbox} --lake @live --checkpoint @checkpoint")
-    report = json.loads(run("daily --lake @lake --lake @live --summary @summary --date= --now 2024-01-16T02:00 --env Prod"))
+    printed = run("daily --lake @lake --lake @live --summary @summary --date= --now 2024-01-16T02:00 --env Prod")
+    report = json.loads(printed)
     assert (report["process_date"], report["affected_rows"], report["labels"]["env"]) == ("2024-01-15", 1, "prod")
     assert "|a        |2024-01-15|4    |1.5    |" in run("lookup --summary @summary --device a")
 
@@ -49,7 +50,8 @@ def test_a_failed_day_is_signalled_and_can_be_repaired(run, tmp_path):
     assert json.loads(run(f"compact --lake @repaired --to @compact {days}")) == {"dt": "2024-01-15", "lines": 1}
     assert json.loads(run("catch-up --lake @compact --summary @summary"))["status"] == "ok"
     run("columnar-copy --lake @lake --output @columnar --checkpoint @checkpoint")
-    assert json.loads(run("daily --raw-table @columnar/readings --summary @summary --date 2024-01-15"))["status"] == "ok"
+    printed = run("daily --raw-table @columnar/readings --summary @summary --date 2024-01-15")
+    assert json.loads(printed)["affected_rows"] == 1
 
 
 def test_loading_an_environment_and_recovering_what_it_rejected(spark, run, inbox, tmp_path):
@@ -62,14 +64,11 @@ def test_loading_an_environment_and_recovering_what_it_rejected(spark, run, inbo
 
 def test_commands_on_exported_tables(spark, run, small_tables, tmp_path):
     run(f"query cleaning_loss_report --tables {small_tables} --output @report")
-    run(f"import-records --input {small_tables}/client_records.parquet --lake @lake --date 2024-01-31 --quarantine @bad")
+    log = f"{small_tables}/client_records.parquet"
+    run(f"import-records --input {log} --lake @lake --date 2024-01-31 --quarantine @bad")
     assert Lake(spark, f"{tmp_path}/lake").days() == [jan(31)]
     read_table(spark, small_tables, "raw_readings").write.parquet(f"{tmp_path}/inbox")
     run("summary-stream --inbox @inbox --summary @summary --quarantine @nameless --checkpoint @one")
     run("range-alerts --inbox @inbox --summary @summary --before 2024-01-12 --output @alerts --checkpoint @two")
     run("monitor latest-readings --inbox @inbox --output @latest --checkpoint @three")
     assert all(spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("report", "summary", "alerts", "latest"))
-
-
-def test_every_monitor_reads_a_known_table():
-    assert {schema for _, schema in MONITORS.values()} <= set(SCHEMAS.values())

@@ -34,7 +34,8 @@ def test_gateway_groups_agree_with_merging_the_files(spark, medium_tables):
         except (ValueError, TypeError, KeyError):
             return None
 
-    files = [row for row in table(medium_tables, "lake_objects") if re.match(r"raw/dt=\d{4}-01-([0-2]\d|3[01])/", row["object_key"])]
+    lake_key = re.compile(r"raw/dt=\d{4}-01-([0-2]\d|3[01])/")
+    files = [row for row in table(medium_tables, "lake_objects") if lake_key.match(row["object_key"])]
     groups = merged(set(map(device, file["content"].split("\n"))) - {None, ""} for file in files)
     expected = [(member, min(group), len(group)) for group in groups for member in group]
     assert_rows(gateway_groups(spark, medium_tables), expected)

@@ -1,5 +1,6 @@
 import json
 import os
+import shutil
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
@@ -140,16 +141,37 @@ def test_a_null_in_a_required_column_leaves_the_summary_intact(spark, seeded, co
     assert data_files(seeded.summary.path) == before
 
 
+def test_rows_lost_in_an_interrupted_commit_come_back_with_the_next_run(seeded, land, monkeypatch):
+    def crash_between_dropping_and_moving(table, rows):
+        shutil.rmtree(f"{table.path}/dt=2024-01-15")
+        raise InterruptedError
+
+    land(jan(15), ("a", 1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SummaryTable, "_overwrite", crash_between_dropping_and_moving)
+        seeded.run()
+    for value in (2, 6):
+        land(jan(15), ("a", value), name=f"late{value}")
+        seeded.run()
+    assert_rows(seeded.summary.read(), [STORED[0], STORED[2], ("a", jan(15), 3, 3.0, 1.0, 6.0, at(NOW))])
+    land(jan(16), ("b", 1))
+    seeded.run(jan(16))
+    assert_rows(seeded.summary.lookup(["a"], [jan(15)]).select("count"), [(3,)])
+
+
 def test_a_large_day_is_split_into_sorted_files_that_do_not_overlap(spark, job, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = [(f"d{number * 7919 % 1000:03}", jan(day), 1, 1.0, 1.0, 1.0, at(NOW)) for number in range(1000) for day in (1, 2)]
+    shuffled = [f"d{number * 7919 % 1000:03}" for number in range(1000)]
+    rows = [(device, jan(day), 1, 1.0, 1.0, 1.0, at(NOW)) for device in shuffled for day in (1, 2)]
     job.summary.replace(frame(spark, schemas.SUMMARY, rows))
-    files = [pq.ParquetFile(path).read()["device_id"].to_pylist() for path in data_files(f"{job.summary.path}/dt=2024-01-01")]
+    paths = data_files(f"{job.summary.path}/dt=2024-01-01")
+    files = [pq.ParquetFile(path).read()["device_id"].to_pylist() for path in paths]
     assert len(files) > 1
     assert [device for file in sorted(files) for device in file] == [f"d{number:03}" for number in range(1000)]
     assert_rows(job.summary.lookup(["d007", "nobody"], [jan(2)]).select("device_id", "dt"), [("d007", jan(2))])
 
-    frame(spark, schemas.SUMMARY, [("d0005", *rows[0][1:])]).write.mode("append").partitionBy("dt").parquet(job.summary.path)
+    by_another_writer = frame(spark, schemas.SUMMARY, [("d0005", *rows[0][1:])])
+    by_another_writer.write.mode("append").partitionBy("dt").parquet(job.summary.path)
     assert_rows(job.summary.clustering(), [(jan(1), 1001, "d000", "d999", 1), (jan(2), 1000, "d000", "d999", 0)])
 
 
@@ -170,4 +192,5 @@ def test_stored_reports_cover_every_day_of_the_range(spark, awkward_tables):
         if row["value"] is not None and row["value"] >= 0 and row["dt"] in devices:
             devices[row["dt"]].add(row["device_id"])
     expected = [(day, "failed", None) if None in ids else (day, "ok", len(ids)) for day, ids in devices.items()]
-    assert_rows(queries.merge_run_report(spark, awkward_tables).select("process_date", "status", "affected_rows"), expected)
+    reports = queries.merge_run_report(spark, awkward_tables)
+    assert_rows(reports.select("process_date", "status", "affected_rows"), expected)

@@ -54,7 +54,7 @@ def test_the_sample_is_drawn_from_the_rows_and_is_repeatable(spark, folder):
     assert all(row.weight == sizes[row.device_id] / min(sizes[row.device_id], 20) for row in sample)
 
     def contents(row):
-        return row.device_id, row.ts, repr(row.value and row.value or row.value == 0), row.dt
+        return row.device_id, row.ts, repr(0.0 if row.value == 0 else row.value), row.dt
 
     assert Counter(map(contents, sample)) <= Counter(map(contents, rows))
 

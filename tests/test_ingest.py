@@ -124,10 +124,12 @@ def test_ingest_appends_lines_by_arrival_day_and_writes_receipts(spark, tmp_path
     assert sorted(written) == [stored()] * 3 + [stored('"b"', "2024-01-08T10:00:00", "-3.0")]
 
     receipts = spark.read.parquet(receipts_path).orderBy("batch_id").collect()
-    assert [(row.status, row["count"]) for row in receipts] == [("ok", 2), ("ok", 1), ("ok", 1), ("empty", 0), ("invalid", 0)]
+    outcomes = [(row.status, row["count"]) for row in receipts]
+    assert outcomes == [("ok", 2), ("ok", 1), ("ok", 1), ("empty", 0), ("invalid", 0)]
     keys = {row.key for row in receipts[:3]}
     assert len(keys) == 3 and receipts[3].key is None and receipts[4].key is None
-    assert all(re.fullmatch(r"landing/v1/dt=2024-01-16/metrics-20240116T000005Z-[0-9a-f]{8}\.jsonl", key) for key in keys)
+    for key in keys:
+        assert re.fullmatch(r"landing/v1/dt=2024-01-16/metrics-20240116T000005Z-[0-9a-f]{8}\.jsonl", key)
 
 
 def test_a_storage_error_fails_the_ingest_before_any_receipt(spark, tmp_path):

@@ -34,7 +34,9 @@ def test_filters_on_day_and_device_reach_parquet(spark, small_tables, explain):
     assert "PushedFilters: [In(device_id" in explain(daily.summary_device_lookup(spark, small_tables))
 
 
-@pytest.mark.parametrize("query", [ingest.batch_flatten, ingest.batch_reject_empty, ingest.rollup_status_effect, lake.raw_scan])
+@pytest.mark.parametrize(
+    "query", [ingest.batch_flatten, ingest.batch_reject_empty, ingest.rollup_status_effect, lake.raw_scan]
+)
 def test_json_is_parsed_once_and_in_the_jvm(spark, small_tables, explain, query):
     plan = explain(query(spark, small_tables))
     assert plan.count("parseJson") == 1

@@ -65,7 +65,8 @@ def test_partitioning_changes_nothing(spark, medium_tables):
 
 def test_a_repeat_counts_once_on_its_first_day(spark):
     noon = at("2024-01-15 12:00")
-    rows = [("a", noon, 1.0, jan(16)), ("a", noon, 1.0, jan(15)), ("a", noon, 3.0, jan(15))] + [("b", None, 1.0, jan(15))] * 2
+    rows = [("a", noon, 1.0, jan(16)), ("a", noon, 1.0, jan(15)), ("a", noon, 3.0, jan(15))]
+    rows += [("b", None, 1.0, jan(15))] * 2
     assert_rows(
         rollup_without_repeats(frame(spark, schemas.RAW, rows)),
         [("a", jan(15), 2, 2.0, 1.0, 3.0), ("b", jan(15), 2, 1.0, 1.0, 1.0)],

@@ -19,7 +19,7 @@ SERIES = {
 }
 
 
-@pytest.fixture(params=[1, 3, 25, 10**9])
+@pytest.fixture(params=[1, 12, 100, 10**9])
 def rows(request, spark, setting):
     setting(SLICE_ROWS_SETTING, request.param)
     triples = [(key, time, value) for key, values in SERIES.items() for time, value in enumerate(values)]
@@ -41,7 +41,9 @@ def test_neighbours(rows):
 def test_running_sums(rows):
     summed = Sequences(rows, ["key"], ["time"]).with_running_sum(F.col("value"), "so_far", "total")
     expected = [
-        (key, time, total, sum(values)) for key, values in SERIES.items() for time, total in enumerate(accumulate(values))
+        (key, time, total, sum(values))
+        for key, values in SERIES.items()
+        for time, total in enumerate(accumulate(values))
     ]
     assert_rows(summed.drop("value"), expected)
 

@@ -2,8 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from fleetlake import storage
 from fleetlake.errors import SettingError
-from fleetlake.sources import storage
 
 
 def test_scratch_tables_lie_in_the_folder_that_the_cluster_names(spark):

@@ -49,7 +49,7 @@ UNREADABLE = [
 
 def normalised(spark, texts):
     rows = frame(spark, "text string", [(text,) for text in texts])
-    return rows.select("text", times.format_time_text(times.parse_time_text(F.col("text"))))
+    return rows.select("text", times.format_time_text(times.instant_of(times.time_text_micros(F.col("text")))))
 
 
 def test_time_text_is_normalised_to_utc(spark):
