@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from fleetlake.cli import batch, queries, streams
+from fleetlake.cli import batch, models, queries, streams
 from fleetlake.errors import FleetlakeError
 from fleetlake.session import build_session
 
@@ -15,7 +15,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets `run` to a function of the session and the parsed arguments."""
     parser = argparse.ArgumentParser(prog="fleetlake", description="Ingest, summarise and analyse device telemetry.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for module in (batch, streams, queries):
+    for module in (batch, streams, models, queries):
         module.add_commands(commands)
     return parser
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import times
 from fleetlake.functions.values import is_finite, is_plausible
-from fleetlake.operators.records import with_instant
 from fleetlake.operators.rollup import identified
+from fleetlake.storage import local_frame
 
 STATUSES = ("ok", "warn", "error")
 
@@ -18,6 +18,9 @@ BAND_EDGES = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 4.0, 6.0)
 # The number of records' worth of trust that a group puts in the shares of the wider group around it.
 PRIOR_RECORDS = 100
 
+_BANDS = ("negative", "zero", "implausible", "unknown", *map(str, range(len(BAND_EDGES) + 1)))
+_QUARTERS, _NO_TIME = 4, -1
+
 _BASELINES = "device_id string, mean double, sd double"
 _CELL = ["band", "quarter"]
 _SHARES = "band string, quarter bigint, " + ", ".join(f"p_{status} double" for status in STATUSES)
@@ -26,7 +29,8 @@ _SHARES = "band string, quarter bigint, " + ", ".join(f"p_{status} double" for s
 def labelled(records: DataFrame) -> DataFrame:
     """The log records that can be learned from, with `ts` typed, or null if it is unreadable."""
     usable = identified(records).where(is_finite("value") & F.col("status").isin(*STATUSES))
-    return with_instant(usable).select("record_id", "device_id", F.col("instant").alias("ts"), "value", "status")
+    ts = F.timestamp_micros(times.time_text_micros(F.col("ts")))
+    return usable.select("record_id", "device_id", ts.alias("ts"), "value", "status")
 
 
 @dataclass(frozen=True)
@@ -49,8 +53,16 @@ class StatusModel:
         )
         baselines.write.parquet(f"{self.path}/baselines")
 
-        per_status = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
-        counts = self._in_cells(records).groupBy(*_CELL).agg(*per_status)
+        # Cells that the log never reaches are listed too, and get the shares of the group around them.
+        every_cell = [{"band": band, "quarter": quarter} for band in _BANDS for quarter in range(_NO_TIME, _QUARTERS)]
+        unreached = local_frame(self.spark, every_cell, "band string, quarter bigint, status string")
+        counts = (
+            self._in_cells(records)
+            .select(unreached.columns)
+            .unionByName(unreached)
+            .groupBy(*_CELL)
+            .agg(*(F.count_if(F.col("status") == status).alias(status) for status in STATUSES))
+        )
         size = sum(F.col(status) for status in STATUSES)
         overall, band = Window.partitionBy(), Window.partitionBy("band")
 
@@ -63,18 +75,14 @@ class StatusModel:
         return self
 
     def score(self, readings: DataFrame) -> DataFrame:
-        """Add `predicted`, `p_ok`, `p_warn` and `p_error` to rows with `device_id`, `ts` and `value`.
-
-        A reading in a cell that training never saw gets equal probabilities.
-        """
+        """Add `predicted`, `p_ok`, `p_warn` and `p_error` to rows with `device_id`, `ts` and `value`."""
         # One row per cell: under a hundred.
         shares = F.broadcast(self.spark.read.schema(_SHARES).parquet(f"{self.path}/shares"))
         names = [f"p_{status}" for status in STATUSES]
         likeliest = F.array_position(F.array(*names), F.greatest(*names)).cast("int")
         return (
             self._in_cells(readings)
-            .join(shares, _CELL, "left")
-            .fillna(1 / len(STATUSES), names)
+            .join(shares, _CELL)
             .select(*readings.columns, F.element_at(F.lit(list(STATUSES)), likeliest).alias("predicted"), *names)
         )
 
@@ -89,7 +97,7 @@ class StatusModel:
             .when(z.isNull(), "unknown")
             .otherwise(sum((z >= edge).cast("int") for edge in BAND_EDGES).cast("string"))
         )
-        quarter = F.coalesce(F.pmod(times.period_index("ts", times.DAY // 4), 4), F.lit(-1))
+        quarter = F.coalesce(F.pmod(times.period_index("ts", times.DAY // _QUARTERS), _QUARTERS), F.lit(_NO_TIME))
         return readings.join(baselines, "device_id", "left").withColumns({"band": band, "quarter": quarter})
 
 

@@ -72,3 +72,15 @@ def test_commands_on_exported_tables(spark, run, small_tables, tmp_path):
     run("range-alerts --inbox @inbox --summary @summary --before 2024-01-12 --output @alerts --checkpoint @two")
     run("monitor latest-readings --inbox @inbox --output @latest --checkpoint @three")
     assert all(spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("report", "summary", "alerts", "latest"))
+
+
+def test_sketches_and_the_status_model_work_on_a_lake(run, small_tables, tmp_path):
+    for day, devices in ((1, ["a", "b"]), (2, ["b", ""]), (3, ["c"])):
+        lines = [json.dumps({"device_id": device, "value": value}) for device in devices for value in (-999, 70)]
+        put(tmp_path / f"lake/raw/dt={jan(day)}/file.jsonl", "\n".join(lines))
+        run(f"sketch --lake @lake --sketches @sketches --first {jan(day)} --last {jan(day)}")
+    assert run("count-devices --sketches @sketches --first 2024-01-01 --last 2024-01-02") == "3\n"
+    assert run("count-devices --sketches @sketches --first 2024-01-09 --last 2024-01-10") == "0\n"
+    run(f"train-status --input {small_tables}/client_records.parquet --model @model")
+    printed = run("score-status --model @model --lake @lake --first 2024-01-03 --last 2024-01-03")
+    assert "|-999.0|2024-01-03|error " in printed and "|70.0  |2024-01-03|ok " in printed
