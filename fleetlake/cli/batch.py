@@ -5,7 +5,6 @@ from argparse import ArgumentParser, Namespace
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlake import schemas
 from fleetlake.cli import options
@@ -28,6 +27,12 @@ def _lakes(spark: SparkSession, args: Namespace) -> LakeUnion:
     return LakeUnion([Lake(spark, root, args.prefix) for root in args.lake])
 
 
+def _source_and_copy(spark: SparkSession, args: Namespace) -> tuple[Lake, Lake]:
+    source, target = options.lake_of(spark, args), Lake(spark, args.to, args.prefix)
+    maintenance.require_separate(source, target)
+    return source, target
+
+
 def _daily_job(spark: SparkSession, args: Namespace) -> DailyJob:
     source = _lakes(spark, args) if args.lake else RawTable(read_input(spark, args.raw_table, schemas.RAW))
     reports = args.reports or f"{args.summary.rstrip('/')}-reports"
@@ -84,18 +89,16 @@ def run_import_records(spark: SparkSession, args: Namespace) -> None:
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Copy a range of days into another lake as a few large files per day."""
-    target = Lake(spark, args.to, args.prefix)
-    counts = maintenance.compact(options.lake_of(spark, args), target, day_range(args.first, args.last))
+    source, target = _source_and_copy(spark, args)
+    counts = maintenance.compact(source.lines(day_range(args.first, args.last)), target)
     for day, lines in sorted(counts.items()):
         print(json.dumps({"dt": str(day), "lines": lines}))
 
 
 def run_quarantine_lines(spark: SparkSession, args: Namespace) -> None:
     """Copy a range of days into another lake without their bad lines, and store those with their origin."""
-    source, target = options.lake_of(spark, args), Lake(spark, args.to, args.prefix)
-    maintenance.require_separate(source, target)
-    files = source.files().where(F.col("dt").between(args.first, args.last))
-    maintenance.quarantine_bad_lines(files, target, args.quarantine)
+    source, target = _source_and_copy(spark, args)
+    maintenance.quarantine_bad_lines(source.files(day_range(args.first, args.last)), target, args.quarantine)
 
 
 def _add_daily_options(parser: ArgumentParser, *, lakes_only: bool = False) -> None:

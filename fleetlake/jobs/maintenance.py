@@ -1,6 +1,5 @@
 """Jobs that write a tidier copy of a lake and leave the original as it is."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,19 +17,17 @@ def require_separate(source: Lake, target: Lake) -> None:
         raise SettingError(f"{target.path} is the source lake; choose another folder for the copy")
 
 
-def compact(source: Lake, target: Lake, days: Sequence[date]) -> dict[date, int]:
-    """Copy the days' lines, valid or not, into a few large files each, and return the lines per day.
+def compact(lines: DataFrame, target: Lake) -> dict[date, int]:
+    """Copy whole days of `(dt, line)` rows, valid or not, into a few large files each; return the lines per day.
 
     Days that `target` already has are left alone, so a rerun doubles nothing. All the days are then counted
     against the source. A difference, as when files have landed since the copy, raises `VerificationError`.
     """
-    require_separate(source, target)
-    lines = source.lines(days)
     target.add_days(lines)
-    expected, found = _lines_per_day(lines), _lines_per_day(target.lines(days))
-    if found != expected:
-        wrong = sorted(day for day in expected.keys() | found.keys() if expected.get(day) != found.get(day))
-        raise VerificationError(f"line counts differ after compaction on {', '.join(map(str, wrong))}")
+    expected = _lines_per_day(lines)
+    found = _lines_per_day(target.lines(expected))
+    if wrong := [str(day) for day in sorted(expected) if expected[day] != found.get(day)]:
+        raise VerificationError(f"line counts differ after compaction on {', '.join(wrong)}")
     return found
 
 

@@ -31,6 +31,36 @@ def hourly_downsample(readings: DataFrame) -> DataFrame:
     )
 
 
+def sliding_fleet_stats(readings: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """The whole fleet's readings, negative readings and plausible level per sliding window of measurement time."""
+    plausible = F.when(is_plausible("value"), F.col("value"))
+    return readings.groupBy(F.window("ts", length, slide)["start"].alias("window_start")).agg(
+        F.count("*").alias("readings"),
+        F.count_if(F.col("value") < 0).alias("negative"),
+        F.avg(plausible).alias("mean_val"),
+        F.max(plausible).alias("max_val"),
+    )
+
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """Each device's latest kept reading, ties going to the greatest value.
+
+    Readings dated after their day of arrival are ignored, or a clock that runs ahead would pin the row.
+    """
+    latest = F.max(F.struct("ts", "value"))
+    return (
+        timed(clean(readings))
+        .where(times.utc_day("ts") <= F.col("dt"))
+        .groupBy("device_id")
+        .agg(
+            latest["ts"].alias("last_ts"),
+            latest["value"].alias("last_value"),
+            F.count("*").alias("readings"),
+            F.max("dt").alias("last_dt"),
+        )
+    )
+
+
 def _steps(readings: DataFrame) -> DataFrame:
     """One point per device and instant, valued at the mean of its plausible readings, and the point after it."""
     plausible = timed(readings).where(is_plausible("value")).withColumn("at", F.unix_micros("ts"))

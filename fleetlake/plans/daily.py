@@ -14,13 +14,13 @@ from fleetlake.functions.values import rounded_mean
 from fleetlake.jobs.daily import DailyJob
 from fleetlake.jobs.environment import Environment
 from fleetlake.operators import fleet, merge, rollup, runs
-from fleetlake.operators.lines import file_lines, lake_files
+from fleetlake.operators.lines import file_lines
 from fleetlake.plans import replay, sql_parts
 from fleetlake.plans.replay import CLOCK, DAY, MONTH
 from fleetlake.plans.sql_parts import KEPT, LAUNCHES, LINES, READINGS, REQUESTS, SUMMARY
 from fleetlake.sources.raw import RawSource, RawTable
 from fleetlake.sources.summary import SummaryTable
-from fleetlake.sources.tables import read_for_parsing, read_table
+from fleetlake.sources.tables import Tables
 from fleetlake.storage import materialize, scratch_folder, scratch_path
 
 log = logging.getLogger(__name__)
@@ -29,14 +29,6 @@ NIGHT = datetime(2024, 1, 25, 2, tzinfo=UTC)
 RERUN_CLOCKS = (datetime(2024, 1, 15, 12, tzinfo=UTC), datetime(2024, 1, 16, 2, tzinfo=UTC), CLOCK)
 
 
-def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "raw_readings")
-
-
-def _summary(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "daily_summary")
-
-
 def _job(source: RawSource, summary: SummaryTable, now: datetime) -> DailyJob:
     return DailyJob(source, summary, scratch_path(summary.spark, "reports"), now=now)
 
@@ -66,7 +58,7 @@ _MERGED = "SELECT * FROM source UNION ALL SELECT * FROM summary ANTI JOIN source
 
 def daily_device_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """For each device and arrival day, the number of valid readings and their mean, minimum and maximum."""
-    return rollup.daily_rollup(_readings(spark, folder))
+    return rollup.daily_rollup(Tables(spark, folder).readings())
 
 
 DAILY_DEVICE_ROLLUP_SQL = sql_parts.rollup("raw_readings")
@@ -74,7 +66,8 @@ DAILY_DEVICE_ROLLUP_SQL = sql_parts.rollup("raw_readings")
 
 def daily_etl(spark: SparkSession, folder: str, day: date = DAY, now: datetime = CLOCK) -> DataFrame:
     """Roll up one given arrival day, upsert it into the summary, and return the whole summary."""
-    return _attempt(_job(RawTable(_readings(spark, folder)), replay.restored_summary(spark, folder), now), day)
+    tables = Tables(spark, folder)
+    return _attempt(_job(RawTable(tables.readings()), replay.restored_summary(tables.summary()), now), day)
 
 
 DAILY_ETL_SQL = f"""WITH {SUMMARY}, source AS ({_sound_days("raw_readings", f"dt = '{DAY}'", CLOCK)}) {_MERGED}"""
@@ -82,8 +75,9 @@ DAILY_ETL_SQL = f"""WITH {SUMMARY}, source AS ({_sound_days("raw_readings", f"dt
 
 def daily_etl_scheduled(spark: SparkSession, folder: str, now: datetime = NIGHT) -> DataFrame:
     """The nightly run: with no date given, merge yesterday's files, as the lake held them at `now`."""
-    lake = replay.restored_lake(replay.exported_files(spark, folder).where(F.col("written_at") <= now))
-    return _attempt(_job(lake, replay.restored_summary(spark, folder), now), None)
+    tables = Tables(spark, folder)
+    lake = replay.restored_lake(tables.files().where(F.col("written_at") <= now))
+    return _attempt(_job(lake, replay.restored_summary(tables.summary()), now), None)
 
 
 _LAST_NIGHT = f"dt = DATE '{NIGHT.date()}' - 1 AND written_at <= {_literal(NIGHT)}"
@@ -97,7 +91,8 @@ def daily_etl_backfill(
     spark: SparkSession, folder: str, first: date = MONTH[0], last: date = MONTH[-1], now: datetime = CLOCK
 ) -> DataFrame:
     """Merge a range of days in one job, in which a faulty day fails alone, and return the whole summary."""
-    job = _job(RawTable(_readings(spark, folder)), replay.restored_summary(spark, folder), now)
+    tables = Tables(spark, folder)
+    job = _job(RawTable(tables.readings()), replay.restored_summary(tables.summary()), now)
     job.backfill(first, last)
     return job.summary.read()
 
@@ -112,7 +107,7 @@ def daily_etl_rerun(
 ) -> DataFrame:
     """Run the same day at each of the `clocks` while files keep landing, and return the summary after each run."""
     lake, summary = replay.new_lake(spark), replay.new_summary(spark)
-    to_land = replay.exported_files(spark, folder)
+    to_land = Tables(spark, folder).files()
     snapshots = []
     for run_no, now in enumerate(clocks, start=1):
         lake.append_lines(file_lines(to_land.where(F.col("written_at") <= now)))
@@ -137,8 +132,9 @@ QUALIFY processed_at = max(processed_at) OVER (PARTITION BY run_no, device_id)
 
 def daily_etl_catch_up(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """Merge the days whose summary is missing or older than one of their files, and return the whole summary."""
-    job = _job(replay.restored_lake(replay.exported_files(spark, folder)), replay.restored_summary(spark, folder), now)
-    job.catch_up(lake_files(read_table(spark, folder, "lake_objects")))
+    tables = Tables(spark, folder)
+    job = _job(replay.restored_lake(tables.files()), replay.restored_summary(tables.summary()), now)
+    job.catch_up(tables.files(to_parse=False))
     return job.summary.read()
 
 
@@ -158,8 +154,9 @@ def requests_to_summary(
 ) -> DataFrame:
     """The whole flow in one environment: requests into its lake, and every arrival day into its summary."""
     environment = Environment(spark, scratch_folder(spark, "environments"), env)
-    environment.summary.replace(_summary(spark, folder))
-    environment.load(read_for_parsing(spark, folder, "ingest_requests"), now)
+    tables = Tables(spark, folder)
+    environment.summary.replace(tables.summary())
+    environment.load(tables.requests(), now)
     return environment.summary.read()
 
 
@@ -168,8 +165,8 @@ REQUESTS_TO_SUMMARY_SQL = f"WITH {SUMMARY}, {REQUESTS}, source AS ({_sound_days(
 
 def daily_etl_run_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return each launch's day, labels, outcome and affected rows."""
-    launches = read_table(spark, folder, "run_launches")
-    return materialize(runs.launch_reports(launches, _readings(spark, folder)), "launch-reports")
+    launches = Tables(spark, folder).launches()
+    return materialize(runs.launch_reports(launches, Tables(spark, folder).readings()), "launch-reports")
 
 
 DAILY_ETL_RUN_REPORTS_SQL = f"""
@@ -193,14 +190,14 @@ def merge_run_report(
     spark: SparkSession, folder: str, first: date = MONTH[0], last: date = MONTH[-1], now: datetime = CLOCK
 ) -> DataFrame:
     """Merge a range of days into a new summary, and return the reports that the job stored."""
-    job = _job(RawTable(_readings(spark, folder)), replay.new_summary(spark), now)
+    job = _job(RawTable(Tables(spark, folder).readings()), replay.new_summary(spark), now)
     job.backfill(first, last)
     return job.reports().select("*", *(F.col("labels")[name].alias(name) for name in runs.labels(None))).drop("labels")
 
 
 def process_date(spark: SparkSession, folder: str) -> DataFrame:
     """The day that each launch processes: the one given, yesterday if none is, and null if it isn't a date."""
-    return runs.resolve_launches(read_table(spark, folder, "run_launches")).select("run_id", "process_date")
+    return runs.resolve_launches(Tables(spark, folder).launches()).select("run_id", "process_date")
 
 
 PROCESS_DATE_SQL = f"WITH {LAUNCHES} SELECT run_id, process_date FROM launches"
@@ -208,7 +205,7 @@ PROCESS_DATE_SQL = f"WITH {LAUNCHES} SELECT run_id, process_date FROM launches"
 
 def filter_day(spark: SparkSession, folder: str, day: date = DAY) -> DataFrame:
     """The raw readings that arrived on one day."""
-    return RawTable(_readings(spark, folder)).read(day)
+    return RawTable(Tables(spark, folder).readings()).read(day)
 
 
 FILTER_DAY_SQL = f"WITH {READINGS} SELECT * FROM readings WHERE dt = '{DAY}'"
@@ -216,7 +213,7 @@ FILTER_DAY_SQL = f"WITH {READINGS} SELECT * FROM readings WHERE dt = '{DAY}'"
 
 def filter_non_negative(spark: SparkSession, folder: str) -> DataFrame:
     """The raw readings that pass the cleaning rule."""
-    return rollup.clean(_readings(spark, folder))
+    return rollup.clean(Tables(spark, folder).readings())
 
 
 FILTER_NON_NEGATIVE_SQL = f"WITH {READINGS} SELECT * FROM readings WHERE {KEPT}"
@@ -224,7 +221,8 @@ FILTER_NON_NEGATIVE_SQL = f"WITH {READINGS} SELECT * FROM readings WHERE {KEPT}"
 
 def round_average(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's exact mean over all days, to two places with halves rounded up."""
-    return rollup.clean(_readings(spark, folder)).groupBy("device_id").agg(rounded_mean("value").alias("avg_val"))
+    kept = rollup.clean(Tables(spark, folder).readings())
+    return kept.groupBy("device_id").agg(rounded_mean("value").alias("avg_val"))
 
 
 ROUND_AVERAGE_SQL = f"""
@@ -234,7 +232,7 @@ SELECT device_id, {sql_parts.rounded_mean()} AS avg_val FROM raw_readings WHERE
 
 def processed_at_stamp(spark: SparkSession, folder: str, now: datetime = CLOCK) -> DataFrame:
     """The merge's source: the rollup of all readings that name their device, stamped with the run's clock."""
-    return merge.stamp(rollup.daily_rollup(rollup.identified(_readings(spark, folder))), now)
+    return merge.stamp(rollup.daily_rollup(rollup.identified(Tables(spark, folder).readings())), now)
 
 
 PROCESSED_AT_STAMP_SQL = _sound_days("raw_readings", "device_id IS NOT NULL", CLOCK)
@@ -244,7 +242,7 @@ _SOURCE_AND_SUMMARY = f"WITH {SUMMARY}, source AS ({PROCESSED_AT_STAMP_SQL})"
 
 def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The summary as it would be after merging the rollup of all days."""
-    return merge.upsert(_summary(spark, folder), processed_at_stamp(spark, folder))
+    return merge.upsert(Tables(spark, folder).summary(), processed_at_stamp(spark, folder))
 
 
 MERGE_UPSERT_SQL = f"{_SOURCE_AND_SUMMARY} {_MERGED}"
@@ -252,7 +250,7 @@ MERGE_UPSERT_SQL = f"{_SOURCE_AND_SUMMARY} {_MERGED}"
 
 def merge_update_matched(spark: SparkSession, folder: str) -> DataFrame:
     """The summary rows that the merge would overwrite, with their new figures."""
-    return merge.updates(_summary(spark, folder), processed_at_stamp(spark, folder))
+    return merge.updates(Tables(spark, folder).summary(), processed_at_stamp(spark, folder))
 
 
 MERGE_UPDATE_MATCHED_SQL = f"{_SOURCE_AND_SUMMARY} SELECT * FROM source SEMI JOIN summary USING (dt, device_id)"
@@ -260,7 +258,7 @@ MERGE_UPDATE_MATCHED_SQL = f"{_SOURCE_AND_SUMMARY} SELECT * FROM source SEMI JOI
 
 def merge_insert_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the merge would add to the summary."""
-    return merge.inserts(_summary(spark, folder), processed_at_stamp(spark, folder))
+    return merge.inserts(Tables(spark, folder).summary(), processed_at_stamp(spark, folder))
 
 
 MERGE_INSERT_UNMATCHED_SQL = f"{_SOURCE_AND_SUMMARY} SELECT * FROM source ANTI JOIN summary USING (dt, device_id)"
@@ -268,7 +266,8 @@ MERGE_INSERT_UNMATCHED_SQL = f"{_SOURCE_AND_SUMMARY} SELECT * FROM source ANTI J
 
 def merge_change_preview(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the merge: which summary rows it would insert, update or leave behind."""
-    return merge.change_preview(_readings(spark, folder), _summary(spark, folder))
+    tables = Tables(spark, folder)
+    return merge.change_preview(tables.readings(), tables.summary())
 
 
 MERGE_CHANGE_PREVIEW_SQL = f"""
@@ -285,7 +284,7 @@ FROM (SELECT * FROM summary WHERE dt IN (SELECT dt FROM raw_readings)) AS t FULL
 
 def summary_enforce_required(spark: SparkSession, folder: str) -> DataFrame:
     """The summary's rows, checked as before every write: a null in a required column fails the query."""
-    return merge.require(_summary(spark, folder), merge.SUMMARY_REQUIRED)
+    return merge.require(Tables(spark, folder).summary(), merge.SUMMARY_REQUIRED)
 
 
 SUMMARY_ENFORCE_REQUIRED_SQL = f"WITH {SUMMARY} SELECT * FROM summary"
@@ -293,7 +292,7 @@ SUMMARY_ENFORCE_REQUIRED_SQL = f"WITH {SUMMARY} SELECT * FROM summary"
 
 def summary_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Store the summary partitioned by day, and read it back."""
-    return replay.restored_summary(spark, folder).read()
+    return replay.restored_summary(Tables(spark, folder).summary()).read()
 
 
 SUMMARY_SINK_SQL = SUMMARY_ENFORCE_REQUIRED_SQL
@@ -301,7 +300,7 @@ SUMMARY_SINK_SQL = SUMMARY_ENFORCE_REQUIRED_SQL
 
 def summary_cluster(spark: SparkSession, folder: str) -> DataFrame:
     """Store the summary, and return per day how well its files are clustered by device."""
-    return replay.restored_summary(spark, folder).clustering()
+    return replay.restored_summary(Tables(spark, folder).summary()).clustering()
 
 
 SUMMARY_CLUSTER_SQL = """
@@ -313,8 +312,8 @@ FROM daily_summary GROUP BY dt
 
 def summary_device_lookup(spark: SparkSession, folder: str, devices: int = 10) -> DataFrame:
     """Store the summary, then fetch the histories of the busiest `devices` from it."""
-    summary = replay.restored_summary(spark, folder)
-    return summary.lookup(fleet.busiest_devices(_summary(spark, folder), devices))
+    rows = Tables(spark, folder).summary()
+    return replay.restored_summary(rows).lookup(fleet.busiest_devices(rows, devices))
 
 
 SUMMARY_DEVICE_LOOKUP_SQL = f"""

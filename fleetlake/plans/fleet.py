@@ -4,20 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import fleet, records
 from fleetlake.plans.sql_parts import KEPT, READINGS, RECORDS, TIMED
-from fleetlake.sources.tables import read_table
-
-
-def _summary(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "daily_summary")
-
-
-def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "client_records")
+from fleetlake.sources.tables import Tables
 
 
 def summary_period_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The daily summary rows combined into weekly and monthly figures per device."""
-    return fleet.period_rollup(_summary(spark, folder))
+    return fleet.period_rollup(Tables(spark, folder).summary())
 
 
 SUMMARY_PERIOD_ROLLUP_SQL = """
@@ -34,7 +26,7 @@ GROUP BY grain, period_start, device_id
 
 def fleet_daily_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the readings, and the devices that are new, continuing, back or gone."""
-    return fleet.daily_overview(_summary(spark, folder))
+    return fleet.daily_overview(Tables(spark, folder).summary())
 
 
 FLEET_DAILY_OVERVIEW_SQL = """
@@ -49,7 +41,7 @@ FROM gaps GROUP BY dt
 
 def top_devices_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's ten devices with the highest average, and where they stood the day before."""
-    return fleet.top_devices(_summary(spark, folder))
+    return fleet.top_devices(Tables(spark, folder).summary())
 
 
 TOP_DEVICES_PER_DAY_SQL = """
@@ -65,7 +57,7 @@ WHERE place <= 10
 
 def summary_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's seven-day moving average and day-over-day change."""
-    return fleet.moving_average(_summary(spark, folder))
+    return fleet.moving_average(Tables(spark, folder).summary())
 
 
 SUMMARY_MOVING_AVERAGE_SQL = """
@@ -81,7 +73,7 @@ WINDOW history AS (PARTITION BY device_id ORDER BY dt),
 
 def device_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of two or more days on which a known device is missing from the summary."""
-    return fleet.outages(_summary(spark, folder))
+    return fleet.outages(Tables(spark, folder).summary())
 
 
 DEVICE_OUTAGES_SQL = """
@@ -102,7 +94,7 @@ FROM missed GROUP BY device_id, island HAVING count(*) >= 2
 
 def location_status_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The logged readings broken down by location and status, with subtotals."""
-    return records.location_status_totals(_log(spark, folder))
+    return records.location_status_totals(Tables(spark, folder).records())
 
 
 LOCATION_STATUS_TOTALS_SQL = f"""
@@ -115,7 +107,7 @@ FROM client_records GROUP BY CUBE (location, status)
 
 def device_location_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's history of locations as periods of validity."""
-    return records.location_history(_log(spark, folder))
+    return records.location_history(Tables(spark, folder).records())
 
 
 DEVICE_LOCATION_HISTORY_SQL = f"""
@@ -133,7 +125,8 @@ FROM stays GROUP BY device_id, stay_no, location
 
 def last_reading_before_error(spark: SparkSession, folder: str) -> DataFrame:
     """For every logged error, the device's latest valid reading in the 24 hours before it."""
-    return records.last_reading_before_error(_log(spark, folder), read_table(spark, folder, "raw_readings"))
+    tables = Tables(spark, folder)
+    return records.last_reading_before_error(tables.records(), tables.readings())
 
 
 LAST_READING_BEFORE_ERROR_SQL = f"""
@@ -151,7 +144,8 @@ FROM nearest
 
 def device_neighbour_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How closely each device moves with the others at its location, to spot sensors that disagree with them."""
-    return fleet.neighbour_agreement(_summary(spark, folder), records.home_locations(_log(spark, folder)))
+    tables = Tables(spark, folder)
+    return fleet.neighbour_agreement(tables.summary(), records.home_locations(tables.records()))
 
 
 DEVICE_NEIGHBOUR_AGREEMENT_SQL = """

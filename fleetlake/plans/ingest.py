@@ -11,22 +11,18 @@ from fleetlake.jobs import ingest as jobs
 from fleetlake.operators import lines, records, request_health, requests, rollup
 from fleetlake.plans import replay, sql_parts
 from fleetlake.plans.sql_parts import KEPT, RECORDS, REQUESTS, TIMED
-from fleetlake.sources.tables import read_for_parsing, read_table
+from fleetlake.sources.tables import Tables
 from fleetlake.storage import read_parquet, scratch_path
 
 
-def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_for_parsing(spark, folder, "ingest_requests")
-
-
 def _validated(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.validate(_requests(spark, folder))
+    return requests.validate(Tables(spark, folder).requests())
 
 
 def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all requests into an empty lake, and return its lines with `ts` as the stored text."""
     lake = replay.new_lake(spark)
-    jobs.ingest(_requests(spark, folder), lake, scratch_path(spark, "receipts"))
+    jobs.ingest(Tables(spark, folder).requests(), lake, scratch_path(spark, "receipts"))
     stored = F.from_json("line", "device_id string, ts string, value double")
     return lake.lines(lake.days()).select(F.inline(F.array(stored)), "dt")
 
@@ -53,7 +49,7 @@ SELECT batch_id, status, CASE WHEN status = 'ok' THEN {_KEY} END AS key, count F
 
 def payload_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The shape of each body: whether it is a JSON object, has `metrics`, and how many elements that holds."""
-    decoded = requests.decode(_requests(spark, folder))
+    decoded = requests.decode(Tables(spark, folder).requests())
     return decoded.select("batch_id", "is_object", "has_metrics", F.array_size("metrics").alias("elements"))
 
 
@@ -108,7 +104,7 @@ READING_PROJECT_SQL = f"WITH {REQUESTS} SELECT device_id, ts, value FROM accepte
 
 def ts_normalize_utc(spark: SparkSession, folder: str) -> DataFrame:
     """Each log record's time as the device wrote it and as the lake would store it, or null if unreadable."""
-    log = records.with_instant(read_table(spark, folder, "client_records"))
+    log = records.with_instant(Tables(spark, folder).records())
     return log.select("record_id", F.col("ts").alias("sent"), times.format_time_text("instant").alias("stored"))
 
 
@@ -119,7 +115,7 @@ SELECT record_id, ts AS sent, {sql_parts.lake_time(sql_parts.time_text("ts"))} A
 
 def arrival_day(spark: SparkSession, folder: str) -> DataFrame:
     """The partition of each request: the UTC day on which it arrived."""
-    return read_table(spark, folder, "ingest_requests").select("batch_id", requests.arrival_day().alias("dt"))
+    return Tables(spark, folder).requests(to_parse=False).select("batch_id", requests.arrival_day().alias("dt"))
 
 
 ARRIVAL_DAY_SQL = f"WITH {REQUESTS} SELECT batch_id, dt FROM documents"
@@ -127,7 +123,7 @@ ARRIVAL_DAY_SQL = f"WITH {REQUESTS} SELECT batch_id, dt FROM documents"
 
 def batch_key(spark: SparkSession, folder: str) -> DataFrame:
     """The name under which each request is filed if it is accepted."""
-    return read_table(spark, folder, "ingest_requests").select("batch_id", requests.batch_key().alias("key"))
+    return Tables(spark, folder).requests(to_parse=False).select("batch_id", requests.batch_key().alias("key"))
 
 
 BATCH_KEY_SQL = f"WITH {REQUESTS} SELECT batch_id, {_KEY} AS key FROM documents"
@@ -141,7 +137,7 @@ def jsonl_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_records_import(spark: SparkSession, folder: str, load_day: date = replay.CLOCK.date()) -> DataFrame:
     """Load the gateway log into an empty lake, and return each record's outcome and what was stored for it."""
-    log, quarantine = read_table(spark, folder, "client_records"), scratch_path(spark, "quarantine")
+    log, quarantine = Tables(spark, folder).records(), scratch_path(spark, "quarantine")
     stored = jobs.import_records(log, replay.new_lake(spark), load_day, quarantine)
     set_aside = read_parquet(spark, quarantine, "record_id bigint, outcome string")
     as_stored = stored.select("record_id", "outcome", *lines.stored_fields())
@@ -164,7 +160,7 @@ SELECT record_id, outcome, NULL, NULL, NULL FROM judged WHERE outcome <> 'stored
 def validation_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the rejected requests, and return from there which reading and field is at fault in each."""
     quarantine = scratch_path(spark, "quarantine")
-    jobs.quarantine_rejected(_requests(spark, folder), quarantine)
+    jobs.quarantine_rejected(Tables(spark, folder).requests(), quarantine)
     return request_health.fault_rows(read_parquet(spark, quarantine, schemas.REJECTED_REQUESTS))
 
 
@@ -189,7 +185,7 @@ SELECT batch_id, pos, field, if(list_contains(json_keys(element), field), 'inval
 def rejected_readings_salvage(spark: SparkSession, folder: str) -> DataFrame:
     """Write to a side lake the valid readings that another reading's fault had cost, and return them."""
     origins = scratch_path(spark, "origins")
-    jobs.salvage(_requests(spark, folder), replay.new_lake(spark), origins)
+    jobs.salvage(Tables(spark, folder).requests(), replay.new_lake(spark), origins)
     return read_parquet(spark, origins, schemas.SALVAGED_READINGS)
 
 
@@ -220,7 +216,7 @@ GROUP BY ALL
 
 def resent_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted requests that repeat an earlier body, and so are counted twice in the summary."""
-    return request_health.resent_batches(read_table(spark, folder, "ingest_requests"))
+    return request_health.resent_batches(Tables(spark, folder).requests(to_parse=False))
 
 
 RESENT_BATCHES_SQL = f"""

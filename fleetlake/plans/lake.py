@@ -9,25 +9,25 @@ from pyspark.sql import functions as F
 from fleetlake.days import PLACEHOLDER_DAY, day_range
 from fleetlake.jobs import maintenance
 from fleetlake.operators import lake_health
-from fleetlake.operators.lines import file_lines, lake_files
+from fleetlake.operators.lines import file_lines
 from fleetlake.plans import replay
 from fleetlake.plans.sql_parts import FILES, LINES, READINGS, SUMMARY, time_text
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.raw import RawTable
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import Tables
 from fleetlake.storage import local_frame, scratch_path
 
 WEEK_START, WEEK_END = date(2024, 1, 10), date(2024, 1, 16)
 
 
 def _restored(spark: SparkSession, folder: str) -> Lake:
-    return replay.restored_lake(replay.exported_files(spark, folder))
+    return replay.restored_lake(Tables(spark, folder).files())
 
 
 def raw_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write all raw readings as JSON Lines and read them back. JSON has no NaN or infinity, so those become null."""
     lake = replay.new_lake(spark)
-    lake.append(read_table(spark, folder, "raw_readings"))
+    lake.append(Tables(spark, folder).readings())
     return lake.read(lake.days())
 
 
@@ -54,7 +54,7 @@ RAW_RANGE_SCAN_SQL = f"{RAW_SCAN_SQL} AND dt BETWEEN '{WEEK_START}' AND '{WEEK_E
 
 def require_partition_filter(spark: SparkSession, folder: str, days: Sequence[date] | None = replay.MONTH) -> DataFrame:
     """Read the typed raw table for the named days. Without any it raises `UnboundedReadError`."""
-    return RawTable(read_table(spark, folder, "raw_readings")).read(days)
+    return RawTable(Tables(spark, folder).readings()).read(days)
 
 
 REQUIRE_PARTITION_FILTER_SQL = f"""
@@ -102,7 +102,7 @@ GROUP BY lake, dt
 
 def raw_schema_infer(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table's columns and their types, inferred from every good line of the lake."""
-    return lake_health.infer_schema(file_lines(replay.exported_files(spark, folder)))
+    return lake_health.infer_schema(file_lines(Tables(spark, folder).files()))
 
 
 RAW_SCHEMA_INFER_SQL = f"""
@@ -127,7 +127,7 @@ UNION ALL SELECT 'dt', 'date'
 
 def lake_partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The lake's days with their files, sizes and numbers of good and bad lines."""
-    return lake_health.partition_inventory(replay.exported_files(spark, folder))
+    return lake_health.partition_inventory(Tables(spark, folder).files())
 
 
 LAKE_PARTITION_INVENTORY_SQL = f"""
@@ -146,7 +146,7 @@ GROUP BY dt
 
 def lake_object_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The stored objects that the raw table misses, or that can't be one request's file."""
-    return lake_health.object_audit(read_table(spark, folder, "lake_objects"))
+    return lake_health.object_audit(Tables(spark, folder).objects(to_parse=False))
 
 
 LAKE_OBJECT_AUDIT_SQL = rf"""
@@ -167,7 +167,7 @@ WHERE finding IS NOT NULL
 
 def lake_bad_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write a readable copy of the lake, and return the quarantine of the lines that were left out."""
-    files, copy = replay.exported_files(spark, folder), replay.new_lake(spark)
+    files, copy = Tables(spark, folder).files(), replay.new_lake(spark)
     return maintenance.quarantine_bad_lines(files, copy, scratch_path(spark, "quarantine")).read()
 
 
@@ -176,8 +176,8 @@ LAKE_BAD_LINE_QUARANTINE_SQL = f"WITH {LINES} SELECT object_key, line_no, dt, li
 
 def lake_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the lake as a few large files per day, and return the lines read back from them."""
-    source, target = _restored(spark, folder), replay.new_lake(spark)
-    maintenance.compact(source, target, source.days())
+    target = replay.new_lake(spark)
+    maintenance.compact(file_lines(Tables(spark, folder).files(to_parse=False)), target)
     return target.lines(target.days())
 
 
@@ -186,8 +186,8 @@ LAKE_COMPACTION_SQL = f"WITH {LINES} SELECT dt, line FROM split_lines"
 
 def summary_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, whether the summary has caught up with the lake's files."""
-    files = lake_files(read_table(spark, folder, "lake_objects"))
-    return lake_health.freshness(files, read_table(spark, folder, "daily_summary"))
+    files = Tables(spark, folder).files(to_parse=False)
+    return lake_health.freshness(files, Tables(spark, folder).summary())
 
 
 SUMMARY_FRESHNESS_SQL = f"""
@@ -207,4 +207,4 @@ FROM days
 
 def gateway_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of devices that share gateways, directly or through others."""
-    return lake_health.gateway_groups(replay.exported_files(spark, folder))
+    return lake_health.gateway_groups(Tables(spark, folder).files())

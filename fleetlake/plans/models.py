@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.models import anomalies, baselines, cycles, forecast, levels, profiles, status
 from fleetlake.plans.replay import MONTH
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import Tables
 from fleetlake.storage import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -15,17 +15,17 @@ log = logging.getLogger(__name__)
 
 def sigma_clipped_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's normal level and spread, after repeatedly discarding outliers."""
-    return baselines.sigma_clipped_baselines(read_table(spark, folder, "raw_readings"))
+    return baselines.sigma_clipped_baselines(Tables(spark, folder).readings())
 
 
 def level_shift_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's daily history, split where its level changes for good."""
-    return levels.level_segments(read_table(spark, folder, "daily_summary"))
+    return levels.level_segments(Tables(spark, folder).summary())
 
 
 def smoothed_device_level(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's daily averages smoothed into a running level with trend."""
-    return levels.smoothed_levels(read_table(spark, folder, "daily_summary"))
+    return levels.smoothed_levels(Tables(spark, folder).summary())
 
 
 SMOOTHED_DEVICE_LEVEL_SQL = """
@@ -46,28 +46,28 @@ SELECT device_id, dt, level, level + trend AS projected FROM smoothed
 
 def device_cycle_model(spark: SparkSession, folder: str, month: date = MONTH[0]) -> DataFrame:
     """Per device, a fit over one month that separates sensor drift from the daily cycle."""
-    return cycles.cycle_models(read_table(spark, folder, "raw_readings"), month)
+    return cycles.cycle_models(Tables(spark, folder).readings(), month)
 
 
 def device_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The devices grouped by the shape of their daily cycle."""
-    return profiles.profile_clusters(read_table(spark, folder, "raw_readings"))
+    return profiles.profile_clusters(Tables(spark, folder).readings())
 
 
 def status_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the status model, and return its predictions for the fifth of the log that is held out."""
     model = status.StatusModel(spark, scratch_folder(spark, "status-model"))
-    scored = status.held_out_predictions(read_table(spark, folder, "client_records"), model)
+    scored = status.held_out_predictions(Tables(spark, folder).records(), model)
     return scored.drop("device_id", "ts", "value")
 
 
 def next_day_forecast(spark: SparkSession, folder: str, first_test_day: date = MONTH[0]) -> DataFrame:
     """Learn from the days before `first_test_day`, forecast the later ones, and log the error against the baseline."""
-    forecasts = forecast.backtest(read_table(spark, folder, "daily_summary"), first_test_day)
+    forecasts = forecast.backtest(Tables(spark, folder).summary(), first_test_day)
     log.info("forecast backtest: %s", forecast.error_report(forecasts).first().asDict())
     return forecasts
 
 
 def device_day_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The device-days that break the way in which volume, level and spread normally vary together."""
-    return anomalies.anomaly_scores(read_table(spark, folder, "daily_summary"))
+    return anomalies.anomaly_scores(Tables(spark, folder).summary())

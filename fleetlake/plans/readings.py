@@ -6,17 +6,13 @@ from fleetlake.operators import estimates, reading_health, rollup, series
 from fleetlake.plans import sql_parts
 from fleetlake.plans.sql_parts import KEPT, MEASURES, READINGS, TIMED
 from fleetlake.sources.sketches import SketchTable
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import Tables
 from fleetlake.storage import scratch_path
 
 
-def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "raw_readings")
-
-
 def rollup_by_event_day(spark: SparkSession, folder: str) -> DataFrame:
     """The daily rollup by day of measurement instead of arrival, showing how much came late."""
-    return rollup.rollup_by_event_day(_readings(spark, folder))
+    return rollup.rollup_by_event_day(Tables(spark, folder).readings())
 
 
 ROLLUP_BY_EVENT_DAY_SQL = f"""
@@ -30,7 +26,7 @@ GROUP BY device_id, event_day
 
 def rollup_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """The daily rollup with resent readings counted once, even when resent on a later day."""
-    return rollup.rollup_without_repeats(_readings(spark, folder))
+    return rollup.rollup_without_repeats(Tables(spark, folder).readings())
 
 
 ROLLUP_WITHOUT_REPEATS_SQL = f"""
@@ -44,7 +40,7 @@ WITH firsts AS (
 
 def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the readings and whole devices that the cleaning rule removes."""
-    return reading_health.cleaning_loss(_readings(spark, folder))
+    return reading_health.cleaning_loss(Tables(spark, folder).readings())
 
 
 CLEANING_LOSS_REPORT_SQL = f"""
@@ -58,7 +54,7 @@ FROM raw_readings GROUP BY dt
 
 def arrival_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How late or future-dated the readings of each arrival day are."""
-    return reading_health.arrival_lags(_readings(spark, folder))
+    return reading_health.arrival_lags(Tables(spark, folder).readings())
 
 
 ARRIVAL_LAG_PROFILE_SQL = f"""
@@ -71,7 +67,7 @@ FROM readings GROUP BY dt, lag_days
 
 def conflicting_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The instants for which one device reported different values."""
-    return reading_health.conflicts(_readings(spark, folder))
+    return reading_health.conflicts(Tables(spark, folder).readings())
 
 
 CONFLICTING_READINGS_SQL = f"""
@@ -85,7 +81,7 @@ GROUP BY device_id, ts HAVING min(value) < max(value)
 
 def device_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The devices whose summary is split because their id arrives in several spellings."""
-    return reading_health.id_variants(_readings(spark, folder))
+    return reading_health.id_variants(Tables(spark, folder).readings())
 
 
 DEVICE_ID_VARIANTS_SQL = """
@@ -103,7 +99,7 @@ FROM spellings QUALIFY count(*) OVER (PARTITION BY normal_id) > 1
 
 def hourly_downsample(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly figures per device, with each hour's first and last value."""
-    return series.hourly_downsample(_readings(spark, folder))
+    return series.hourly_downsample(Tables(spark, folder).readings())
 
 
 HOURLY_DOWNSAMPLE_SQL = f"""
@@ -127,7 +123,7 @@ steps AS (
 
 def hourly_interpolation(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's readings resampled to whole hours, bridging gaps of up to six hours."""
-    return series.hourly_interpolation(_readings(spark, folder))
+    return series.hourly_interpolation(Tables(spark, folder).readings())
 
 
 HOURLY_INTERPOLATION_SQL = f"""
@@ -141,7 +137,7 @@ FROM hours WHERE h = t OR (h > t AND h < next_t AND next_t - t <= 21600000000)
 
 def time_weighted_daily_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's day averaged by time rather than by reading, with the time covered."""
-    return series.time_weighted_daily_mean(_readings(spark, folder))
+    return series.time_weighted_daily_mean(Tables(spark, folder).readings())
 
 
 TIME_WEIGHTED_DAILY_MEAN_SQL = f"""
@@ -158,7 +154,7 @@ FROM parts WHERE held > 0 GROUP BY device_id, event_day
 
 def daily_device_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The exact median and the 5th and 95th percentile per device and arrival day."""
-    return series.daily_percentiles(_readings(spark, folder))
+    return series.daily_percentiles(Tables(spark, folder).readings())
 
 
 DAILY_DEVICE_PERCENTILES_SQL = f"""
@@ -173,7 +169,7 @@ FROM (
 
 def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which a sensor reports exactly the same value at least five times running."""
-    return series.stuck_runs(_readings(spark, folder))
+    return series.stuck_runs(Tables(spark, folder).readings())
 
 
 STUCK_SENSOR_RUNS_SQL = f"""
@@ -190,7 +186,7 @@ FROM islands GROUP BY device_id, value, island HAVING count(*) >= 5
 
 def negative_value_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The negative readings that the rollup drops, as fault episodes with their recovery times."""
-    return series.negative_episodes(_readings(spark, folder))
+    return series.negative_episodes(Tables(spark, folder).readings())
 
 
 NEGATIVE_VALUE_EPISODES_SQL = f"""
@@ -208,7 +204,7 @@ FROM islands WHERE value < 0 GROUP BY device_id, island
 
 def reading_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The readings that jump more than four standard deviations from their device's last twenty."""
-    return series.spikes(_readings(spark, folder))
+    return series.spikes(Tables(spark, folder).readings())
 
 
 READING_SPIKES_SQL = f"""
@@ -228,18 +224,18 @@ FROM baselines WHERE len(recent) = 20 AND list_min(recent) < list_max(recent) AN
 def approx_active_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Store a small sketch per day, and estimate daily, weekly and cumulative active devices from those alone."""
     sketches = SketchTable(spark, scratch_path(spark, "sketches"))
-    sketches.update(_readings(spark, folder))
+    sketches.update(Tables(spark, folder).readings())
     return estimates.active_devices(sketches.read())
 
 
 def approx_daily_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the fleet-wide median, 90th and 99th percentile per arrival day."""
-    return estimates.daily_quantiles(_readings(spark, folder))
+    return estimates.daily_quantiles(Tables(spark, folder).readings())
 
 
 def approx_heavy_devices(spark: SparkSession, folder: str) -> DataFrame:
     """The devices that send at least one in a hundred of a day's readings."""
-    return estimates.heavy_devices(_readings(spark, folder))
+    return estimates.heavy_devices(Tables(spark, folder).readings())
 
 
 APPROX_HEAVY_DEVICES_SQL = """
@@ -251,4 +247,4 @@ QUALIFY 100 * est_readings >= day_readings
 
 def sample_readings_per_device(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random sample of twenty readings per device, each with the weight that it stands for."""
-    return estimates.sample_per_device(_readings(spark, folder))
+    return estimates.sample_per_device(Tables(spark, folder).readings())

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetlake import storage
 from fleetlake.days import day_range
-from fleetlake.operators.lines import file_lines, lake_files
+from fleetlake.operators.lines import file_lines
 from fleetlake.sources.inbox import read_inbox
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.summary import SummaryTable
-from fleetlake.sources.tables import read_for_parsing, read_table
 from fleetlake.streaming.runner import Runner, StreamJob, await_all
 
 # The period that the queries replay unless told otherwise, one day in it, and the clock after its end.
@@ -20,11 +19,6 @@ DAY = date(2024, 1, 15)
 CLOCK = datetime(2024, 2, 1, 2, tzinfo=UTC)
 
 
-def exported_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lake files among the exported objects."""
-    return lake_files(read_for_parsing(spark, folder, "lake_objects"))
-
-
 def new_lake(spark: SparkSession) -> Lake:
     """An empty lake in scratch space."""
     return Lake(spark, storage.scratch_folder(spark, "lake"))
@@ -42,10 +36,10 @@ def restored_lake(files: DataFrame) -> Lake:
     return lake
 
 
-def restored_summary(spark: SparkSession, folder: str) -> SummaryTable:
-    """A summary table in scratch space that holds the exported summary."""
-    summary = new_summary(spark)
-    summary.replace(read_table(spark, folder, "daily_summary"))
+def restored_summary(rows: DataFrame) -> SummaryTable:
+    """A summary table in scratch space that holds `rows`."""
+    summary = new_summary(rows.sparkSession)
+    summary.replace(rows)
     return summary
 
 

@@ -10,22 +10,23 @@ from fleetlake.plans import replay, sql_parts
 from fleetlake.plans.replay import MONTH
 from fleetlake.plans.sql_parts import KEPT, LINES, READINGS, RECORDS, REQUESTS, TIMED
 from fleetlake.sources.lake import Lake, LakeUnion
-from fleetlake.sources.tables import read_for_parsing, read_table
+from fleetlake.sources.tables import Tables
 from fleetlake.storage import scratch_path
 from fleetlake.streaming.aggregates import IngestHealth, LatestReadings, LiveSummary, SlidingFleetStats
 from fleetlake.streaming.alerts import RangeAlerts, WarningEscalations
 from fleetlake.streaming.ingest import ColumnarCopy, DistinctReadings, IngestStream
 from fleetlake.streaming.presence import DeviceSessions, SilenceAlerts
+from fleetlake.streaming.runner import LiveTable
 
 
-def _final_result(job, spark: SparkSession, folder: str, table: str) -> DataFrame:
-    replay.stream_through(read_for_parsing(spark, folder, table), job)
+def _final_result(job: LiveTable, rows: DataFrame) -> DataFrame:
+    replay.stream_through(rows, job)
     return job.read()
 
 
 def _stream_fed_lake(spark: SparkSession, folder: str, instalments: int) -> Lake:
     job = IngestStream(replay.new_lake(spark), scratch_path(spark, "receipts"))
-    replay.stream_through(read_for_parsing(spark, folder, "ingest_requests"), job, instalments)
+    replay.stream_through(Tables(spark, folder).requests(), job, instalments)
     return job.lake
 
 
@@ -40,7 +41,7 @@ INGEST_STREAM_SQL = f"WITH {REQUESTS} SELECT device_id, ts, value, dt FROM accep
 
 def rollup_across_lakes(spark: SparkSession, folder: str, days: Sequence[date] = MONTH) -> DataFrame:
     """Roll up the existing file lake and a stream-fed lake as one raw table, skipping bad lines."""
-    lakes = [replay.restored_lake(replay.exported_files(spark, folder)), _stream_fed_lake(spark, folder, instalments=1)]
+    lakes = [replay.restored_lake(Tables(spark, folder).files()), _stream_fed_lake(spark, folder, instalments=1)]
     return rollup.daily_rollup(LakeUnion(lakes).read(days, skip_bad_lines=True))
 
 
@@ -53,13 +54,14 @@ both_lakes AS (SELECT device_id, value, dt FROM lines WHERE good UNION ALL SELEC
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the summary current as readings arrive, and return it as finally stored."""
-    job = LiveSummary(replay.restored_summary(spark, folder), scratch_path(spark, "quarantine"))
-    return _final_result(job, spark, folder, "raw_readings")
+    job = LiveSummary(replay.restored_summary(Tables(spark, folder).summary()), scratch_path(spark, "quarantine"))
+    return _final_result(job, Tables(spark, folder).readings())
 
 
 def stream_ingest_health(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor ingest live: requests, rejections and volume per hour."""
-    return _final_result(IngestHealth(spark, scratch_path(spark, "health")), spark, folder, "ingest_requests")
+    job = IngestHealth(spark, scratch_path(spark, "health"))
+    return _final_result(job, Tables(spark, folder).requests())
 
 
 STREAM_INGEST_HEALTH_SQL = f"""
@@ -74,7 +76,8 @@ FROM requests GROUP BY hour_start
 
 def stream_lake_to_columnar(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the lake as files land, and return the typed columnar copy."""
-    return _final_result(ColumnarCopy(spark, scratch_path(spark, "columnar")), spark, folder, "lake_objects")
+    job = ColumnarCopy(spark, scratch_path(spark, "columnar"))
+    return _final_result(job, Tables(spark, folder).objects())
 
 
 STREAM_LAKE_TO_COLUMNAR_SQL = f"WITH {LINES} SELECT device_id, ts, value, dt FROM lines WHERE good"
@@ -82,7 +85,8 @@ STREAM_LAKE_TO_COLUMNAR_SQL = f"WITH {LINES} SELECT device_id, ts, value, dt FRO
 
 def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest continuously while suppressing the readings that a retrying client has already delivered."""
-    return _final_result(DistinctReadings(spark, scratch_path(spark, "distinct")), spark, folder, "ingest_requests")
+    job = DistinctReadings(spark, scratch_path(spark, "distinct"))
+    return _final_result(job, Tables(spark, folder).requests())
 
 
 STREAM_DEDUP_READINGS_SQL = f"WITH {REQUESTS} SELECT DISTINCT device_id, ts, value FROM accepted"
@@ -90,7 +94,8 @@ STREAM_DEDUP_READINGS_SQL = f"WITH {REQUESTS} SELECT DISTINCT device_id, ts, val
 
 def stream_device_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain a live table of each device's latest valid reading."""
-    return _final_result(LatestReadings(spark, scratch_path(spark, "latest")), spark, folder, "raw_readings")
+    job = LatestReadings(spark, scratch_path(spark, "latest"))
+    return _final_result(job, Tables(spark, folder).readings())
 
 
 STREAM_DEVICE_LATEST_SQL = f"""
@@ -103,7 +108,8 @@ FROM readings WHERE {TIMED} AND {KEPT} AND CAST(ts AS DATE) <= dt GROUP BY devic
 
 def stream_device_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Track each device's periods of being online, merging them when late readings fill a gap."""
-    return _final_result(DeviceSessions(spark, scratch_path(spark, "sessions")), spark, folder, "raw_readings")
+    job = DeviceSessions(spark, scratch_path(spark, "sessions"))
+    return _final_result(job, Tables(spark, folder).readings())
 
 
 STREAM_DEVICE_SESSIONS_SQL = f"""
@@ -120,7 +126,8 @@ FROM sessions GROUP BY device_id, session_no
 
 def stream_sliding_fleet_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the fleet's volume, faults and level over a sliding hour of measurement time."""
-    return _final_result(SlidingFleetStats(spark, scratch_path(spark, "windows")), spark, folder, "raw_readings")
+    job = SlidingFleetStats(spark, scratch_path(spark, "windows"))
+    return _final_result(job, Tables(spark, folder).readings())
 
 
 STREAM_SLIDING_FLEET_STATS_SQL = f"""
@@ -137,8 +144,9 @@ FROM windows GROUP BY window_start
 
 def stream_range_alerts(spark: SparkSession, folder: str, history_before: date = MONTH[0]) -> DataFrame:
     """Alert live on readings outside the range that their device showed in the past."""
-    ranges = fleet.usual_ranges(read_table(spark, folder, "daily_summary"), history_before)
-    return _final_result(RangeAlerts(spark, scratch_path(spark, "alerts"), ranges), spark, folder, "raw_readings")
+    ranges = fleet.usual_ranges(Tables(spark, folder).summary(), history_before)
+    job = RangeAlerts(spark, scratch_path(spark, "alerts"), ranges)
+    return _final_result(job, Tables(spark, folder).readings())
 
 
 STREAM_RANGE_ALERTS_SQL = f"""
@@ -155,7 +163,8 @@ FROM readings JOIN ranges USING (device_id) WHERE {KEPT} AND (value < low OR val
 
 def stream_warning_escalations(spark: SparkSession, folder: str) -> DataFrame:
     """Detect live which device warnings are followed by an error within a day."""
-    return _final_result(WarningEscalations(spark, scratch_path(spark, "escalations")), spark, folder, "client_records")
+    job = WarningEscalations(spark, scratch_path(spark, "escalations"))
+    return _final_result(job, Tables(spark, folder).records())
 
 
 STREAM_WARNING_ESCALATIONS_SQL = f"""
@@ -170,7 +179,8 @@ QUALIFY row_number() OVER (PARTITION BY warn_id ORDER BY error_ts, error_id) = 1
 
 def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert when nothing has arrived from a device for three days, and clear it when it reports again."""
-    return _final_result(SilenceAlerts(spark, scratch_path(spark, "silences")), spark, folder, "ingest_requests")
+    job = SilenceAlerts(spark, scratch_path(spark, "silences"))
+    return _final_result(job, Tables(spark, folder).requests())
 
 
 STREAM_SILENCE_ALERTS_SQL = f"""

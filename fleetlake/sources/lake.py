@@ -50,11 +50,12 @@ class Lake:
 
     def objects(self) -> DataFrame:
         """Every file below the root, strays included. Files are opened only if `content` is used."""
-        return self._objects_below(self.root)
+        return self._objects_below([self.root] if storage.exists(self.spark, self.root) else [])
 
-    def files(self) -> DataFrame:
-        """The objects that are lake files, with their day as `dt`."""
-        return line_format.lake_files(self._objects_below(self.path), self.prefix)
+    def files(self, days: Days) -> DataFrame:
+        """The objects in the days' folders, with their day as `dt`."""
+        folders = [f"{self.path}/dt={day}" for day in sorted(set(required_days(days)) & set(self.days()))]
+        return line_format.lake_files(self._objects_below(folders), self.prefix)
 
     def object_stream(self, max_files: int | None = None) -> DataFrame:
         """The objects below the prefix as a stream, each once, including those that land later."""
@@ -110,10 +111,10 @@ class Lake:
         finally:
             folder.remove()
 
-    def _objects_below(self, folder: str) -> DataFrame:
-        if not storage.exists(self.spark, folder):
+    def _objects_below(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return storage.empty_frame(self.spark, schemas.OBJECTS)
-        return self._as_objects(self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder))
+        return self._as_objects(self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders))
 
     def _as_objects(self, binary_files: DataFrame) -> DataFrame:
         root = storage.qualified(self.spark, self.root).rstrip("/")
@@ -124,10 +125,11 @@ class Lake:
         )
 
     def _line_writer(self, lines: DataFrame) -> DataFrameWriter:
-        # A line that itself ends in CR needs a CRLF after it, or its CR would be read as part of the line end.
+        # On reading, a byte order mark at the start of a file and a CR before the LF are dropped. A line that has
+        # one of its own keeps it by getting a blank line before it, or CRLF after it.
         line = F.col("line")
-        guarded = F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line)
-        return self._writer(lines.select(guarded.alias("line"), "dt"))
+        before, after = F.when(line.startswith("\ufeff"), "\n"), F.when(line.endswith("\r"), "\r")
+        return self._writer(lines.select(F.concat_ws("", before, line, after).alias("line"), "dt"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.is_stream_fed():
@@ -152,8 +154,8 @@ class LakeUnion:
         return _union(lake.scan(wanted) for lake in self.lakes)
 
     def files(self) -> DataFrame:
-        """The lake files of all the lakes, with their day."""
-        return _union(lake.files() for lake in self.lakes)
+        """The files of every day of all the lakes."""
+        return _union(lake.files(lake.days()) for lake in self.lakes)
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

@@ -73,9 +73,10 @@ class KeyedTable:
         reader = self.spark.read.format("parquet")
         return read_partitions(self.spark, reader, self.path, self.schema, self.partition, partitions)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that occur in `rows`: one per folder, however many rows there are."""
-        return [value for (value,) in rows.select(self.partition).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partition values in `rows`, as their folders spell them: one per folder, however many rows."""
+        values = rows.select(self.partition).distinct()
+        return [text for (text,) in values.select(F.col(self.partition).cast("string")).collect()]
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which don't come from this table, the whole content of the partitions that they fall in."""
@@ -110,7 +111,7 @@ class KeyedTable:
         if partitions:
             self.rewrite(partitions, lambda stored: merge.upsert(stored, rows, self._full_key))
 
-    def insert_new(self, rows: DataFrame) -> list:
+    def insert_new(self, rows: DataFrame) -> list[str]:
         """Append those of `rows` whose key isn't stored yet, and return the partition values of all `rows`."""
         self._finish_interrupted_rewrite()
         with storage.cached(rows):

@@ -1,43 +1,67 @@
 """A folder of exported tables, each stored as `<name>.parquet`."""
 
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import schemas, storage
-
-SCHEMAS = {
-    "raw_readings": schemas.RAW,
-    "ingest_requests": schemas.REQUESTS,
-    "lake_objects": schemas.OBJECTS,
-    "daily_summary": schemas.SUMMARY,
-    "client_records": schemas.CLIENT_RECORDS,
-    "run_launches": schemas.LAUNCHES,
-}
-
-# The tables that hold JSON text, each with the columns that put its rows in order of arrival.
-TEXT_ORDER = {"ingest_requests": ("received_at", "batch_id"), "lake_objects": ("object_key",)}
+from fleetlake.operators.lines import lake_files
 
 # Parquet's default.
 ROW_GROUP_BYTES = 128 * 2**20
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+@dataclass(frozen=True)
+class Tables:
+    """The tables of one export, each read with its declared schema.
 
+    Requests and objects hold JSON text, which costs far more to parse than to move. Pass `to_parse=False` if
+    it won't be parsed; otherwise a small export is first dealt out to all cores.
+    """
 
-def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table so that all cores share the work of parsing the JSON text in it, if it holds any.
+    spark: SparkSession
+    folder: str
 
-    A task can't read less than a row group, so an export with fewer of those than there are cores is dealt out
-    first. Dealing by range keeps a day's rows together, and so the files written per day few. A larger table is
-    never shuffled.
-    """
-    rows = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    if name not in TEXT_ORDER or len(files := rows.inputFiles()) >= cores:
-        return rows
-    if sum(storage.file_size(spark, unquote(uri)) for uri in files) >= cores * ROW_GROUP_BYTES:
-        return rows
-    return rows.repartitionByRange(cores, *TEXT_ORDER[name])
+    def readings(self) -> DataFrame:
+        """The lake's readings, typed."""
+        return self._read("raw_readings", schemas.RAW)
+
+    def summary(self) -> DataFrame:
+        """The summary as earlier runs left it."""
+        return self._read("daily_summary", schemas.SUMMARY)
+
+    def records(self) -> DataFrame:
+        """The gateways' own log."""
+        return self._read("client_records", schemas.CLIENT_RECORDS)
+
+    def launches(self) -> DataFrame:
+        """The settings of each start of the daily job."""
+        return self._read("run_launches", schemas.LAUNCHES)
+
+    def requests(self, *, to_parse: bool = True) -> DataFrame:
+        """The requests that gateways posted."""
+        rows = self._read("ingest_requests", schemas.REQUESTS)
+        return self._deal_out(rows, "received_at", "batch_id") if to_parse else rows
+
+    def objects(self, *, to_parse: bool = True) -> DataFrame:
+        """The contents of the object store, one row per file."""
+        rows = self._read("lake_objects", schemas.OBJECTS)
+        return self._deal_out(rows, "object_key") if to_parse else rows
+
+    def files(self, *, to_parse: bool = True) -> DataFrame:
+        """The objects that are lake files, with their day."""
+        return lake_files(self.objects(to_parse=to_parse))
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+
+    def _deal_out(self, rows: DataFrame, *arrival_order: str) -> DataFrame:
+        """Shuffle a table that is too small to give each core a row group. A larger one is left as it is.
+
+        Ranges keep a day's rows together, and so the files that are later written per day few.
+        """
+        cores, files = self.spark.sparkContext.defaultParallelism, rows.inputFiles()
+        sizes = (storage.file_size(self.spark, unquote(uri)) for uri in files)
+        is_small = len(files) < cores and sum(sizes) < cores * ROW_GROUP_BYTES
+        return rows.repartitionByRange(cores, *arrival_order) if is_small else rows

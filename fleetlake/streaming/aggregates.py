@@ -5,16 +5,17 @@ Each micro-batch upserts the rows that changed. They are totals rather than incr
 does no harm. There is no watermark, because a reading counts however late it comes.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions import times
-from fleetlake.functions.values import is_plausible
-from fleetlake.operators import merge, request_health, rollup
+from fleetlake.operators import merge, request_health, rollup, series
 from fleetlake.operators.requests import validate
 from fleetlake.sources.partitioned import KeyedTable, device_bucket
 from fleetlake.sources.summary import SummaryTable
@@ -35,114 +36,93 @@ class LiveSummary:
     def start(self, readings: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of raw readings."""
         return [
-            runner.each_batch("summary", rollup.daily_rollup(rollup.identified(readings)), self.publish),
+            runner.each_batch("summary", rollup.daily_rollup(rollup.identified(readings)), self._publish),
             runner.append("quarantine", readings.where(F.col("device_id").isNull()), self.quarantine_path),
         ]
 
-    def publish(self, changed: DataFrame, batch_no: int) -> None:
-        """Upsert the device-days that changed."""
-        self.summary.upsert(merge.stamp(changed, datetime.now(UTC)))
-
     def read(self) -> DataFrame:
         """The whole summary as it stands."""
         return self.summary.read()
 
+    def _publish(self, changed: DataFrame, _batch_no: int) -> None:
+        self.summary.upsert(merge.stamp(changed, datetime.now(UTC)))
+
 
 @dataclass(frozen=True)
-class IngestHealth:
-    """Requests, rejections and volume per UTC hour of arrival."""
+class LiveAggregate(ABC):
+    """A table at `path` with one row per `KEY`, partitioned by a column `PARTITION` that follows from the key."""
+
+    SCHEMA: ClassVar[str]
+    KEY: ClassVar[str]
+    PARTITION: ClassVar[str]
 
     spark: SparkSession
     path: str
 
+    def start(self, rows: DataFrame, runner: Runner) -> list[StreamingQuery]:
+        """Start consuming the stream."""
+        return [runner.each_batch("aggregate", self._aggregate(rows), self._publish)]
+
+    def read(self) -> DataFrame:
+        """The aggregates as they stand."""
+        return self._table.read().drop(self.PARTITION)
+
+    @abstractmethod
+    def _aggregate(self, rows: DataFrame) -> DataFrame:
+        """The streaming aggregation."""
+
+    @abstractmethod
+    def _partition(self) -> Column:
+        """The partition of an aggregated row."""
+
     @property
     def _table(self) -> KeyedTable:
-        schema = (
-            "hour_start timestamp, requests bigint, accepted bigint, empty bigint, invalid bigint, readings bigint, "
-            "largest_batch bigint, body_bytes bigint, month date"
-        )
-        return KeyedTable(self.spark, self.path, schema, "month", ("hour_start",))
+        return KeyedTable(self.spark, self.path, self.SCHEMA, self.PARTITION, (self.KEY,))
 
-    def start(self, requests: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        """Start consuming a stream of requests."""
-        return [runner.each_batch("health", request_health.hourly_health(validate(requests)), self.publish)]
+    def _publish(self, changed: DataFrame, _batch_no: int) -> None:
+        self._table.upsert(changed.withColumn(self.PARTITION, self._partition()))
 
-    def publish(self, changed: DataFrame, batch_no: int) -> None:
-        """Upsert the hours that changed."""
-        self._table.upsert(changed.withColumn("month", times.utc_month("hour_start")))
 
-    def read(self) -> DataFrame:
-        """The hours as they stand."""
-        return self._table.read().drop("month")
+class IngestHealth(LiveAggregate):
+    """From requests: their number, rejections and volume per UTC hour of arrival."""
 
+    SCHEMA = (
+        "hour_start timestamp, requests bigint, accepted bigint, empty bigint, invalid bigint, readings bigint, "
+        "largest_batch bigint, body_bytes bigint, month date"
+    )
+    KEY = "hour_start"
+    PARTITION = "month"
 
-@dataclass(frozen=True)
-class SlidingFleetStats:
-    """The fleet's volume, faults and level over an hour of measurement time, starting every quarter hour."""
+    def _aggregate(self, rows: DataFrame) -> DataFrame:
+        return request_health.hourly_health(validate(rows))
 
-    spark: SparkSession
-    path: str
+    def _partition(self) -> Column:
+        return times.utc_month(self.KEY)
 
-    @property
-    def _table(self) -> KeyedTable:
-        schema = "window_start timestamp, readings bigint, negative bigint, mean_val double, max_val double, month date"
-        return KeyedTable(self.spark, self.path, schema, "month", ("window_start",))
 
-    def start(self, readings: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        """Start consuming a stream of raw readings."""
-        plausible = F.when(is_plausible("value"), F.col("value"))
-        windows = readings.groupBy(F.window("ts", "1 hour", "15 minutes")["start"].alias("window_start")).agg(
-            F.count("*").alias("readings"),
-            F.count_if(F.col("value") < 0).alias("negative"),
-            F.avg(plausible).alias("mean_val"),
-            F.max(plausible).alias("max_val"),
-        )
-        return [runner.each_batch("windows", windows, self.publish)]
-
-    def publish(self, changed: DataFrame, batch_no: int) -> None:
-        """Upsert the windows that changed."""
-        self._table.upsert(changed.withColumn("month", times.utc_month("window_start")))
+class SlidingFleetStats(LiveAggregate):
+    """From raw readings: the fleet's volume, faults and level over a sliding hour of measurement time."""
 
-    def read(self) -> DataFrame:
-        """The windows as they stand."""
-        return self._table.read().drop("month")
+    SCHEMA = "window_start timestamp, readings bigint, negative bigint, mean_val double, max_val double, month date"
+    KEY = "window_start"
+    PARTITION = "month"
 
+    def _aggregate(self, rows: DataFrame) -> DataFrame:
+        return series.sliding_fleet_stats(rows)
 
-@dataclass(frozen=True)
-class LatestReadings:
-    """Each device's latest kept reading.
+    def _partition(self) -> Column:
+        return times.utc_month(self.KEY)
 
-    Readings dated after their day of arrival are ignored, or a clock that runs ahead would pin the row.
-    """
 
-    spark: SparkSession
-    path: str
+class LatestReadings(LiveAggregate):
+    """From raw readings: each device's latest kept reading."""
 
-    @property
-    def _table(self) -> KeyedTable:
-        schema = "device_id string, last_ts timestamp, last_value double, readings bigint, last_dt date, bucket int"
-        return KeyedTable(self.spark, self.path, schema, "bucket", ("device_id",))
+    SCHEMA = "device_id string, last_ts timestamp, last_value double, readings bigint, last_dt date, bucket int"
+    KEY = "device_id"
+    PARTITION = "bucket"
 
-    def start(self, readings: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        """Start consuming a stream of raw readings."""
-        latest = F.max(F.struct("ts", "value"))
-        devices = (
-            rollup.timed(rollup.clean(readings))
-            .where(times.utc_day("ts") <= F.col("dt"))
-            .groupBy("device_id")
-            .agg(
-                latest["ts"].alias("last_ts"),
-                latest["value"].alias("last_value"),
-                F.count("*").alias("readings"),
-                F.max("dt").alias("last_dt"),
-            )
-        )
-        return [runner.each_batch("latest", devices, self.publish)]
-
-    def publish(self, changed: DataFrame, batch_no: int) -> None:
-        """Upsert the devices that changed."""
-        self._table.upsert(changed.withColumn("bucket", device_bucket()))
+    def _aggregate(self, rows: DataFrame) -> DataFrame:
+        return series.latest_readings(rows)
 
-    def read(self) -> DataFrame:
-        """The devices as they stand."""
-        return self._table.read().drop("bucket")
+    def _partition(self) -> Column:
+        return device_bucket()

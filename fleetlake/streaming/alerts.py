@@ -63,13 +63,13 @@ class WarningEscalations:
 
     def start(self, records: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of gateway log records."""
-        events = record_ops.readable(records.where(F.col("status").isin("warn", "error")))
-        return [runner.each_batch("escalations", events.select("record_id", "device_id", "ts", "status"), self.publish)]
+        events = records.where(F.col("status").isin("warn", "error")).select("record_id", "device_id", "ts", "status")
+        return [runner.each_batch("escalations", record_ops.readable(events), self._publish)]
 
-    def publish(self, events: DataFrame, batch_no: int) -> None:
+    def _publish(self, events: DataFrame, _batch_no: int) -> None:
         """Store the events, and match the warnings of their days and of the days before."""
         touched = self._events.insert_new(events.withColumn("day", times.utc_day("ts")))
-        affected = _widened(touched, -1)
+        affected = _widened([date.fromisoformat(day) for day in touched], -1)
         matches = record_ops.escalations(self._events.read(_widened(affected, 1)))
         dated = matches.withColumn("day", times.utc_day("warn_ts"))
         self._escalations.replace(dated.where(in_partitions("day", affected)))

@@ -56,9 +56,9 @@ class DistinctReadings:
     def start(self, requests: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of requests."""
         readings = request_ops.accepted_readings(request_ops.validate(requests)).select(*READING_FIELDS)
-        return [runner.each_batch("distinct", readings, self.publish)]
+        return [runner.each_batch("distinct", readings, self._publish)]
 
-    def publish(self, readings: DataFrame, batch_no: int) -> None:
+    def _publish(self, readings: DataFrame, _batch_no: int) -> None:
         """Append the readings that the table doesn't have yet."""
         self._table.insert_new(readings.distinct().withColumn("event_day", times.utc_day("ts")))
 

@@ -39,9 +39,9 @@ class DeviceSessions:
 
     def start(self, readings: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of raw readings."""
-        return [runner.each_batch("sessions", timed(readings).select("device_id", "ts"), self.publish)]
+        return [runner.each_batch("sessions", timed(readings).select("device_id", "ts"), self._publish)]
 
-    def publish(self, readings: DataFrame, batch_no: int) -> None:
+    def _publish(self, readings: DataFrame, batch_no: int) -> None:
         """Merge readings into their days. A day notes the micro-batch that wrote it, so none is counted twice."""
         by = ("device_id", "day")
         new = presence.blocks(readings.withColumn("day", times.utc_day("ts")), by, "ts", self.max_gap)
@@ -84,9 +84,9 @@ class SilenceAlerts:
         """Start consuming a stream of requests."""
         devices = F.when(is_accepted(), F.array_distinct("readings.device_id")).otherwise(F.array())
         heard = F.explode(F.array_append(devices, F.lit(None).cast("string"))).alias("device_id")
-        return [runner.each_batch("silences", validate(requests).select(heard, "received_at"), self.publish)]
+        return [runner.each_batch("silences", validate(requests).select(heard, "received_at"), self._publish)]
 
-    def publish(self, heard: DataFrame, batch_no: int) -> None:
+    def _publish(self, heard: DataFrame, _batch_no: int) -> None:
         """Extend the spells, then raise, clear or withdraw alerts. Hearing the same again changes nothing."""
         new = presence.blocks(heard, ["device_id"], "received_at", self.max_silence).drop("events")
 

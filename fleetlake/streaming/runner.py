@@ -44,6 +44,13 @@ class StreamJob(Protocol):
         """Start the job's queries."""
 
 
+class LiveTable(StreamJob, Protocol):
+    """A job whose result is one table."""
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -108,7 +108,7 @@ def _line(dice):
 
 
 def _lake_objects(dice):
-    bad_lines = ["{", "[]", "text", "{}{}", '{"device_id":7}', '{"value":"1"}', '{"ts":"2024-02-30T00:00:00Z"}']
+    bad_lines = ["{", "[]", "\ufeffx", "{}{}", '{"device_id":7}', '{"value":"1"}', '{"ts":"2024-02-30T00:00:00Z"}']
     rows = []
     for number in range(150):
         written = max(dice.instant(), START)

@@ -6,7 +6,7 @@ import pytest
 
 from fleetlake import cli
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import Tables
 from tests.support import assert_rows, body, jan, put
 
 
@@ -67,7 +67,7 @@ def test_commands_on_exported_tables(spark, run, small_tables, tmp_path):
     log = f"{small_tables}/client_records.parquet"
     run(f"import-records --input {log} --lake @lake --date 2024-01-31 --quarantine @bad")
     assert Lake(spark, f"{tmp_path}/lake").days() == [jan(31)]
-    read_table(spark, small_tables, "raw_readings").write.parquet(f"{tmp_path}/inbox")
+    Tables(spark, small_tables).readings().write.parquet(f"{tmp_path}/inbox")
     run("summary-stream --inbox @inbox --summary @summary --quarantine @nameless --checkpoint @one")
     run("range-alerts --inbox @inbox --summary @summary --before 2024-01-12 --output @alerts --checkpoint @two")
     run("monitor latest-readings --inbox @inbox --output @latest --checkpoint @three")

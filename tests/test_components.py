@@ -2,9 +2,12 @@ import json
 import random
 import re
 
+from fleetlake import schemas
+from fleetlake.operators import lake_health
 from fleetlake.operators.components import connected_components
+from fleetlake.operators.lines import lake_files
 from fleetlake.plans.lake import gateway_groups
-from tests.support import assert_rows, frame, table
+from tests.support import assert_rows, at, frame, table
 
 
 def merged(sets):
@@ -27,6 +30,23 @@ def test_chains_hubs_and_lone_nodes(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, merged(map(set, links))))
 
 
+def test_only_named_devices_in_good_lines_of_lake_files_are_linked(spark):
+    def content(*devices):
+        return "".join(json.dumps({"device_id": device}) + "\n" for device in devices)
+
+    # The cut-off line is made up for the test.
+    contents = {
+        "raw/dt=2024-01-01/one": content("b", "\U0001f321", "b", None, ""),
+        "raw/dt=2024-01-02/two": content("\U0001f321", "B"),
+        "raw/dt=2024-01-02/three": content("c", None, "") + content("b")[:-2],
+        "raw/dt=2024-01-02/empty": "",
+        "raw/dt=latest/stray": content("b", "c", "d"),
+    }
+    objects = frame(spark, schemas.OBJECTS, [(key, at("2024-01-03"), text) for key, text in contents.items()])
+    expected = [("B", "B", 3), ("b", "B", 3), ("\U0001f321", "B", 3), ("c", "c", 1)]
+    assert_rows(lake_health.gateway_groups(lake_files(objects)), expected)
+
+
 def test_gateway_groups_agree_with_merging_the_files(spark, medium_tables):
     def device(line):
         try:

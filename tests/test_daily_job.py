@@ -14,7 +14,7 @@ from fleetlake.errors import RunFailedError, SettingError
 from fleetlake.jobs.daily import DailyJob
 from fleetlake.jobs.environment import Environment
 from fleetlake.plans import daily as queries
-from fleetlake.sources.lake import Lake
+from fleetlake.sources.lake import Lake, LakeUnion
 from fleetlake.sources.summary import SummaryTable
 from tests.support import assert_rows, at, body, clock, data_files, frame, jan, put, table
 
@@ -128,8 +128,9 @@ def test_catching_up_merges_only_missing_and_stale_days(seeded, land):
     landings = {"1970-01-01": EARLIER, jan(13): "2024-01-13 12:00", jan(14): EARLIER, jan(15): "2024-01-15 09:00:01"}
     for day, landed in landings.items():
         os.utime(land(day, ("a", 2)), (clock(landed).timestamp(),) * 2)
-    assert [report.process_date for report in seeded.catch_up(seeded.source.files())] == [jan(13), jan(15)]
-    assert seeded.catch_up(seeded.source.files()) == []
+    files = LakeUnion([seeded.source]).files()
+    assert [report.process_date for report in seeded.catch_up(files)] == [jan(13), jan(15)]
+    assert seeded.catch_up(files) == []
 
 
 @pytest.mark.parametrize("column", [0, 1, 2, 6])

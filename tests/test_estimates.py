@@ -7,7 +7,7 @@ import pytest
 from fleetlake import schemas
 from fleetlake.operators.estimates import sample_per_device
 from fleetlake.plans import readings as queries
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import Tables
 from tests.support import INF, assert_rows, frame, jan, table
 
 
@@ -45,7 +45,7 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
 
 
 def test_the_sample_is_drawn_from_the_rows_and_is_repeatable(spark, folder):
-    readings = read_table(spark, folder, "raw_readings")
+    readings = Tables(spark, folder).readings()
     rows = [row for row in readings.collect() if row.device_id is not None]
     sizes = Counter(row.device_id for row in rows)
     sample = queries.sample_readings_per_device(spark, folder).collect()

@@ -55,6 +55,7 @@ ACCEPTED = {
     changed(device_id=r'" é\n\"\\🌡"'): stored(r'" é\n\"\\🌡"'),
 }
 
+# Broken on purpose for the tests.
 INVALID = [
     *(None, "", " ", "null", "7", "{}", "[]", "{bad", f"[{SOUND}]", json.dumps(SOUND)),
     *(SOUND[:-1], SOUND * 2, f"{SOUND} x", f"{SOUND}]", f"{SOUND},0]", f"{SOUND},{SOUND}", SOUND.replace('"', "'")),

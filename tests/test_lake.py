@@ -31,6 +31,7 @@ GOOD_LINES = {
     "{}": (None, None, None),
 }
 
+# Corrupted on purpose for the tests.
 BAD_LINES = [
     *(PLAIN[:-1], PLAIN * 2, f"[{PLAIN}]", f"{PLAIN},", PLAIN.replace('"', "'"), "null", "device_id,ts,value"),
     *(PLAIN.replace('"a"', text) for text in ("7", "{}", '"a\tb"', '"a"b"')),
@@ -81,6 +82,12 @@ def test_readings_survive_a_round_trip(spark, lake):
     assert_rows(lake.read(lake.days()), rows)
 
 
+def test_lines_survive_a_round_trip(spark, lake):
+    rows = [(jan(1), "\ufeffbegins with a byte order mark"), (jan(2), "ends in return\r"), (jan(2), "\x00\u2028\x85")]
+    lake.append_lines(frame(spark, "dt date, line string", rows))
+    assert_rows(lake.lines(lake.days()), rows)
+
+
 def test_file_names_line_ends_and_strays_make_no_difference(lake, store):
     store("raw/dt=2024-01-15/one.json", f"{PLAIN}\r\n\r\n \t\n{PLAIN}")
     store("raw/dt=2024-01-15/deeper/two", f"{PLAIN}\n")
@@ -122,7 +129,7 @@ def test_objects_are_listed_with_key_and_time(lake, store):
     store("old/stray", "x")
     landed = clock("2024-01-17 03:00").timestamp()
     os.utime(f"{lake.path}/dt=2024-01-15/a file.jsonl", (landed, landed))
-    assert_rows(lake.files(), [("raw/dt=2024-01-15/a file.jsonl", at("2024-01-17 03:00"), "é\n", jan(15))])
+    assert_rows(lake.files(jan(15)), [("raw/dt=2024-01-15/a file.jsonl", at("2024-01-17 03:00"), "é\n", jan(15))])
     assert_rows(
         lake_health.object_audit(lake.objects()),
         [("raw/dt=2024-01-15/a file.jsonl", "foreign_name", 1), ("old/stray", "outside_prefix", 1)],
@@ -135,29 +142,32 @@ def test_compaction_keeps_every_line_and_can_be_rerun(lake, copy, store):
     store("raw/dt=2024-01-16/odd.jsonl", " not json \r\n\nlone\rreturn\nends in return\r\r\n")
     before = data_files(lake.root)
     for _ in range(2):
-        assert maintenance.compact(lake, copy, day_range(jan(1), jan(31))) == {jan(15): 20, jan(16): 3}
+        assert maintenance.compact(lake.lines(day_range(jan(1), jan(31))), copy) == {jan(15): 20, jan(16): 3}
     odd = [(jan(16), line) for line in (" not json ", "lone\rreturn", "ends in return\r")]
     assert_rows(copy.lines(copy.days()), [(jan(15), PLAIN)] * 20 + odd)
     assert len(data_files(copy.root)) == 2
     assert data_files(lake.root) == before
 
 
-def test_compaction_notices_a_copy_that_differs(lake, copy, store, tmp_path):
+def test_compaction_notices_a_copy_that_differs_and_leaves_it_alone(lake, copy, store, tmp_path):
     store("raw/dt=2024-01-15/file.jsonl", PLAIN)
-    put(tmp_path / "copy/raw/dt=2024-01-16/other.jsonl", PLAIN)
-    with pytest.raises(VerificationError, match="2024-01-16"):
-        maintenance.compact(lake, copy, [jan(15), jan(16)])
+    store("raw/dt=2024-01-16/file.jsonl", f"{PLAIN}\n{PLAIN}")
+    put(tmp_path / "copy/raw/dt=2024-01-16/earlier.jsonl", PLAIN)
+    before = data_files(copy.root)
+    with pytest.raises(VerificationError, match="on 2024-01-16$"):
+        maintenance.compact(lake.lines([jan(15), jan(16)]), copy)
+    assert before.items() < data_files(copy.root).items()
 
 
-def test_a_lake_is_not_compacted_over_itself(spark, lake):
+def test_a_lake_is_not_copied_into_itself(spark, lake):
     with pytest.raises(SettingError):
-        maintenance.compact(lake, Lake(spark, f"{lake.root}/./"), [jan(15)])
+        maintenance.require_separate(lake, Lake(spark, f"{lake.root}/./"))
 
 
 def test_every_line_goes_to_the_copy_or_the_quarantine(lake, copy, store, tmp_path):
     store("raw/dt=2024-01-15/file.jsonl", f" {PLAIN}\r\n\r\n[]\r\n{{cut")
     for _ in range(2):
-        quarantine = maintenance.quarantine_bad_lines(lake.files(), copy, str(tmp_path / "quarantine"))
+        quarantine = maintenance.quarantine_bad_lines(lake.files(jan(15)), copy, str(tmp_path / "quarantine"))
     assert_rows(copy.lines(jan(15)), [(jan(15), f" {PLAIN}")])
     key = "raw/dt=2024-01-15/file.jsonl"
     assert_rows(quarantine.read(), [(key, 3, jan(15), "[]"), (key, 4, jan(15), "{cut")])

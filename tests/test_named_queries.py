@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from fleetlake.cli.queries import named_queries
-from fleetlake.sources.tables import SCHEMAS
+from tests.awkward import SCHEMAS
 from tests.support import assert_rows
 
 QUERIES = named_queries()

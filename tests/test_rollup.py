@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from fleetlake import schemas
 from fleetlake.operators.rollup import daily_rollup, rollup_without_repeats
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import Tables
 from tests.support import INF, NAN, assert_rows, at, frame, jan
 
 
@@ -59,7 +59,7 @@ def test_mean_agrees_with_rational_arithmetic(spark, groups):
 
 
 def test_partitioning_changes_nothing(spark, medium_tables):
-    readings = read_table(spark, medium_tables, "raw_readings")
+    readings = Tables(spark, medium_tables).readings()
     assert_rows(daily_rollup(readings.repartition(13)), daily_rollup(readings).collect())
 
 

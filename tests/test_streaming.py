@@ -12,7 +12,7 @@ from fleetlake.plans import daily, streams
 from fleetlake.sources.inbox import read_inbox
 from fleetlake.sources.lake import Lake, LakeUnion
 from fleetlake.sources.summary import SummaryTable
-from fleetlake.streaming.aggregates import LatestReadings, LiveSummary
+from fleetlake.streaming.aggregates import LatestReadings, LiveSummary, SlidingFleetStats
 from fleetlake.streaming.alerts import WarningEscalations
 from fleetlake.streaming.ingest import ColumnarCopy, DistinctReadings, IngestStream
 from fleetlake.streaming.presence import DeviceSessions, SilenceAlerts
@@ -105,6 +105,13 @@ def test_an_older_reading_is_counted_but_is_not_the_latest(spark, deliver, outpu
     assert_rows(job.read(), [("a", at("2024-01-05 12:00"), 1.0, 2, jan(6))])
 
 
+def test_a_clock_at_the_start_of_time_does_not_stop_the_windows(spark, deliver, output):
+    job = SlidingFleetStats(spark, output)
+    for value in (1.0, -1.0):
+        deliver(job, schemas.RAW, [("a", at("0001-01-01"), value, jan(1)), ("a", None, value, jan(1))])
+    assert_rows(job.read().drop("window_start"), [(2, 1, 1.0, 1.0)] * 4)
+
+
 def test_resent_readings_are_suppressed_across_restarts(spark, deliver, output):
     job = DistinctReadings(spark, output)
     rejected = body(("a", 0, 2), ("a", 0, None))

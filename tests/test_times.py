@@ -25,6 +25,7 @@ READABLE = {
     "9999-12-31T23:59:59.999999Z": "9999-12-31T23:59:59.999999+00:00",
 }
 
+# Malformed on purpose for the tests.
 UNREADABLE = [
     None,
     "",
