@@ -5,20 +5,33 @@ a fault in it is a fault of the system that delivers the files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from fleetlake import storage
+from fleetlake.sources.partitioned import STREAM_LOG
+
 
 def read_input(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """The rows of the files at `path`."""
     return spark.read.format(file_format).schema(schema).option("mode", "FAILFAST").load(path)
 
 
+def follow_files(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that takes each file once, however old it is, and at most `max_files` per micro-batch."""
+    # By default a file is passed over if it is a week older than the newest one seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+
+
 def read_inbox(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", max_files: int | None = None
 ) -> DataFrame:
-    """The rows of the files that appear below `path`, each file once, at most `max_files` per micro-batch."""
-    # Without `maxFileAge`, a file is passed over if it is a week older than the newest one seen.
-    options = {"mode": "FAILFAST", "recursiveFileLookup": True, "maxFileAge": "36500d"}
-    if max_files is not None:
-        options["maxFilesPerTrigger"] = max_files
-    return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
+    """The rows of the files that appear below `path`.
+
+    Subfolders can have any name, unless the inbox is a table partitioned by `dt` or another stream's output, where
+    their names are data.
+    """
+    is_table = any(name == STREAM_LOG or name.startswith("dt=") for name in storage.child_names(spark, path))
+    reader = follow_files(spark, max_files).format(file_format).schema(schema)
+    return reader.options(mode="FAILFAST", recursiveFileLookup=not is_table).load(path)

@@ -12,7 +12,7 @@ from fleetlake import schemas, storage
 from fleetlake.days import required_days, try_parse_day
 from fleetlake.errors import SettingError
 from fleetlake.operators import lines as line_format
-from fleetlake.sources.inbox import read_inbox
+from fleetlake.sources.inbox import follow_files
 from fleetlake.sources.partitioned import STREAM_LOG, in_partitions, read_partitions
 
 Days = date | Iterable[date] | None
@@ -59,7 +59,8 @@ class Lake:
 
     def object_stream(self, max_files: int | None = None) -> DataFrame:
         """The objects below the prefix as a stream, each once, including those that land later."""
-        return self._as_objects(read_inbox(self.spark, self.path, _BINARY_FILES, "binaryFile", max_files))
+        reader = follow_files(self.spark, max_files).format("binaryFile").schema(_BINARY_FILES)
+        return self._as_objects(reader.option("recursiveFileLookup", True).load(self.path))
 
     def lines(self, days: Days) -> DataFrame:
         """The non-blank lines of the days, as `(dt, line)`."""

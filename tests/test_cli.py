@@ -40,6 +40,13 @@ def test_from_requests_to_a_device_lookup(run, inbox):
     assert "|a        |2024-01-15|4    |1.5    |" in run("lookup --summary @summary --device a")
 
 
+def test_streams_feed_each_other_from_requests_to_the_summary(run, inbox):
+    run(f"ingest-stream --inbox {inbox} --lake @live --checkpoint @one")
+    run("columnar-copy --lake @live --output @columnar --checkpoint @two --max-files 1")
+    run("summary-stream --inbox @columnar/readings --summary @summary --quarantine @nameless --checkpoint @three")
+    assert "|a        |2024-01-15|2    |1.5    |" in run("lookup --summary @summary --device a")
+
+
 def test_a_failed_day_is_signalled_and_can_be_repaired(run, tmp_path):
     put(tmp_path / "lake/raw/dt=2024-01-15/file.jsonl", '{"device_id":"a","value":1}\ncut short\n')
     days = "--first 2024-01-15 --last 2024-01-15"
