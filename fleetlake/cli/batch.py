@@ -12,7 +12,7 @@ from fleetlake.days import day_range, resolve_day
 from fleetlake.jobs import ingest, maintenance
 from fleetlake.jobs.daily import DailyJob, DayReport, raise_if_failed
 from fleetlake.jobs.environment import ENVIRONMENTS, Environment
-from fleetlake.operators.runs import DEFAULT_ENV
+from fleetlake.operators.run_reports import DEFAULT_ENV
 from fleetlake.sources.inbox import read_input
 from fleetlake.sources.lake import Lake, LakeUnion
 from fleetlake.sources.raw import RawTable

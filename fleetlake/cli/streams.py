@@ -27,9 +27,13 @@ MONITORS = {
 }
 
 
+def _runner(args: Namespace) -> Runner:
+    return Runner(args.checkpoint, args.interval, args.partitions)
+
+
 def _consume(job: StreamJob, schema: str, spark: SparkSession, args: Namespace) -> None:
     rows = read_inbox(spark, args.inbox, schema, args.format, args.max_files)
-    await_all(job.start(rows, Runner(args.checkpoint, args.interval)))
+    await_all(job.start(rows, _runner(args)))
 
 
 def run_ingest_stream(spark: SparkSession, args: Namespace) -> None:
@@ -57,7 +61,7 @@ def run_monitor(spark: SparkSession, args: Namespace) -> None:
 def run_columnar_copy(spark: SparkSession, args: Namespace) -> None:
     """Follow a lake as files land, and append their readings to a Parquet table."""
     objects = options.lake_of(spark, args).object_stream(args.max_files)
-    await_all(ColumnarCopy(spark, args.output, args.prefix).start(objects, Runner(args.checkpoint, args.interval)))
+    await_all(ColumnarCopy(spark, args.output, args.prefix).start(objects, _runner(args)))
 
 
 def _add_stream(commands, name: str, run, inbox: str | None) -> ArgumentParser:
@@ -67,6 +71,7 @@ def _add_stream(commands, name: str, run, inbox: str | None) -> ArgumentParser:
     parser.add_argument("--checkpoint", required=True, help="folder on shared storage; reuse it to resume")
     parser.add_argument("--interval", help="such as '1 minute' (default: take in what has arrived, then stop)")
     parser.add_argument("--max-files", type=int, help="the most input files per micro-batch")
+    parser.add_argument("--partitions", type=int, help="shuffle and state partitions (default: the session's)")
     return parser
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlake import schemas, storage
 from fleetlake.days import PLACEHOLDER_DAY, day_range, resolve_day
 from fleetlake.errors import RunFailedError
-from fleetlake.operators import lake_health, merge, runs
+from fleetlake.operators import lake_health, merge, run_reports
 from fleetlake.sources.partitioned import in_partitions
 from fleetlake.sources.raw import RawSource
 from fleetlake.sources.summary import SummaryTable
@@ -35,9 +35,9 @@ class DayReport:
 
 def raise_if_failed(reports: Sequence[DayReport]) -> None:
     """Raise `RunFailedError` if any of the days failed."""
-    failures = [f"{report.process_date} ({report.reason})" for report in reports if report.status == runs.FAILED]
-    if failures:
-        raise RunFailedError(f"not merged: {', '.join(failures)}")
+    failed = [report for report in reports if report.status == run_reports.FAILED]
+    if failed:
+        raise RunFailedError("not merged: " + ", ".join(f"{day.process_date} ({day.reason})" for day in failed))
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class DailyJob:
     reports_path: str
     env: str | None = None
     now: datetime = field(default_factory=lambda: datetime.now(UTC))
-    job_id: str = field(default_factory=lambda: f"{runs.JOB_TYPE}-{uuid.uuid4().hex}")
+    job_id: str = field(default_factory=lambda: f"{run_reports.JOB_TYPE}-{uuid.uuid4().hex}")
     days_per_commit: int = 31
 
     def run(self, process_date: str | date | None = None) -> DayReport:
@@ -65,7 +65,7 @@ class DailyJob:
 
     def backfill(self, first: date, last: date) -> list[DayReport]:
         """Merge a range of days. Started again with the same `job_id`, it skips the days that it has merged."""
-        mine = self.reports().where((F.col("job_id") == self.job_id) & (F.col("status") == runs.OK))
+        mine = self.reports().where((F.col("job_id") == self.job_id) & (F.col("status") == run_reports.OK))
         merged = {day for (day,) in mine.select("process_date").distinct().collect()}
         return self.run_days([day for day in day_range(first, last) if day not in merged])
 
@@ -87,24 +87,26 @@ class DailyJob:
         return storage.read_parquet(self.summary.spark, self.reports_path, schemas.DAY_REPORTS)
 
     def _commit(self, days: Sequence[date]) -> list[DayReport]:
-        with storage.cached(runs.tally(self.source.scan(days))) as tallies:
-            outcomes = {row.dt: row for row in runs.day_outcomes(tallies).collect()}
-            changed = [day for day, outcome in outcomes.items() if outcome.affected_rows]
-            rollup = runs.rollup_rows(tallies).where(in_partitions("dt", changed))
-            self.summary.upsert_within(merge.stamp(rollup, self.now), changed)
+        # The input is read once: the days are judged on the same stored tallies that are then merged.
+        tallies = storage.materialize(run_reports.tally(self.source.scan(days)), "tallies")
+        outcomes = {row.dt: row.asDict() for row in run_reports.day_outcomes(tallies).collect()}
+        changed = [day for day, outcome in outcomes.items() if outcome["affected_rows"]]
+        rollup = run_reports.rollup_rows(tallies).where(in_partitions("dt", changed))
+        self.summary.upsert_within(merge.stamp(rollup, self.now), changed)
+
         reports = [self._report(day, outcomes.get(day, _NO_INPUT)) for day in days]
         rows = storage.local_frame(self.summary.spark, [asdict(report) for report in reports], schemas.DAY_REPORTS)
         rows.coalesce(1).write.mode("append").parquet(self.reports_path)
         return reports
 
-    def _report(self, day: date, outcome) -> DayReport:
+    def _report(self, day: date, outcome: dict) -> DayReport:
         return DayReport(
             process_date=day,
-            status=runs.FAILED if outcome["reason"] else runs.OK,
+            status=run_reports.FAILED if outcome["reason"] else run_reports.OK,
             reason=outcome["reason"],
             affected_rows=outcome["affected_rows"],
             input_bytes=outcome["input_bytes"],
             job_id=self.job_id,
-            labels=runs.labels(self.env),
+            labels=run_reports.labels(self.env),
             processed_at=self.now.astimezone(UTC),
         )

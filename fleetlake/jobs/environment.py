@@ -9,7 +9,7 @@ from fleetlake.errors import SettingError
 from fleetlake.jobs.daily import DailyJob, DayReport
 from fleetlake.jobs.ingest import ingest
 from fleetlake.operators.requests import arrival_day
-from fleetlake.operators.runs import DEFAULT_ENV
+from fleetlake.operators.run_reports import DEFAULT_ENV
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.summary import SummaryTable
 

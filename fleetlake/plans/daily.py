@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import reduce
 
@@ -13,7 +14,7 @@ from fleetlake.errors import RunFailedError
 from fleetlake.functions.values import rounded_mean
 from fleetlake.jobs.daily import DailyJob
 from fleetlake.jobs.environment import Environment
-from fleetlake.operators import fleet, merge, rollup, runs
+from fleetlake.operators import fleet, merge, rollup, run_reports
 from fleetlake.operators.lines import file_lines
 from fleetlake.plans import replay, sql_parts
 from fleetlake.plans.replay import CLOCK, DAY, MONTH
@@ -150,7 +151,7 @@ source AS ({_sound_days("lines", "dt IN (SELECT dt FROM due)", CLOCK, "NOT good"
 
 
 def requests_to_summary(
-    spark: SparkSession, folder: str, env: str = runs.DEFAULT_ENV, now: datetime = CLOCK
+    spark: SparkSession, folder: str, env: str = run_reports.DEFAULT_ENV, now: datetime = CLOCK
 ) -> DataFrame:
     """The whole flow in one environment: requests into its lake, and every arrival day into its summary."""
     environment = Environment(spark, scratch_folder(spark, "environments"), env)
@@ -166,20 +167,22 @@ REQUESTS_TO_SUMMARY_SQL = f"WITH {SUMMARY}, {REQUESTS}, source AS ({_sound_days(
 def daily_etl_run_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return each launch's day, labels, outcome and affected rows."""
     launches = Tables(spark, folder).launches()
-    return materialize(runs.launch_reports(launches, Tables(spark, folder).readings()), "launch-reports")
+    return materialize(run_reports.launch_reports(launches, Tables(spark, folder).readings()), "launch-reports")
 
 
-DAILY_ETL_RUN_REPORTS_SQL = f"""
-WITH {LAUNCHES},
+_DAY_FIGURES = f"""
 days AS (
     SELECT dt AS process_date, count(*) FILTER (device_id IS NULL AND {KEPT}) AS without_id,
            count(DISTINCT device_id) FILTER ({KEPT}) AS devices,
            CAST(sum(coalesce(strlen(device_id), 0) + 8) AS BIGINT) AS bytes
     FROM raw_readings GROUP BY dt
-)
+)"""
+
+DAILY_ETL_RUN_REPORTS_SQL = f"""
+WITH {LAUNCHES}, {_DAY_FIGURES}
 SELECT run_id, process_date, env, if(process_date IS NULL OR without_id > 0, 'failed', 'ok') AS status,
        if(status = 'ok', coalesce(devices, 0), NULL) AS affected_rows,
-       '{runs.JOB_TYPE}' AS job_type, '{runs.COMPONENT}' AS component,
+       '{run_reports.JOB_TYPE}' AS job_type, '{run_reports.COMPONENT}' AS component,
        concat_ws('-', job_type, strftime(started_at, '%Y%m%dT%H%M%SZ'), run_id) AS job_id,
        if(status = 'ok', coalesce(bytes, 0), NULL) AS input_bytes
 FROM launches LEFT JOIN days USING (process_date)
@@ -190,14 +193,28 @@ def merge_run_report(
     spark: SparkSession, folder: str, first: date = MONTH[0], last: date = MONTH[-1], now: datetime = CLOCK
 ) -> DataFrame:
     """Merge a range of days into a new summary, and return the reports that the job stored."""
-    job = _job(RawTable(Tables(spark, folder).readings()), replay.new_summary(spark), now)
+    source = RawTable(Tables(spark, folder).readings())
+    job = replace(_job(source, replay.new_summary(spark), now), job_id=f"backfill-{first}-{last}")
     job.backfill(first, last)
-    return job.reports().select("*", *(F.col("labels")[name].alias(name) for name in runs.labels(None))).drop("labels")
+    return job.reports().withColumns({name: F.col("labels")[name] for name in run_reports.labels(None)}).drop("labels")
+
+
+MERGE_RUN_REPORT_SQL = f"""
+WITH {_DAY_FIGURES}
+SELECT process_date, if(without_id > 0, 'failed', 'ok') AS status,
+       if(status = 'ok', NULL, 'kept readings without device_id: ' || without_id) AS reason,
+       if(status = 'ok', coalesce(devices, 0), NULL) AS affected_rows,
+       if(status = 'ok', coalesce(bytes, 0), NULL) AS input_bytes,
+       'backfill-{MONTH[0]}-{MONTH[-1]}' AS job_id, {_literal(CLOCK)} AS processed_at,
+       '{run_reports.JOB_TYPE}' AS job_type, 'dev' AS env, '{run_reports.COMPONENT}' AS component
+FROM (SELECT DATE '{MONTH[0]}' + CAST(unnest(range({len(MONTH)})) AS INT) AS process_date)
+LEFT JOIN days USING (process_date)
+"""
 
 
 def process_date(spark: SparkSession, folder: str) -> DataFrame:
     """The day that each launch processes: the one given, yesterday if none is, and null if it isn't a date."""
-    return runs.resolve_launches(Tables(spark, folder).launches()).select("run_id", "process_date")
+    return run_reports.resolve_launches(Tables(spark, folder).launches()).select("run_id", "process_date")
 
 
 PROCESS_DATE_SQL = f"WITH {LAUNCHES} SELECT run_id, process_date FROM launches"

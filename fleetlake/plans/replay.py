@@ -51,9 +51,10 @@ def stream_through(rows: DataFrame, job: StreamJob, instalments: int = 2) -> Non
     spark = rows.sparkSession
     folder = storage.scratch_folder(spark, "replay")
     waiting, inbox = f"{folder}/waiting", storage.scratch_folder(spark, "inbox")
+    runner = Runner(f"{folder}/checkpoint", partitions=spark.sparkContext.defaultParallelism)
     instalment = F.pmod(F.xxhash64(*rows.columns), instalments)
     rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(waiting)
     for name in storage.child_names(spark, waiting):
         if name.startswith("instalment="):
             storage.move(spark, f"{waiting}/{name}", f"{inbox}/{name.removeprefix('instalment=')}")
-            await_all(job.start(read_inbox(spark, inbox, rows.schema), Runner(f"{folder}/checkpoint")))
+            await_all(job.start(read_inbox(spark, inbox, rows.schema), runner))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.days import required_days
-from fleetlake.operators.runs import as_scan
+from fleetlake.operators.run_reports import as_scan
 from fleetlake.sources.lake import Days
 
 

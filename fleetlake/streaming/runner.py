@@ -1,12 +1,16 @@
 """Starting streaming queries and waiting for them."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -14,27 +18,40 @@ class Runner:
 
     With an `interval` such as '1 minute' they run until stopped. Without one they take in what has arrived and
     end. Started again with the same `checkpoint`, they go on where they left off.
+
+    Spark doesn't coalesce the partitions of a stream's state, and fixes their number at its first start. So a
+    session that is tuned for large batch jobs may have too many; `partitions` chooses another number.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def append(
         self, name: str, rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> StreamingQuery:
         """Append each row to the files at `path` exactly once."""
-        return self._writer(name, rows).format(file_format).partitionBy(*partition_by).start(path)
+        writer = rows.writeStream.format(file_format).partitionBy(*partition_by).option("path", path)
+        return self._start(name, writer, rows.sparkSession)
 
     def each_batch(self, name: str, rows: DataFrame, publish: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand the new or changed rows of each micro-batch, with its number, to `publish`.
 
         After a failure the last micro-batch is handed over again, so publishing it twice must do no harm.
         """
-        return self._writer(name, rows).outputMode("update").foreachBatch(publish).start()
+        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(publish), rows.sparkSession)
 
-    def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
+    def _start(self, name: str, writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return rows.writeStream.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/{name}")
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/{name}")
+        # A query copies the session's settings as it starts, so the session can have its own back at once.
+        with _starting:
+            usual = spark.conf.get(_PARTITIONS_SETTING)
+            spark.conf.set(_PARTITIONS_SETTING, self.partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                spark.conf.set(_PARTITIONS_SETTING, usual)
 
 
 class StreamJob(Protocol):

@@ -48,7 +48,7 @@ def test_query_equals_its_sql(request, results, name, tables):
     assert_rows(rows, expected_rows, tolerance=1e-9)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not SQL[name] and name != "merge_run_report"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if not SQL[name]])
 @pytest.mark.parametrize("tables", ["empty_tables"])
 def test_query_without_sql_gives_nothing_for_nothing(results, name, tables):
     assert results[name, tables].result()[1] == []

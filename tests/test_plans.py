@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from fleetlake.operators import runs
+from fleetlake.operators import run_reports
 from fleetlake.plans import daily, fleet, ingest, lake, readings, replay
 from fleetlake.sources.tables import Tables
 
@@ -47,7 +47,7 @@ def test_json_is_parsed_once_and_in_the_jvm(spark, small_tables, explain, query)
 def test_the_scan_of_the_lake_is_small_enough_for_the_jit_compiler(spark, small_tables, explain, setting):
     source = replay.restored_lake(Tables(spark, small_tables).files())
     setting("spark.sql.adaptive.enabled", "false")
-    for rows in (source.read(replay.DAY), runs.tally(source.scan(replay.DAY))):
+    for rows in (source.read(replay.DAY), run_reports.tally(source.scan(replay.DAY))):
         sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))]
         assert 0 < max(sizes) < 8000
 

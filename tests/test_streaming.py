@@ -54,6 +54,24 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+def test_a_stream_can_have_its_own_number_of_partitions(spark, output, tmp_path):
+    frame(spark, schemas.RAW, [("a", EPOCH, 1.0, jan(1))]).write.parquet(str(tmp_path / "inbox"))
+    readings = read_inbox(spark, str(tmp_path / "inbox"), schemas.RAW)
+    await_all(LatestReadings(spark, output).start(readings, Runner(str(tmp_path / "checkpoint"), partitions=2)))
+    assert sorted(path.name for path in tmp_path.glob("checkpoint/*/state/0/[0-9]*")) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_failing_query_stops_those_that_run_with_it(spark, output, tmp_path):
+    frame(spark, schemas.RAW, [("a", EPOCH, 1.0, jan(1))]).write.parquet(str(tmp_path / "inbox"))
+    job = LiveSummary(SummaryTable(spark, output), str(tmp_path / "quarantine"))
+    endless = CrashingRunner(str(tmp_path / "checkpoint"), interval="1 second")
+    queries = job.start(read_inbox(spark, str(tmp_path / "inbox"), schemas.RAW), endless)
+    with pytest.raises(StreamingQueryException):
+        await_all(queries)
+    assert not any(query.isActive for query in queries)
+
+
 def test_ingest_resumes_and_its_lake_is_read_with_others(spark, deliver, output, tmp_path):
     job = IngestStream(Lake(spark, output), str(tmp_path / "receipts"))
     deliver(job, schemas.REQUESTS, [("b0", at("2024-01-16"), "{bad")])
