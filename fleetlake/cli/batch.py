@@ -3,6 +3,7 @@
 import json
 from argparse import ArgumentParser, Namespace
 from dataclasses import asdict, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,7 +64,7 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
 
 def run_catch_up(spark: SparkSession, args: Namespace) -> None:
     """Roll up and upsert the days that have files newer than their summary rows."""
-    _announce(_daily_job(spark, args).catch_up(_lakes(spark, args).files()))
+    _announce(_daily_job(spark, args).catch_up(_lakes(spark, args).files(), timedelta(minutes=args.commit_delay)))
 
 
 def run_load(spark: SparkSession, args: Namespace) -> None:
@@ -145,7 +146,9 @@ def _add_daily_commands(commands) -> None:
     _add_daily_options(parser)
     options.add_day_range(parser)
 
-    _add_daily_options(options.add_command(commands, "catch-up", run_catch_up), lakes_only=True)
+    parser = options.add_command(commands, "catch-up", run_catch_up)
+    _add_daily_options(parser, lakes_only=True)
+    parser.add_argument("--commit-delay", type=int, default=0, help="minutes for which a new file can stay invisible")
 
     parser = options.add_command(commands, "load", run_load)
     options.add_input(parser, "requests")

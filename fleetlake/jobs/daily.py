@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,9 +69,14 @@ class DailyJob:
         merged = {day for (day,) in mine.select("process_date").distinct().collect()}
         return self.run_days([day for day in day_range(first, last) if day not in merged])
 
-    def catch_up(self, files: DataFrame) -> list[DayReport]:
-        """Merge the days that have one of the lake's `files` (`dt`, `written_at`) newer than their summary rows."""
-        freshness = lake_health.freshness(files, self.summary.read())
+    def catch_up(self, files: DataFrame, commit_delay: timedelta = timedelta(0)) -> list[DayReport]:
+        """Merge the days that have one of the lake's `files` (`dt`, `written_at`) newer than their summary rows.
+
+        A batch job's file is older than the commit that makes it visible, so a run in between misses it.
+        `commit_delay` is how much older it can be.
+        """
+        visible_at = F.timestamp_micros(F.unix_micros("written_at") + commit_delay // timedelta(microseconds=1))
+        freshness = lake_health.freshness(files.withColumn("written_at", visible_at), self.summary.read())
         due = freshness.where((F.col("pending_files") > 0) & (F.col("dt") != PLACEHOLDER_DAY))
         return self.run_days(sorted(day for (day,) in due.select("dt").collect()))
 

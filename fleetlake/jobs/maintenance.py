@@ -38,13 +38,13 @@ def _lines_per_day(lines: DataFrame) -> dict[date, int]:
 def quarantine_bad_lines(files: DataFrame, copy: Lake, quarantine_path: str) -> KeyedTable:
     """Write the good lines of the lake `files` unchanged to `copy`, and the bad ones to a quarantine table.
 
-    `files` should cover whole days, since days that `copy` already has are left alone. The quarantine, which is
-    returned, is keyed by a line's origin. A rerun therefore doubles nothing in either.
+    `files` must cover whole days, which are copied and verified as by `compact`. The quarantine, which is returned,
+    is keyed by a line's origin. A rerun therefore doubles nothing in either.
     """
     quarantine = KeyedTable(files.sparkSession, quarantine_path, schemas.BAD_LINES, "dt", ("object_key", "line_no"))
     parsed = line_format.parse_lines(line_format.file_lines(files))
     judged = parsed.select("object_key", "line_no", "dt", "line", line_format.is_good().alias("good"))
     with storage.cached(judged) as lines:
         quarantine.upsert(lines.where(~lines.good))
-        copy.add_days(lines.where(lines.good))
+        compact(lines.where(lines.good), copy)
     return quarantine

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import times
 from fleetlake.functions.values import is_kept, is_number
-from fleetlake.operators.rollup import identified, timed
+from fleetlake.operators.rollup import clean, identified, timed
 
 
 def cleaning_loss(readings: DataFrame) -> DataFrame:
@@ -57,6 +57,14 @@ def conflicts(readings: DataFrame) -> DataFrame:
     )
 
 
+def out_of_range(readings: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The kept readings strictly below their device's `low` or above its `high`, with the `side` that they are on."""
+    value = F.col("value")
+    side = F.when(value < F.col("low"), "low").when(value > F.col("high"), "high")
+    matched = ranges.join(clean(readings), "device_id")
+    return matched.where(side.isNotNull()).select(*readings.columns, "low", "high", side.alias("side"))
+
+
 def id_variants(readings: DataFrame) -> DataFrame:
     """Ids that differ only in surrounding spaces or ASCII case, each with its most used spelling as `main_id`."""
     normal_id = F.translate(F.trim("device_id"), string.ascii_uppercase, string.ascii_lowercase)

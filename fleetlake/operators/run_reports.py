@@ -66,9 +66,10 @@ def resolve_launches(launches: DataFrame) -> DataFrame:
 
 
 def launch_reports(launches: DataFrame, readings: DataFrame) -> DataFrame:
-    """The report of each launch. A day is evaluated once, however many launches ask for it."""
+    """The report of each launch. Only the days asked for are read, each once however many launches ask."""
     resolved = resolve_launches(launches).withColumnRenamed("process_date", "dt")
-    outcomes = day_outcomes(tally(as_scan(readings.join(resolved, "dt", "left_semi"))))
+    days = [day for (day,) in resolved.select(F.col("dt").cast("string")).dropna().distinct().collect()]
+    outcomes = day_outcomes(tally(as_scan(readings.where(F.col("dt").isin(days)))))
     ok = F.col("dt").isNotNull() & F.col("reason").isNull()
     return resolved.join(outcomes, "dt", "left").select(
         "run_id",

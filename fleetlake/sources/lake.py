@@ -49,7 +49,7 @@ class Lake:
             raise SettingError(f"{self.path} holds batch-written files; give the stream a lake of its own")
 
     def objects(self) -> DataFrame:
-        """Every file below the root, strays included. Files are opened only if `content` is used."""
+        """The files below the root, strays included but not those of no bytes. Only `content` opens them."""
         return self._objects_below([self.root] if storage.exists(self.spark, self.root) else [])
 
     def files(self, days: Days) -> DataFrame:

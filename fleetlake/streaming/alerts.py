@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake import schemas
 from fleetlake.functions import times
 from fleetlake.operators import records as record_ops
-from fleetlake.operators.rollup import clean
+from fleetlake.operators.reading_health import out_of_range
 from fleetlake.sources.partitioned import KeyedTable, in_partitions
 from fleetlake.storage import materialize, read_parquet
 from fleetlake.streaming.runner import Runner
@@ -18,7 +19,11 @@ from fleetlake.streaming.runner import Runner
 
 @dataclass(frozen=True)
 class RangeAlerts:
-    """An alert for every kept reading outside its device's range, given as `ranges` (`device_id`, `low`, `high`)."""
+    """An alert for every kept reading outside its device's range, given as `ranges` (`device_id`, `low`, `high`).
+
+    The ranges of a large fleet can't be broadcast, and Spark would send all of a flooding device's readings to one
+    task of a stream-static join. So each micro-batch is joined as a batch, where adaptive execution splits them.
+    """
 
     spark: SparkSession
     path: str
@@ -26,18 +31,17 @@ class RangeAlerts:
 
     def start(self, readings: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of raw readings. The ranges are computed once, not for every micro-batch."""
-        value = F.col("value")
-        alerts = (
-            clean(readings)
-            .join(materialize(self.ranges, "ranges"), "device_id")
-            .withColumn("side", F.when(value < F.col("low"), "low").when(value > F.col("high"), "high"))
-            .where(F.col("side").isNotNull())
-        )
-        return [runner.append("alerts", alerts, self.path)]
+        return [runner.each_batch("alerts", readings, partial(self._publish, materialize(self.ranges, "ranges")))]
 
     def read(self) -> DataFrame:
         """The alerts so far."""
-        return read_parquet(self.spark, self.path, f"{schemas.RAW}, low double, high double, side string")
+        schema = f"{schemas.RAW}, low double, high double, side string"
+        return read_parquet(self.spark, self.path, schema).drop("batch_no")
+
+    def _publish(self, ranges: DataFrame, readings: DataFrame, batch_no: int) -> None:
+        """Add the alerts in a folder of the micro-batch's own, which a second attempt replaces."""
+        writer = out_of_range(readings, ranges).withColumn("batch_no", F.lit(batch_no)).write.partitionBy("batch_no")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 
 @dataclass(frozen=True)

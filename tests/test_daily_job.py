@@ -131,6 +131,7 @@ def test_catching_up_merges_only_missing_and_stale_days(seeded, land):
     files = LakeUnion([seeded.source]).files()
     assert [report.process_date for report in seeded.catch_up(files)] == [jan(13), jan(15)]
     assert seeded.catch_up(files) == []
+    assert [report.process_date for report in seeded.catch_up(files, timedelta(minutes=5))] == [jan(14)]
 
 
 @pytest.mark.parametrize("column", [0, 1, 2, 6])
