@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.values import is_plausible
 from fleetlake.operators.rollup import identified
-from fleetlake.operators.sequences import slice_rows
+from fleetlake.settings import SLICE_ROWS
 from fleetlake.storage import materialize
 
 # The most devices that are clipped across tasks, which bounds the broadcast of their figures.
@@ -26,8 +26,8 @@ def sigma_clipped_baselines(readings: DataFrame, deviations: float = 3.0, max_pa
     largest devices are never gathered: for them each pass is an aggregation over the cluster.
     """
     values = identified(readings).where(is_plausible("value")).select("device_id", "value")
-    sizes = values.groupBy("device_id").count()
-    largest = sizes.where(F.col("count") > slice_rows(values)).orderBy(F.desc("count")).limit(MAX_SPREAD_DEVICES)
+    sizes = values.groupBy("device_id").count().where(F.col("count") > SLICE_ROWS.get(values.sparkSession))
+    largest = sizes.orderBy(F.desc("count")).limit(MAX_SPREAD_DEVICES)
     large = materialize(largest.select("device_id"), "large-devices")
     if large.isEmpty():
         return _clip_in_arrays(values, deviations, max_passes)

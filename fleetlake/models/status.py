@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import times
 from fleetlake.functions.values import is_finite, is_plausible
+from fleetlake.operators.lookups import look_up
 from fleetlake.operators.rollup import identified
 from fleetlake.storage import local_frame
 
@@ -98,7 +99,7 @@ class StatusModel:
             .otherwise(sum((z >= edge).cast("int") for edge in BAND_EDGES).cast("string"))
         )
         quarter = F.coalesce(F.pmod(times.period_index("ts", times.DAY // _QUARTERS), _QUARTERS), F.lit(_NO_TIME))
-        return readings.join(baselines, "device_id", "left").withColumns({"band": band, "quarter": quarter})
+        return look_up(readings, baselines, ["device_id"], "left").withColumns({"band": band, "quarter": quarter})
 
 
 def held_out_predictions(records: DataFrame, model: StatusModel, folds: int = 5) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.lookups import look_up
 from fleetlake.storage import materialize
 
 
@@ -26,9 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.toDF("leader", "final")
-        labels = earlier.join(later, "leader", "left").select("node", F.coalesce("final", "leader").alias("leader"))
-    return materialize(labels.toDF("node", "component"), "components")
+        traced = look_up(earlier, labels.toDF("leader", "final"), ["leader"], "left")
+        labels = materialize(traced.select("node", F.coalesce("final", "leader").alias("leader")), "labels")
+    return labels.toDF("node", "component")
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -41,5 +42,6 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    renamed = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b").where(F.col("x") != F.col("y"))
+    one_end = look_up(edges, leaders.toDF("a", "x"), ["a"])
+    renamed = look_up(one_end, leaders.toDF("b", "y"), ["b"]).where(F.col("x") != F.col("y"))
     return renamed.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()

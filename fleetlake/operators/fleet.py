@@ -2,7 +2,7 @@
 
 The summary has one row per device and day, so a window over one device holds no more rows than there are
 days, however many readings the device sent. A day or a location can hold most of the fleet, so those are only
-ever aggregated.
+ever aggregated. The windows without a partition run over one row per day.
 """
 
 from datetime import date
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlake.functions.values import is_number, is_plausible
+from fleetlake.operators.lookups import look_up
 from fleetlake.storage import materialize
 
 
@@ -105,7 +106,7 @@ def top_devices(summary: DataFrame, places: int = 10) -> DataFrame:
     average, mark = F.col("avg_val"), F.col("mark")
     at_or_above = (average > mark) | ((average == mark) & (F.col("device_id") <= F.col("leader")))
     previous = (
-        rated.join(materialize(marks, "marks"), "dt")
+        look_up(rated, materialize(marks, "marks"), ["dt"])
         .where(at_or_above)
         .groupBy(F.date_add("dt", 1).alias("dt"), F.col("leader").alias("device_id"))
         .agg(F.count("*").alias("previous_place"))
@@ -162,8 +163,7 @@ def outages(summary: DataFrame, min_days: int = 2) -> DataFrame:
     )
     on_return = calendar.select(F.col("dt").alias("back"), F.col("days_left").alias("left_on_return"), "day_before")
     return (
-        absences.join(calendar.drop("day_before"), "dt")
-        .join(on_return, "back", "left")
+        look_up(look_up(absences, calendar.drop("day_before"), ["dt"]), on_return, ["back"], "left")
         .select(
             "device_id",
             F.col("day_after").alias("first_dt"),
@@ -194,7 +194,7 @@ def neighbour_agreement(summary: DataFrame, locations: DataFrame, min_days: int
 
     spread = F.stddev_pop(own) * F.stddev_pop(others)
     return (
-        placed.join(shared_days, ["location", "dt"])
+        look_up(placed, shared_days, ["location", "dt"])
         .withColumn("others", ((F.col("total") - exact) / (F.col("present") - 1)).cast("double"))
         .groupBy("location", "device_id")
         .agg(

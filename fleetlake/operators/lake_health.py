@@ -7,6 +7,7 @@ from fleetlake import storage
 from fleetlake.functions import times
 from fleetlake.operators import lines as line_format
 from fleetlake.operators.components import connected_components
+from fleetlake.operators.lookups import look_up
 from fleetlake.operators.parsing import with_json_views
 
 _SERVICE_NAME = r"^dt=[^/]*/metrics-(\d{8})T\d{6}Z-[0-9a-f]{8}\.jsonl\z"
@@ -62,7 +63,7 @@ def freshness(files: DataFrame, summary: DataFrame) -> DataFrame:
     )
     pending = F.coalesce(F.col("written_at") > F.col("last_processed_at"), F.lit(True))
     written = (
-        files.join(processed, "dt", "left")
+        look_up(files.select("dt", "written_at"), processed, ["dt"], "left")
         .groupBy("dt")
         .agg(
             F.count("*").alias("files"),
@@ -140,6 +141,6 @@ def gateway_groups(files: DataFrame) -> DataFrame:
     links = members.withColumn("hub", F.array_min("devices")).select("hub", F.explode("devices"))
     labelled = connected_components(links)
     groups = labelled.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return labelled.join(storage.materialize(groups, "groups"), "component").select(
+    return look_up(labelled, storage.materialize(groups, "groups"), ["component"]).select(
         F.col("node").alias("device_id"), "group_id", "group_size"
     )

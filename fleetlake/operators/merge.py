@@ -9,7 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.lookups import look_up
 from fleetlake.operators.rollup import MEASURES, daily_rollup, identified
+from fleetlake.storage import materialize
 
 SUMMARY_KEY = ("dt", "device_id")
 SUMMARY_REQUIRED = ("device_id", "dt", "count", "processed_at")
@@ -45,8 +47,8 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str] = SUMMARY_KE
 
 def change_preview(readings: DataFrame, summary: DataFrame) -> DataFrame:
     """What merging all days of `readings` would do to each summary row of those days, without writing."""
-    days = readings.select("dt").distinct()
-    old = summary.select(*SUMMARY_KEY, F.struct(*MEASURES).alias("old")).join(days, "dt", "left_semi")
+    days = materialize(readings.select("dt").distinct(), "days")
+    old = look_up(summary, days, ["dt"], "left_semi").select(*SUMMARY_KEY, F.struct(*MEASURES).alias("old"))
     new = daily_rollup(identified(readings)).select(*SUMMARY_KEY, F.struct(*MEASURES).alias("new"))
     before, after = F.col("old"), F.col("new")
     return old.join(new, list(SUMMARY_KEY), "full").select(

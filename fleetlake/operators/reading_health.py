@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import times
 from fleetlake.functions.values import is_kept, is_number
+from fleetlake.operators.lookups import look_up
 from fleetlake.operators.rollup import clean, identified, timed
 
 
@@ -58,10 +59,10 @@ def conflicts(readings: DataFrame) -> DataFrame:
 
 
 def out_of_range(readings: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The kept readings strictly below their device's `low` or above its `high`, with the `side` that they are on."""
+    """The kept readings below their device's `low` or above its `high` in the stored `ranges`, with that `side`."""
     value = F.col("value")
     side = F.when(value < F.col("low"), "low").when(value > F.col("high"), "high")
-    matched = ranges.join(clean(readings), "device_id")
+    matched = look_up(clean(readings), ranges, ["device_id"])
     return matched.where(side.isNotNull()).select(*readings.columns, "low", "high", side.alias("side"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions import json_values, times
 from fleetlake.functions.times import SECOND, floor_div
 from fleetlake.operators.lines import READING_FIELDS
+from fleetlake.operators.lookups import look_up
 from fleetlake.operators.requests import EMPTY, INVALID, accepted_readings, decode, flatten, is_accepted, validate
 from fleetlake.operators.sequences import Sequences, values_at_ranks
 from fleetlake.storage import materialize
@@ -86,7 +87,7 @@ def resent_batches(requests: DataFrame) -> DataFrame:
     repeated = materialize(groups.where(F.col("sends") > 1).select("digest", "first", "first.batch_id"), "repeated")
     accepted = validate(requests.join(repeated, "batch_id")).where(is_accepted())
     firsts = materialize(accepted.select("digest", "first", "count"), "first-sends")
-    copies = sends.join(firsts, "digest").where(F.col("batch_id") != F.col("first.batch_id"))
+    copies = look_up(sends, firsts, ["digest"]).where(F.col("batch_id") != F.col("first.batch_id"))
     described = copies.select(
         "batch_id",
         "received_at",

@@ -8,15 +8,13 @@ how the work is spread, never the result.
 
 from collections.abc import Callable, Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlake.functions.values import uniform_hash
 from fleetlake.operators.parsing import with_settled_column
-
-SLICE_ROWS_SETTING = "spark.fleetlake.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+from fleetlake.settings import SLICE_ROWS
+from fleetlake.storage import pinned
 
 # There are never more cuts than this; beyond it slices grow instead. The cuts and the per-slice carries are
 # the only things broadcast here, so neither grows with the data.
@@ -26,11 +24,6 @@ _MIN_CUTS = 4
 _SLICE = "_slice"
 
 
-def slice_rows(rows: DataFrame) -> int:
-    """The number of rows of one key that a single task is meant to hold."""
-    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
 def _choose_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per long sequence, the sorted positions at which its slices start.
 
@@ -39,7 +32,7 @@ def _choose_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     """
     return (
         rows.select(*key, F.struct(*order).alias("_cut"), uniform_hash(*key, *order).alias("_lot"))
-        .where(F.col("_lot") < _MIN_CUTS / slice_rows(rows))
+        .where(F.col("_lot") < _MIN_CUTS / SLICE_ROWS.get(rows.sparkSession))
         .distinct()
         .orderBy("_lot")
         .limit(MAX_CUTS)
@@ -51,13 +44,12 @@ def _choose_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 def _with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each row's slice from 0 in sequence order. The number is null for a key that isn't cut."""
-    chosen = _choose_cuts(rows, key, order)
-    cuts = chosen.toArrow()
-    if not cuts.num_rows:
+    cuts = pinned(_choose_cuts(rows, key, order))
+    most_cuts = max((size for (size,) in cuts.select(F.array_size("_cuts")).collect()), default=0)
+    if not most_cuts:
         return rows.withColumn(_SLICE, F.lit(None).cast("int"))
 
-    most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    sliced = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts, chosen.schema)), list(key), "left")
+    sliced = rows.join(F.broadcast(cuts), list(key), "left")
     sliced = sliced.withColumns({"_position": F.struct(*order), _SLICE: F.lit(0)})
     # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
     for bit in reversed(range(most_cuts.bit_length())):

@@ -1,7 +1,6 @@
 """A folder of exported tables, each stored as `<name>.parquet`."""
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,7 +60,6 @@ class Tables:
 
         Ranges keep a day's rows together, and so the files that are later written per day few.
         """
-        cores, files = self.spark.sparkContext.defaultParallelism, rows.inputFiles()
-        sizes = (storage.file_size(self.spark, unquote(uri)) for uri in files)
-        is_small = len(files) < cores and sum(sizes) < cores * ROW_GROUP_BYTES
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = len(rows.inputFiles()) < cores and storage.is_smaller_than(rows, cores * ROW_GROUP_BYTES)
         return rows.repartitionByRange(cores, *arrival_order) if is_small else rows

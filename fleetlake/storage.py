@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def is_smaller_than(rows: DataFrame, limit: int) -> bool:
+    """Whether the files that `rows` reads hold fewer than `limit` bytes. Counting stops at the limit."""
+    total = 0
+    for uri in rows.inputFiles():
+        if total >= limit:
+            break
+        file_system, location = _locate(rows.sparkSession, unquote(uri))
+        total += file_system.getFileStatus(location).getLen()
+    return total < limit
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -106,8 +112,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to a scratch table and read them back.
 
-    This cuts the lineage in a way that survives the loss of executors. It also tells the planner the true
-    size, so it broadcasts the table only if it is small, and can otherwise split a skewed join with it.
+    This cuts the lineage in a way that survives the loss of executors. It also makes their size known, so
+    that they are broadcast only if they are small.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
@@ -115,6 +121,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Compute a result of bounded size once, so that every plan that broadcasts it sees the same rows."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the several actions of a block. What a lost executor held is computed again."""

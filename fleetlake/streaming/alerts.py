@@ -22,7 +22,7 @@ class RangeAlerts:
     """An alert for every kept reading outside its device's range, given as `ranges` (`device_id`, `low`, `high`).
 
     The ranges of a large fleet can't be broadcast, and Spark would send all of a flooding device's readings to one
-    task of a stream-static join. So each micro-batch is joined as a batch, where adaptive execution splits them.
+    task of a stream-static join. So each micro-batch is joined as a batch, in which they can be spread.
     """
 
     spark: SparkSession

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetlake.operators.sequences import SLICE_ROWS_SETTING
+from fleetlake.settings import BROADCAST_BYTES, SLICE_ROWS
 from tests import awkward
 
 
@@ -26,7 +26,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config(SLICE_ROWS_SETTING, "40")
+        # Low limits, so that small tables take the paths that are meant for large ones.
+        .config(SLICE_ROWS.key, "40")
+        .config(BROADCAST_BYTES.key, "1200")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators import sequences
-from fleetlake.operators.sequences import SLICE_ROWS_SETTING, Sequences, latest_before, values_at_ranks
+from fleetlake.operators.sequences import Sequences, latest_before, values_at_ranks
+from fleetlake.settings import SLICE_ROWS
 from tests.support import assert_rows, frame
 
 DICE = random.Random(5)
@@ -21,7 +22,7 @@ SERIES = {
 
 @pytest.fixture(params=[1, 12, 100, 10**9])
 def rows(request, spark, setting):
-    setting(SLICE_ROWS_SETTING, request.param)
+    setting(SLICE_ROWS.key, request.param)
     triples = [(key, time, value) for key, values in SERIES.items() for time, value in enumerate(values)]
     return frame(spark, "key string, time long, value long", triples)
 
@@ -86,12 +87,12 @@ def slice_sizes(rows):
 
 
 def test_no_window_holds_much_of_a_hot_key(spark, setting):
-    setting(SLICE_ROWS_SETTING, 200)
+    setting(SLICE_ROWS.key, 200)
     assert max(slice_sizes(spark.range(50_000).withColumn("key", F.lit("hot")))) < 2_500
 
 
 def test_the_number_of_cuts_is_bounded(spark, setting, monkeypatch):
-    setting(SLICE_ROWS_SETTING, 1)
+    setting(SLICE_ROWS.key, 1)
     monkeypatch.setattr(sequences, "MAX_CUTS", 7)
     sizes = slice_sizes(spark.range(5_000).withColumn("key", F.lit("hot")))
     assert (len(sizes), sum(sizes)) == (8, 5_000)
