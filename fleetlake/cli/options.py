@@ -35,9 +35,9 @@ def add_input(parser: ArgumentParser, what: str, flag: str = "--input") -> None:
     parser.add_argument("--format", default="parquet", choices=("parquet", "json"), help="their file format")
 
 
-def add_lake(parser: ArgumentParser) -> None:
+def add_lake(parser: ArgumentParser, *, required: bool = True) -> None:
     """One lake."""
-    parser.add_argument("--lake", required=True, help="root of the lake")
+    parser.add_argument("--lake", required=required, help="root of the lake")
     add_prefix(parser)
 
 
@@ -56,10 +56,10 @@ def add_clock(parser: ArgumentParser) -> None:
     parser.add_argument("--now", type=instant, default=datetime.now(UTC), help="the run's clock (default: the time)")
 
 
-def add_day_range(parser: ArgumentParser) -> None:
+def add_day_range(parser: ArgumentParser, *, required: bool = True) -> None:
     """A range of days with both ends."""
-    parser.add_argument("--first", type=day, required=True, help="first day, as YYYY-MM-DD")
-    parser.add_argument("--last", type=day, required=True, help="last day, as YYYY-MM-DD")
+    parser.add_argument("--first", type=day, required=required, help="first day, as YYYY-MM-DD")
+    parser.add_argument("--last", type=day, required=required, help="last day, as YYYY-MM-DD")
 
 
 def add_output(parser: ArgumentParser) -> None:

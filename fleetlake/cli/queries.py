@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.cli import options
+from fleetlake.days import day_range
 from fleetlake.operators import lake_health
 from fleetlake.plans import daily, fleet, ingest, lake, models, readings, streams
 from fleetlake.sources.summary import SummaryTable
@@ -33,6 +34,15 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
     options.deliver(named_queries()[args.name](spark, args.tables), args)
 
 
+def run_sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the views `summary` and `raw`. The lake can only be queried for a range of days."""
+    if args.summary:
+        SummaryTable(spark, args.summary).read().createOrReplaceTempView("summary")
+    if args.lake:
+        options.lake_of(spark, args).read(day_range(args.first, args.last)).createOrReplaceTempView("raw")
+    options.deliver(spark.sql(args.statement), args)
+
+
 def run_lookup(spark: SparkSession, args: Namespace) -> None:
     """Fetch the daily history of some devices from the summary."""
     options.deliver(SummaryTable(spark, args.summary).lookup(args.device).orderBy("device_id", "dt"), args)
@@ -53,6 +63,13 @@ def add_commands(commands) -> None:
     parser.add_argument("--tables", required=True, help="folder that holds the tables as <name>.parquet")
     options.add_output(parser)
 
+    parser = options.add_command(commands, "sql", run_sql)
+    parser.add_argument("statement")
+    parser.add_argument("--summary", help="path of the summary table")
+    options.add_lake(parser, required=False)
+    options.add_day_range(parser, required=False)
+    options.add_output(parser)
+
     parser = options.add_command(commands, "lookup", run_lookup)
     parser.add_argument("--summary", required=True, help="path of the summary table")
     parser.add_argument("--device", action="append", required=True, help="a device id; may be repeated")

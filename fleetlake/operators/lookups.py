@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake import settings, storage
@@ -24,12 +24,20 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
-    tasks = F.ceil(F.count("*") / settings.SLICE_ROWS.get(table.sparkSession))
-    frequent = rows.groupBy(*key).agg(tasks.alias("_tasks")).where(F.col("_tasks") > 1)
-    hot_keys = F.broadcast(storage.pinned(frequent.orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS)))
-    salts = F.least(F.coalesce("_tasks", F.lit(1)), F.lit(MAX_SALTS))
+    # Keys are counted by their hash, which has a fixed size and also stands for null.
+    hashed, count = F.xxhash64(*key), F.col("count")
+    per_task = settings.SLICE_ROWS.get(table.sparkSession)
+    frequent = rows.groupBy(hashed.alias("_hash")).count().where(count > per_task).orderBy(count.desc())
+    # Twice the salts needed, since some of them fall in the same task.
+    needed = F.least(F.ceil(2 * count / per_task), F.lit(MAX_SALTS))
+    hot_keys = F.broadcast(storage.pinned(frequent.limit(MAX_HOT_KEYS).select("_hash", needed.alias("_salts"))))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", hashed).join(hot_keys, "_hash", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
     # The partition tells copies of a row apart. Unlike a random number, it is the same when a lost task is rerun.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
-    dealt = rows.join(hot_keys, key, "left").withColumn("_salt", salt)
-    copied = table.join(hot_keys, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_tasks").join(copied.drop("_tasks"), [*key, "_salt"], how).drop("_salt")
+    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")

@@ -15,8 +15,8 @@ def run(spark, tmp_path, monkeypatch, capsys):
     """A function that runs a command line, in which @ stands for the test's folder, and returns what it printed."""
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
 
-    def run_command(line, exit_code=0):
-        assert cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()]) == exit_code
+    def run_command(line, *quoted, exit_code=0):
+        assert cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()] + list(quoted)) == exit_code
         return capsys.readouterr().out
 
     return run_command
@@ -39,6 +39,10 @@ def test_from_requests_to_a_device_lookup(run, inbox):
     assert (report["process_date"], report["affected_rows"], report["labels"]["env"]) == ("2024-01-15", 1, "prod")
     assert "|a        |2024-01-15|4    |1.5    |" in run("lookup --summary @summary --device a")
 
+    above_mean = "SELECT value FROM raw JOIN summary USING (dt, device_id) WHERE value > avg_val"
+    run("sql --lake @lake --summary @summary", above_mean, exit_code=1)
+    assert "|2.0  |" in run("sql --lake @lake --summary @summary --first 2024-01-15 --last 2024-01-15", above_mean)
+
 
 def test_streams_feed_each_other_from_requests_to_the_summary(run, inbox):
     run(f"ingest-stream --inbox {inbox} --lake @live --checkpoint @one")
