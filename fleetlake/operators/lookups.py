@@ -37,7 +37,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) ->
         marked = side.withColumn("_hash", hashed).join(hot_keys, "_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # The partition tells copies of a row apart. Unlike a random number, it is the same when a lost task is rerun.
-    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    # Copies of a row take the salts in turn, by partition. Unlike a random salt, this one is the same when a lost
+    # task is run again.
+    dealt = salted(rows, F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
