@@ -38,17 +38,22 @@ def daily_profiles(readings: DataFrame, min_span: float = 0.001) -> DataFrame:
     )
 
 
-def _squared_distances(centres: list[list[float]]) -> Column:
-    """From a row's profile to each centre. As one SQL text, since it is built anew for every step."""
-    sums = (" + ".join(f"pow(profile[{i}] - ({x!r}D), 2)" for i, x in enumerate(centre)) for centre in centres)
-    return F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)")
+def _candidates(groups: list[Row]) -> Column:
+    """A row's `(distance, cluster)` to the centre of each group. As SQL text, since it is built for every step."""
 
+    def candidate(group: Row) -> str:
+        squares = " + ".join(f"pow(profile[{block}] - ({mean!r}D), 2)" for block, mean in enumerate(group.centre))
+        return f"(sqrt({squares}), {group.cluster})"
 
-def _groups(profiles: DataFrame, label: Column, has_moved: Column) -> list[Row]:
-    """For each label that occurs, in order: its mean profile, its size, and how many of its devices have moved."""
+    return F.expr(f"array({', '.join(map(candidate, groups))})").cast("array<struct<distance: double, cluster: int>>")
+
+
+def _regroup(profiles: DataFrame, old: Column, new: Column) -> list[Row]:
+    """For each `new` cluster: its mean profile, its size, and how many of its devices were in another before."""
     centre = F.array([F.avg(part) for part in _elements("profile")]).alias("centre")
-    grouped = profiles.groupBy(label.alias("label"))
-    return sorted(grouped.agg(centre, F.count("*").alias("size"), F.count_if(has_moved).alias("moved")).collect())
+    moved = F.count_if(F.col("old") != F.col("cluster")).alias("moved")
+    grouped = profiles.withColumns({"old": old, "cluster": new}).groupBy("cluster")
+    return grouped.agg(centre, F.count("*").alias("size"), moved).collect()
 
 
 def profile_clusters(readings: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -60,14 +65,14 @@ def profile_clusters(readings: DataFrame, tolerance: float = 0.005) -> DataFrame
     """
     profiles = materialize(daily_profiles(readings), "profiles")
     peak = F.array_position("profile", F.array_max("profile")) - 1
-    label = F.floor(peak * CLUSTERS / BLOCKS)
-    groups = _groups(profiles, label, F.lit(False))
+    cluster = F.floor(peak * CLUSTERS / BLOCKS).cast("int")
+    groups = _regroup(profiles, cluster, cluster)
     while True:
-        # Labels that no device has are skipped, so that a cluster's number is its place in `groups`.
-        labels_in_use = F.lit([group.label for group in groups]).cast("array<long>")
-        cluster = (F.array_position(labels_in_use, label) - 1).cast("int")
-        distances = _squared_distances([group.centre for group in groups])
-        label = F.array_position(distances, F.array_min(distances)) - 1
-        groups = _groups(profiles, label, label != cluster)
+        candidates = _candidates(groups)
+        nearest = F.array_min(candidates)["cluster"]
+        groups = _regroup(profiles, cluster, nearest)
         if sum(group.moved for group in groups) <= tolerance * sum(group.size for group in groups):
-            return profiles.withColumns({"cluster": cluster, "distance": F.sqrt(distances[cluster])}).drop("profile")
+            break
+        cluster = nearest
+    own = F.get(F.filter(candidates, lambda candidate: candidate["cluster"] == F.col("cluster")), 0)
+    return profiles.withColumn("cluster", cluster).withColumn("distance", own["distance"]).drop("profile")

@@ -20,7 +20,7 @@ def device_sketches(readings: DataFrame) -> DataFrame:
 
 
 def active_devices(sketches: DataFrame) -> DataFrame:
-    """Estimated active devices on each day, in the week up to it and ever, from one sketch per day."""
+    """Estimated active devices on each day, in the week up to it and ever. The window holds one row per day."""
     days = Window.orderBy(F.unix_date("dt"))
 
     def since(offset: int) -> Column:
