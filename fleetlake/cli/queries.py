@@ -3,11 +3,13 @@
 import inspect
 from argparse import Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.cli import options
 from fleetlake.days import day_range
+from fleetlake.errors import SettingError
 from fleetlake.operators import lake_health
 from fleetlake.plans import daily, fleet, ingest, lake, models, readings, streams
 from fleetlake.sources.summary import SummaryTable
@@ -18,6 +20,8 @@ LAKE_REPORTS = {
     "schema": lambda source: lake_health.infer_schema(source.lines(source.days())),
 }
 
+_READERS = {str: str, int: int, date: options.day, datetime: options.instant}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the `plans` modules, by name."""
@@ -29,9 +33,26 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _arguments(query: Callable, assignments: list[str]) -> dict:
+    """Turn `name=text` into arguments of `query`, each of the same type as its default."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    readers = {name: _READERS[type(default)] for name, default in defaults.items() if type(default) in _READERS}
+    arguments = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in readers:
+            raise SettingError(f"{query.__name__} has no parameter {name!r}; it has: {', '.join(readers) or 'none'}")
+        try:
+            arguments[name] = readers[name](text)
+        except ValueError as error:
+            raise SettingError(f"{name}: {error}") from error
+    return arguments
+
+
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of exported tables."""
-    options.deliver(named_queries()[args.name](spark, args.tables), args)
+    query = named_queries()[args.name]
+    options.deliver(query(spark, args.tables, **_arguments(query, args.set)), args)
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> None:
@@ -61,6 +82,7 @@ def add_commands(commands) -> None:
     )
     parser.add_argument("name", choices=named_queries(), metavar="name")
     parser.add_argument("--tables", required=True, help="folder that holds the tables as <name>.parquet")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as day=2024-01-16")
     options.add_output(parser)
 
     parser = options.add_command(commands, "sql", run_sql)

@@ -17,7 +17,7 @@ from fleetlake.jobs.environment import Environment
 from fleetlake.operators import fleet, merge, rollup, run_reports
 from fleetlake.operators.lines import file_lines
 from fleetlake.plans import replay, sql_parts
-from fleetlake.plans.replay import CLOCK, DAY, MONTH
+from fleetlake.plans.replay import CLOCK, DAY, FIRST_DAY, LAST_DAY
 from fleetlake.plans.sql_parts import KEPT, LAUNCHES, LINES, READINGS, REQUESTS, SUMMARY
 from fleetlake.sources.raw import RawSource, RawTable
 from fleetlake.sources.summary import SummaryTable
@@ -89,7 +89,7 @@ WITH {SUMMARY}, {LINES}, source AS ({_sound_days("lines", _LAST_NIGHT, NIGHT, "N
 
 
 def daily_etl_backfill(
-    spark: SparkSession, folder: str, first: date = MONTH[0], last: date = MONTH[-1], now: datetime = CLOCK
+    spark: SparkSession, folder: str, first: date = FIRST_DAY, last: date = LAST_DAY, now: datetime = CLOCK
 ) -> DataFrame:
     """Merge a range of days in one job, in which a faulty day fails alone, and return the whole summary."""
     tables = Tables(spark, folder)
@@ -98,7 +98,7 @@ def daily_etl_backfill(
     return job.summary.read()
 
 
-_IN_MONTH = f"dt BETWEEN '{MONTH[0]}' AND '{MONTH[-1]}'"
+_IN_MONTH = f"dt BETWEEN '{FIRST_DAY}' AND '{LAST_DAY}'"
 
 DAILY_ETL_BACKFILL_SQL = f"WITH {SUMMARY}, source AS ({_sound_days('raw_readings', _IN_MONTH, CLOCK)}) {_MERGED}"
 
@@ -190,7 +190,7 @@ FROM launches LEFT JOIN days USING (process_date)
 
 
 def merge_run_report(
-    spark: SparkSession, folder: str, first: date = MONTH[0], last: date = MONTH[-1], now: datetime = CLOCK
+    spark: SparkSession, folder: str, first: date = FIRST_DAY, last: date = LAST_DAY, now: datetime = CLOCK
 ) -> DataFrame:
     """Merge a range of days into a new summary, and return the reports that the job stored."""
     source = RawTable(Tables(spark, folder).readings())
@@ -205,9 +205,9 @@ SELECT process_date, if(without_id > 0, 'failed', 'ok') AS status,
        if(status = 'ok', NULL, 'kept readings without device_id: ' || without_id) AS reason,
        if(status = 'ok', coalesce(devices, 0), NULL) AS affected_rows,
        if(status = 'ok', coalesce(bytes, 0), NULL) AS input_bytes,
-       'backfill-{MONTH[0]}-{MONTH[-1]}' AS job_id, {_literal(CLOCK)} AS processed_at,
+       'backfill-{FIRST_DAY}-{LAST_DAY}' AS job_id, {_literal(CLOCK)} AS processed_at,
        '{run_reports.JOB_TYPE}' AS job_type, 'dev' AS env, '{run_reports.COMPONENT}' AS component
-FROM (SELECT DATE '{MONTH[0]}' + CAST(unnest(range({len(MONTH)})) AS INT) AS process_date)
+FROM (SELECT DATE '{FIRST_DAY}' + CAST(unnest(range({(LAST_DAY - FIRST_DAY).days + 1})) AS INT) AS process_date)
 LEFT JOIN days USING (process_date)
 """
 

@@ -1,6 +1,5 @@
 """The lake: writing it, reading it, and looking after its files."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from fleetlake.jobs import maintenance
 from fleetlake.operators import lake_health
 from fleetlake.operators.lines import file_lines
 from fleetlake.plans import replay
+from fleetlake.plans.replay import FIRST_DAY, LAST_DAY
 from fleetlake.plans.sql_parts import FILES, LINES, READINGS, SUMMARY, time_text
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.raw import RawTable
@@ -52,13 +52,15 @@ def raw_range_scan(spark: SparkSession, folder: str, first: date = WEEK_START, l
 RAW_RANGE_SCAN_SQL = f"{RAW_SCAN_SQL} AND dt BETWEEN '{WEEK_START}' AND '{WEEK_END}'"
 
 
-def require_partition_filter(spark: SparkSession, folder: str, days: Sequence[date] | None = replay.MONTH) -> DataFrame:
-    """Read the typed raw table for the named days. Without any it raises `UnboundedReadError`."""
-    return RawTable(Tables(spark, folder).readings()).read(days)
+def require_partition_filter(
+    spark: SparkSession, folder: str, first: date | None = FIRST_DAY, last: date | None = LAST_DAY
+) -> DataFrame:
+    """Read the typed raw table for a range of days. An open range raises `UnboundedReadError`."""
+    return RawTable(Tables(spark, folder).readings()).read(day_range(first, last))
 
 
 REQUIRE_PARTITION_FILTER_SQL = f"""
-WITH {READINGS} SELECT * FROM readings WHERE dt BETWEEN '{replay.MONTH[0]}' AND '{replay.MONTH[-1]}'
+WITH {READINGS} SELECT * FROM readings WHERE dt BETWEEN '{FIRST_DAY}' AND '{LAST_DAY}'
 """
 
 
@@ -71,10 +73,9 @@ def raw_partition_discovery(spark: SparkSession, folder: str) -> DataFrame:
 RAW_PARTITION_DISCOVERY_SQL = f"WITH {LINES} SELECT dt, count(*) AS lines FROM lines GROUP BY dt"
 
 
-def raw_empty_lake(
-    spark: SparkSession, folder: str, days: Sequence[date] = (PLACEHOLDER_DAY, *replay.MONTH)
-) -> DataFrame:
+def raw_empty_lake(spark: SparkSession, folder: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """Readings per asked day in an empty lake and in the loaded one. A day without files gives zeros."""
+    days = sorted({PLACEHOLDER_DAY, *day_range(first, last)})
     asked = local_frame(spark, [{"dt": day} for day in days], "dt date")
 
     def per_day(name: str, lake: Lake) -> DataFrame:
@@ -90,7 +91,7 @@ WITH {LINES},
 asked AS (
     SELECT unnest(['empty', 'loaded']) AS lake, CAST(day AS DATE) AS dt
     FROM (
-        SELECT unnest(generate_series(DATE '{replay.MONTH[0]}', DATE '{replay.MONTH[-1]}', INTERVAL 1 DAY)) AS day
+        SELECT unnest(generate_series(DATE '{FIRST_DAY}', DATE '{LAST_DAY}', INTERVAL 1 DAY)) AS day
         UNION ALL SELECT DATE '{PLACEHOLDER_DAY}'
     )
 )

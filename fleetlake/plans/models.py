@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.models import anomalies, baselines, cycles, forecast, levels, profiles, status
-from fleetlake.plans.replay import MONTH
+from fleetlake.plans.replay import FIRST_DAY
 from fleetlake.sources.tables import Tables
 from fleetlake.storage import scratch_folder
 
@@ -44,7 +44,7 @@ SELECT device_id, dt, level, level + trend AS projected FROM smoothed
 """
 
 
-def device_cycle_model(spark: SparkSession, folder: str, month: date = MONTH[0]) -> DataFrame:
+def device_cycle_model(spark: SparkSession, folder: str, month: date = FIRST_DAY) -> DataFrame:
     """Per device, a fit over one month that separates sensor drift from the daily cycle."""
     return cycles.cycle_models(Tables(spark, folder).readings(), month)
 
@@ -61,7 +61,7 @@ def status_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return scored.drop("device_id", "ts", "value")
 
 
-def next_day_forecast(spark: SparkSession, folder: str, first_test_day: date = MONTH[0]) -> DataFrame:
+def next_day_forecast(spark: SparkSession, folder: str, first_test_day: date = FIRST_DAY) -> DataFrame:
     """Learn from the days before `first_test_day`, forecast the later ones, and log the error against the baseline."""
     forecasts = forecast.backtest(Tables(spark, folder).summary(), first_test_day)
     log.info("forecast backtest: %s", forecast.error_report(forecasts).first().asDict())

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import storage
-from fleetlake.days import day_range
 from fleetlake.operators.lines import file_lines
 from fleetlake.sources.inbox import read_inbox
 from fleetlake.sources.lake import Lake
@@ -14,7 +13,7 @@ from fleetlake.sources.summary import SummaryTable
 from fleetlake.streaming.runner import Runner, StreamJob, await_all
 
 # The period that the queries replay unless told otherwise, one day in it, and the clock after its end.
-MONTH = tuple(day_range(date(2024, 1, 1), date(2024, 1, 31)))
+FIRST_DAY, LAST_DAY = date(2024, 1, 1), date(2024, 1, 31)
 DAY = date(2024, 1, 15)
 CLOCK = datetime(2024, 2, 1, 2, tzinfo=UTC)
 

@@ -1,13 +1,13 @@
 """The streaming jobs, each fed a whole table in instalments with a stop and restart in between."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.days import day_range
 from fleetlake.operators import fleet, rollup
 from fleetlake.plans import replay, sql_parts
-from fleetlake.plans.replay import MONTH
+from fleetlake.plans.replay import FIRST_DAY, LAST_DAY
 from fleetlake.plans.sql_parts import KEPT, LINES, READINGS, RECORDS, REQUESTS, TIMED
 from fleetlake.sources.lake import Lake, LakeUnion
 from fleetlake.sources.tables import Tables
@@ -39,16 +39,16 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 INGEST_STREAM_SQL = f"WITH {REQUESTS} SELECT device_id, ts, value, dt FROM accepted"
 
 
-def rollup_across_lakes(spark: SparkSession, folder: str, days: Sequence[date] = MONTH) -> DataFrame:
+def rollup_across_lakes(spark: SparkSession, folder: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """Roll up the existing file lake and a stream-fed lake as one raw table, skipping bad lines."""
     lakes = [replay.restored_lake(Tables(spark, folder).files()), _stream_fed_lake(spark, folder, instalments=1)]
-    return rollup.daily_rollup(LakeUnion(lakes).read(days, skip_bad_lines=True))
+    return rollup.daily_rollup(LakeUnion(lakes).read(day_range(first, last), skip_bad_lines=True))
 
 
 ROLLUP_ACROSS_LAKES_SQL = f"""
 WITH {REQUESTS}, {LINES},
 both_lakes AS (SELECT device_id, value, dt FROM lines WHERE good UNION ALL SELECT device_id, value, dt FROM accepted)
-{sql_parts.rollup("both_lakes", f"dt BETWEEN '{MONTH[0]}' AND '{MONTH[-1]}'")}
+{sql_parts.rollup("both_lakes", f"dt BETWEEN '{FIRST_DAY}' AND '{LAST_DAY}'")}
 """
 
 
@@ -142,7 +142,7 @@ FROM windows GROUP BY window_start
 """
 
 
-def stream_range_alerts(spark: SparkSession, folder: str, history_before: date = MONTH[0]) -> DataFrame:
+def stream_range_alerts(spark: SparkSession, folder: str, history_before: date = FIRST_DAY) -> DataFrame:
     """Alert live on readings outside the range that their device showed in the past."""
     ranges = fleet.usual_ranges(Tables(spark, folder).summary(), history_before)
     job = RangeAlerts(spark, scratch_path(spark, "alerts"), ranges)
@@ -153,7 +153,7 @@ STREAM_RANGE_ALERTS_SQL = f"""
 WITH {READINGS},
 ranges AS (
     SELECT device_id, min(min_val) AS low, max(max_val) AS high FROM daily_summary
-    WHERE dt < '{MONTH[0]}' AND min_val BETWEEN 0 AND 1e6 AND max_val BETWEEN 0 AND 1e6
+    WHERE dt < '{FIRST_DAY}' AND min_val BETWEEN 0 AND 1e6 AND max_val BETWEEN 0 AND 1e6
     GROUP BY device_id HAVING count(*) >= 7
 )
 SELECT *, if(value < low, 'low', 'high') AS side

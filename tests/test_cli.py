@@ -73,6 +73,13 @@ def test_loading_an_environment_and_recovering_what_it_rejected(spark, run, inbo
     assert_rows(Lake(spark, f"{tmp_path}/side").read(jan(15)).select("device_id"), [("b",)])
 
 
+def test_a_named_query_takes_its_parameters_from_the_command_line(run, small_tables):
+    printed = run(f"query filter_day --tables {small_tables} --set day=2024-01-03")
+    assert "|2024-01-03|" in printed and "|2024-01-15|" not in printed
+    for assignment in ("day=soon", "folder=elsewhere"):
+        run(f"query filter_day --tables {small_tables} --set {assignment}", exit_code=1)
+
+
 def test_commands_on_exported_tables(spark, run, small_tables, tmp_path):
     run(f"query cleaning_loss_report --tables {small_tables} --output @report")
     log = f"{small_tables}/client_records.parquet"
