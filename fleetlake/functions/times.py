@@ -43,11 +43,6 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_index(instant, DAY).cast("int"))
 
 
-def utc_month(instant: Column | str) -> Column:
-    """The first day of the UTC month of `instant`."""
-    return F.trunc(utc_day(instant), "month")
-
-
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed microseconds; negative if `end` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake import storage
+from fleetlake.functions import times
 from fleetlake.operators import merge
 
 # The commit log that a streaming file sink keeps in its output folder.
 STREAM_LOG = "_spark_metadata"
 
 DEVICE_BUCKETS = 8
+DAY_SLOTS = 512
 
 
 def device_bucket() -> Column:
@@ -21,8 +23,16 @@ def device_bucket() -> Column:
     return F.pmod(F.hash("device_id"), DEVICE_BUCKETS)
 
 
+def day_slot(instant: str) -> Column:
+    """The partition of a row in a table that is organised by device time: its UTC day, on a ring of `DAY_SLOTS`.
+
+    Nearby days get folders of their own, yet a broken clock can't create a folder for every date that it names.
+    """
+    return F.pmod(times.period_index(instant, times.DAY), DAY_SLOTS).cast("int")
+
+
 def in_partitions(column: str, values: Iterable) -> Column:
-    """Whether `column` has one of `values`. They are passed as text, which also works for dates such as year 1."""
+    """Whether `column` has one of `values`. They may be typed, or spelled as in the folders' names."""
     return F.col(column).isin([str(value) for value in values])
 
 

@@ -88,30 +88,30 @@ class IngestHealth(LiveAggregate):
 
     SCHEMA = (
         "hour_start timestamp, requests bigint, accepted bigint, empty bigint, invalid bigint, readings bigint, "
-        "largest_batch bigint, body_bytes bigint, month date"
+        "largest_batch bigint, body_bytes bigint, year int"
     )
     KEY = "hour_start"
-    PARTITION = "month"
+    PARTITION = "year"
 
     def _aggregate(self, rows: DataFrame) -> DataFrame:
         return request_health.hourly_health(validate(rows))
 
     def _partition(self) -> Column:
-        return times.utc_month(self.KEY)
+        return F.year(times.utc_day(self.KEY))
 
 
 class SlidingFleetStats(LiveAggregate):
     """From raw readings: the fleet's volume, faults and level over a sliding hour of measurement time."""
 
-    SCHEMA = "window_start timestamp, readings bigint, negative bigint, mean_val double, max_val double, month date"
+    SCHEMA = "window_start timestamp, readings bigint, negative bigint, mean_val double, max_val double, year int"
     KEY = "window_start"
-    PARTITION = "month"
+    PARTITION = "year"
 
     def _aggregate(self, rows: DataFrame) -> DataFrame:
         return series.sliding_fleet_stats(rows)
 
     def _partition(self) -> Column:
-        return times.utc_month(self.KEY)
+        return F.year(times.utc_day(self.KEY))
 
 
 class LatestReadings(LiveAggregate):

@@ -1,7 +1,6 @@
 """Streams that alert on single readings and on sequences of log records."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import schemas
-from fleetlake.functions import times
 from fleetlake.operators import records as record_ops
 from fleetlake.operators.reading_health import out_of_range
-from fleetlake.sources.partitioned import KeyedTable, in_partitions
+from fleetlake.sources.partitioned import DAY_SLOTS, KeyedTable, day_slot, in_partitions
 from fleetlake.storage import materialize, read_parquet
 from fleetlake.streaming.runner import Runner
 
@@ -57,13 +55,13 @@ class WarningEscalations:
 
     @property
     def _events(self) -> KeyedTable:
-        schema = "record_id bigint, device_id string, ts timestamp, status string, day date"
-        return KeyedTable(self.spark, f"{self.path}/events", schema, "day", ("record_id",))
+        schema = "record_id bigint, device_id string, ts timestamp, status string, slot int"
+        return KeyedTable(self.spark, f"{self.path}/events", schema, "slot", ("record_id",))
 
     @property
     def _escalations(self) -> KeyedTable:
-        schema = "warn_id bigint, device_id string, warn_ts timestamp, error_id bigint, error_ts timestamp, day date"
-        return KeyedTable(self.spark, f"{self.path}/escalations", schema, "day", ("warn_id",))
+        schema = "warn_id bigint, device_id string, warn_ts timestamp, error_id bigint, error_ts timestamp, slot int"
+        return KeyedTable(self.spark, f"{self.path}/escalations", schema, "slot", ("warn_id",))
 
     def start(self, records: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of gateway log records."""
@@ -72,18 +70,17 @@ class WarningEscalations:
 
     def _publish(self, events: DataFrame, _batch_no: int) -> None:
         """Store the events, and match the warnings of their days and of the days before."""
-        touched = self._events.insert_new(events.withColumn("day", times.utc_day("ts")))
-        affected = _widened([date.fromisoformat(day) for day in touched], -1)
+        touched = self._events.insert_new(events.withColumn("slot", day_slot("ts")))
+        affected = _widened({int(slot) for slot in touched}, -1)
         matches = record_ops.escalations(self._events.read(_widened(affected, 1)))
-        dated = matches.withColumn("day", times.utc_day("warn_ts"))
-        self._escalations.replace(dated.where(in_partitions("day", affected)))
+        dated = matches.withColumn("slot", day_slot("warn_ts"))
+        self._escalations.replace(dated.where(in_partitions("slot", affected)))
 
     def read(self) -> DataFrame:
         """The escalations as they stand."""
-        return self._escalations.read().drop("day")
+        return self._escalations.read().drop("slot")
 
 
-def _widened(days: list[date], step: int) -> list[date]:
-    """The days and their neighbours on one side."""
-    edge = date.max if step > 0 else date.min
-    return sorted({*days, *(day + timedelta(days=step) for day in days if day != edge)})
+def _widened(slots: set[int], step: int) -> set[int]:
+    """The days' slots and their neighbours on one side."""
+    return slots | {(slot + step) % DAY_SLOTS for slot in slots}

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import schemas
-from fleetlake.functions import times
 from fleetlake.operators import lines as line_format
 from fleetlake.operators import requests as request_ops
 from fleetlake.operators.lines import READING_FIELDS
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.partitioned import KeyedTable
+from fleetlake.sources.partitioned import KeyedTable, day_slot
 from fleetlake.storage import read_parquet
 from fleetlake.streaming.runner import Runner
 
@@ -50,8 +49,8 @@ class DistinctReadings:
 
     @property
     def _table(self) -> KeyedTable:
-        schema = "device_id string, ts timestamp, value double, event_day date"
-        return KeyedTable(self.spark, self.path, schema, "event_day", READING_FIELDS)
+        schema = "device_id string, ts timestamp, value double, slot int"
+        return KeyedTable(self.spark, self.path, schema, "slot", READING_FIELDS)
 
     def start(self, requests: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of requests."""
@@ -60,7 +59,7 @@ class DistinctReadings:
 
     def _publish(self, readings: DataFrame, _batch_no: int) -> None:
         """Append the readings that the table doesn't have yet."""
-        self._table.insert_new(readings.distinct().withColumn("event_day", times.utc_day("ts")))
+        self._table.insert_new(readings.distinct().withColumn("slot", day_slot("ts")))
 
     def read(self) -> DataFrame:
         """The readings stored so far."""

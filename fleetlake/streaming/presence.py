@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.functions import times
 from fleetlake.functions.times import HOUR
 from fleetlake.operators import presence
 from fleetlake.operators.requests import is_accepted, validate
 from fleetlake.operators.rollup import identified, timed
-from fleetlake.sources.partitioned import KeyedTable, device_bucket, in_partitions
+from fleetlake.sources.partitioned import KeyedTable, day_slot, device_bucket, in_partitions
 from fleetlake.storage import cached
 from fleetlake.streaming.runner import Runner
 
@@ -34,8 +33,8 @@ class DeviceSessions:
 
     @property
     def _table(self) -> KeyedTable:
-        schema = "device_id string, start_ts timestamp, end_ts timestamp, events bigint, batch_no bigint, day date"
-        return KeyedTable(self.spark, self.path, schema, "day", ("device_id", "start_ts"))
+        schema = "device_id string, start_ts timestamp, end_ts timestamp, events bigint, batch_no bigint, slot int"
+        return KeyedTable(self.spark, self.path, schema, "slot", ("device_id", "start_ts"))
 
     def start(self, readings: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of raw readings."""
@@ -43,12 +42,12 @@ class DeviceSessions:
 
     def _publish(self, readings: DataFrame, batch_no: int) -> None:
         """Merge readings into their days. A day notes the micro-batch that wrote it, so none is counted twice."""
-        by = ("device_id", "day")
-        new = presence.blocks(readings.withColumn("day", times.utc_day("ts")), by, "ts", self.max_gap)
+        by = ("device_id", "slot")
+        new = presence.blocks(readings.withColumn("slot", day_slot("ts")), by, "ts", self.max_gap)
 
         def merge_into(stored: DataFrame) -> DataFrame:
             done = self._table.partitions_of(stored.where(F.col("batch_no") == batch_no))
-            spans = stored.drop("batch_no").unionByName(new).where(~in_partitions("day", done))
+            spans = stored.drop("batch_no").unionByName(new).where(~in_partitions("slot", done))
             merged = presence.merge_spans(spans, by, self.max_gap, F.sum("events").alias("events"))
             return merged.withColumn("batch_no", F.lit(batch_no).cast("long"))
 

@@ -1,5 +1,6 @@
 """What the streams show between instalments, and how they take restarts and repeated micro-batches."""
 
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from fleetlake.errors import SettingError
 from fleetlake.plans import daily, streams
 from fleetlake.sources.inbox import read_inbox
 from fleetlake.sources.lake import Lake, LakeUnion
+from fleetlake.sources.partitioned import DAY_SLOTS
 from fleetlake.sources.summary import SummaryTable
 from fleetlake.streaming.aggregates import LatestReadings, LiveSummary, SlidingFleetStats
 from fleetlake.streaming.alerts import WarningEscalations
@@ -170,3 +172,11 @@ def test_a_late_error_becomes_the_match_of_a_warning(spark, deliver, output):
     assert_rows(job.read(), [(2, "a", warned, 1, at("2024-01-02 23:00"))])
     deliver(job, schemas.CLIENT_RECORDS, record(3, "2024-01-02 01:00:00", "error"), crash_first=True)
     assert_rows(job.read(), [(2, "a", warned, 3, at("2024-01-02 01:00"))])
+
+
+def test_escalations_are_found_across_the_end_of_the_ring_of_days(spark, deliver, output):
+    job, warned, a_ring_later = WarningEscalations(spark, output), EPOCH - timedelta(hours=1), timedelta(days=DAY_SLOTS)
+    warnings = [(1, "a", str(warned), 1.0, None, "warn"), (2, "a", str(warned + a_ring_later), 1.0, None, "warn")]
+    deliver(job, schemas.CLIENT_RECORDS, [*warnings, (3, "a", str(EPOCH + a_ring_later), 1.0, None, "error")])
+    deliver(job, schemas.CLIENT_RECORDS, [(4, "a", str(EPOCH), 1.0, None, "error")])
+    assert_rows(job.read().select("warn_id", "error_id"), [(1, 4), (2, 3)])

@@ -74,9 +74,9 @@ def test_normalising_agrees_with_python(spark, instants):
 def test_days_hours_and_names_are_utc(spark):
     rows = frame(spark, "ts timestamp", [(at("2024-02-01 00:00:00"),), (at("1969-12-31 23:59:59.999999"),)])
     assert_rows(
-        rows.select(times.utc_month("ts"), times.utc_day("ts"), times.hour_start("ts"), times.format_compact("ts")),
+        rows.select(times.utc_day("ts"), times.hour_start("ts"), times.format_compact("ts")),
         [
-            (date(2024, 2, 1), date(2024, 2, 1), at("2024-02-01 00:00"), "20240201T000000Z"),
-            (date(1969, 12, 1), date(1969, 12, 31), at("1969-12-31 23:00"), "19691231T235959Z"),
+            (date(2024, 2, 1), at("2024-02-01 00:00"), "20240201T000000Z"),
+            (date(1969, 12, 31), at("1969-12-31 23:00"), "19691231T235959Z"),
         ],
     )
