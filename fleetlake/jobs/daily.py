@@ -101,7 +101,7 @@ class DailyJob:
 
         reports = [self._report(day, outcomes.get(day, _NO_INPUT)) for day in days]
         rows = storage.local_frame(self.summary.spark, [asdict(report) for report in reports], schemas.DAY_REPORTS)
-        rows.coalesce(1).write.mode("append").parquet(self.reports_path)
+        storage.appending(rows.coalesce(1).write).parquet(self.reports_path)
         return reports
 
     def _report(self, day: date, outcome: dict) -> DayReport:

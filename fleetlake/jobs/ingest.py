@@ -10,7 +10,7 @@ from fleetlake.operators import request_health
 from fleetlake.operators import requests as request_ops
 from fleetlake.operators.lines import DEFAULT_PREFIX
 from fleetlake.sources.lake import Lake
-from fleetlake.storage import cached
+from fleetlake.storage import appending, cached
 
 
 def ingest(requests: DataFrame, lake: Lake, receipts_path: str) -> None:
@@ -27,12 +27,12 @@ def ingest(requests: DataFrame, lake: Lake, receipts_path: str) -> None:
 
 def write_receipts(validated: DataFrame, path: str, prefix: str = DEFAULT_PREFIX) -> None:
     """Append a receipt for each validated request to a Parquet table."""
-    request_ops.receipts(validated, prefix).write.mode("append").parquet(path)
+    appending(request_ops.receipts(validated, prefix).write).parquet(path)
 
 
 def quarantine_rejected(requests: DataFrame, quarantine_path: str) -> None:
     """Append the rejected requests, with their bodies and a list of their `faults`, to a Parquet table."""
-    request_health.rejections(request_ops.validate(requests)).write.mode("append").parquet(quarantine_path)
+    appending(request_health.rejections(request_ops.validate(requests)).write).parquet(quarantine_path)
 
 
 def salvage(requests: DataFrame, side_lake: Lake, origins_path: str) -> None:
@@ -43,7 +43,7 @@ def salvage(requests: DataFrame, side_lake: Lake, origins_path: str) -> None:
     """
     with cached(request_health.salvageable_readings(request_ops.validate(requests))) as readings:
         side_lake.append(readings)
-        readings.write.mode("append").parquet(origins_path)
+        appending(readings.write).parquet(origins_path)
 
 
 def import_records(records: DataFrame, lake: Lake, load_day: date, quarantine_path: str) -> DataFrame:
@@ -55,5 +55,5 @@ def import_records(records: DataFrame, lake: Lake, load_day: date, quarantine_pa
     sound = F.col("outcome") == record_ops.STORED
     stored = judged.where(sound).withColumns({"ts": F.col("instant"), "dt": F.lit(load_day)}).drop("instant")
     lake.append(stored)
-    judged.where(~sound).drop("instant").write.mode("append").parquet(quarantine_path)
+    appending(judged.where(~sound).drop("instant").write).parquet(quarantine_path)
     return stored

@@ -89,11 +89,11 @@ class Lake:
 
     def append(self, readings: DataFrame) -> None:
         """Store `(device_id, ts, value, dt)` rows in new files, one per task and day, without a shuffle."""
-        self._writer(readings.select(*line_format.stored_fields(), "dt")).mode("append").json(self.path)
+        storage.appending(self._writer(readings.select(*line_format.stored_fields(), "dt"))).json(self.path)
 
     def append_lines(self, lines: DataFrame) -> None:
         """Store `(dt, line)` rows as they are, in new files."""
-        self._line_writer(lines).mode("append").text(self.path)
+        storage.appending(self._line_writer(lines)).text(self.path)
 
     def add_days(self, lines: DataFrame) -> None:
         """Store `(dt, line)` rows as whole days, except for days that the lake already has.

@@ -127,7 +127,7 @@ class KeyedTable:
         with storage.cached(rows):
             partitions = self.partitions_of(rows)
             new = merge.inserts(self.read(partitions), rows, self._full_key)
-            self._writer(self._checked(new)).mode("append").parquet(self.path)
+            storage.appending(self._writer(self._checked(new))).parquet(self.path)
         return partitions
 
     @property

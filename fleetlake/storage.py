@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, and scratch space there."""
 
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -8,7 +9,7 @@ from pathlib import Path
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -136,6 +137,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make `writer` add its files to a folder, and no others.
+
+    Hadoop commits whatever finished task output lies under the job's attempt number, which is 0 for every Spark
+    job. With a number of its own, a rerun doesn't also publish what a killed job left behind.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, which is empty if nothing has been written to `path` yet."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_frame(spark, schema)

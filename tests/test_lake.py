@@ -82,6 +82,12 @@ def test_readings_survive_a_round_trip(spark, lake):
     assert_rows(lake.read(lake.days()), rows)
 
 
+def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, lake, store):
+    store("raw/_temporary/0/task_202401150000_0001_m_000000/dt=2024-01-15/part-00000.json", f"{PLAIN}\n")
+    lake.append(frame(spark, schemas.RAW, [("a", TEN, 1.5, jan(15))]))
+    assert lake.read(jan(15)).count() == 1
+
+
 def test_lines_survive_a_round_trip(spark, lake):
     rows = [(jan(1), "\ufeffbegins with a byte order mark"), (jan(2), "ends in return\r"), (jan(2), "\x00\u2028\x85")]
     lake.append_lines(frame(spark, "dt date, line string", rows))
