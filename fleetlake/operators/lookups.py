@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake import settings, storage
+from fleetlake.functions.columns import hashable_columns, unused_name
 
 # The most keys that are salted, which bounds the broadcast of their list, and the most tasks that one key gets.
 MAX_HOT_KEYS = 100_000
@@ -24,21 +25,22 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+    hash_name, salts_name, salt_name = (unused_name(stem, rows, table) for stem in ("hash", "salts", "salt"))
     # Keys are counted by their hash, which has a fixed size and also stands for null.
     hashed, count = F.xxhash64(*key), F.col("count")
     per_task = settings.SLICE_ROWS.get(table.sparkSession)
-    frequent = rows.groupBy(hashed.alias("_hash")).count().where(count > per_task).orderBy(count.desc())
+    frequent = rows.groupBy(hashed.alias(hash_name)).count().where(count > per_task).orderBy(count.desc())
     # Twice the salts needed, since some of them fall in the same task.
     needed = F.least(F.ceil(2 * count / per_task), F.lit(MAX_SALTS))
-    hot_keys = F.broadcast(storage.pinned(frequent.limit(MAX_HOT_KEYS).select("_hash", needed.alias("_salts"))))
-    salts = F.coalesce("_salts", F.lit(1))
+    hot_keys = F.broadcast(storage.pinned(frequent.limit(MAX_HOT_KEYS).select(hash_name, needed.alias(salts_name))))
+    salts = F.coalesce(salts_name, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", hashed).join(hot_keys, "_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        marked = side.withColumn(hash_name, hashed).join(hot_keys, hash_name, "left")
+        return marked.withColumn(salt_name, salt).drop(hash_name, salts_name)
 
     # Copies of a row take the salts in turn, by partition. Unlike a random salt, this one is the same when a lost
     # task is run again.
-    dealt = salted(rows, F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), salts))
+    dealt = salted(rows, F.pmod(F.hash(*hashable_columns(rows)).cast("long") + F.spark_partition_id(), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*key, salt_name], how).drop(salt_name)

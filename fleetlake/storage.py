@@ -4,7 +4,7 @@ import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -38,14 +38,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_smaller_than(rows: DataFrame, limit: int) -> bool:
-    """Whether the files that `rows` reads hold fewer than `limit` bytes. Counting stops at the limit."""
-    total = 0
-    for uri in rows.inputFiles():
+    """Whether `rows` reads files, and they hold fewer than `limit` bytes. Counting stops at the limit."""
+    files, total = rows.inputFiles(), 0
+    for uri in files:
         if total >= limit:
             break
         file_system, location = _locate(rows.sparkSession, unquote(uri))
         total += file_system.getFileStatus(location).getLen()
-    return total < limit
+    return bool(files) and total < limit
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -71,6 +71,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if one is there already."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 class WorkFolder:
     """A new, uniquely named folder inside `parent`. It is the only kind of path that the library deletes."""
 
