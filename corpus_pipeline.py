@@ -2,12 +2,17 @@
 
 Each stage takes what the one before it kept. Its result is written to the shared folder and read back, so the loss
 of executors never reaches further back than the stage that is running.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import storage
 from fleetlake.llm import mixing, quality_ranker, quality_rules, queries, simhash
+from fleetlake.session import build_session
 
 # The share of the clean tokens to train on. It leaves room to reach the target weights without repeating a document.
 TOKEN_BUDGET = 2 / 3
@@ -38,7 +43,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all of `docs` into training sequences, and return one row per piece."""
+    """Pack all of `docs` into training sequences, and return one row per piece with its token ids."""
     return queries.pack_pieces(docs)
 
 
@@ -57,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = storage.materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

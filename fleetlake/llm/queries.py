@@ -38,15 +38,15 @@ def _fold(folds: int) -> Column:
 
 
 def pack_pieces(docs: DataFrame) -> DataFrame:
-    """Pack `docs` into sequences of 2,048 tokens, and describe each piece with a checksum of the ids in its place."""
+    """Pack `docs` into sequences of 2,048 tokens, and return each piece with its place, its `ids` and their checksum."""
     pieces = packing.unpack(packing.pack_documents(docs, tokenizer_file(TOKENIZER), end_id=END_OF_DOCUMENT))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return pack_pieces(read_table(spark, folder, "documents"))
+    return pack_pieces(read_table(spark, folder, "documents")).drop("ids")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,5 +42,5 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, export(spark, tmp_path, documents(spark, [], LABELLED_DOCS), []))
-    assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
     assert pieces.collect() == []
