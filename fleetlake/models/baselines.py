@@ -1,115 +1,73 @@
 """Each device's normal level and spread, found by repeatedly discarding outliers (sigma clipping)."""
 
-from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.values import is_plausible
+from fleetlake.operators.lookups import look_up
 from fleetlake.operators.rollup import identified
-from fleetlake.settings import SLICE_ROWS
 from fleetlake.storage import materialize
 
-# The most devices that are clipped across tasks, which bounds the broadcast of their figures.
-MAX_SPREAD_DEVICES = 250_000
-
-_COLUMNS = ("device_id", "readings", "kept", "passes", "mean_val", "sd_val")
+MAX_COPIES = 10_000
 
 
 def sigma_clipped_baselines(readings: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Per device, the number, mean and sample standard deviation of the plausible values that survive clipping.
 
-    A pass removes for good the values more than `deviations` from the mean of those that remain. `passes`
-    counts the passes that removed something.
+    A pass removes for good the values more than `deviations` from the mean of those that remain. A value at exactly
+    that distance stays. `passes` counts the passes that removed something.
 
-    An ordinary device's values fit in one array, and all its passes happen there after a single shuffle. The
-    largest devices are never gathered: for them each pass is an aggregation over the cluster.
+    The readings are read once, and reduced to each device's distinct values. A pass is an aggregation over those, for
+    the devices that the pass before changed, so no device's values are ever gathered in one task.
     """
-    values = identified(readings).where(is_plausible("value")).select("device_id", "value")
-    sizes = values.groupBy("device_id").count().where(F.col("count") > SLICE_ROWS.get(values.sparkSession))
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_SPREAD_DEVICES)
-    large = materialize(largest.select("device_id"), "large-devices")
-    if large.isEmpty():
-        return _clip_in_arrays(values, deviations, max_passes)
-    ordinary = _clip_in_arrays(values.join(F.broadcast(large), "device_id", "left_anti"), deviations, max_passes)
-    spread = _clip_across_tasks(values.join(F.broadcast(large), "device_id", "left_semi"), deviations, max_passes)
-    return ordinary.unionByName(spread)
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _described(values: Column, passes: Column) -> Column:
-    """A sorted array with its mean and sample standard deviation."""
-    size = F.array_size(values)
-    total = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-    mean = F.when(values[0] == F.element_at(values, -1), values[0]).otherwise(total / size)
-
-    def with_spread(mean: Column) -> Column:
-        squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean))
-        sd = F.sqrt(F.try_divide(squares, size - 1))
-        return F.struct(values.alias("values"), passes.alias("passes"), mean.alias("mean_val"), sd.alias("sd_val"))
-
-    return _bind(mean, with_spread)
-
-
-def _is_near(value: Column, mean: Column, sd: Column, deviations: float) -> Column:
-    return sd.isNull() | (F.abs(value - mean) <= deviations * sd)
-
-
-def _clip_in_arrays(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    def one_pass(state: Column, number: Column) -> Column:
-        def advance(near: Column) -> Column:
-            return F.when(F.array_size(near) < F.array_size(state["values"]), _described(near, number)).otherwise(state)
+    values = identified(readings).where(is_plausible("value"))
+    levels = materialize(_levels(values), "levels")
+    changing, settled = materialize(_unclipped(levels), "clipping"), []
+    for number in range(max_passes + 1):
+        state = materialize(_clip(look_up(levels, changing, ["device_id"]), deviations), "clipping")
+        changing = state.where(F.col("passes") == number)
+        settled.append(state.where(F.col("passes") < number))
+        if changing.isEmpty():
+            break
+    return reduce(DataFrame.union, settled, changing).drop("low", "high")
 
-        near = F.filter(state["values"], lambda value: _is_near(value, state["mean_val"], state["sd_val"], deviations))
-        return F.when(state["passes"] == number - 1, _bind(near, advance)).otherwise(state)
 
-    clipped = F.aggregate(F.sequence(F.lit(1), F.lit(max_passes)), _described(F.col("all"), F.lit(0)), one_pass)
-    return (
-        values.groupBy("device_id")
-        .agg(F.sort_array(F.collect_list("value")).alias("all"))
-        .select("device_id", F.array_size("all").cast("long").alias("readings"), F.inline(F.array(clipped)))
-        .withColumn("kept", F.array_size("values").cast("long"))
-        .select(*_COLUMNS)
-    )
+def _levels(values: DataFrame) -> DataFrame:
+    """Each device's values with their `copies`, in several rows if there are more than `MAX_COPIES`."""
+    counted = values.groupBy("device_id", "value").count()
+    left = counted.withColumn("count", F.explode(F.sequence("count", F.lit(1), F.lit(-MAX_COPIES))))
+    return left.select("device_id", "value", F.least("count", F.lit(MAX_COPIES)).cast("int").alias("copies"))
 
 
-def _clip_across_tasks(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    levels = materialize(values.groupBy("device_id", "value").agg(F.count("*").alias("copies")), "levels")
-    value, copies = F.col("value"), F.col("copies")
-    kept = F.sum(copies)
-    # Without a deviation the first step removes nothing, and only measures the spread.
-    state = levels.groupBy("device_id").agg(
+def _unclipped(levels: DataFrame) -> DataFrame:
+    """Without a deviation, the step from this state removes nothing and only measures the spread."""
+    value, kept = F.col("value"), F.sum("copies")
+    return levels.groupBy("device_id").agg(
         kept.alias("readings"),
         kept.alias("kept"),
         F.lit(0).alias("passes"),
-        (F.sum(value * copies) / kept).alias("mean_val"),
+        (F.sum(value * F.col("copies")) / kept).alias("mean_val"),
         F.lit(None).cast("double").alias("sd_val"),
         F.min(value).alias("low"),
         F.max(value).alias("high"),
     )
 
-    # Distances from the previous mean are summed, because squares of the values themselves would cancel.
-    distance = value - F.col("mean_val")
-    shift = F.sum(distance * copies) / kept
-    all_equal = F.min(value) == F.max(value)
-    squares = F.when(all_equal, 0.0).otherwise(F.sum(distance * distance * copies) - kept * shift * shift)
-    is_near = _is_near(value, F.col("mean_val"), F.col("sd_val"), deviations)
-    remains = value.between(F.col("low"), F.col("high")) & is_near
-    for number in range(max_passes + 1):
-        remaining = levels.join(F.broadcast(state), "device_id").where(remains)
-        advanced = remaining.groupBy("device_id", "readings").agg(
-            kept.alias("kept"),
-            (F.first("passes") + (kept < F.first("kept")).cast("int")).alias("passes"),
-            F.when(all_equal, F.min(value)).otherwise(F.first("mean_val") + shift).alias("mean_val"),
-            F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), kept - 1)).alias("sd_val"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
-        state = materialize(advanced, "clipping")
-        if state.where(F.col("passes") == number).isEmpty():
-            break
-    return state.select(*_COLUMNS)
+
+def _clip(levels_with_state: DataFrame, deviations: float) -> DataFrame:
+    value, copies, kept, sd = F.col("value"), F.col("copies"), F.sum("copies"), F.col("sd_val")
+    # More than rounding can add up to in any order of the rows, so that it never decides a tie.
+    rounding = F.least(1e-13 * F.col("high"), 1e-6 * sd)
+    is_near = sd.isNull() | (F.abs(value - F.col("mean_val")) <= deviations * sd + rounding)
+    remaining = levels_with_state.where(value.between(F.col("low"), F.col("high")) & is_near)
+    # Spark's deviation is updated row by row, which stays accurate where a sum of squares would cancel.
+    each_copy = remaining.withColumn("copies", F.explode(F.array_repeat(F.lit(1), copies)))
+    return each_copy.groupBy("device_id", "readings").agg(
+        kept.alias("kept"),
+        (F.first("passes") + (kept < F.first("kept")).cast("int")).alias("passes"),
+        F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value)).alias("mean_val"),
+        F.stddev_samp(value).alias("sd_val"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    )

@@ -28,7 +28,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) ->
     hash_name, salts_name, salt_name = (unused_name(stem, rows, table) for stem in ("hash", "salts", "salt"))
     # Keys are counted by their hash, which has a fixed size and also stands for null.
     hashed, count = F.xxhash64(*key), F.col("count")
-    per_task = settings.SLICE_ROWS.get(table.sparkSession)
+    per_task = max(settings.SLICE_ROWS.get(table.sparkSession), 1)
     frequent = rows.groupBy(hashed.alias(hash_name)).count().where(count > per_task).orderBy(count.desc())
     # Twice the salts needed, since some of them fall in the same task.
     needed = F.least(F.ceil(2 * count / per_task), F.lit(MAX_SALTS))
