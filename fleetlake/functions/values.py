@@ -3,6 +3,7 @@
 Spark orders NaN above every number, so `value >= 0` alone lets it through, while an upper bound shuts it out.
 """
 
+import math
 import sys
 
 from pyspark.sql import Column
@@ -52,7 +53,7 @@ def rounded_mean(value: Column | str) -> Column:
     A floating-point mean lands on either side of a tie such as 1.005, depending on the order of the rows.
     Here the sum is exact, so the result is the same under any partitioning. Ordinary readings are added as
     whole thousandths, which costs no more than `avg` and has room for 9e11 rows per group. The others are
-    added as decimals, or as floats once their sum is too large for the decimal type. Nulls are skipped.
+    added as decimals, or in binary digits once their sum is too large for the decimal type. Nulls are skipped.
     """
     value = _column(value)
     thousandths = F.rint(value * 1000)
@@ -64,7 +65,7 @@ def rounded_mean(value: Column | str) -> Column:
     decimal_sum = F.try_sum(other.try_cast("decimal(38,18)"))
     # Scaling by a power of two loses nothing and keeps a sum of finite values finite.
     scale = 2.0**-64
-    scaled_sum = F.sum(other * scale)
+    scaled_sum = _repeatable_sum(other * scale)
 
     # With one digit to spare on both sides, the addition keeps all eighteen places.
     spare = "decimal(37,18)"
@@ -75,3 +76,21 @@ def rounded_mean(value: Column | str) -> Column:
         .when(scaled_sum < 9e18 * scale, F.round(total / count, 2).cast("double"))
         .otherwise(F.round((ordinary_sum / 1000 * scale + scaled_sum) / count / scale, 2))
     )
+
+
+def _repeatable_sum(value: Column) -> Column:
+    """Aggregate: the sum of non-negative doubles below 2**960, with the same result in any order of the rows.
+
+    Each value is cut into digits of 20 bits at fixed places, and 8e9 digits of one place add up exactly in a double.
+    Six sums serve all places in turn: a digit that lies six places below another is too small to change its sum.
+    """
+    bits, sums = 20, 6
+    positive = value + 2.0**-200
+    middle_place = (F.log2(positive) - 26) / bits - 0.5
+
+    def digit(turn: int) -> Column:
+        unit = F.pow(2.0, (F.rint((middle_place - turn) / sums) * sums + turn) * bits)
+        return positive % (unit * 2.0**bits) - positive % unit
+
+    # An infinite value has no digits.
+    return F.nanvl(sum(F.sum(digit(turn)) for turn in range(sums)), F.lit(math.inf))

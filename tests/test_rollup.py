@@ -1,3 +1,4 @@
+import random
 from fractions import Fraction
 from math import floor
 
@@ -44,6 +45,22 @@ def test_mean_is_exact_in_decimal(spark, setting, ansi):
     assert_rows(means, [(name, mean) for name, (_, mean) in cases.items()])
 
 
+def test_a_huge_mean_does_not_depend_on_the_order_of_the_rows(spark):
+    draw = random.Random(0)
+    groups = [[1e19] + [10001.0] * 999]
+    groups += [[10 ** draw.uniform(power - spread, power) for _ in range(200)] for power in (20, 308) for spread in (3, 90)]
+    orders = [(sorted(values), sorted(values, reverse=True), draw.sample(values, len(values))) for values in groups]
+    rows = [
+        (str(number), None, value, jan(day))
+        for number, three in enumerate(orders)
+        for day, values in enumerate(three, start=1)
+        for value in values
+    ]
+    means = daily_rollup(spark.createDataFrame(rows, schemas.RAW)).select("device_id", "avg_val").distinct()
+    exact = [float(sum(Fraction(repr(value)) for value in values) / len(values)) for values in groups]
+    assert_rows(means, [(str(number), mean) for number, mean in enumerate(exact)], tolerance=5e-16)
+
+
 VALUES = st.builds(lambda digits, places: digits / 10**places, st.integers(0, 10**7), st.integers(0, 6))
 
 
