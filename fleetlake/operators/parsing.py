@@ -1,8 +1,12 @@
 """Parsing text columns strictly, and only once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.oversized_json import SHORTEST_LIMIT
+
 
 def with_settled_column(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column that is computed once per row, whatever is done with it afterwards.
@@ -13,7 +17,9 @@ def with_settled_column(rows: DataFrame, name: str, expression: Column) -> DataF
     return rows.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
 
 
-def with_json_views(rows: DataFrame, text: str, **views: str) -> DataFrame:
+def with_json_views(
+    rows: DataFrame, text: str, reduce: Callable[[Column], Column] | None = None, **views: str
+) -> DataFrame:
     """Parse column `text` as exactly one strict JSON document, and add it in each of the given types.
 
     A view is null if the text isn't such a document, and any part of it is null if that part doesn't have
@@ -21,10 +27,23 @@ def with_json_views(rows: DataFrame, text: str, **views: str) -> DataFrame:
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed inside an
     array, followed by its own hash: the hash is the second element only if the text was one whole value.
+
+    The parser also gives up on very deep or very long values. With `reduce`, the few texts that failed and are long
+    enough for that get a second try in the form that it makes of them.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = rows.withColumn("_json", F.try_parse_json(sealed))
-    whole = F.try_variant_get("_json", "$[1]", "bigint") == seal
+    parsed = _parse_sealed(rows, F.col(text), "_json", "_seal")
+    if reduce:
+        may_be_oversized = F.col("_json").isNull() & (F.octet_length(text) > SHORTEST_LIMIT)
+        reduced = parsed.withColumn("_reduced", reduce(F.when(may_be_oversized, F.col(text))))
+        parsed = _parse_sealed(reduced, F.col("_reduced"), "_second_json", "_second_seal").withColumns(
+            {"_json": F.coalesce("_second_json", "_json"), "_seal": F.coalesce("_second_seal", "_seal")}
+        )
+    whole = F.try_variant_get("_json", "$[1]", "bigint") == F.col("_seal")
     columns = {name: F.when(whole, F.try_variant_get("_json", "$[0]", ddl)) for name, ddl in views.items()}
-    return parsed.withColumns(columns).drop("_json")
+    return parsed.withColumns(columns).drop("_json", "_seal", "_reduced", "_second_json", "_second_seal")
+
+
+def _parse_sealed(rows: DataFrame, text: Column, json_name: str, seal_name: str) -> DataFrame:
+    seal = F.when(text.isNotNull(), F.xxhash64(text))
+    sealed = F.concat(F.lit("["), text, F.lit(","), F.col(seal_name).cast("string"), F.lit("]"))
+    return rows.withColumn(seal_name, seal).withColumn(json_name, F.try_parse_json(sealed))

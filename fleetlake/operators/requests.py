@@ -8,7 +8,7 @@ same code serves tables and streams.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions import times
+from fleetlake.functions import oversized_json, times
 from fleetlake.functions.json_values import NUMBER_TEXT
 from fleetlake.functions.values import is_finite
 from fleetlake.operators.lines import DEFAULT_PREFIX, READING_FIELDS
@@ -30,6 +30,8 @@ def decode(requests: DataFrame) -> DataFrame:
     viewed = with_json_views(
         requests,
         "body",
+        # Readings lie three deep: in the body, in its array, in an object each.
+        lambda body: oversized_json.reduced(body, 3, READING_FIELDS),
         outline="struct<metrics: variant>",
         # Only a JSON string converts to binary, which keeps the id 7 apart from the id "7".
         declared="struct<metrics: array<struct<device_id: binary, ts: string, value: string>>>",
