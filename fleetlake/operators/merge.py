@@ -41,8 +41,10 @@ def inserts(target: DataFrame, source: DataFrame, key: Sequence[str] = SUMMARY_K
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str] = SUMMARY_KEY) -> DataFrame:
     """The target after the merge. Rows are replaced whole, so a null in the source overwrites a value."""
-    untouched = target.join(source, list(key), "left_anti")
-    return untouched.select(target.columns).unionByName(source.select(target.columns))
+    others = [name for name in target.columns if name not in key]
+    old, new = (side.select(*key, F.struct(*others).alias(name)) for side, name in ((target, "_old"), (source, "_new")))
+    merged = old.join(new, list(key), "full").select(*key, F.coalesce("_new", "_old").alias("_row"))
+    return merged.select(*key, "_row.*").select(target.columns)
 
 
 def change_preview(readings: DataFrame, summary: DataFrame) -> DataFrame:
