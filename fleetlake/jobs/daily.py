@@ -16,6 +16,8 @@ from fleetlake.sources.partitioned import in_partitions
 from fleetlake.sources.raw import RawSource
 from fleetlake.sources.summary import SummaryTable
 
+MAX_REASON_LENGTH = 500
+
 _NO_INPUT = {"reason": None, "affected_rows": 0, "input_bytes": 0}
 
 
@@ -46,7 +48,7 @@ class DailyJob:
 
     A day fails, and stays as it was, if it has a bad line or a kept reading without `device_id`. Merging a
     day again changes only `processed_at`, so any launch can be repeated. A report for every day is appended
-    to the Parquet table at `reports_path`.
+    to the Parquet table at `reports_path`, also when an error such as a failed write ends the launch.
     """
 
     source: RawSource
@@ -92,14 +94,28 @@ class DailyJob:
         return storage.read_parquet(self.summary.spark, self.reports_path, schemas.DAY_REPORTS)
 
     def _commit(self, days: Sequence[date]) -> list[DayReport]:
+        try:
+            outcomes = self._merge(days)
+        except Exception as error:
+            reason = f"{type(error).__name__}: {error}"[:MAX_REASON_LENGTH]
+            failure = {"reason": reason, "affected_rows": None, "input_bytes": None}
+            try:
+                self._store([self._report(day, failure) for day in days])
+            except Exception as report_error:
+                error.add_note(f"The reports could not be stored either: {report_error}")
+            raise
+        return self._store([self._report(day, outcomes.get(day, _NO_INPUT)) for day in days])
+
+    def _merge(self, days: Sequence[date]) -> dict[date, dict]:
         # The input is read once: the days are judged on the same stored tallies that are then merged.
         tallies = storage.materialize(run_reports.tally(self.source.scan(days)), "tallies")
         outcomes = {row.dt: row.asDict() for row in run_reports.day_outcomes(tallies).collect()}
         changed = [day for day, outcome in outcomes.items() if outcome["affected_rows"]]
         rollup = run_reports.rollup_rows(tallies).where(in_partitions("dt", changed))
         self.summary.upsert_within(merge.stamp(rollup, self.now), changed)
+        return outcomes
 
-        reports = [self._report(day, outcomes.get(day, _NO_INPUT)) for day in days]
+    def _store(self, reports: list[DayReport]) -> list[DayReport]:
         rows = storage.local_frame(self.summary.spark, [asdict(report) for report in reports], schemas.DAY_REPORTS)
         storage.appending(rows.coalesce(1).write).parquet(self.reports_path)
         return reports

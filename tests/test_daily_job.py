@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from fleetlake import schemas
@@ -104,6 +105,14 @@ def test_a_faulty_day_fails_and_changes_nothing(seeded, land, reading, reason):
     assert_rows(seeded.reports().select("status", "affected_rows"), [("failed", None)])
 
 
+def test_a_failed_write_leaves_a_report(job, land, tmp_path):
+    land(jan(15), ("a", 1))
+    put(tmp_path / "summary", "a file where the summary's folder should be")
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        job.run()
+    assert_rows(job.reports().select("process_date", "status", "affected_rows"), [(jan(15), "failed", None)])
+
+
 def test_a_stopped_backfill_goes_on_where_it_was(job, land):
     class StopsAtThirdDay:
         def scan(self, days):
