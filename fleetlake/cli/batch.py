@@ -49,7 +49,7 @@ def _announce(reports: list[DayReport]) -> None:
 
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate requests, append their readings to the lake, and write a receipt for each."""
-    ingest.ingest(_requests(spark, args), options.lake_of(spark, args), options.receipts_of(args))
+    ingest.ingest(_requests(spark, args), options.lake_of(spark, args), options.receipts_of(args), args.origins)
 
 
 def run_daily(spark: SparkSession, args: Namespace) -> None:
@@ -99,7 +99,7 @@ def run_compact(spark: SparkSession, args: Namespace) -> None:
 def run_quarantine_lines(spark: SparkSession, args: Namespace) -> None:
     """Copy a range of days into another lake without their bad lines, and store those with their origin."""
     source, target = _source_and_copy(spark, args)
-    maintenance.quarantine_bad_lines(source.files(day_range(args.first, args.last)), target, args.quarantine)
+    maintenance.quarantine_bad_lines(source.object_lines(day_range(args.first, args.last)), target, args.quarantine)
 
 
 def _add_daily_options(parser: ArgumentParser, *, lakes_only: bool = False) -> None:

@@ -47,7 +47,8 @@ def add_prefix(parser: ArgumentParser) -> None:
 
 
 def add_receipts(parser: ArgumentParser) -> None:
-    """Where receipts go."""
+    """Where receipts and origins go."""
+    parser.add_argument("--origins", help="path of a table that ties each reading to its request (default: none)")
     parser.add_argument("--receipts", help="path of the receipts table (default: LAKE/receipts/PREFIX)")
 
 

@@ -13,10 +13,11 @@ from fleetlake.errors import SettingError
 from fleetlake.operators import lake_health
 from fleetlake.plans import daily, fleet, ingest, lake, models, readings, streams
 from fleetlake.sources.summary import SummaryTable
+from fleetlake.sources.views import register_tables
 
 LAKE_REPORTS = {
-    "inventory": lambda source: lake_health.partition_inventory(source.files()),
-    "audit": lambda source: lake_health.object_audit(source.objects(), source.prefix),
+    "inventory": lambda source: lake_health.partition_inventory(source.object_lines(source.days())),
+    "audit": lambda source: lake_health.object_audit(source.objects(), source.prefix, own_names=True),
     "schema": lambda source: lake_health.infer_schema(source.lines(source.days())),
 }
 
@@ -57,10 +58,11 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 
 def run_sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL over the views `summary` and `raw`. The lake can only be queried for a range of days."""
-    if args.summary:
-        SummaryTable(spark, args.summary).read().createOrReplaceTempView("summary")
-    if args.lake:
-        options.lake_of(spark, args).read(day_range(args.first, args.last)).createOrReplaceTempView("raw")
+    register_tables(
+        lake=options.lake_of(spark, args) if args.lake else None,
+        days=day_range(args.first, args.last) if args.lake else None,
+        summary=SummaryTable(spark, args.summary) if args.summary else None,
+    )
     options.deliver(spark.sql(args.statement), args)
 
 
@@ -74,6 +76,11 @@ def run_inspect(spark: SparkSession, args: Namespace) -> None:
     options.deliver(LAKE_REPORTS[args.report](options.lake_of(spark, args)), args)
 
 
+def run_gateways(spark: SparkSession, args: Namespace) -> None:
+    """Group the devices that share gateways, by the requests that their readings came in."""
+    options.deliver(lake_health.gateway_groups(spark.read.parquet(args.origins), "batch_id"), args)
+
+
 def add_commands(commands) -> None:
     """Add the commands that only read."""
     listing = "\n".join(f"  {name}: {function.__doc__}" for name, function in named_queries().items())
@@ -101,3 +108,7 @@ def add_commands(commands) -> None:
     parser.add_argument("report", choices=LAKE_REPORTS)
     options.add_lake(parser)
     options.add_output(parser)
+
+    parser = options.add_command(commands, "gateways", run_gateways)
+    parser.add_argument("--origins", required=True, help="path of the table of origins that ingest wrote")
+    options.add_output(parser)

@@ -37,8 +37,9 @@ def _consume(job: StreamJob, schema: str, spark: SparkSession, args: Namespace)
 
 
 def run_ingest_stream(spark: SparkSession, args: Namespace) -> None:
-    """Ingest requests into a lake of the stream's own as they arrive."""
-    _consume(IngestStream(options.lake_of(spark, args), options.receipts_of(args)), schemas.REQUESTS, spark, args)
+    """Ingest requests into a lake as they arrive."""
+    job = IngestStream(options.lake_of(spark, args), options.receipts_of(args), args.origins)
+    _consume(job, schemas.REQUESTS, spark, args)
 
 
 def run_summary_stream(spark: SparkSession, args: Namespace) -> None:

@@ -10,19 +10,38 @@ from fleetlake.operators import request_health
 from fleetlake.operators import requests as request_ops
 from fleetlake.operators.lines import DEFAULT_PREFIX
 from fleetlake.sources.lake import Lake
+from fleetlake.sources.publishing import Publisher
 from fleetlake.storage import appending, cached
 
 
-def ingest(requests: DataFrame, lake: Lake, receipts_path: str) -> None:
+def ingest(requests: DataFrame, lake: Lake, receipts_path: str, origins_path: str | None = None) -> None:
     """Append the accepted requests' readings to the lake, then a receipt for every request to a Parquet table.
 
-    Each body is parsed once for both outputs. A storage error fails the job, and because the receipts come
-    last, none ever says 'ok' for readings that weren't stored.
+    The job is named after its requests' ids and arrival times. Running it again on the same requests finishes what a
+    crash left undone and doubles nothing, while a body that is resent under a new `batch_id` counts again.
+    """
+    digest = F.sum(F.xxhash64("batch_id", "received_at").cast("decimal(38,0)"))
+    count, total = requests.agg(F.count("*"), digest).first()
+    publisher = Publisher(lake.spark, lake.path)
+    store_requests(requests, lake, receipts_path, origins_path, publisher, f"requests_{count}_{total}")
+
+
+def store_requests(
+    requests: DataFrame, lake: Lake, receipts_path: str, origins_path: str | None, publisher: Publisher, name: str
+) -> None:
+    """Publish the readings and the receipts of `requests` under `name`, parsing each body once.
+
+    A storage error fails the job, and because the receipts come last, none ever says 'ok' for readings that aren't
+    stored. Lake lines don't say which request they came in; with `origins_path`, a Parquet table there does.
     """
     validated = request_ops.validate(requests).select("batch_id", "received_at", "dt", "status", "count", "readings")
     with cached(validated):
-        lake.append(request_ops.accepted_readings(validated))
-        write_receipts(validated, receipts_path, lake.prefix)
+        readings = request_ops.accepted_readings(validated).drop("received_at")
+        writers = {lake.path: lake.reading_writer(readings).save}
+        if origins_path:
+            writers[origins_path] = readings.write.partitionBy("dt").parquet
+        writers[receipts_path] = request_ops.receipts(validated, lake.prefix).write.parquet
+        publisher.publish(name, writers)
 
 
 def write_receipts(validated: DataFrame, path: str, prefix: str = DEFAULT_PREFIX) -> None:

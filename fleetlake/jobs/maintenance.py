@@ -35,16 +35,15 @@ def _lines_per_day(lines: DataFrame) -> dict[date, int]:
     return dict(lines.groupBy("dt").count().collect())
 
 
-def quarantine_bad_lines(files: DataFrame, copy: Lake, quarantine_path: str) -> KeyedTable:
-    """Write the good lines of the lake `files` unchanged to `copy`, and the bad ones to a quarantine table.
+def quarantine_bad_lines(lines: DataFrame, copy: Lake, quarantine_path: str) -> KeyedTable:
+    """Write the good ones of a lake's object `lines` unchanged to `copy`, and the bad ones to a quarantine table.
 
-    `files` must cover whole days, which are copied and verified as by `compact`. The quarantine, which is returned,
+    `lines` must cover whole days, which are copied and verified as by `compact`. The quarantine, which is returned,
     is keyed by a line's origin. A rerun therefore doubles nothing in either.
     """
-    quarantine = KeyedTable(files.sparkSession, quarantine_path, schemas.BAD_LINES, "dt", ("object_key", "line_no"))
-    parsed = line_format.parse_lines(line_format.file_lines(files))
-    judged = parsed.select("object_key", "line_no", "dt", "line", line_format.is_good().alias("good"))
-    with storage.cached(judged) as lines:
-        quarantine.upsert(lines.where(~lines.good))
-        compact(lines.where(lines.good), copy)
+    quarantine = KeyedTable(lines.sparkSession, quarantine_path, schemas.BAD_LINES, "dt", ("object_key", "line_no"))
+    verdicts = line_format.judge_lines(lines).withColumn("good", line_format.is_good()).drop("reading")
+    with storage.cached(verdicts) as judged:
+        quarantine.upsert(line_format.numbered_bad_lines(judged))
+        compact(judged.where("good"), copy)
     return quarantine

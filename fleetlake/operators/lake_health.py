@@ -8,51 +8,56 @@ from fleetlake.functions import times
 from fleetlake.operators import lines as line_format
 from fleetlake.operators.components import connected_components
 from fleetlake.operators.lookups import look_up
-from fleetlake.operators.parsing import with_json_views
+from fleetlake.operators.parsing import with_json_views, with_settled_column
 
 _SERVICE_NAME = r"^dt=[^/]*/metrics-(\d{8})T\d{6}Z-[0-9a-f]{8}\.jsonl\z"
+_SPARK_NAME = r"^dt=[^/]*/part-\d+-[0-9a-f-]{36}[.-]c\d+\.(json|txt)\z"
 
 
-def _is_empty() -> Column:
-    """Whether an object has only blank lines. The search ends at the first other character."""
-    return ~F.col("content").rlike(r"[^ \t\r\n]|\r(?!\n)")
-
-
-def partition_inventory(files: DataFrame) -> DataFrame:
-    """Files, bytes and good and bad lines per day, in one pass: a file is counted at its first line."""
-    lines = files.withColumns({"bytes": F.octet_length("content").cast("long"), "is_empty": _is_empty()}).select(
-        "dt", "written_at", "bytes", "is_empty", F.posexplode(line_format.split_content()).alias("pos", "line")
-    )
-    first_line, good = F.col("pos") == 0, line_format.is_good()
-    return (
+def partition_inventory(lines: DataFrame) -> DataFrame:
+    """Files, bytes and good and bad lines per day, in one pass over the object lines of lake files."""
+    files = (
         line_format.parse_lines(lines)
-        .groupBy("dt")
+        .groupBy("dt", "object_key", "written_at", "bytes")
         .agg(
-            F.count_if(first_line).alias("files"),
-            F.count_if(first_line & F.col("is_empty")).alias("empty_files"),
-            F.sum(F.when(first_line, F.col("bytes"))).alias("total_bytes"),
-            F.max("bytes").alias("largest_file_bytes"),
-            F.count_if(good).alias("good_lines"),
-            F.count_if(~good & line_format.is_filled(F.col("line"))).alias("bad_lines"),
-            F.max("written_at").alias("last_written_at"),
+            F.count_if(line_format.is_filled(F.col("line"))).alias("filled"),
+            F.count_if(line_format.is_good()).alias("good"),
         )
     )
+    return files.groupBy("dt").agg(
+        F.count("*").alias("files"),
+        F.count_if(F.col("filled") == 0).alias("empty_files"),
+        F.sum("bytes").alias("total_bytes"),
+        F.max("bytes").alias("largest_file_bytes"),
+        F.sum("good").alias("good_lines"),
+        (F.sum("filled") - F.sum("good")).alias("bad_lines"),
+        F.max("written_at").alias("last_written_at"),
+    )
 
 
-def object_audit(objects: DataFrame, prefix: str = line_format.DEFAULT_PREFIX) -> DataFrame:
-    """Objects that the raw table misses or that aren't named as one request's file, with the first `finding`."""
+def with_line_counts(objects: DataFrame) -> DataFrame:
+    """Replace each object's `content` by its `line_count`, not counting blank lines."""
+    line_count = F.array_size(F.filter(line_format.split_content(), line_format.is_filled)).cast("long")
+    return with_settled_column(objects, "line_count", line_count).drop("content")
+
+
+def object_audit(objects: DataFrame, prefix: str = line_format.DEFAULT_PREFIX, *, own_names: bool = False) -> DataFrame:
+    """The objects, given with their `line_count`, that the raw table misses or that aren't named as one request's file.
+
+    Each has its first `finding`. With `own_names`, the names that this library gives its files are accepted too.
+    """
     below, day = line_format.key_below(prefix), line_format.day_of_key(prefix)
-    named_day = F.regexp_extract(below, _SERVICE_NAME, 1)
+    compact_day = F.translate(day.cast("string"), "-", "")
+    is_own = F.lit(own_names) & below.rlike(_SPARK_NAME)
+    named_day = F.when(is_own, compact_day).otherwise(F.regexp_extract(below, _SERVICE_NAME, 1))
     finding = (
         F.when(below.isNull(), "outside_prefix")
         .when(day.isNull(), "bad_partition")
         .when(named_day == "", "foreign_name")
-        .when(named_day != F.translate(day.cast("string"), "-", ""), "wrong_day")
-        .when(_is_empty(), "empty")
+        .when(named_day != compact_day, "wrong_day")
+        .when(F.col("line_count") == 0, "empty")
     )
-    line_count = F.array_size(F.filter(line_format.split_content(), line_format.is_filled)).cast("long")
-    findings = objects.select("object_key", finding.alias("finding"), line_count.alias("line_count"))
-    return findings.where(F.col("finding").isNotNull())
+    return objects.select("object_key", finding.alias("finding"), "line_count").where(F.col("finding").isNotNull())
 
 
 def freshness(files: DataFrame, summary: DataFrame) -> DataFrame:
@@ -129,16 +134,17 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     return seen.distinct().groupBy("field").agg(data_type.alias("data_type")).unionByName(from_path)
 
 
-def gateway_groups(files: DataFrame) -> DataFrame:
-    """Groups of devices that arrive in the same files, directly or through others.
+def gateway_groups(readings: DataFrame, request: str) -> DataFrame:
+    """Groups of devices that arrive in the same requests, directly or through others, and so share gateways.
 
-    A file holds one request's readings, so its devices share a gateway. Each device is linked to the smallest
-    id in the file rather than to all the others, which connects the same groups with a link per device.
+    The column `request` tells them apart: `batch_id` in the origins that ingest stores, or `object_key` in a lake
+    with a file per request. Each device is linked to the smallest id in the request rather than to all the others,
+    which connects the same groups with a link per device.
     """
-    parsed = line_format.parse_lines(line_format.file_lines(files))
-    named = parsed.select("object_key", "reading.device_id").where(F.col("device_id") != "")
-    members = named.groupBy("object_key").agg(F.collect_set("device_id").alias("devices"))
-    links = members.withColumn("hub", F.array_min("devices")).select("hub", F.explode("devices"))
+    named = readings.select(request, "device_id").where(F.col("device_id") != "")
+    members = storage.materialize(named.distinct(), "members")
+    hubs = storage.materialize(members.groupBy(request).agg(F.min("device_id").alias("hub")), "hubs")
+    links = look_up(members, hubs, [request]).select("hub", "device_id")
     labelled = connected_components(links)
     groups = labelled.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return look_up(labelled, storage.materialize(groups, "groups"), ["component"]).select(

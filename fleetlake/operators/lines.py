@@ -6,7 +6,7 @@ whose `device_id`, `ts` and `value`, unless null or absent, are a string, time t
 are neither good nor bad.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions import json_values, times
@@ -56,6 +56,32 @@ def file_lines(files: DataFrame) -> DataFrame:
     return lines.where(is_filled(F.col("line"))).withColumn("line_no", F.col("line_no").cast("long") + 1)
 
 
+def object_lines(objects: DataFrame) -> DataFrame:
+    """Replace `content` by its size in `bytes` and a row per `line`, blank ones included, all in one `split`.
+
+    This is the form in which `Lake.object_lines` reads real files, which needn't fit in a row.
+    """
+    sized = objects.withColumns({"bytes": F.octet_length("content").cast("long"), "split": F.lit(0).cast("long")})
+    return sized.withColumn("line", F.explode(split_content())).drop("content")
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Parse object lines as they come from their files, and add `is_bad` and `pos`, which counts up within a split."""
+    parsed = parse_lines(lines.withColumn("pos", F.monotonically_increasing_id()))
+    return parsed.withColumn("is_bad", ~is_good() & is_filled(F.col("line"))).drop("written_at", "bytes", "is_plain")
+
+
+def numbered_bad_lines(judged: DataFrame) -> DataFrame:
+    """The bad ones of the cached `judged` lines, each with its `line_no` in its file, from 1 and counting blank lines."""
+    splits = judged.groupBy("object_key", "split").agg(
+        F.count("*").alias("lines"), F.max("pos").alias("last_pos"), F.bool_or("is_bad").alias("has_bad")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("object_key").orderBy("split"))
+    shifts = splits.withColumn("shift", last_line_no - F.col("last_pos")).where("has_bad")
+    placed = judged.where("is_bad").join(shifts, ["object_key", "split"])
+    return placed.select("object_key", (F.col("pos") + F.col("shift")).alias("line_no"), "dt", "line")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `reading`, the typed fields of each `line`, which is null unless the line is good.
 

@@ -135,7 +135,7 @@ def daily_etl_catch_up(spark: SparkSession, folder: str, now: datetime = CLOCK)
     """Merge the days whose summary is missing or older than one of their files, and return the whole summary."""
     tables = Tables(spark, folder)
     job = _job(replay.restored_lake(tables.files()), replay.restored_summary(tables.summary()), now)
-    job.catch_up(tables.files(to_parse=False))
+    job.catch_up(tables.files())
     return job.summary.read()
 
 

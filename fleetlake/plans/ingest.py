@@ -115,7 +115,7 @@ SELECT record_id, ts AS sent, {sql_parts.lake_time(sql_parts.time_text("ts"))} A
 
 def arrival_day(spark: SparkSession, folder: str) -> DataFrame:
     """The partition of each request: the UTC day on which it arrived."""
-    return Tables(spark, folder).requests(to_parse=False).select("batch_id", requests.arrival_day().alias("dt"))
+    return Tables(spark, folder).requests().select("batch_id", requests.arrival_day().alias("dt"))
 
 
 ARRIVAL_DAY_SQL = f"WITH {REQUESTS} SELECT batch_id, dt FROM documents"
@@ -123,7 +123,7 @@ ARRIVAL_DAY_SQL = f"WITH {REQUESTS} SELECT batch_id, dt FROM documents"
 
 def batch_key(spark: SparkSession, folder: str) -> DataFrame:
     """The name under which each request is filed if it is accepted."""
-    return Tables(spark, folder).requests(to_parse=False).select("batch_id", requests.batch_key().alias("key"))
+    return Tables(spark, folder).requests().select("batch_id", requests.batch_key().alias("key"))
 
 
 BATCH_KEY_SQL = f"WITH {REQUESTS} SELECT batch_id, {_KEY} AS key FROM documents"
@@ -186,7 +186,7 @@ def rejected_readings_salvage(spark: SparkSession, folder: str) -> DataFrame:
     """Write to a side lake the valid readings that another reading's fault had cost, and return them."""
     origins = scratch_path(spark, "origins")
     jobs.salvage(Tables(spark, folder).requests(), replay.new_lake(spark), origins)
-    return read_parquet(spark, origins, schemas.SALVAGED_READINGS)
+    return read_parquet(spark, origins, schemas.ORIGINS)
 
 
 REJECTED_READINGS_SALVAGE_SQL = f"""
@@ -216,7 +216,7 @@ GROUP BY ALL
 
 def resent_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted requests that repeat an earlier body, and so are counted twice in the summary."""
-    return request_health.resent_batches(Tables(spark, folder).requests(to_parse=False))
+    return request_health.resent_batches(Tables(spark, folder).requests())
 
 
 RESENT_BATCHES_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.days import PLACEHOLDER_DAY, day_range
 from fleetlake.jobs import maintenance
 from fleetlake.operators import lake_health
-from fleetlake.operators.lines import file_lines
+from fleetlake.operators.lines import file_lines, object_lines, parse_lines
 from fleetlake.plans import replay
 from fleetlake.plans.replay import FIRST_DAY, LAST_DAY
 from fleetlake.plans.sql_parts import FILES, LINES, READINGS, SUMMARY, time_text
@@ -128,7 +128,7 @@ UNION ALL SELECT 'dt', 'date'
 
 def lake_partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The lake's days with their files, sizes and numbers of good and bad lines."""
-    return lake_health.partition_inventory(Tables(spark, folder).files())
+    return lake_health.partition_inventory(object_lines(Tables(spark, folder).files()))
 
 
 LAKE_PARTITION_INVENTORY_SQL = f"""
@@ -147,7 +147,7 @@ GROUP BY dt
 
 def lake_object_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The stored objects that the raw table misses, or that can't be one request's file."""
-    return lake_health.object_audit(Tables(spark, folder).objects(to_parse=False))
+    return lake_health.object_audit(lake_health.with_line_counts(Tables(spark, folder).objects()))
 
 
 LAKE_OBJECT_AUDIT_SQL = rf"""
@@ -168,8 +168,8 @@ WHERE finding IS NOT NULL
 
 def lake_bad_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write a readable copy of the lake, and return the quarantine of the lines that were left out."""
-    files, copy = Tables(spark, folder).files(), replay.new_lake(spark)
-    return maintenance.quarantine_bad_lines(files, copy, scratch_path(spark, "quarantine")).read()
+    lines, copy = object_lines(Tables(spark, folder).files()), replay.new_lake(spark)
+    return maintenance.quarantine_bad_lines(lines, copy, scratch_path(spark, "quarantine")).read()
 
 
 LAKE_BAD_LINE_QUARANTINE_SQL = f"WITH {LINES} SELECT object_key, line_no, dt, line FROM lines WHERE NOT good"
@@ -178,7 +178,7 @@ LAKE_BAD_LINE_QUARANTINE_SQL = f"WITH {LINES} SELECT object_key, line_no, dt, li
 def lake_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the lake as a few large files per day, and return the lines read back from them."""
     target = replay.new_lake(spark)
-    maintenance.compact(file_lines(Tables(spark, folder).files(to_parse=False)), target)
+    maintenance.compact(file_lines(Tables(spark, folder).files()), target)
     return target.lines(target.days())
 
 
@@ -187,7 +187,7 @@ LAKE_COMPACTION_SQL = f"WITH {LINES} SELECT dt, line FROM split_lines"
 
 def summary_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, whether the summary has caught up with the lake's files."""
-    files = Tables(spark, folder).files(to_parse=False)
+    files = Tables(spark, folder).files()
     return lake_health.freshness(files, Tables(spark, folder).summary())
 
 
@@ -208,4 +208,5 @@ FROM days
 
 def gateway_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of devices that share gateways, directly or through others."""
-    return lake_health.gateway_groups(Tables(spark, folder).files())
+    readings = parse_lines(file_lines(Tables(spark, folder).files())).select("object_key", "reading.device_id")
+    return lake_health.gateway_groups(readings, "object_key")

@@ -8,7 +8,8 @@ RAW = "device_id string, ts timestamp, value double, dt date"
 
 REJECTED_REQUESTS = f"{REQUESTS}, faults array<struct<pos: int, field: string, error: string>>"
 
-SALVAGED_READINGS = f"batch_id string, pos int, {RAW}"
+# Readings with the request that each came in, and its place there.
+ORIGINS = f"batch_id string, pos int, {RAW}"
 
 OBJECTS = "object_key string, written_at timestamp, content string"
 

@@ -22,3 +22,6 @@ SLICE_ROWS = Setting("spark.fleetlake.sliceRows", 100_000)
 
 # A lookup table is broadcast only if its files are smaller than this.
 BROADCAST_BYTES = Setting("spark.fleetlake.broadcastBytes", 8 * 2**20)
+
+# A bucket of a stream's table is compacted when it has this many more files than its size calls for.
+SPARE_FILES = Setting("spark.fleetlake.spareFiles", 64)

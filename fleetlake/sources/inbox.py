@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from fleetlake import storage
 from fleetlake.sources.partitioned import STREAM_LOG
+from fleetlake.sources.publishing import JOURNAL
 
 
 def read_input(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
@@ -32,6 +33,6 @@ def read_inbox(
     Subfolders can have any name, unless the inbox is a table partitioned by `dt` or another stream's output, where
     their names are data.
     """
-    is_table = any(name == STREAM_LOG or name.startswith("dt=") for name in storage.child_names(spark, path))
+    is_table = any(name.startswith((STREAM_LOG, JOURNAL, "dt=")) for name in storage.child_names(spark, path))
     reader = follow_files(spark, max_files).format(file_format).schema(schema)
     return reader.options(mode="FAILFAST", recursiveFileLookup=not is_table).load(path)

@@ -5,24 +5,27 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake import schemas, storage
+from fleetlake import storage
 from fleetlake.days import required_days, try_parse_day
 from fleetlake.errors import SettingError
 from fleetlake.operators import lines as line_format
+from fleetlake.sources import text_files
 from fleetlake.sources.inbox import follow_files
-from fleetlake.sources.partitioned import STREAM_LOG, in_partitions, read_partitions
+from fleetlake.sources.partitioned import STREAM_LOG, in_partitions
+from fleetlake.sources.publishing import JOURNAL
 
 Days = date | Iterable[date] | None
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 @dataclass(frozen=True)
 class Lake:
-    """One lake. Every read names its days, and opens only those days' files."""
+    """One lake. Every read names its days, and opens only those days' files.
+
+    Every file at any depth below a day's folder belongs to that day, whatever its name.
+    """
 
     spark: SparkSession
     root: str
@@ -39,38 +42,50 @@ class Lake:
         days = (try_parse_day(name.removeprefix("dt=")) for name in names if name.startswith("dt="))
         return [day for day in days if day is not None]
 
-    def is_stream_fed(self) -> bool:
-        """Whether a stream writes this lake, so that only the files in its commit log count."""
+    def has_commit_log(self) -> bool:
+        """Whether Spark's streaming file sink writes this lake, so that only the files in its log count."""
         return storage.exists(self.spark, f"{self.path}/{STREAM_LOG}")
 
-    def require_no_batch_files(self) -> None:
-        """Refuse to let a stream take over a batch-written lake, whose files its commit log would hide."""
-        if not self.is_stream_fed() and self.days():
-            raise SettingError(f"{self.path} holds batch-written files; give the stream a lake of its own")
+    def require_no_commit_log(self) -> None:
+        """Refuse to add files that a commit log would hide."""
+        if self.has_commit_log():
+            raise SettingError(f"{self.path} has a stream's commit log, so readers would miss files that others add")
 
     def objects(self) -> DataFrame:
-        """The files below the root, strays included but not those of no bytes. Only `content` opens them."""
-        return self._objects_below([self.root] if storage.exists(self.spark, self.root) else [])
+        """The `object_key` and non-blank `line_count` of the files below the root, strays included."""
+        found = text_files.read_lines(self.spark, [self.root] if storage.exists(self.spark, self.root) else [])
+        filled = F.count_if(line_format.is_filled(_without_return(F.col("line"))))
+        return self._keyed(found.groupBy("uri").agg(filled.alias("line_count")))
 
     def files(self, days: Days) -> DataFrame:
-        """The objects in the days' folders, with their day as `dt`."""
-        folders = [f"{self.path}/dt={day}" for day in sorted(set(required_days(days)) & set(self.days()))]
-        return line_format.lake_files(self._objects_below(folders), self.prefix)
+        """The `object_key`, `written_at`, `bytes` and `dt` of the days' files, without opening them."""
+        return self._keyed(self._dated(text_files.list_files(self.spark, self._folders(days))))
+
+    def object_lines(self, days: Days) -> DataFrame:
+        """Every `line` of the days, blank ones included, with the columns of `files` and its `split` of the file."""
+        wanted = required_days(days)
+        if not self.has_commit_log():
+            found = text_files.read_lines(self.spark, self._folders(wanted))
+        elif "dt" in (logged := self.spark.read.text(self.path, **text_files.TEXT_OPTIONS)).columns:
+            found = text_files.as_lines(logged.where(in_partitions("dt", wanted)))
+        else:
+            found = text_files.read_lines(self.spark, [])
+        return self._keyed(self._dated(found)).withColumn("line", _without_return(F.col("line")))
 
     def object_stream(self, max_files: int | None = None) -> DataFrame:
-        """The objects below the prefix as a stream, each once, including those that land later."""
-        reader = follow_files(self.spark, max_files).format("binaryFile").schema(_BINARY_FILES)
-        return self._as_objects(reader.option("recursiveFileLookup", True).load(self.path))
+        """The lines of the objects below the prefix as a stream, each once, including those that land later.
+
+        Spark can't follow a file whose name begins with `_` or `.`, so a lake that has one is refused.
+        """
+        if hidden := text_files.hidden_files(self.spark, self._folders(self.days())):
+            raise SettingError(f"a stream would miss {hidden[0]['uri']}; rename it, or follow a compacted copy")
+        reader = follow_files(self.spark, max_files).options(recursiveFileLookup=True, **text_files.TEXT_OPTIONS)
+        found = text_files.as_lines(reader.text(self.path))
+        return self._keyed(found).withColumn("line", _without_return(F.col("line")))
 
     def lines(self, days: Days) -> DataFrame:
         """The non-blank lines of the days, as `(dt, line)`."""
-        wanted = required_days(days)
-        # By default the text source would also end a line at a lone CR.
-        reader = self.spark.read.format("text").option("lineSep", "\n")
-        stored = read_partitions(self.spark, reader, self.path, "line string, dt date", "dt", wanted)
-        line = F.col("line")
-        bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        return stored.select("dt", bare.alias("line")).where(line_format.is_filled(line))
+        return self.object_lines(days).select("dt", "line").where(line_format.is_filled(F.col("line")))
 
     def read(self, days: Days, *, skip_bad_lines: bool = False) -> DataFrame:
         """The raw table for the days. A bad line in one of them fails the query unless told to skip it."""
@@ -89,7 +104,11 @@ class Lake:
 
     def append(self, readings: DataFrame) -> None:
         """Store `(device_id, ts, value, dt)` rows in new files, one per task and day, without a shuffle."""
-        storage.appending(self._writer(readings.select(*line_format.stored_fields(), "dt"))).json(self.path)
+        storage.appending(self.reading_writer(readings)).save(self.path)
+
+    def reading_writer(self, readings: DataFrame) -> DataFrameWriter:
+        """A writer of such rows in the lake's format and layout."""
+        return self._writer(readings.select(*line_format.stored_fields(), "dt")).format("json")
 
     def append_lines(self, lines: DataFrame) -> None:
         """Store `(dt, line)` rows as they are, in new files."""
@@ -103,7 +122,7 @@ class Lake:
         """
         new = lines.select("dt", "line").where(~in_partitions("dt", self.days()))
         writer = self._line_writer(new.hint("rebalance", "dt"))
-        folder = storage.WorkFolder(self.spark, f"{self.root}/_incoming", "days")
+        folder = storage.WorkFolder(self.spark, f"{self.root}/{JOURNAL}", "days")
         try:
             incoming = Lake(self.spark, folder.path)
             writer.text(incoming.path)
@@ -112,18 +131,17 @@ class Lake:
         finally:
             folder.remove()
 
-    def _objects_below(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return storage.empty_frame(self.spark, schemas.OBJECTS)
-        return self._as_objects(self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders))
-
-    def _as_objects(self, binary_files: DataFrame) -> DataFrame:
-        root = storage.qualified(self.spark, self.root).rstrip("/")
-        return binary_files.select(
-            F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-            F.col("modificationTime").alias("written_at"),
-            F.col("content").cast("string"),
-        )
+    def _folders(self, days: Days) -> list[str]:
+        return [f"{self.path}/dt={day}" for day in sorted(set(required_days(days)) & set(self.days()))]
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        before_day = f"{storage.uri(self.spark, self.path)}/dt="
+        return rows.withColumn("dt", F.substring("uri", len(before_day) + 1, len("YYYY-MM-DD")).cast("date"))
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        escaped = F.substr("uri", F.lit(len(storage.uri(self.spark, self.root).rstrip("/")) + 2))
+        key = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        return rows.withColumn("uri", key).withColumnRenamed("uri", "object_key")
 
     def _line_writer(self, lines: DataFrame) -> DataFrameWriter:
         # On reading, a byte order mark at the start of a file and a CR before the LF are dropped. A line that has
@@ -133,8 +151,7 @@ class Lake:
         return self._writer(lines.select(F.concat_ws("", before, line, after).alias("line"), "dt"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.is_stream_fed():
-            raise SettingError(f"a stream writes {self.path}, so readers would miss files that a batch job adds")
+        self.require_no_commit_log()
         return rows.write.partitionBy("dt")
 
 
@@ -161,3 +178,7 @@ class LakeUnion:
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

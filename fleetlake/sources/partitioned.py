@@ -1,21 +1,25 @@
 """Hive-partitioned folders: reading chosen partitions, and keyed Parquet tables that take upserts."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake import storage
 from fleetlake.functions import times
 from fleetlake.operators import merge
+from fleetlake.settings import SPARE_FILES
+from fleetlake.sources.publishing import Publisher
 
 # The commit log that a streaming file sink keeps in its output folder.
 STREAM_LOG = "_spark_metadata"
 
 DEVICE_BUCKETS = 8
 DAY_SLOTS = 512
+SMALL_FILE_BYTES = 4 * 2**20
 
 
 def device_bucket() -> Column:
@@ -36,31 +40,20 @@ def in_partitions(column: str, values: Iterable) -> Column:
     return F.col(column).isin([str(value) for value in values])
 
 
-def read_partitions(
-    spark: SparkSession, reader: DataFrameReader, path: str, schema: str, column: str, values: Iterable | None
-) -> DataFrame:
-    """Read the partitions of `path` in which `column` has one of `values`, or all of them if that is None.
+def read_partitions(spark: SparkSession, path: str, schema: str, column: str, values: Iterable | None) -> DataFrame:
+    """Read the partitions of a Parquet table in which `column` has one of `values`, or all of them if that is None.
 
-    Only the wanted folders are listed, because a filter alone would first list every file of the table. A
-    folder that a stream writes is read through its commit log instead, which hides the files of failed
-    attempts. Missing folders give no rows.
+    Only the wanted folders are listed, because a filter alone would first list every file of the table. Missing
+    folders give no rows.
     """
     fields = StructType.fromDDL(schema)
-    names = storage.child_names(spark, path)
-    if STREAM_LOG in names:
-        rows = reader.schema(StructType([field for field in fields if field.name != column])).load(path)
-        if column not in rows.columns:
-            return storage.empty_frame(spark, schema)
-        typed = rows.withColumn(column, F.col(column).cast(fields[column].dataType)).select(fields.names)
-        return typed if values is None else typed.where(in_partitions(column, values))
-
-    present = {name for name in names if name.startswith(f"{column}=")}
+    present = {name for name in storage.child_names(spark, path) if name.startswith(f"{column}=")}
     if values is not None:
         present &= {f"{column}={value}" for value in values}
     if not present:
         return storage.empty_frame(spark, schema)
     folders = [path] if values is None else [f"{path}/{name}" for name in sorted(present)]
-    return reader.schema(fields).option("basePath", path).load(folders).select(fields.names)
+    return spark.read.schema(fields).option("basePath", path).parquet(*folders).select(fields.names)
 
 
 @dataclass(frozen=True)
@@ -80,8 +73,7 @@ class KeyedTable:
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of the given partitions, or all rows. A table that doesn't exist yet is empty."""
-        reader = self.spark.read.format("parquet")
-        return read_partitions(self.spark, reader, self.path, self.schema, self.partition, partitions)
+        return read_partitions(self.spark, self.path, self.schema, self.partition, partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values in `rows`, as their folders spell them: one per folder, however many rows."""
@@ -117,19 +109,31 @@ class KeyedTable:
             self.upsert_within(rows, self.partitions_of(rows))
 
     def upsert_within(self, rows: DataFrame, partitions: list) -> None:
-        """Upsert rows that are known to fall in the given partitions."""
-        if partitions:
+        """Upsert rows that are known to fall in the given partitions.
+
+        If those are all new, as in an ordinary nightly run, there is nothing to lose and the rows are written once.
+        """
+        self._finish_interrupted_rewrite()
+        if set(map(str, partitions)) & set(self._stored_partitions()):
             self.rewrite(partitions, lambda stored: merge.upsert(stored, rows, self._full_key))
+        elif partitions:
+            self.replace(rows)
 
     def insert_new(self, rows: DataFrame) -> list[str]:
         """Append those of `rows` whose key isn't stored yet, and return the partition values of all `rows`."""
         self._finish_interrupted_rewrite()
         with storage.cached(rows):
             partitions = self.partitions_of(rows)
-            new = merge.inserts(self.read(partitions), rows, self._full_key)
+            # The semi join lets Spark broadcast a small batch, and so spares it shuffling the stored rows.
+            known = self.read(partitions).join(rows, list(self._full_key), "left_semi")
+            new = merge.inserts(known, rows, self._full_key)
             storage.appending(self._writer(self._checked(new))).parquet(self.path)
         return partitions
 
+    def _stored_partitions(self) -> list[str]:
+        names, prefix = storage.child_names(self.spark, self.path), f"{self.partition}="
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     @property
     def _full_key(self) -> tuple[str, ...]:
         return (self.partition, *self.key)
@@ -159,3 +163,36 @@ class KeyedTable:
         # so Parquet's statistics let a lookup by key skip most of them.
         clustered = rows.repartitionByRange(*self._full_key).sortWithinPartitions(*self._full_key)
         return clustered.write.partitionBy(self.partition)
+
+
+@dataclass(frozen=True)
+class DeviceLog(KeyedTable):
+    """A table in buckets of devices to which a stream only adds its changes, so that a write costs as much as they do.
+
+    `settle` reduces the rows of some devices to their current ones, with the same columns. It is applied on reading,
+    and to the stored files of a bucket when too many small ones have gathered there.
+    """
+
+    partition: str = "bucket"
+    key: tuple[str, ...] = ("device_id",)
+    settle: Callable[[DataFrame], DataFrame] = field(kw_only=True)
+
+    def current(self) -> DataFrame:
+        """The table as it stands."""
+        return self.settle(self.read().drop("bucket"))
+
+    def add(self, changes: DataFrame, batch: str) -> None:
+        """Add the changes of the micro-batch named `batch`, unless it has already added them."""
+        self._finish_interrupted_rewrite()
+        bucketed = self._checked(changes.withColumn("bucket", device_bucket())).hint("rebalance", "bucket")
+        self._publisher.publish(batch, {self.path: bucketed.write.partitionBy("bucket").parquet})
+        if crowded := [bucket for bucket in self._stored_partitions() if self._is_crowded(bucket)]:
+            self.rewrite(crowded, lambda rows: self.settle(rows.drop("bucket")).withColumn("bucket", device_bucket()))
+
+    @cached_property
+    def _publisher(self) -> Publisher:
+        return Publisher(self.spark, self.path, latest_only=True)
+
+    def _is_crowded(self, bucket: str) -> bool:
+        files, size = storage.files_and_bytes(self.spark, f"{self.path}/bucket={bucket}")
+        return files > SPARE_FILES.get(self.spark) + size // SMALL_FILE_BYTES

@@ -4,20 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake import schemas, storage
+from fleetlake import schemas
 from fleetlake.operators.lines import lake_files
 
-# Parquet's default.
-ROW_GROUP_BYTES = 128 * 2**20
-
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of one export, each read with its declared schema.
-
-    Requests and objects hold JSON text, which costs far more to parse than to move. Pass `to_parse=False` if
-    it won't be parsed; otherwise a small export is first dealt out to all cores.
-    """
+    """The tables of one export, each read with its declared schema."""
 
     spark: SparkSession
     folder: str
@@ -38,28 +31,17 @@ class Tables:
         """The settings of each start of the daily job."""
         return self._read("run_launches", schemas.LAUNCHES)
 
-    def requests(self, *, to_parse: bool = True) -> DataFrame:
+    def requests(self) -> DataFrame:
         """The requests that gateways posted."""
-        rows = self._read("ingest_requests", schemas.REQUESTS)
-        return self._deal_out(rows, "received_at", "batch_id") if to_parse else rows
+        return self._read("ingest_requests", schemas.REQUESTS)
 
-    def objects(self, *, to_parse: bool = True) -> DataFrame:
+    def objects(self) -> DataFrame:
         """The contents of the object store, one row per file."""
-        rows = self._read("lake_objects", schemas.OBJECTS)
-        return self._deal_out(rows, "object_key") if to_parse else rows
+        return self._read("lake_objects", schemas.OBJECTS)
 
-    def files(self, *, to_parse: bool = True) -> DataFrame:
+    def files(self) -> DataFrame:
         """The objects that are lake files, with their day."""
-        return lake_files(self.objects(to_parse=to_parse))
+        return lake_files(self.objects())
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
-
-    def _deal_out(self, rows: DataFrame, *arrival_order: str) -> DataFrame:
-        """Shuffle a table that is too small to give each core a row group. A larger one is left as it is.
-
-        Ranges keep a day's rows together, and so the files that are later written per day few.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = len(rows.inputFiles()) < cores and storage.is_smaller_than(rows, cores * ROW_GROUP_BYTES)
-        return rows.repartitionByRange(cores, *arrival_order) if is_small else rows

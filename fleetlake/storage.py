@@ -19,7 +19,7 @@ from fleetlake.errors import SettingError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,12 +28,24 @@ def _locate(spark: SparkSession, path: str):
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute, normalised URI, so that two spellings of a folder compare equal."""
-    return _locate(spark, path)[1].toString()
+    return locate(spark, path)[1].toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """`path` as Spark spells it in a file's metadata: qualified, and with percent escapes."""
+    return spark._jvm.org.apache.hadoop.fs.Path(qualified(spark, path)).toUri().toString()
+
+
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files there are below an existing folder, and their total size."""
+    file_system, location = locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -43,14 +55,14 @@ def is_smaller_than(rows: DataFrame, limit: int) -> bool:
     for uri in files:
         if total >= limit:
             break
-        file_system, location = _locate(rows.sparkSession, unquote(uri))
+        file_system, location = locate(rows.sparkSession, unquote(uri))
         total += file_system.getFileStatus(location).getLen()
     return bool(files) and total < limit
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -58,22 +70,42 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give `source` the new name `target`, creating the folders above it."""
-    file_system, destination = _locate(spark, target)
+    file_system, destination = locate(spark, target)
     file_system.mkdirs(destination.getParent())
-    if not file_system.rename(_locate(spark, source)[1], destination):
+    if not file_system.rename(locate(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data in the folder `source`, if there is one, into the folder `target`, beside what that holds."""
+    file_system, origin = locate(spark, source)
+
+    def merge(folder, destination) -> None:
+        for status in file_system.listStatus(folder):
+            path = status.getPath()
+            if (name := path.getName()).startswith(("_", ".")):
+                continue
+            new_path = destination.suffix(f"/{name}")
+            if status.isDirectory() and file_system.exists(new_path):
+                merge(path, new_path)
+            elif not file_system.rename(path, new_path):
+                raise OSError(f"could not move {path} to {new_path}")
+
+    if file_system.exists(origin):
+        make_folder(spark, target)
+        merge(origin, locate(spark, target)[1])
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and those above it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.mkdirs(location):
         raise OSError(f"could not create {path}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It is an error if one is there already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
 
@@ -83,9 +115,17 @@ class WorkFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
+        self._spark = spark
+        self._file_system, self._location = locate(spark, self.path)
         make_folder(spark, self.path)
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a name that nothing has yet."""
+        if exists(self._spark, path):
+            raise FileExistsError(path)
+        move(self._spark, self.path, path)
+        self.path, self._location = path, locate(self._spark, path)[1]
+
     def remove(self) -> None:
         """Delete the folder now."""
         self._file_system.delete(self._location, True)

@@ -1,7 +1,7 @@
 """Streams that keep a table of aggregates current.
 
 The running figures live in Spark's state store, which is updated exactly once and after partial aggregation.
-Each micro-batch upserts the rows that changed. They are totals rather than increments, so writing them twice
+Each micro-batch stores the rows that changed. They are totals rather than increments, so writing them twice
 does no harm. There is no watermark, because a reading counts however late it comes.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake.functions import times
 from fleetlake.operators import merge, request_health, rollup, series
 from fleetlake.operators.requests import validate
-from fleetlake.sources.partitioned import KeyedTable, device_bucket
+from fleetlake.sources.partitioned import DeviceLog, KeyedTable
 from fleetlake.sources.summary import SummaryTable
 from fleetlake.streaming.runner import Runner
 
@@ -44,7 +44,7 @@ class LiveSummary:
         """The whole summary as it stands."""
         return self.summary.read()
 
-    def _publish(self, changed: DataFrame, _batch_no: int) -> None:
+    def _publish(self, changed: DataFrame, _batch: str) -> None:
         self.summary.upsert(merge.stamp(changed, datetime.now(UTC)))
 
 
@@ -79,7 +79,7 @@ class LiveAggregate(ABC):
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.path, self.SCHEMA, self.PARTITION, (self.KEY,))
 
-    def _publish(self, changed: DataFrame, _batch_no: int) -> None:
+    def _publish(self, changed: DataFrame, _batch: str) -> None:
         self._table.upsert(changed.withColumn(self.PARTITION, self._partition()))
 
 
@@ -114,15 +114,29 @@ class SlidingFleetStats(LiveAggregate):
         return F.year(times.utc_day(self.KEY))
 
 
-class LatestReadings(LiveAggregate):
-    """From raw readings: each device's latest kept reading."""
+@dataclass(frozen=True)
+class LatestReadings:
+    """From raw readings: each device's latest kept reading. A micro-batch adds rows only for its own devices."""
 
-    SCHEMA = "device_id string, last_ts timestamp, last_value double, readings bigint, last_dt date, bucket int"
-    KEY = "device_id"
-    PARTITION = "bucket"
+    spark: SparkSession
+    path: str
 
-    def _aggregate(self, rows: DataFrame) -> DataFrame:
-        return series.latest_readings(rows)
+    def start(self, readings: DataFrame, runner: Runner) -> list[StreamingQuery]:
+        """Start consuming a stream of raw readings."""
+        table = self._table
+        return [runner.each_batch("latest", readings, lambda rows, batch: table.add(series.latest_readings(rows), batch))]
 
-    def _partition(self) -> Column:
-        return device_bucket()
+    def read(self) -> DataFrame:
+        """One row per device."""
+        return self._table.current()
+
+    @property
+    def _table(self) -> DeviceLog:
+        schema = "device_id string, last_ts timestamp, last_value double, readings bigint, last_dt date, bucket int"
+        return DeviceLog(self.spark, self.path, schema, settle=_combine_latest)
+
+
+def _combine_latest(rows: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("last_ts", "last_value")).alias("latest")
+    totals = rows.groupBy("device_id").agg(latest, F.sum("readings").alias("readings"), F.max("last_dt").alias("last_dt"))
+    return totals.select("device_id", "latest.*", "readings", "last_dt")

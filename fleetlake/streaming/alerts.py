@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import schemas
 from fleetlake.operators import records as record_ops
+from fleetlake.operators.lookups import look_up
 from fleetlake.operators.reading_health import out_of_range
-from fleetlake.sources.partitioned import DAY_SLOTS, KeyedTable, day_slot, in_partitions
+from fleetlake.sources.partitioned import DAY_SLOTS, DeviceLog, KeyedTable, day_slot
+from fleetlake.sources.publishing import Publisher
 from fleetlake.storage import materialize, read_parquet
 from fleetlake.streaming.runner import Runner
 
@@ -29,17 +31,16 @@ class RangeAlerts:
 
     def start(self, readings: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of raw readings. The ranges are computed once, not for every micro-batch."""
-        return [runner.each_batch("alerts", readings, partial(self._publish, materialize(self.ranges, "ranges")))]
+        ranges, publisher = materialize(self.ranges, "ranges"), Publisher(self.spark, self.path, latest_only=True)
+
+        def publish(rows: DataFrame, batch: str) -> None:
+            publisher.publish(batch, {self.path: out_of_range(rows, ranges).write.parquet})
+
+        return [runner.each_batch("alerts", readings, publish)]
 
     def read(self) -> DataFrame:
         """The alerts so far."""
-        schema = f"{schemas.RAW}, low double, high double, side string"
-        return read_parquet(self.spark, self.path, schema).drop("batch_no")
-
-    def _publish(self, ranges: DataFrame, readings: DataFrame, batch_no: int) -> None:
-        """Add the alerts in a folder of the micro-batch's own, which a second attempt replaces."""
-        writer = out_of_range(readings, ranges).withColumn("batch_no", F.lit(batch_no)).write.partitionBy("batch_no")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        return read_parquet(self.spark, self.path, f"{schemas.RAW}, low double, high double, side string")
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class WarningEscalations:
     """The warnings that an error of the same device follows within a day.
 
     Either may arrive first, and a late error can replace the one that a warning was matched with. So warnings
-    and errors are kept by day, and a micro-batch matches again only the days that it can affect.
+    and errors are kept by day, and a micro-batch matches again only its own devices on the days that it can affect.
     """
 
     spark: SparkSession
@@ -59,28 +60,29 @@ class WarningEscalations:
         return KeyedTable(self.spark, f"{self.path}/events", schema, "slot", ("record_id",))
 
     @property
-    def _escalations(self) -> KeyedTable:
-        schema = "warn_id bigint, device_id string, warn_ts timestamp, error_id bigint, error_ts timestamp, slot int"
-        return KeyedTable(self.spark, f"{self.path}/escalations", schema, "slot", ("warn_id",))
+    def _escalations(self) -> DeviceLog:
+        schema = "warn_id bigint, device_id string, warn_ts timestamp, error_id bigint, error_ts timestamp, bucket int"
+        return DeviceLog(self.spark, f"{self.path}/escalations", schema, settle=_earliest_errors)
 
     def start(self, records: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of gateway log records."""
         events = records.where(F.col("status").isin("warn", "error")).select("record_id", "device_id", "ts", "status")
-        return [runner.each_batch("escalations", record_ops.readable(events), self._publish)]
+        return [runner.each_batch("escalations", record_ops.readable(events), partial(self._publish, self._escalations))]
 
-    def _publish(self, events: DataFrame, _batch_no: int) -> None:
-        """Store the events, and match the warnings of their days and of the days before."""
-        touched = self._events.insert_new(events.withColumn("slot", day_slot("ts")))
-        affected = _widened({int(slot) for slot in touched}, -1)
-        matches = record_ops.escalations(self._events.read(_widened(affected, 1)))
-        dated = matches.withColumn("slot", day_slot("warn_ts"))
-        self._escalations.replace(dated.where(in_partitions("slot", affected)))
+    def _publish(self, escalations: DeviceLog, events: DataFrame, batch: str) -> None:
+        """Store the events, and add the matches in which one of them takes part."""
+        new = materialize(events.withColumn("slot", day_slot("ts")), "events")
+        slots = {(int(slot) + step) % DAY_SLOTS for slot in self._events.insert_new(new) for step in (-1, 0, 1)}
+        nearby = look_up(self._events.read(slots), new.select("device_id").distinct(), ["device_id"], "left_semi")
+        matches = record_ops.escalations(nearby).withColumn("record_id", F.explode(F.array("warn_id", "error_id")))
+        escalations.add(matches.join(new, "record_id", "left_semi"), batch)
 
     def read(self) -> DataFrame:
         """The escalations as they stand."""
-        return self._escalations.read().drop("slot")
+        return self._escalations.current()
 
 
-def _widened(slots: set[int], step: int) -> set[int]:
-    """The days' slots and their neighbours on one side."""
-    return slots | {(slot + step) % DAY_SLOTS for slot in slots}
+def _earliest_errors(matches: DataFrame) -> DataFrame:
+    warning = ("warn_id", "device_id", "warn_ts")
+    earliest = matches.groupBy(*warning).agg(F.min(F.struct("error_ts", "error_id")).alias("error"))
+    return earliest.select(*warning, "error.error_id", "error.error_ts")

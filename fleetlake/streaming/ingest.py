@@ -1,17 +1,21 @@
 """Streams that store readings as they arrive."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import schemas
+from fleetlake.jobs.ingest import store_requests
 from fleetlake.operators import lines as line_format
 from fleetlake.operators import requests as request_ops
 from fleetlake.operators.lines import READING_FIELDS
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.partitioned import KeyedTable, day_slot
-from fleetlake.storage import read_parquet
+from fleetlake.sources.publishing import Publisher
+from fleetlake.storage import cached, read_parquet
 from fleetlake.streaming.runner import Runner
 
 
@@ -19,21 +23,22 @@ from fleetlake.streaming.runner import Runner
 class IngestStream:
     """The batch ingest, run continuously: accepted readings go to the lake, and receipts to a Parquet table.
 
-    The lake must be the stream's own. `LakeUnion` reads it together with others.
+    A micro-batch is parsed once and published once, the readings before the receipts.
     """
 
     lake: Lake
     receipts_path: str
+    origins_path: str | None = None
 
     def start(self, requests: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of requests."""
-        self.lake.require_no_batch_files()
-        validated = request_ops.validate(requests)
-        readings = request_ops.accepted_readings(validated).select(*line_format.stored_fields(), "dt")
-        return [
-            runner.append("lake", readings, self.lake.path, "json", ["dt"]),
-            runner.append("receipts", request_ops.receipts(validated, self.lake.prefix), self.receipts_path),
-        ]
+        self.lake.require_no_commit_log()
+        publisher = Publisher(self.lake.spark, self.lake.path, latest_only=True)
+
+        def publish(rows: DataFrame, batch: str) -> None:
+            store_requests(rows, self.lake, self.receipts_path, self.origins_path, publisher, batch)
+
+        return [runner.each_batch("ingest", requests, publish)]
 
 
 @dataclass(frozen=True)
@@ -57,7 +62,7 @@ class DistinctReadings:
         readings = request_ops.accepted_readings(request_ops.validate(requests)).select(*READING_FIELDS)
         return [runner.each_batch("distinct", readings, self._publish)]
 
-    def _publish(self, readings: DataFrame, _batch_no: int) -> None:
+    def _publish(self, readings: DataFrame, _batch: str) -> None:
         """Append the readings that the table doesn't have yet."""
         self._table.insert_new(readings.distinct().withColumn("slot", day_slot("ts")))
 
@@ -75,13 +80,19 @@ class ColumnarCopy:
     prefix: str = line_format.DEFAULT_PREFIX
 
     def start(self, objects: DataFrame, runner: Runner) -> list[StreamingQuery]:
-        """Start consuming a stream of stored objects. Those that aren't lake files are ignored."""
-        parsed = line_format.parse_lines(line_format.file_lines(line_format.lake_files(objects, self.prefix)))
-        bad_lines = parsed.where(~line_format.is_good()).select("object_key", "line_no", "dt", "line")
-        return [
-            runner.append("readings", line_format.good_readings(parsed), f"{self.path}/readings", partition_by=["dt"]),
-            runner.append("quarantine", bad_lines, f"{self.path}/quarantine"),
-        ]
+        """Start consuming stored objects, whole or as `Lake.object_stream` gives them. Strays are ignored."""
+        lines = line_format.object_lines(objects) if "content" in objects.columns else objects
+        publisher = Publisher(self.spark, f"{self.path}/readings", latest_only=True)
+        return [runner.each_batch("copy", line_format.lake_files(lines, self.prefix), partial(self._publish, publisher))]
+
+    def _publish(self, publisher: Publisher, lines: DataFrame, batch: str) -> None:
+        bad_line = F.when(F.col("is_bad"), F.col("line"))
+        with cached(line_format.judge_lines(lines).withColumn("line", bad_line)) as judged:
+            writers = {
+                f"{self.path}/readings": line_format.good_readings(judged).write.partitionBy("dt").parquet,
+                f"{self.path}/quarantine": line_format.numbered_bad_lines(judged).write.parquet,
+            }
+            publisher.publish(batch, writers)
 
     def read(self) -> DataFrame:
         """The readings copied so far."""

@@ -1,12 +1,13 @@
 """Streams that follow when each device is online and when it falls silent.
 
 A late row can bridge a gap and so withdraw an earlier result. Spark's session windows can't do that without a
-watermark, so the spans are kept in a table and merged with each micro-batch.
+watermark, so the spans are kept in a table to which each micro-batch adds.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +15,7 @@ from fleetlake.functions.times import HOUR
 from fleetlake.operators import presence
 from fleetlake.operators.requests import is_accepted, validate
 from fleetlake.operators.rollup import identified, timed
-from fleetlake.sources.partitioned import KeyedTable, day_slot, device_bucket, in_partitions
+from fleetlake.sources.partitioned import DeviceLog
 from fleetlake.storage import cached
 from fleetlake.streaming.runner import Runner
 
@@ -23,8 +24,7 @@ from fleetlake.streaming.runner import Runner
 class DeviceSessions:
     """Each device's periods of readings at most `max_gap` apart.
 
-    Sessions are stored cut at midnight, so a micro-batch rewrites only the days that its readings name. The
-    parts are joined when they are read.
+    A micro-batch adds the spans of its own readings and reads nothing. They are merged on reading and in compaction.
     """
 
     spark: SparkSession
@@ -32,31 +32,25 @@ class DeviceSessions:
     max_gap: int = 6 * HOUR
 
     @property
-    def _table(self) -> KeyedTable:
-        schema = "device_id string, start_ts timestamp, end_ts timestamp, events bigint, batch_no bigint, slot int"
-        return KeyedTable(self.spark, self.path, schema, "slot", ("device_id", "start_ts"))
+    def _table(self) -> DeviceLog:
+        schema = "device_id string, start_ts timestamp, end_ts timestamp, events bigint, bucket int"
+        return DeviceLog(self.spark, self.path, schema, settle=self._merge)
 
     def start(self, readings: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of raw readings."""
-        return [runner.each_batch("sessions", timed(readings).select("device_id", "ts"), self._publish)]
+        table = self._table
 
-    def _publish(self, readings: DataFrame, batch_no: int) -> None:
-        """Merge readings into their days. A day notes the micro-batch that wrote it, so none is counted twice."""
-        by = ("device_id", "slot")
-        new = presence.blocks(readings.withColumn("slot", day_slot("ts")), by, "ts", self.max_gap)
+        def publish(rows: DataFrame, batch: str) -> None:
+            table.add(presence.blocks(rows, ["device_id"], "ts", self.max_gap), batch)
 
-        def merge_into(stored: DataFrame) -> DataFrame:
-            done = self._table.partitions_of(stored.where(F.col("batch_no") == batch_no))
-            spans = stored.drop("batch_no").unionByName(new).where(~in_partitions("slot", done))
-            merged = presence.merge_spans(spans, by, self.max_gap, F.sum("events").alias("events"))
-            return merged.withColumn("batch_no", F.lit(batch_no).cast("long"))
-
-        with cached(new):
-            self._table.rewrite(self._table.partitions_of(new), merge_into)
+        return [runner.each_batch("sessions", timed(readings).select("device_id", "ts"), publish)]
 
     def read(self) -> DataFrame:
         """The sessions as they stand, with the number of `readings` in each."""
-        return presence.merge_spans(self._table.read(), ["device_id"], self.max_gap, F.sum("events").alias("readings"))
+        return self._table.current().withColumnRenamed("events", "readings")
+
+    def _merge(self, spans: DataFrame) -> DataFrame:
+        return presence.merge_spans(spans, ["device_id"], self.max_gap, F.sum("events").alias("events"))
 
 
 @dataclass(frozen=True)
@@ -65,6 +59,7 @@ class SilenceAlerts:
 
     The table has a row per device and spell of being heard, with the alert for the silence after it. Time is
     told by the requests rather than the wall clock: rows without a device track all requests, rejected or not.
+    A micro-batch adds a new `version` of the rows of the devices that it hears or finds newly overdue, and no others.
     """
 
     spark: SparkSession
@@ -72,34 +67,44 @@ class SilenceAlerts:
     max_silence: int = 72 * HOUR
 
     @property
-    def _table(self) -> KeyedTable:
+    def _table(self) -> DeviceLog:
         schema = (
             "device_id string, start_ts timestamp, end_ts timestamp, raised_at timestamp, cleared_at timestamp, "
-            "bucket int"
+            "version bigint, bucket int"
         )
-        return KeyedTable(self.spark, self.path, schema, "bucket", ("device_id", "start_ts"))
+        return DeviceLog(self.spark, self.path, schema, settle=_latest_versions)
 
     def start(self, requests: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of requests."""
         devices = F.when(is_accepted(), F.array_distinct("readings.device_id")).otherwise(F.array())
         heard = F.explode(F.array_append(devices, F.lit(None).cast("string"))).alias("device_id")
-        return [runner.each_batch("silences", validate(requests).select(heard, "received_at"), self._publish)]
-
-    def _publish(self, heard: DataFrame, _batch_no: int) -> None:
-        """Extend the spells, then raise, clear or withdraw alerts. Hearing the same again changes nothing."""
-        new = presence.blocks(heard, ["device_id"], "received_at", self.max_silence).drop("events")
-
-        def merge_into(stored: DataFrame) -> DataFrame:
-            spans = stored.select(new.columns).unionByName(new)
-            (now,) = spans.agg(F.unix_micros(F.max("end_ts"))).first()
-            spells = presence.merge_spans(spans, ["device_id"], self.max_silence)
-            alerts = presence.with_silences(spells, self.max_silence, F.timestamp_micros(F.lit(now).cast("long")))
-            return alerts.withColumn("bucket", device_bucket())
-
-        with cached(new):
-            self._table.rewrite(None, merge_into)
+        hearings = validate(requests).select(heard, "received_at")
+        return [runner.each_batch("silences", hearings, partial(self._publish, self._table))]
+
+    def _publish(self, table: DeviceLog, heard: DataFrame, batch: str) -> None:
+        """Extend the spells, then raise, clear or withdraw alerts."""
+        stored, end = table.read(), F.unix_micros("end_ts")
+        with cached(presence.blocks(heard, ["device_id"], "received_at", self.max_silence).drop("events")) as new:
+            before, latest = (rows.agg(F.max(end)).first()[0] for rows in (stored, new))
+            now = F.greatest(F.lit(before).cast("long"), F.lit(latest).cast("long"))
+            overdue = stored.where((end + self.max_silence).between(before, now - 1))
+            touched = new.select(F.col("device_id").alias("touched")).union(overdue.select("device_id"))
+            known = stored.join(touched, F.col("device_id").eqNullSafe(F.col("touched")), "left_semi")
+
+            spans = known.unionByName(new.withColumn("version", F.lit(0).cast("long")), allowMissingColumns=True)
+            spells = presence.merge_spans(spans, ["device_id"], self.max_silence, F.max("version").alias("version"))
+            alerts = presence.with_silences(spells, self.max_silence, F.timestamp_micros(now))
+            table.add(alerts.withColumn("version", _last_version() + 1), batch)
 
     def read(self) -> DataFrame:
         """The alerts as they stand. `cleared_at` is null while the device is still silent."""
-        raised = identified(self._table.read()).where(F.col("raised_at").isNotNull())
+        raised = identified(self._table.current()).where(F.col("raised_at").isNotNull())
         return raised.select("device_id", F.col("end_ts").alias("last_heard"), "raised_at", "cleared_at")
+
+
+def _last_version() -> Column:
+    return F.max("version").over(Window.partitionBy("device_id"))
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("is_last", F.col("version") == _last_version()).where("is_last").drop("is_last")

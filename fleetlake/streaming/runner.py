@@ -8,6 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetlake.errors import SettingError
+
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
@@ -34,12 +36,20 @@ class Runner:
         writer = rows.writeStream.format(file_format).partitionBy(*partition_by).option("path", path)
         return self._start(name, writer, rows.sparkSession)
 
-    def each_batch(self, name: str, rows: DataFrame, publish: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand the new or changed rows of each micro-batch, with its number, to `publish`.
+    def each_batch(self, name: str, rows: DataFrame, publish: Callable[[DataFrame, str], None]) -> StreamingQuery:
+        """Hand the new or changed rows of each micro-batch to `publish`, with a name that no other micro-batch has.
 
-        After a failure the last micro-batch is handed over again, so publishing it twice must do no harm.
+        After a failure the last micro-batch is handed over again under the same name, so publishing it twice must do
+        no harm. Numbers start again with a new checkpoint, so the name also has the id that the checkpoint holds.
         """
-        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(publish), rows.sparkSession)
+
+        def publish_by_name(batch: DataFrame, number: int) -> None:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if query_id is None:
+                raise SettingError("micro-batches can only be named in PySpark's pinned thread mode, its default")
+            publish(batch, f"{query_id}-{number}")
+
+        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(publish_by_name), rows.sparkSession)
 
     def _start(self, name: str, writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

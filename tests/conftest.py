@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetlake.settings import BROADCAST_BYTES, SLICE_ROWS
+from fleetlake.settings import BROADCAST_BYTES, SLICE_ROWS, SPARE_FILES
 from tests import awkward
 
 
@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
         # Low limits, so that small tables take the paths that are meant for large ones.
         .config(SLICE_ROWS.key, "40")
         .config(BROADCAST_BYTES.key, "1200")
+        .config(SPARE_FILES.key, "3")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -50,14 +51,20 @@ def setting(spark):
         spark.conf.set(key, value)
 
 
+def _shared_tables(scale):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(folder, scale))
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _shared_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _shared_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

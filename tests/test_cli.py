@@ -57,6 +57,7 @@ def test_a_failed_day_is_signalled_and_can_be_repaired(run, tmp_path):
     run("daily --lake @lake --summary @summary --date 15/01/2024", exit_code=1)
     assert json.loads(run(f"backfill --lake @lake --summary @summary {days}", exit_code=1))["reason"] == "bad lines: 1"
     assert "foreign_name" in run("inspect audit --lake @lake")
+    assert "|2024-01-15|1    |" in run("inspect inventory --lake @lake")
     run(f"quarantine-lines --lake @lake --to @repaired --quarantine @quarantine {days}")
     assert json.loads(run(f"compact --lake @repaired --to @compact {days}")) == {"dt": "2024-01-15", "lines": 1}
     assert json.loads(run("catch-up --lake @compact --summary @summary"))["status"] == "ok"

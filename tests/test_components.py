@@ -5,7 +5,7 @@ import re
 from fleetlake import schemas
 from fleetlake.operators import lake_health
 from fleetlake.operators.components import connected_components
-from fleetlake.operators.lines import lake_files
+from fleetlake.operators.lines import file_lines, lake_files, parse_lines
 from fleetlake.plans.lake import gateway_groups
 from tests.support import assert_rows, at, frame, table
 
@@ -44,7 +44,8 @@ def test_only_named_devices_in_good_lines_of_lake_files_are_linked(spark):
     }
     objects = frame(spark, schemas.OBJECTS, [(key, at("2024-01-03"), text) for key, text in contents.items()])
     expected = [("B", "B", 3), ("b", "B", 3), ("\U0001f321", "B", 3), ("c", "c", 1)]
-    assert_rows(lake_health.gateway_groups(lake_files(objects)), expected)
+    readings = parse_lines(file_lines(lake_files(objects))).select("object_key", "reading.device_id")
+    assert_rows(lake_health.gateway_groups(readings, "object_key"), expected)
 
 
 def test_gateway_groups_agree_with_merging_the_files(spark, medium_tables):

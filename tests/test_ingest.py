@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from fleetlake import schemas
+from fleetlake import schemas, storage
 from fleetlake.jobs import ingest as jobs
-from fleetlake.operators import lines, request_health, requests
+from fleetlake.operators import lake_health, lines, request_health, requests
 from fleetlake.plans import ingest as queries
 from fleetlake.sources.lake import Lake
 from tests.support import NAN, assert_rows, at, body, data_files, frame, jan, put
@@ -140,6 +141,48 @@ def test_a_storage_error_fails_the_ingest_before_any_receipt(spark, tmp_path):
     assert not (tmp_path / "receipts").exists()
 
 
+def test_ingest_can_be_run_again_after_a_crash_between_its_writes(spark, tmp_path, monkeypatch):
+    lake, receipts_path, move = Lake(spark, str(tmp_path / "lake")), str(tmp_path / "receipts"), storage.move_contents
+
+    def crash_before_receipts(session, source, target):
+        if target == receipts_path:
+            raise InterruptedError
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "move_contents", crash_before_receipts)
+        jobs.ingest(posted(spark, [SOUND, SOUND]), lake, receipts_path)
+    for _ in range(2):
+        jobs.ingest(posted(spark, [SOUND, SOUND]), lake, receipts_path)
+    assert (lake.lines(jan(16)).count(), spark.read.parquet(receipts_path).count()) == (2, 2)
+
+    jobs.ingest(frame(spark, schemas.REQUESTS, [("resent", at("2024-01-16"), SOUND)]), lake, receipts_path)
+    assert (lake.lines(jan(16)).count(), spark.read.parquet(receipts_path).count()) == (3, 3)
+
+
+def test_the_lake_tools_understand_what_ingest_wrote(spark, tmp_path):
+    lake, origins = Lake(spark, str(tmp_path / "lake")), str(tmp_path / "origins")
+    bodies = [body(*((device, 0, 1) for device in devices)) for devices in ("ab", "bc", "x", "y")]
+    jobs.ingest(posted(spark, bodies).coalesce(1), lake, str(tmp_path / "receipts"), origins)
+    assert lake_health.object_audit(lake.objects(), own_names=True).collect() == []
+    assert_rows(
+        lake_health.gateway_groups(spark.read.parquet(origins), "batch_id"),
+        [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("x", "x", 1), ("y", "y", 1)],
+    )
+
+
+def test_unknown_fields_of_any_size_are_allowed_if_they_are_json(spark):
+    deep = '[{"value":' * 3000 + "1" + "}]" * 3000
+    sound = [f'"{"x" * 21_000_000}"', deep, "9" * 5000, f'{{"{"k" * 60_000}": 1}}', f'1, "{"k" * 60_000}": []']
+    # Corrupted on purpose for the test.
+    broken = [deep.replace("1", text) for text in ("01", "1,", "", '"\\q"', "NaN")] + [deep[:-1], deep + "}]} {"]
+    device = "d" * 2000
+    bodies = [f'{{"metrics":[{{"device_id":"{device}","ts":0,"value":1.5,"extra":{each}}}]}} ' for each in sound + broken]
+    found = requests.validate(posted(spark, bodies)).select(F.length("body"), "status", F.get("readings", 0)).collect()
+    outcomes = [("ok", (device, at("1970-01-01"), 1.5))] * len(sound) + [("invalid", None)] * len(broken)
+    assert sorted(found) == sorted((len(text), *outcome) for text, outcome in zip(bodies, outcomes))
+
+
 def test_salvage_writes_the_sound_readings_of_spoiled_requests(spark, tmp_path):
     side_lake = Lake(spark, str(tmp_path / "side"))
     spoiled = body(("a", 0, "abc"), ("b", 0, -2))

@@ -10,10 +10,15 @@ from fleetlake import schemas
 from fleetlake.days import PLACEHOLDER_DAY, day_range
 from fleetlake.errors import SettingError, UnboundedReadError, VerificationError
 from fleetlake.jobs import maintenance
+from fleetlake.jobs.daily import DailyJob
 from fleetlake.operators import lake_health
 from fleetlake.operators.lines import parse_lines
 from fleetlake.sources.lake import Lake, LakeUnion
 from fleetlake.sources.raw import RawTable
+from fleetlake.sources.summary import SummaryTable
+from fleetlake.sources.views import register_tables
+from fleetlake.streaming.ingest import ColumnarCopy
+from fleetlake.streaming.runner import Runner, await_all
 from tests.support import assert_rows, at, clock, data_files, frame, jan, put
 
 PLAIN = '{"device_id":"a","ts":"2024-01-15T10:00:00+00:00","value":1.5}'
@@ -103,6 +108,46 @@ def test_file_names_line_ends_and_strays_make_no_difference(lake, store):
     assert_rows(lake.read(jan(15)), [("a", TEN, 1.5, jan(15))] * 3)
 
 
+def test_every_job_sees_hidden_and_nested_files_but_no_bookkeeping(spark, lake, copy, store, tmp_path):
+    names = ["a.jsonl", "_b.jsonl", ".c é+%20.jsonl", "hour=01/e.jsonl", "hour=01/_f", "_late/g", "_h=1", "i é+%20"]
+    for name in names:
+        store(f"raw/dt=2024-01-15/{name}", f"\ufeff{PLAIN}\r\n\n{PLAIN}")
+    for name in ("_SUCCESS", "_temporary/0/part", ".spark-staging-1/part", ".gone.jsonl.crc", "_j._COPYING_"):
+        store(f"raw/dt=2024-01-15/{name}", "not data")
+    lines = 2 * len(names)
+
+    assert_rows(lake.read(jan(15)), [("a", TEN, 1.5, jan(15))] * lines)
+    assert_rows(lake.files(jan(15)).select("object_key"), [(f"raw/dt=2024-01-15/{name}",) for name in names])
+    assert maintenance.compact(lake.lines(jan(15)), copy) == {jan(15): lines}
+    job = DailyJob(lake, SummaryTable(spark, str(tmp_path / "summary")), str(tmp_path / "reports"))
+    job.run(jan(15))
+    assert job.summary.read().first()["count"] == lines
+
+    store("raw/dt=2024-01-15/_later.jsonl", PLAIN)
+    job.catch_up(lake.files(lake.days()))
+    register_tables(lake=lake, days=jan(15), summary=job.summary)
+    assert_rows(spark.sql("SELECT count, (SELECT count(*) FROM raw) FROM summary"), [(lines + 1, lines + 1)])
+    with pytest.raises(SettingError, match="would miss"):
+        lake.object_stream()
+
+
+def test_the_lake_tools_read_a_large_file_in_splits(spark, lake, copy, store, setting, tmp_path):
+    setting("spark.sql.sources.binaryFile.maxLength", 100)
+    setting("spark.sql.files.maxPartitionBytes", 1000)
+    key, content = "raw/dt=2024-01-15/large.jsonl", f"{PLAIN}\n" * 50 + "\n[]\n" + f"{PLAIN}\r\n" * 50 + "{cut"
+    store(key, content)
+    lines, bad = lake.object_lines(jan(15)), [(key, 52, jan(15), "[]"), (key, 103, jan(15), "{cut")]
+
+    assert lines.select("split").distinct().count() > 5
+    assert lake_health.partition_inventory(lines).first()[:7] == (jan(15), 1, 0, len(content), len(content), 100, 2)
+    assert_rows(lake_health.object_audit(lake.objects()), [(key, "foreign_name", 102)])
+    assert_rows(maintenance.quarantine_bad_lines(lines, copy, str(tmp_path / "quarantine")).read(), bad)
+    columnar = ColumnarCopy(spark, str(tmp_path / "columnar"))
+    await_all(columnar.start(lake.object_stream(), Runner(str(tmp_path / "checkpoint"))))
+    assert columnar.read().count() == 100
+    assert_rows(columnar.quarantine(), bad)
+
+
 def test_a_bad_line_fails_only_reads_of_its_day(lake, store):
     store("raw/dt=2024-01-15/good.jsonl", f"{PLAIN}\n")
     store("raw/dt=2024-01-16/bad.jsonl", f"{PLAIN}\n{PLAIN}\r{PLAIN}\n")
@@ -135,7 +180,7 @@ def test_objects_are_listed_with_key_and_time(lake, store):
     store("old/stray", "x")
     landed = clock("2024-01-17 03:00").timestamp()
     os.utime(f"{lake.path}/dt=2024-01-15/a file.jsonl", (landed, landed))
-    assert_rows(lake.files(jan(15)), [("raw/dt=2024-01-15/a file.jsonl", at("2024-01-17 03:00"), "é\n", jan(15))])
+    assert_rows(lake.files(jan(15)), [("raw/dt=2024-01-15/a file.jsonl", at("2024-01-17 03:00"), 3, jan(15))])
     assert_rows(
         lake_health.object_audit(lake.objects()),
         [("raw/dt=2024-01-15/a file.jsonl", "foreign_name", 1), ("old/stray", "outside_prefix", 1)],
@@ -173,7 +218,7 @@ def test_a_lake_is_not_copied_into_itself(spark, lake):
 def test_every_line_goes_to_the_copy_or_the_quarantine(lake, copy, store, tmp_path):
     store("raw/dt=2024-01-15/file.jsonl", f" {PLAIN}\r\n\r\n[]\r\n{{cut")
     for _ in range(2):
-        quarantine = maintenance.quarantine_bad_lines(lake.files(jan(15)), copy, str(tmp_path / "quarantine"))
+        quarantine = maintenance.quarantine_bad_lines(lake.object_lines(jan(15)), copy, str(tmp_path / "quarantine"))
     assert_rows(copy.lines(jan(15)), [(jan(15), f" {PLAIN}")])
     key = "raw/dt=2024-01-15/file.jsonl"
     assert_rows(quarantine.read(), [(key, 3, jan(15), "[]"), (key, 4, jan(15), "{cut")])

@@ -35,15 +35,28 @@ def test_filters_on_day_and_device_reach_parquet(spark, small_tables, explain):
     assert "PushedFilters: [In(device_id" in explain(daily.summary_device_lookup(spark, small_tables))
 
 
-@pytest.mark.parametrize(
-    "query", [ingest.batch_flatten, ingest.batch_reject_empty, ingest.rollup_status_effect, lake.raw_scan]
-)
-def test_json_is_parsed_once_and_in_the_jvm(spark, small_tables, explain, query):
-    plan = explain(query(spark, small_tables))
+def test_lines_are_parsed_once_and_in_the_jvm(spark, small_tables, explain):
+    plan = explain(lake.raw_scan(spark, small_tables))
     assert plan.count("parseJson") == 1
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("query", [ingest.batch_flatten, ingest.batch_reject_empty, ingest.rollup_status_effect])
+def test_bodies_are_parsed_once_and_only_long_failures_leave_the_jvm(spark, small_tables, explain, query):
+    plan = explain(query(spark, small_tables))
+    assert (plan.count("parseJson(concat([, body#"), plan.count("parseJson")) == (1, 2)
+    (argument,) = re.findall(r"reduce_documents\((.*) THEN", plan)
+    assert re.search(r"CASE WHEN \(isnull\(_json#\d+\) AND \(octet_length\(body#\d+\) > 1000\)\)$", argument)
+
+
+def test_ingest_does_not_shuffle(spark, small_tables, explain):
+    assert shuffles(explain(ingest.batch_flatten(spark, small_tables))) == 0
+
+
+def test_the_merge_scans_each_table_once(spark, small_tables, explain):
+    assert explain(daily.merge_upsert(spark, small_tables)).count("ReadSchema") == 2
+
+
 def test_the_scan_of_the_lake_is_small_enough_for_the_jit_compiler(spark, small_tables, explain, setting):
     source = replay.restored_lake(Tables(spark, small_tables).files())
     setting("spark.sql.adaptive.enabled", "false")

@@ -12,6 +12,10 @@ def test_scratch_tables_lie_in_the_folder_that_the_cluster_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_rows_of_unknown_size_are_not_small(spark):
+    assert not storage.is_smaller_than(spark.range(10**12), 2**20)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingError, match="spark.checkpoint.dir"):

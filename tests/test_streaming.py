@@ -3,6 +3,7 @@
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,16 +11,17 @@ from pyspark.errors import StreamingQueryException
 from fleetlake import schemas
 from fleetlake.errors import SettingError
 from fleetlake.plans import daily, streams
+from fleetlake.settings import SPARE_FILES
 from fleetlake.sources.inbox import read_inbox
 from fleetlake.sources.lake import Lake, LakeUnion
-from fleetlake.sources.partitioned import DAY_SLOTS
+from fleetlake.sources.partitioned import DAY_SLOTS, DEVICE_BUCKETS
 from fleetlake.sources.summary import SummaryTable
 from fleetlake.streaming.aggregates import LatestReadings, LiveSummary, SlidingFleetStats
-from fleetlake.streaming.alerts import WarningEscalations
+from fleetlake.streaming.alerts import RangeAlerts, WarningEscalations
 from fleetlake.streaming.ingest import ColumnarCopy, DistinctReadings, IngestStream
 from fleetlake.streaming.presence import DeviceSessions, SilenceAlerts
 from fleetlake.streaming.runner import Runner, await_all
-from tests.support import assert_rows, at, body, frame, jan, put
+from tests.support import assert_rows, at, body, data_files, frame, jan, put
 
 EPOCH = at("1970-01-01")
 
@@ -28,8 +30,8 @@ class CrashingRunner(Runner):
     """Fails after a micro-batch has been published but before Spark has recorded that."""
 
     def each_batch(self, name, rows, publish):
-        def publish_and_crash(batch, batch_no):
-            publish(batch, batch_no)
+        def publish_and_crash(batch, batch_name):
+            publish(batch, batch_name)
             raise RuntimeError("crash made up for the test")
 
         return super().each_batch(name, rows, publish_and_crash)
@@ -59,7 +61,7 @@ def output(tmp_path):
 def test_a_stream_can_have_its_own_number_of_partitions(spark, output, tmp_path):
     frame(spark, schemas.RAW, [("a", EPOCH, 1.0, jan(1))]).write.parquet(str(tmp_path / "inbox"))
     readings = read_inbox(spark, str(tmp_path / "inbox"), schemas.RAW)
-    await_all(LatestReadings(spark, output).start(readings, Runner(str(tmp_path / "checkpoint"), partitions=2)))
+    await_all(SlidingFleetStats(spark, output).start(readings, Runner(str(tmp_path / "checkpoint"), partitions=2)))
     assert sorted(path.name for path in tmp_path.glob("checkpoint/*/state/0/[0-9]*")) == ["0", "1"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
@@ -79,19 +81,74 @@ def test_ingest_resumes_and_its_lake_is_read_with_others(spark, deliver, output,
     deliver(job, schemas.REQUESTS, [("b0", at("2024-01-16"), "{bad")])
     assert job.lake.read(jan(16)).count() == 0
     deliver(job, schemas.REQUESTS, [("b1", at("2024-01-16"), body(("a", 0, 1)))])
-    deliver(job, schemas.REQUESTS, [("b2", at("2024-01-02"), body(("a", 0, 1)))])
+    deliver(job, schemas.REQUESTS, [("b2", at("2024-01-02"), body(("a", 0, 1)))], crash_first=True)
+    assert job.lake.read(jan(2)).count() == 1
     receipts = spark.read.parquet(job.receipts_path).select("batch_id", "count")
     assert_rows(receipts, [("b0", 0), ("b1", 1), ("b2", 1)])
 
-    put(Path(job.lake.path, "dt=2024-01-16/left-by-a-lost-task.json"), '{"device_id":"a","ts":')
+    put(Path(job.lake.path, "_incoming/staging-1/0/dt=2024-01-16/left-by-a-lost-task.json"), '{"device_id":"a","ts":')
     other = Lake(spark, str(tmp_path / "other"))
     other.append(frame(spark, schemas.RAW, [("b", EPOCH, 2.0, jan(16))]))
     assert_rows(LakeUnion([job.lake, other]).read(jan(16)), [("a", EPOCH, 1.0, jan(16)), ("b", EPOCH, 2.0, jan(16))])
 
+
+def test_a_lake_with_a_commit_log_is_read_through_it_and_takes_no_other_files(spark, deliver, output, tmp_path):
+    lake = Lake(spark, output)
+    file_sink = SimpleNamespace(start=lambda rows, runner: [runner.append("lake", rows, lake.path, "json", ["dt"])])
+    deliver(file_sink, schemas.RAW, [("a", None, 1.0, jan(16)), ("b", None, 1.0, jan(17))])
+    put(Path(lake.path, "dt=2024-01-16/left-by-a-lost-task.json"), '{"device_id":"a","ts":')
+    assert_rows(lake.read(jan(16)), [("a", None, 1.0, jan(16))])
     with pytest.raises(SettingError):
-        job.lake.append(frame(spark, schemas.RAW, []))
+        lake.append(frame(spark, schemas.RAW, []))
     with pytest.raises(SettingError):
-        deliver(IngestStream(other, str(tmp_path / "other receipts")), schemas.REQUESTS, [])
+        deliver(IngestStream(lake, str(tmp_path / "receipts")), schemas.REQUESTS, [])
+
+
+def test_a_blocked_lake_write_leaves_no_receipt(spark, deliver, output, tmp_path):
+    job = IngestStream(Lake(spark, output), str(tmp_path / "receipts"))
+    put(Path(job.lake.path, "dt=2024-01-16"), "a file where the day's folder should be")
+    with pytest.raises(StreamingQueryException):
+        deliver(job, schemas.REQUESTS, [("b1", at("2024-01-16"), body(("a", 0, 1)))])
+    assert not data_files(job.receipts_path)
+
+
+def range_alerts(spark, path):
+    return RangeAlerts(spark, path, frame(spark, "device_id string, low double, high double", [("a", 0, 1), ("b", 0, 1)]))
+
+
+@pytest.mark.parametrize("make_job", [DeviceSessions, LatestReadings, range_alerts])
+def test_a_replay_doubles_nothing_and_a_new_checkpoint_loses_nothing(spark, deliver, output, tmp_path, make_job):
+    job = make_job(spark, output)
+    deliver(job, schemas.RAW, [("a", EPOCH, 5.0, jan(1))], crash_first=True)
+    frame(spark, schemas.RAW, [("b", EPOCH, 5.0, jan(1))]).write.parquet(str(tmp_path / "second inbox"))
+    readings = read_inbox(spark, str(tmp_path / "second inbox"), schemas.RAW)
+    await_all(job.start(readings, Runner(str(tmp_path / "second checkpoint"))))
+    assert_rows([(row.device_id, getattr(row, "readings", 1)) for row in job.read().collect()], [("a", 1), ("b", 1)])
+
+
+@pytest.mark.parametrize("job_class", [DeviceSessions, LatestReadings, SilenceAlerts])
+def test_a_batch_of_one_device_rewrites_nothing_and_compaction_changes_nothing(spark, deliver, output, setting, job_class):
+    def send(devices, day):
+        moment = at(f"{jan(day)} 12:00")
+        if job_class is SilenceAlerts:
+            deliver(job, schemas.REQUESTS, [(device, moment, body((device, 0, 1))) for device in devices])
+        else:
+            deliver(job, schemas.RAW, [(device, moment, 1.0, jan(day)) for device in devices])
+
+    job = job_class(spark, output)
+    send([f"d{number}" for number in range(40)], 1)
+    before = data_files(output)
+    send(["d0"], 2)
+    assert before.items() < data_files(output).items()
+    assert spark.read.parquet(*data_files(output).keys() - before.keys()).count() <= 2
+
+    send(["d0"], 9)
+    uncompacted = job.read().collect()
+    setting(SPARE_FILES.key, 1)
+    send([], 9)
+    assert len(data_files(output)) <= DEVICE_BUCKETS
+    assert len(uncompacted) >= 40
+    assert_rows(job.read(), uncompacted)
 
 
 def test_the_columnar_copy_takes_each_landing_file_once(spark, output, tmp_path):
