@@ -1,11 +1,14 @@
 """Turning texts into token ids inside a task."""
 
+import json
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -13,12 +16,11 @@ from fleetlake.errors import SettingError
 
 ID_BYTES = 4
 
-# The most words whose ids a worker remembers, and the most characters in them. Together about 100 MB.
-CACHED_WORDS = 600_000
-CACHED_CHARACTERS = 8_000_000
-
-# A word with the white space before it. Python takes U+001C to U+001F for white space, but the tokenizer doesn't.
-_WORD = re.compile(r"\s*[\S\x1c-\x1f]+|\s+")
+# How a byte-level tokenizer splits a text before it merges.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BEYOND_LATIN_1 = re.compile(r"[^\x00-\xff]")
+# tiktoken takes quadratic time for an endless word, and runs out of stack in endless white space.
+_LONG_RUN = 4096
 
 
 def tokenizer_file(name: str) -> Path:
@@ -34,46 +36,60 @@ def id_bytes(ids: list[int]) -> bytes:
 
 
 class Encoder:
-    """Gives the ids that a tokenizer gives when it adds no special tokens.
+    """Gives the ids that a `tokenizers` definition gives when it adds no special tokens.
 
-    A plain byte-level tokenizer never merges across the end of a word, so the ids of a text are those of its words
-    in a row. Most words have been seen before, and looking them up is several times faster than merging them again.
-    Any other tokenizer is given whole texts.
+    The merges of a plain byte-level BPE are run by tiktoken, which is several times faster. A text on which the two
+    libraries could differ goes to `tokenizers` itself, and so do all texts for any other kind of tokenizer.
     """
 
     def __init__(self, definition: str) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(self._tokenizer)
-        self._known: dict[str, bytes] = {}
-        self._characters = 0
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._fast = _fast_encoding(self._tokenizer)
+        self._agree_on = cache(self._split_alike)
 
     def encode(self, text: str) -> bytes:
         """The ids of the whole text, in the form of `id_bytes`."""
-        if not self._by_word:
-            return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self._known) > CACHED_WORDS or self._characters > CACHED_CHARACTERS:
-            self._known, self._characters = {}, 0
-        words = _WORD.findall(text)
-        if new := list(set(words).difference(self._known)):
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._known.update(zip(new, [id_bytes(encoding.ids) for encoding in encodings]))
-            self._characters += sum(map(len, new))
-        return b"".join(map(self._known.__getitem__, words))
-
-
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    added = tokenizer.get_added_tokens_decoder().values()
-    spans_words = any(token.rstrip or re.search(r"\s", token.content) for token in added)
-    return is_plain and tokenizer.normalizer is None and not spans_words
+        return id_bytes(self._fast.encode_ordinary(text) if self._fast and self._is_plain(text) else self._ids(text))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _is_plain(self, text: str) -> bool:
+        blocks = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text), _LONG_RUN))
+        return (
+            not any(token in text for token in self._added)
+            and all(" " in block and not block.isspace() for block in blocks)
+            and all(map(self._agree_on, set(_BEYOND_LATIN_1.findall(text))))
+        )
+
+    def _split_alike(self, character: str) -> bool:
+        """The libraries may follow different versions of Unicode, and so disagree on what is a letter or a digit."""
+        probe = character.join(["a", "'s 1", "! ", "\n\n", "e"])
+        return self._fast.encode_ordinary(probe) == self._ids(probe)
+
+
+def _fast_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The same tokenizer in tiktoken's terms, if it is a byte-level BPE whose ids follow the order of its merges."""
+    splitter, model = tokenizer.pre_tokenizer, json.loads(tokenizer.to_str())["model"]
+    is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    has_options = any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    if not is_byte_level or tokenizer.normalizer is not None or model["type"] != "BPE" or has_options:
+        return None
+    # A printable byte is written as the character with its number, and the others in turn as those from 256 on.
+    alphabet = sorted(ByteLevel.alphabet())
+    unprintable = iter([byte for byte in range(256) if chr(byte) not in alphabet])
+    byte_of = {letter: ord(letter) if ord(letter) < 256 else next(unprintable) for letter in alphabet}
+    ids, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+    if not ids.keys() >= set(alphabet) or any(ids[earlier] >= ids[later] for earlier, later in pairwise(merged)):
+        return None
+    ranks = {bytes(map(byte_of.get, token)): ids[token] for token in alphabet + merged}
+    return tiktoken.Encoding("byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
-    """The encoder of this process, which keeps its words from one task to the next."""
+    """The encoder of this process, which is built once for all its tasks."""
     return Encoder(definition)

@@ -27,15 +27,16 @@ def both_encoders(request):
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join) | st.text())
-def test_looking_words_up_gives_the_ids_of_the_tokenizer(both_encoders, text):
+def test_the_encoder_gives_the_ids_of_the_tokenizer(both_encoders, text):
     encoder, tokenizer = both_encoders
     assert ids_of(encoder.encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_forgetting_words_changes_no_id(both_encoders, monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 5)
+def test_endless_runs_rare_letters_and_mixed_tokens_get_the_same_ids(both_encoders):
     encoder, tokenizer = both_encoders
-    for text in map(prose, range(3)):
+    mixed = tokenizer.decode(np.random.default_rng(0).integers(0, 49_000, 20_000).tolist())
+    letters = [f"{chr(code)}'s" for code in (0x1C89, 0xA7CB, 0x10D40, 0x11DB0, 0x2EBF0, 0x323B0)]
+    for text in ("ab" * 20_000, " " * 20_000 + "a", mixed, *letters):
         assert ids_of(encoder.encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
