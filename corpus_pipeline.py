@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample `docs` so that each language has its share of the tokens. Unlabelled documents are judged by their text."""
+    """Sample `docs` so that each language has its share of the tokens. Unlabelled ones are judged by their text."""
     model = mixing.train_domain_model(docs, label="lang")
     return mixing.mix(docs, model, queries.TARGET_WEIGHTS, budget=TOKEN_BUDGET, max_rate=1.0)
 

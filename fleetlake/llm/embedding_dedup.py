@@ -34,7 +34,7 @@ def embedding_groups(
     index: LatticeHash = LatticeHash(),
     tile_rows: int = 512,
 ) -> DataFrame:
-    """Each row's id, `n_links`, `component_id` (the smallest id that links lead to) and `kept` (whether that is its own).
+    """Each row's id, `n_links`, `component_id` (the smallest id that links lead to) and `kept` (if that is its own).
 
     Two rows are linked if they meet in a cell of `index` and their cosine, in double precision, is `threshold` or
     more. With the default index about 99% of the pairs right at the threshold meet, and closer ones more surely.
@@ -54,7 +54,8 @@ def embedding_groups(
 
     nodes = materialize(_distinct_vectors(keyed, index, threshold), "vectors")
     compare = partial(_compare_tiles, index=index, threshold=threshold)
-    found = materialize(_tiles(nodes, index, tile_rows).mapInArrow(compare, "node long, root long, links long"), "links")
+    tiles = _tiles(nodes, index, tile_rows)
+    found = materialize(tiles.mapInArrow(compare, "node long, root long, links long"), "links")
     links = found.where(F.col("node") != F.col("root")).select("node", "root")
     labelled = label_groups(nodes.select("node", "key", "first_id", "copies"), links)
     counted = labelled.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

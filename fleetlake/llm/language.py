@@ -28,6 +28,7 @@ STRIDE = WINDOW - WIDEST + 1
 # UTF-8 never has this byte.
 PADDING = 0xFF
 
+WEIGHT_GRID = 128
 TRAINING_BATCH = 128
 # So few that the filters' responses stay in the processor's cache.
 SCORING_BATCH = 48
@@ -62,10 +63,10 @@ class LanguageModel:
         cut = [_windows(text.as_py()) for text in texts]
         windows = np.concatenate([_windows(b""), *cut])
         owners = np.repeat(np.arange(len(cut)), [len(each) for each in cut])
-        votes = np.empty((len(windows), len(self.languages)), np.float32)
+        votes = np.empty((len(windows), len(self.languages)))
         for start in range(0, len(windows), SCORING_BATCH):
             batch = windows[start : start + SCORING_BATCH]
-            logits = self.pool(self.convolve(batch)[1]) @ self.output + self.output_bias
+            logits = self.pool(self.convolve(batch)[1]).astype(np.float64) @ self.output + self.output_bias
             covered = (batch[:, :STRIDE] != PADDING).sum(axis=1, keepdims=True)
             votes[start : start + SCORING_BATCH] = softmax(logits) * covered
         totals = np.zeros((len(cut), len(self.languages)))
@@ -75,8 +76,7 @@ class LanguageModel:
     def _verdict(self, votes: np.ndarray) -> tuple[str, float]:
         if not votes.any():
             return UNDETERMINED, 0.0
-        # Further digits are rounding noise, which depends on the windows that shared a batch.
-        return self.languages[votes.argmax()], round(float(votes.max() / votes.sum()), 4)
+        return self.languages[votes.argmax()], float(votes.max() / votes.sum())
 
 
 def train_language_model(
@@ -150,6 +150,9 @@ def _fit(
         gradients = loss_gradients(model, batch, classes[picked])
         gradients[1] *= in_filter
         optimiser.step(gradients)
+    # On this grid the network's sums are exact, so a score doesn't depend on which windows shared a batch.
+    for array in parameters:
+        array[:] = np.rint(array * WEIGHT_GRID) / WEIGHT_GRID
     return model
 
 

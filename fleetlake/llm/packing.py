@@ -95,7 +95,8 @@ def pack_documents(
 
 def unpack(sequences: DataFrame) -> DataFrame:
     """One row per piece of `sequences`, with its `ids` as read back from the sequence."""
-    ids = F.substring("input_ids", (F.col("offset") * ID_BYTES + 1).cast("int"), (F.col("length") * ID_BYTES).cast("int"))
+    skipped, taken = (F.col(name).cast("int") * ID_BYTES for name in ("offset", "length"))
+    ids = F.substring("input_ids", skipped + 1, taken)
     return sequences.select("sequence_id", "input_ids", F.inline("pieces")).withColumn("ids", ids).drop("input_ids")
 
 

@@ -117,7 +117,9 @@ def quantile_cutoff(rows: DataFrame, strength: Column, ranker: Ranker, drop_shar
     return float(np.clip(-ranker.bias / ranker.slope if ranker.slope else -1, lowest, highest))
 
 
-def classify(ranked: DataFrame, ranker: Ranker, *, drop_share: float | None = None, pass_mark: float = 0.5) -> DataFrame:
+def classify(
+    ranked: DataFrame, ranker: Ranker, *, drop_share: float | None = None, pass_mark: float = 0.5
+) -> DataFrame:
     """Add `score` and `predicted` to rows that have a `strength`. They are read twice, so store them first.
 
     The score rises with strength from 0 to 1, and is `pass_mark` at the `quantile_cutoff`. `predicted` is 1 from there
@@ -131,7 +133,9 @@ def classify(ranked: DataFrame, ranker: Ranker, *, drop_share: float | None = No
     return scored.withColumn("predicted", (F.col("score") >= mark).cast("int"))
 
 
-def keep_preferred(docs: DataFrame, ranker: Ranker, *, drop_share: float | None = None, text: str = "text") -> DataFrame:
+def keep_preferred(
+    docs: DataFrame, ranker: Ranker, *, drop_share: float | None = None, text: str = "text"
+) -> DataFrame:
     """The rows of `docs` at or above the `quantile_cutoff`, unchanged. Texts are read twice and never shuffled."""
     return docs.where(ranker.strength(text) >= quantile_cutoff(docs, ranker.strength(text), ranker, drop_share))
 

@@ -38,7 +38,7 @@ def _fold(folds: int) -> Column:
 
 
 def pack_pieces(docs: DataFrame) -> DataFrame:
-    """Pack `docs` into sequences of 2,048 tokens, and return each piece with its place, its `ids` and their checksum."""
+    """Pack `docs` into sequences of 2,048 tokens, and return each piece with its place, `ids` and checksum."""
     pieces = packing.unpack(packing.pack_documents(docs, tokenizer_file(TOKENIZER), end_id=END_OF_DOCUMENT))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
@@ -107,9 +107,9 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The rate and number of copies of each document that give the languages their target weights at the same size."""
     docs = read_table(spark, folder, "documents")
     model = mixing.train_domain_model(docs, label="lang")
-    narrow = mixing.with_membership(docs, model).select("doc_id", F.xxhash64("text").alias("text"), "n_tokens", "posterior")
-    members = storage.materialize(narrow, "members")
-    rated = mixing.with_rates(members, mixing.fit_mixture(members, model.domains, TARGET_WEIGHTS))
+    classified = mixing.with_membership(docs, model).withColumn("text_hash", F.xxhash64("text"))
+    members = storage.materialize(classified.select("doc_id", "text_hash", "n_tokens", "posterior"), "members")
+    rated = mixing.with_rates(members, mixing.fit_mixture(members, model.domains, TARGET_WEIGHTS), text="text_hash")
     share, names = F.array_max("posterior"), F.lit(list(model.domains)).cast("array<string>")
     domain = F.get(names, (F.array_position("posterior", share) - 1).cast("int"))
     return rated.select("doc_id", "n_tokens", domain.alias("domain"), share.alias("membership"), "rate", "copies")

@@ -154,7 +154,7 @@ class _Line:
         return {each for each in near if each.groups > 1}
 
     def even_plan(self, capacity: int, shards: int) -> ShardPlan:
-        """Cuts within a feasible `capacity`. Greedy ones would leave all the slack to the last shards; these share it."""
+        """Cuts within a feasible `capacity`. Greedy ones leave all the slack to the last shards; these share it."""
         edges, count = [0, *accumulate(min(each.size, max(capacity, 1)) for each in self.ranges)], len(self.ranges)
         # By the number of shards that are left, the earliest range from which they can still take all the rest.
         earliest = [count]

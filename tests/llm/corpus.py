@@ -33,8 +33,8 @@ def prose(seed, words=80, lang="en"):
     draw = random.Random(f"{seed} {lang}")
     ends = ("\n" if place % 30 == 0 else " " for place in range(1, words + 1))
     stops = ("." if place % 10 == 0 or place == words else "" for place in range(1, words + 1))
-    parts = ("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) + stop + end for stop, end in zip(stops, ends))
-    return "".join(parts).strip()
+    stems = ("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    return "".join(map("".join, zip(stems, stops, ends))).strip()
 
 
 def junk(seed, words=80):

@@ -86,7 +86,7 @@ def corpus():
     prints = [plain_fingerprint(text) for _, text in rows]
     groups = components(prints, lambda left, right: (left ^ right).bit_count() <= 3)
     assert len({prints[place] for place in groups[0]}) > 1
-    first_ids = [min((rows[place][0] for place in group if rows[place][0] is not None), default=None) for group in groups]
+    first_ids = [min({rows[place][0] for place in group} - {None}, default=None) for group in groups]
     return rows, prints, groups, first_ids
 
 
