@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.lookups import look_up
-from fleetlake.storage import materialize
+from fleetlake.storage import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,20 +15,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each step every node merges into the member of its neighbourhood with the smallest hash. Because the
     hash changes from step to step, a constant share of the nodes is expected to vanish each time, so even a
     long chain takes a logarithmic number of steps. The graph only shrinks, a hub's neighbourhood is reduced
-    before the shuffle, and every step is written to shared storage.
+    before the shuffle, and every step is written to shared storage until the next one has replaced it.
     """
     edges = materialize(links.toDF("a", "b").distinct(), "edges")
     merges = []
     for step in count():
         merges.append(materialize(_choose_leaders(edges, step), "leaders"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+        spent, edges = edges, materialize(_contract(edges, merges[-1]), "edges")
+        discard(spent)
         if edges.isEmpty():
             break
 
     labels = merges.pop()
     for earlier in reversed(merges):
         traced = look_up(earlier, labels.toDF("leader", "final"), ["leader"], "left")
-        labels = materialize(traced.select("node", F.coalesce("final", "leader").alias("leader")), "labels")
+        relabelled = materialize(traced.select("node", F.coalesce("final", "leader").alias("leader")), "labels")
+        discard(earlier)
+        discard(labels)
+        labels = relabelled
     return labels.toDF("node", "component")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from pathlib import Path
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +19,8 @@ from fleetlake.errors import SettingError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_tables: WeakKeyDictionary[DataFrame, "WorkFolder"] = WeakKeyDictionary()
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -164,9 +167,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     that they are broadcast only if they are small.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    folder = WorkFolder(spark, shared_folder(spark), label)
+    path = f"{folder.remove_at_exit()}/{label}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _scratch_tables[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete a table that `materialize` returned, once nothing will read it again."""
+    _scratch_tables.pop(stored).remove()
 
 
 def pinned(rows: DataFrame) -> DataFrame:

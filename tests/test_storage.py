@@ -12,6 +12,15 @@ def test_scratch_tables_lie_in_the_folder_that_the_cluster_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_only_scratch_tables_can_be_discarded(spark):
+    stored = storage.materialize(spark.range(5), "numbers")
+    path = stored.inputFiles()[0]
+    with pytest.raises(KeyError):
+        storage.discard(spark.read.parquet(path))
+    storage.discard(stored)
+    assert not storage.exists(spark, path)
+
+
 def test_rows_of_unknown_size_are_not_small(spark):
     assert not storage.is_smaller_than(spark.range(10**12), 2**20)
 
