@@ -72,7 +72,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def numbered_bad_lines(judged: DataFrame) -> DataFrame:
-    """The bad ones of the cached `judged` lines, each with its `line_no` in its file, from 1 and counting blank lines."""
+    """The bad ones of the cached `judged` lines, each with its `line_no` in its file, from 1, blank lines included."""
     splits = judged.groupBy("object_key", "split").agg(
         F.count("*").alias("lines"), F.max("pos").alias("last_pos"), F.bool_or("is_bad").alias("has_bad")
     )

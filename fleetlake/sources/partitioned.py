@@ -119,13 +119,21 @@ class KeyedTable:
         elif partitions:
             self.replace(rows)
 
-    def insert_new(self, rows: DataFrame) -> list[str]:
-        """Append those of `rows` whose key isn't stored yet, and return the partition values of all `rows`."""
+    def insert_new(self, rows: DataFrame, instant: str) -> list[str]:
+        """Append those of `rows` whose key isn't stored yet, and return the partition values of all `rows`.
+
+        Equal keys have the same `instant`. So each partition is searched only in the period that `rows` cover there,
+        and Parquet's statistics skip the files that were appended for other hours.
+        """
         self._finish_interrupted_rewrite()
         with storage.cached(rows):
-            partitions = self.partitions_of(rows)
+            micros = F.unix_micros(instant)
+            periods = rows.groupBy(F.col(self.partition).cast("string")).agg(F.min(micros), F.max(micros)).collect()
+            partitions = [partition for partition, _, _ in periods]
+            covered = (f"{instant} BETWEEN timestamp_micros({a}) AND timestamp_micros({b})" for _, a, b in periods)
+            candidates = self.read(partitions).where(" OR ".join(covered) or "false")
             # The semi join lets Spark broadcast a small batch, and so spares it shuffling the stored rows.
-            known = self.read(partitions).join(rows, list(self._full_key), "left_semi")
+            known = candidates.join(rows, list(self._full_key), "left_semi")
             new = merge.inserts(known, rows, self._full_key)
             storage.appending(self._writer(self._checked(new))).parquet(self.path)
         return partitions

@@ -24,7 +24,7 @@ class Publisher:
         self._latest: storage.WorkFolder | None = None
 
     def publish(self, name: str, writers: Mapping[str, Callable[[str], None]]) -> None:
-        """Add to each table what its writer puts in the new folder that it is given. Tables get their files in order."""
+        """Add to each table what its writer puts in the new folder that it is given. Tables are served in order."""
         entry = f"{self._journal}/{name}"
         if not storage.exists(self._spark, entry):
             staged = self._stage(writers)

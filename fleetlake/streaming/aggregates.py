@@ -1,8 +1,10 @@
 """Streams that keep a table of aggregates current.
 
 The running figures live in Spark's state store, which is updated exactly once and after partial aggregation.
-Each micro-batch stores the rows that changed. They are totals rather than increments, so writing them twice
+Each micro-batch upserts the rows that changed. They are totals rather than increments, so writing them twice
 does no harm. There is no watermark, because a reading counts however late it comes.
+
+The latest readings, whose table is as large as the fleet, are instead kept as increments that are added once.
 """
 
 from abc import ABC, abstractmethod
@@ -124,7 +126,11 @@ class LatestReadings:
     def start(self, readings: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of raw readings."""
         table = self._table
-        return [runner.each_batch("latest", readings, lambda rows, batch: table.add(series.latest_readings(rows), batch))]
+
+        def publish(rows: DataFrame, batch: str) -> None:
+            table.add(series.latest_readings(rows), batch)
+
+        return [runner.each_batch("latest", readings, publish)]
 
     def read(self) -> DataFrame:
         """One row per device."""
@@ -138,5 +144,7 @@ class LatestReadings:
 
 def _combine_latest(rows: DataFrame) -> DataFrame:
     latest = F.max(F.struct("last_ts", "last_value")).alias("latest")
-    totals = rows.groupBy("device_id").agg(latest, F.sum("readings").alias("readings"), F.max("last_dt").alias("last_dt"))
+    totals = rows.groupBy("device_id").agg(
+        latest, F.sum("readings").alias("readings"), F.max("last_dt").alias("last_dt")
+    )
     return totals.select("device_id", "latest.*", "readings", "last_dt")

@@ -67,12 +67,14 @@ class WarningEscalations:
     def start(self, records: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming a stream of gateway log records."""
         events = records.where(F.col("status").isin("warn", "error")).select("record_id", "device_id", "ts", "status")
-        return [runner.each_batch("escalations", record_ops.readable(events), partial(self._publish, self._escalations))]
+        publish = partial(self._publish, self._escalations)
+        return [runner.each_batch("escalations", record_ops.readable(events), publish)]
 
     def _publish(self, escalations: DeviceLog, events: DataFrame, batch: str) -> None:
         """Store the events, and add the matches in which one of them takes part."""
         new = materialize(events.withColumn("slot", day_slot("ts")), "events")
-        slots = {(int(slot) + step) % DAY_SLOTS for slot in self._events.insert_new(new) for step in (-1, 0, 1)}
+        touched = self._events.insert_new(new, "ts")
+        slots = {(int(slot) + step) % DAY_SLOTS for slot in touched for step in (-1, 0, 1)}
         nearby = look_up(self._events.read(slots), new.select("device_id").distinct(), ["device_id"], "left_semi")
         matches = record_ops.escalations(nearby).withColumn("record_id", F.explode(F.array("warn_id", "error_id")))
         escalations.add(matches.join(new, "record_id", "left_semi"), batch)

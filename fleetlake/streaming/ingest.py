@@ -46,7 +46,7 @@ class DistinctReadings:
     """A Parquet table that gets each accepted reading once, however often and however late it is resent.
 
     The table is its own memory, so the executors hold no ever-growing state. It is partitioned by day of
-    measurement, and a micro-batch is checked only against the days that its readings name.
+    measurement, and a micro-batch is checked only against the periods that its readings cover.
     """
 
     spark: SparkSession
@@ -64,7 +64,7 @@ class DistinctReadings:
 
     def _publish(self, readings: DataFrame, _batch: str) -> None:
         """Append the readings that the table doesn't have yet."""
-        self._table.insert_new(readings.distinct().withColumn("slot", day_slot("ts")))
+        self._table.insert_new(readings.distinct().withColumn("slot", day_slot("ts")), "ts")
 
     def read(self) -> DataFrame:
         """The readings stored so far."""
@@ -82,8 +82,8 @@ class ColumnarCopy:
     def start(self, objects: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming stored objects, whole or as `Lake.object_stream` gives them. Strays are ignored."""
         lines = line_format.object_lines(objects) if "content" in objects.columns else objects
-        publisher = Publisher(self.spark, f"{self.path}/readings", latest_only=True)
-        return [runner.each_batch("copy", line_format.lake_files(lines, self.prefix), partial(self._publish, publisher))]
+        publish = partial(self._publish, Publisher(self.spark, f"{self.path}/readings", latest_only=True))
+        return [runner.each_batch("copy", line_format.lake_files(lines, self.prefix), publish)]
 
     def _publish(self, publisher: Publisher, lines: DataFrame, batch: str) -> None:
         bad_line = F.when(F.col("is_bad"), F.col("line"))

@@ -40,7 +40,8 @@ def expect(spark, tmp_path):
 
 
 def test_an_hour_ends_before_the_next_and_its_ties_go_by_value(expect):
-    points = [(hour(0), 4.0), (hour(0), 2.0), (hour(1) - TICK, 0.0), (hour(1) - TICK, 3.0), (hour(1), 7.0), (hour(1), -1.0)]
+    points = [(hour(0), 4.0), (hour(0), 2.0), (hour(1) - TICK, 0.0), (hour(1) - TICK, 3.0)]
+    points += [(hour(1), 7.0), (hour(1), -1.0)]
     expected = [("a", hour(0), 4, 2.25, 0.0, 4.0, 2.0, 3.0), ("a", hour(1), 1, 7.0, 7.0, 7.0, 7.0, 7.0)]
     expect(readings.hourly_downsample, expected, raw_readings=[("a", *point, jan(1)) for point in points])
 
@@ -148,7 +149,7 @@ def test_the_overview_passes_over_a_day_without_any_row(expect):
 
 
 def test_the_moving_average_reaches_back_six_calendar_days(expect):
-    rows = [summary_row("a", 1, 10.0, 3), summary_row("a", 6, 5.0, 0), summary_row("a", 7, 2.0), summary_row("a", 8, 4.0)]
+    rows = [summary_row("a", *figures) for figures in ((1, 10.0, 3), (6, 5.0, 0), (7, 2.0), (8, 4.0))]
     expected = [("a", jan(1), 10.0, 1, 10.0, None), ("a", jan(7), 2.0, 2, 8.0, None), ("a", jan(8), 4.0, 2, 3.0, 2.0)]
     expect(fleet.summary_moving_average, expected, daily_summary=rows)
 
@@ -173,7 +174,8 @@ def test_agreement_needs_fourteen_days_with_a_neighbour(expect):
     places = {"a": "Hill", "b": "Hill", "c": "Dale", "d": "Dale"}
     log = [(number, device, str(hour(0)), 1.0, place, "ok") for number, (device, place) in enumerate(places.items())]
     rows = [summary_row(device, day, float(day)) for device in "ac" for day in range(1, 15)]
-    rows += [summary_row(device, day, 20.0 - day) for device, last in (("b", 14), ("d", 13)) for day in range(1, last + 1)]
+    rows += [summary_row(device, day, 20.0 - day) for device in "bd" for day in range(1, 14)]
+    rows.append(summary_row("b", 14, 6.0))
     expected = [("Hill", "a", 14, -1.0, -5.0), ("Hill", "b", 14, -1.0, 5.0)]
     expect(fleet.device_neighbour_agreement, expected, daily_summary=rows, client_records=log)
 
@@ -192,14 +194,15 @@ def test_the_preview_tells_an_equal_update_from_a_changed_one(expect):
 
 
 def test_a_file_is_pending_only_if_written_strictly_after_the_run(expect):
-    files = [(f"raw/dt={jan(day)}/f", written, "") for day, written in ((1, hour(0)), (2, hour(0) + TICK), (3, hour(0)))]
+    files = [(f"raw/dt={jan(day)}/f", written, "") for day, written in enumerate([hour(0), hour(0) + TICK, hour(0)], 1)]
     expected = [
         (jan(1), 1, 1, hour(0), hour(0), 0, "fresh"),
         (jan(2), 1, 1, hour(0) + TICK, hour(0), 1, "stale"),
         (jan(3), 1, 0, hour(0), None, 1, "missing"),
         (jan(4), 0, 1, None, hour(0), 0, "no_files"),
     ]
-    expect(lake.summary_freshness, expected, lake_objects=files, daily_summary=[summary_row("a", day) for day in (1, 2, 4)])
+    stored = [summary_row("a", day) for day in (1, 2, 4)]
+    expect(lake.summary_freshness, expected, lake_objects=files, daily_summary=stored)
 
 
 def test_the_inventory_counts_bytes_and_tells_blank_from_bad(expect):
@@ -213,7 +216,8 @@ def test_resends_are_ordered_by_time_and_then_by_code_point(expect):
     sent, late = body(("a", 0, 1), ("a", 0, 2)), hour(24) - TICK
     requests = [(LATE, late, sent), (EARLY, late, sent), ("a", hour(24), sent), ("spaced", late, f"{sent} ")]
     requests += [("bad 1", late, "{"), ("bad 2", late, "{")]
-    expect(ingest.resent_batches, [(LATE, EARLY, 1, 0.0, False, 2), ("a", EARLY, 2, 1e-6, True, 2)], ingest_requests=requests)
+    expected = [(LATE, EARLY, 1, 0.0, False, 2), ("a", EARLY, 2, 1e-6, True, 2)]
+    expect(ingest.resent_batches, expected, ingest_requests=requests)
 
 
 def test_an_even_number_of_offsets_has_the_mean_of_the_middle_two(expect):
@@ -266,13 +270,18 @@ def test_a_missing_location_is_not_a_subtotal(expect):
 def test_returning_to_a_location_is_a_new_stay_and_ties_go_by_record(expect):
     moves = [(9, 0, "Hill"), (2, 1, "Dale"), (1, 1, "Hill"), (5, 2, None), (3, 3, "Hill")]
     log = [(record, "a", str(hour(hours)), None, place, None) for record, hours, place in moves]
-    expected = [("a", 1, "Hill", hour(0), hour(1), 2), ("a", 2, "Dale", hour(1), hour(3), 1), ("a", 3, "Hill", hour(3), None, 1)]
+    expected = [
+        ("a", 1, "Hill", hour(0), hour(1), 2),
+        ("a", 2, "Dale", hour(1), hour(3), 1),
+        ("a", 3, "Hill", hour(3), None, 1),
+    ]
     expect(fleet.device_location_history, expected, client_records=log)
 
 
 def test_ingest_health_counts_every_outcome_in_its_hour(expect):
     sent = body(("a", 0, 1), ("a", 0, 2))
-    requests = [("b1", hour(0), sent), ("b2", hour(1) - TICK, '{"metrics":[]}'), ("b3", hour(1), None), ("b4", hour(1), "é")]
+    requests = [("b1", hour(0), sent), ("b2", hour(1) - TICK, '{"metrics":[]}')]
+    requests += [("b3", hour(1), None), ("b4", hour(1), "é")]
     expected = [(hour(0), 2, 1, 1, 0, 2, 2, len(sent) + 14), (hour(1), 2, 0, 0, 2, 0, 0, 2)]
     expect(streams.stream_ingest_health, expected, ingest_requests=requests)
 

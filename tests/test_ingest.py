@@ -177,7 +177,8 @@ def test_unknown_fields_of_any_size_are_allowed_if_they_are_json(spark):
     # Corrupted on purpose for the test.
     broken = [deep.replace("1", text) for text in ("01", "1,", "", '"\\q"', "NaN")] + [deep[:-1], deep + "}]} {"]
     device = "d" * 2000
-    bodies = [f'{{"metrics":[{{"device_id":"{device}","ts":0,"value":1.5,"extra":{each}}}]}} ' for each in sound + broken]
+    readings = [f'{{"device_id":"{device}","ts":0,"value":1.5,"extra":{each}}}' for each in sound + broken]
+    bodies = [f'{{"metrics":[{each}]}} ' for each in readings]
     found = requests.validate(posted(spark, bodies)).select(F.length("body"), "status", F.get("readings", 0)).collect()
     outcomes = [("ok", (device, at("1970-01-01"), 1.5))] * len(sound) + [("invalid", None)] * len(broken)
     assert sorted(found) == sorted((len(text), *outcome) for text, outcome in zip(bodies, outcomes))

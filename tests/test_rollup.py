@@ -48,7 +48,7 @@ def test_mean_is_exact_in_decimal(spark, setting, ansi):
 def test_a_huge_mean_does_not_depend_on_the_order_of_the_rows(spark):
     draw = random.Random(0)
     groups = [[1e19] + [10001.0] * 999]
-    groups += [[10 ** draw.uniform(power - spread, power) for _ in range(200)] for power in (20, 308) for spread in (3, 90)]
+    groups += [[10 ** draw.uniform(top - span, top) for _ in range(200)] for top in (20, 308) for span in (3, 90)]
     orders = [(sorted(values), sorted(values, reverse=True), draw.sample(values, len(values))) for values in groups]
     rows = [
         (str(number), None, value, jan(day))

@@ -113,7 +113,8 @@ def test_a_blocked_lake_write_leaves_no_receipt(spark, deliver, output, tmp_path
 
 
 def range_alerts(spark, path):
-    return RangeAlerts(spark, path, frame(spark, "device_id string, low double, high double", [("a", 0, 1), ("b", 0, 1)]))
+    ranges = frame(spark, "device_id string, low double, high double", [("a", 0, 1), ("b", 0, 1)])
+    return RangeAlerts(spark, path, ranges)
 
 
 @pytest.mark.parametrize("make_job", [DeviceSessions, LatestReadings, range_alerts])
@@ -127,7 +128,7 @@ def test_a_replay_doubles_nothing_and_a_new_checkpoint_loses_nothing(spark, deli
 
 
 @pytest.mark.parametrize("job_class", [DeviceSessions, LatestReadings, SilenceAlerts])
-def test_a_batch_of_one_device_rewrites_nothing_and_compaction_changes_nothing(spark, deliver, output, setting, job_class):
+def test_a_small_batch_rewrites_nothing_and_compaction_changes_nothing(spark, deliver, output, setting, job_class):
     def send(devices, day):
         moment = at(f"{jan(day)} 12:00")
         if job_class is SilenceAlerts:
