@@ -3,6 +3,10 @@
 Each stage takes what the one before it kept. Its result is written to the shared folder and read back, so the loss
 of executors never reaches further back than the stage that is running.
 
+Every stage reads whole texts, takes a null text as empty and a null id as any other, and gives no rows for no rows.
+All but the last return the rows that they keep unchanged, whatever other columns those have. Repeated rows share
+their fate, except that deduplication keeps one of them.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
@@ -27,6 +31,7 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the weakest of `docs`, as many as the ranker expects to be bad. Without labels of both kinds, all stay.
 
     The ranker learns from the labelled documents in `sf_dir`, since the rules have left few bad examples in `docs`.
+    Documents that tie at the cut all stay.
     """
     return quality_ranker.keep_preferred(docs, queries.train_ranker(spark, sf_dir))
 

@@ -113,6 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
 
     A text that is null or has no letter is `und` with score 0, and so is every text if the model knows no language.
     A tie goes to the language that sorts first. Rows are judged one by one, repeated ones too, without a shuffle.
+    No rows give none. Other columns are kept, unless they have the name of an added one.
     """
     return with_fields(docs, per_batch(model.predict, _PREDICTION, utf8(text)))
 

@@ -165,7 +165,8 @@ def mix(
 ) -> DataFrame:
     """The mixed corpus: each row of `docs`, unchanged, as many times as `fit_mixture` and `with_rates` decide.
 
-    Texts are read twice and never shuffled. No rows give no rows.
+    Texts of any length are read twice and never shuffled. A null or empty one weighs nothing in the fit and is sampled
+    like any other. Equal texts get equal rates, other columns may have any names, and no rows give none.
     """
     wrapped = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
     members = with_membership(wrapped, model)

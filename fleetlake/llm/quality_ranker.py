@@ -124,6 +124,7 @@ def classify(
 
     The score rises with strength from 0 to 1, and is `pass_mark` at the `quantile_cutoff`. `predicted` is 1 from there
     on and 0 below. Equal texts get equal scores, repeated rows count in the quantile each time, and no rows give none.
+    Other columns are kept, unless they have the name of an added one.
     """
     strength = F.col("strength")
     cutoff = quantile_cutoff(ranked, strength, ranker, drop_share)

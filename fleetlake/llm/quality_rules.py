@@ -79,6 +79,7 @@ def with_ledger(docs: DataFrame, *, text: str = "text") -> DataFrame:
 
     A null or empty text has all measures 0 and fails for having few words. A share that is exactly at a rule's
     limit passes. Rows are measured one by one, repeated ones and those with a null id too, without a shuffle.
+    No rows give none. Other columns are kept, unless they have the name of an added one.
     """
     kind = pa.struct([(name, pa.int64()) for name in Measures._fields])
     columns = Measures(*map(F.col, Measures._fields))

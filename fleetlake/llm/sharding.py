@@ -62,7 +62,8 @@ def assign_shards(rows: DataFrame, shards: int, *, group: Column, size: Column,
     bounded size, so neither a shard nor a group passes through one task.
 
     Null keys form the first group. A size that is null or less than 1 counts as 1. Repeated rows and rows with null
-    ids each get a slot of their own, and no rows give none.
+    ids each get a slot of their own, and no rows give none. Other columns are kept, unless they have the name of an added
+    one.
     """
     key_name, draw, block, offset = (unused_name(stem, rows) for stem in ("key", "draw", "block", "offset"))
     key = F.coalesce(group.cast("long"), F.lit(-(2**63)))

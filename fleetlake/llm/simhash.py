@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from fleetlake.llm.frames import attach
 from fleetlake.llm.groups import label_groups
-from fleetlake.llm.text import word_windows
+from fleetlake.llm.text import blocks, word_windows
 from fleetlake.llm.vantage import spanning_links
 from fleetlake.llm.workers import per_text
 from fleetlake.operators.lookups import look_up
@@ -28,7 +28,8 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, word_windows(words, min(shingle, len(words))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    bits = (np.unpackbits(block.view(np.uint8)).reshape(-1, 64) for block in blocks(hashes))
+    votes = sum(each.sum(axis=0, dtype=np.uint32) for each in bits)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
@@ -39,7 +40,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most `max_distance` bits are linked, and a group is all that links connect. No link
     is missed. Null and empty texts have the fingerprint 0 and are linked like any other. Every row gives one row, also
-    if its id is repeated or null; a group with only null ids has a null `component_id`. Other columns are ignored.
+    if its id is repeated or null; a group with only null ids has a null `component_id`. Other columns are ignored, and
+    no rows give none.
     """
     grouped = _grouped(docs, shingle, max_distance, id_column, text)
     return grouped.select(F.col("key.id").alias(id_column), F.col("node").alias("fingerprint"), "component_id")
@@ -51,7 +53,7 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`, unchanged.
 
     That is the row with the smallest id, a null id counting last; a hash of the text breaks ties. Of rows equal in
-    both id and text, any one stays.
+    both id and text, any one stays. All texts without a word are one group.
     """
     contested = _grouped(docs, shingle, max_distance, id_column, text).where(F.col("component").isNotNull())
     entrants = materialize(contested.groupBy("component", "key").count(), "duplicates")

@@ -7,12 +7,17 @@ feed, and only those with a word count.
 import operator
 import string
 from collections import Counter
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
 REPEAT_WINDOW = 5
 
+# Steps that need many bytes of memory for each item take a long text in blocks of this many.
+BLOCK = 2**16
+
 _SYMBOLS, _SPACES, _UPPER, _DIGITS = (
     np.frombuffer(characters.encode(), np.uint8)
     for characters in ("#*$%&|<>", string.whitespace, string.ascii_uppercase, string.digits)
@@ -42,7 +47,7 @@ def measure(text: bytes) -> Measures:
     """Take all the measures of `text`."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
-    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    counts = sum(np.bincount(block, minlength=256) for block in blocks(np.frombuffer(text, np.uint8)))
     continuation_bytes = counts[0x80:0xC0].sum()
     return Measures(
         n_words=len(words),
@@ -60,9 +65,14 @@ def measure(text: bytes) -> Measures:
     )
 
 
+def blocks(items: np.ndarray, overlap: int = 0) -> Iterator[np.ndarray]:
+    """One or more views that cover `items`, each reaching `overlap` items into the next."""
+    return (items[start : start + BLOCK + overlap] for start in range(0, len(items) or 1, BLOCK))
+
+
 def word_windows(words: list[bytes], length: int) -> zip:
     """Every run of `length` consecutive words, as tuples."""
-    return zip(*(words[start:] for start in range(length)))
+    return zip(*(islice(words, start, None) for start in range(length)))
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -79,7 +89,9 @@ def _repeated_words(words: list[bytes]) -> int:
 
 def trigram_profile(text: bytes, bits: int) -> np.ndarray:
     """The square roots of the shares of byte trigrams, hashed into `2**bits` slots: a unit vector, or zero if empty."""
-    codes = np.frombuffer(b" " + text + b" ", np.uint8).astype(np.uint32)
-    trigrams = codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]
-    slots = trigrams * np.uint32(0x9E3779B1) >> (32 - bits)
-    return np.sqrt(np.bincount(slots, minlength=2**bits) / max(len(slots), 1), dtype=np.float32)
+    counts = np.zeros(2**bits, np.int64)
+    for block in blocks(np.frombuffer(b" " + text + b" ", np.uint8), overlap=2):
+        codes = block.astype(np.uint32)
+        trigrams = codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]
+        counts += np.bincount(trigrams * np.uint32(0x9E3779B1) >> (32 - bits), minlength=2**bits)
+    return np.sqrt(counts / max(len(text), 1), dtype=np.float32)

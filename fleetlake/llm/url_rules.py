@@ -52,6 +52,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
     The host runs from the first `://` to a `/`, `?` or `#`, port included, with A to Z lower-cased; the path runs on
     to a `?` or `#`. Both are empty if the URL is null or has no `://`, and neither is limited in length. Every row
     gives one row, and a repeated address is matched only once.
+    No rows give none. Other columns are kept, unless they have the name of an added one.
     """
     parts = "://([^/?#]*)([^?#]*)"
     text = F.coalesce(F.col(url), F.lit(""))
