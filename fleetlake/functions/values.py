@@ -65,21 +65,21 @@ def rounded_mean(value: Column | str) -> Column:
     decimal_sum = F.try_sum(other.try_cast("decimal(38,18)"))
     # Scaling by a power of two loses nothing and keeps a sum of finite values finite.
     scale = 2.0**-64
-    scaled_sum = _repeatable_sum(other * scale)
+    scaled_sum = _repeatable_sum(value * scale, ~ordinary)
 
     # With one digit to spare on both sides, the addition keeps all eighteen places.
     spare = "decimal(37,18)"
     total = (ordinary_sum.cast("decimal(19,0)") / 1000).cast(spare) + decimal_sum.try_cast(spare)
     return (
         F.when(count == 0, F.lit(None))
-        .when(scaled_sum.isNull(), floor_div(ordinary_sum + 5 * count, 10 * count) / 100)
+        .when(scaled_sum == 0, floor_div(ordinary_sum + 5 * count, 10 * count) / 100)
         .when(scaled_sum < 9e18 * scale, F.round(total / count, 2).cast("double"))
         .otherwise(F.round((ordinary_sum / 1000 * scale + scaled_sum) / count / scale, 2))
     )
 
 
-def _repeatable_sum(value: Column) -> Column:
-    """Aggregate: the sum of non-negative doubles below 2**960, with the same result in any order of the rows.
+def _repeatable_sum(value: Column, counts: Column) -> Column:
+    """Aggregate: the sum of a double from 0 to 2**960 where it `counts`, the same in any order; 0 only for no rows.
 
     Each value is cut into digits of 20 bits at fixed places, and 8e9 digits of one place add up exactly in a double.
     Six sums serve all places in turn: a digit that lies six places below another is too small to change its sum.
@@ -90,7 +90,7 @@ def _repeatable_sum(value: Column) -> Column:
 
     def digit(turn: int) -> Column:
         unit = F.pow(2.0, (F.rint((middle_place - turn) / sums) * sums + turn) * bits)
-        return positive % (unit * 2.0**bits) - positive % unit
+        return F.when(counts, positive % (unit * 2.0**bits) - positive % unit).otherwise(0.0)
 
     # An infinite value has no digits.
     return F.nanvl(sum(F.sum(digit(turn)) for turn in range(sums)), F.lit(math.inf))
