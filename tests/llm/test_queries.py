@@ -1,8 +1,10 @@
-"""The corpus queries on the shared tables."""
+"""The corpus queries on the shared tables, and on odd and empty ones."""
 
 import re
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from itertools import cycle
 
 import duckdb
 import numpy as np
@@ -11,8 +13,10 @@ from tokenizers import Tokenizer
 
 from fleetlake.llm import queries
 from fleetlake.llm.tokens import tokenizer_file
+from tests.llm.corpus import ODD_DOCS, with_clashes
+from tests.llm.test_chat import TURNS
 from tests.llm.test_simhash import plain_fingerprint
-from tests.support import assert_rows, table
+from tests.support import assert_rows, frame, table
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +95,39 @@ def test_chat_and_shards_move_their_texts_once_and_without_python(spark, small_t
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 1
     assert not re.search("Python|Arrow|Pandas|SinglePartition|Cartesian|NestedLoop", plan)
+
+
+ODD_TABLES = {
+    "documents": (
+        "doc_id bigint, text string, lang string",
+        [(*row, lang) for row, lang in zip(ODD_DOCS, cycle(["en", None, "", "de"]))] + [(None,) * 3, (-7, "a", "fr")],
+    ),
+    "labels": ("doc_id bigint, quality int", [(row[0], mark) for row in ODD_DOCS for mark in (None, 1)] + [(-7, 0)]),
+    "pages": ("page_id bigint, url string", [(None, None), (1, "http://a.net/"), (1, "http://a.net/")]),
+    "embeddings": ("vec_id bigint, embedding array<float>, label int", [(None,) * 3, *[(1, [1.0, 3e38], 0)] * 3]),
+    # The chat turn is made up for the test.
+    "conversations": (TURNS, [(None,) * 4, *[(1, 0, "user", "Hi")] * 2]),
+}
+ROWS_FOR_ODD_TABLES = {
+    queries.packed_pieces: 10,
+    queries.document_languages: 10,
+    queries.url_verdicts: 3,
+    queries.simhash_groups: 10,
+    queries.mixing_rates: 10,
+    queries.embedding_duplicates: 4,
+    queries.quality_ledger: 10,
+    queries.quality_scores: 10,
+    queries.chat_perspectives: 2,
+    queries.document_shards: 10,
+}
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_every_query_takes_odd_and_empty_tables(spark, tmp_path, is_empty):
+    clashes = ("held_out", "Score", "strength", "text_hash", "size", "law", "kept", "domain", "fingerprint", "rule")
+    for name, (schema, rows) in ODD_TABLES.items():
+        content = frame(spark, schema, [] if is_empty else rows)
+        with_clashes(content, *clashes).write.parquet(f"{tmp_path}/{name}.parquet")
+    with ThreadPoolExecutor(4) as pool:
+        counts = list(pool.map(lambda query: len(query(spark, str(tmp_path)).collect()), ROWS_FOR_ODD_TABLES))
+    assert counts == [0 if is_empty else count for count in ROWS_FOR_ODD_TABLES.values()]
