@@ -1,11 +1,14 @@
-"""What the small classifiers share: a training sample of bounded size, and an optimiser."""
+"""What the small classifiers share: a training sample of bounded size, an optimiser, and a file format."""
 
+import io
 from collections.abc import Sequence
+from dataclasses import asdict
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake import storage
 from fleetlake.errors import SettingError
 from fleetlake.llm.frames import uniform
 
@@ -30,6 +33,22 @@ def balanced_sample(rows: DataFrame, value: str, label: str, size: int) -> DataF
     return known.where(place_in_class < size / len(counts)).distinct().orderBy(place_in_class, "label").limit(size)
 
 
+def save_model(spark: SparkSession, model: object, path: str) -> None:
+    """Write a `LanguageModel`, `DomainModel` or `Ranker` to a new file, so that later corpora are judged alike."""
+    content = io.BytesIO()
+    np.savez(content, **asdict(model))
+    storage.write_bytes(spark, path, content.getvalue())
+
+
+def load_model[Model](spark: SparkSession, kind: type[Model], path: str) -> Model:
+    """Read the model of class `kind` that `save_model` wrote. The file holds only numbers and names, never code."""
+    content = spark.read.format("binaryFile").load(path).first().content
+    with np.load(io.BytesIO(content)) as arrays:
+        fields = {name: arrays[name] for name in arrays}
+    plain = {name: declared for name, declared in kind.__annotations__.items() if declared is not np.ndarray}
+    return kind(**fields | {name: declared(fields[name].tolist()) for name, declared in plain.items()})
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis."""
     weights = np.exp(logits - logits.max(axis=-1, keepdims=True, initial=-np.inf))
