@@ -21,10 +21,11 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
     """
     if storage.is_smaller_than(table, settings.BROADCAST_BYTES.get(table.sparkSession)):
         return rows.join(F.broadcast(table), list(key), how)
-    return _salted_join(rows, table, list(key), how)
+    return salted_join(rows, table, list(key), how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+    """The same join without asking for a broadcast, for a `table` that grows with `rows`."""
     hash_name, salts_name, salt_name = (unused_name(stem, rows, table) for stem in ("hash", "salts", "salt"))
     # Keys are counted by their hash, which has a fixed size and also stands for null.
     hashed, count = F.xxhash64(*key), F.col("count")
