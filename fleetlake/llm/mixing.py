@@ -11,14 +11,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.errors import SettingError
 from fleetlake.llm.frames import uniform, with_fields
 from fleetlake.llm.learning import Adam, balanced_batch, balanced_sample, cross_entropy_gradient, softmax
 from fleetlake.llm.text import trigram_profile
-from fleetlake.llm.workers import as_matrix, per_batch, per_text, ship_library
+from fleetlake.llm.workers import as_matrix, per_batch, per_text, prepare_workers, utf8
 from fleetlake.storage import materialize
 
 PROFILE_BITS = 10
@@ -148,8 +148,7 @@ def with_rates(
     """
     width = len(mixture.domains)
     rate = per_batch(lambda rows: pa.array(mixture.rates(as_matrix(rows, width))), pa.float64(), F.col("posterior"))
-    copies = F.floor(F.col("rate") + uniform(f"mixing {seed}", id_column, text)).cast("int")
-    return members.withColumn("rate", rate).withColumn("copies", copies)
+    return members.withColumn("rate", rate).withColumn("copies", _copies(seed, id_column, text))
 
 
 def mix(
@@ -169,9 +168,18 @@ def mix(
     like any other. Equal texts get equal rates, other columns may have any names, and no rows give none.
     """
     wrapped = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
-    members = with_membership(wrapped, model)
-    mixture = fit_mixture(members, model.domains, targets, budget=budget, max_rate=max_rate)
-    return with_rates(members, mixture, seed=seed).select(F.inline(F.array_repeat("row", F.col("copies"))))
+    mixture = fit_mixture(with_membership(wrapped, model), model.domains, targets, budget=budget, max_rate=max_rate)
+
+    # From text to rate in one call, because each call in a chain takes a Python worker of its own.
+    def rates(texts: pa.Array) -> pa.Array:
+        return pa.array(mixture.rates(np.array([model.posterior(each.as_py()) for each in texts])))
+
+    rated = wrapped.withColumn("rate", per_batch(rates, pa.float64(), utf8("text")))
+    return rated.select(F.inline(F.array_repeat("row", _copies(seed, "doc_id", "text"))))
+
+
+def _copies(seed: int, id_column: str, text: str) -> Column:
+    return F.floor(F.col("rate") + uniform(f"mixing {seed}", id_column, text)).cast("int")
 
 
 def _expected_tokens(table: DataFrame, mixture: Mixture) -> np.ndarray:
@@ -186,7 +194,7 @@ def _expected_tokens(table: DataFrame, mixture: Mixture) -> np.ndarray:
             sums += np.rint(1000 * tokens[:, None] * posteriors).astype(np.int64).sum(axis=0)
         yield pa.record_batch({"domain": np.arange(width), "thousandths": sums})
 
-    ship_library(table.sparkSession)
+    prepare_workers(table.sparkSession)
     partial = table.mapInArrow(partial_sums, "domain long, thousandths long")
     totals = dict(partial.groupBy("domain").sum("thousandths").collect())
     return np.array([totals.get(domain, 0) / 1000 for domain in range(width)])

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from fleetlake.llm.frames import tasks_for
 from fleetlake.llm.tokens import ID_BYTES, id_bytes, worker_encoder
-from fleetlake.llm.workers import ship_library, utf8
+from fleetlake.llm.workers import prepare_workers, utf8
 
 # A task leaves about one window part empty, so none is given less text than this just to keep a core busy.
 MIN_TASK_BYTES = 2 * 2**20
@@ -88,7 +88,7 @@ def pack_documents(
         for some in batched(enumerate(filled, TaskContext.get().partitionId() << 32), SEQUENCES_PER_BATCH):
             yield pa.RecordBatch.from_pylist([_sequence(*numbered, padding) for numbered in some], arrow_schema)
 
-    ship_library(spark)
+    prepare_workers(spark)
     order = F.xxhash64("doc_id", "text")
     return texts.repartition(tasks, order).sortWithinPartitions(order, "doc_id").mapInArrow(pack, schema)
 

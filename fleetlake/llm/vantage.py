@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from fleetlake import settings
 from fleetlake.llm.frames import uniform
 from fleetlake.llm.groups import LocalGroups
-from fleetlake.llm.workers import ship_library
+from fleetlake.llm.workers import prepare_workers
 
 # The sample decides only how even the shards are. Its size, and that of the broadcast trees, is bounded by these.
 SAMPLE_PER_SHARD = 64
@@ -138,7 +138,7 @@ def spanning_links(prints: DataFrame, max_distance: int, trees: int = 2) -> Data
         roots = nodes[groups.roots()]
         return pa.table({"a": nodes, "b": roots}).filter(nodes != roots)
 
-    ship_library(spark)
+    prepare_workers(spark)
     routed = prints.select("node").mapInArrow(route, "shard long, node long, resident boolean")
     return routed.groupBy("shard").applyInArrow(search, "a long, b long")
 

@@ -16,11 +16,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetlake import storage
 
+# A task holds several copies of a batch outside the JVM's heap, and whole texts fill Spark's default of 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application, through the shared folder."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, once, and keep Arrow batches small unless the session has chosen a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, content = Path(storage.__file__).parent, io.BytesIO()
@@ -35,7 +40,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def per_batch(function: Callable[..., pa.Array], kind: pa.DataType, *arguments: Column) -> Column:
     """The column that `function` computes from Arrow arrays of `arguments`."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     udf = F.arrow_udf(lambda *arrays: function(*arrays), from_arrow_type(kind))
     # Otherwise the optimizer copies the call into every filter on its result, and it runs several times.
     return udf.asNondeterministic()(*arguments)
