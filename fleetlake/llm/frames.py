@@ -1,6 +1,7 @@
 """Adding results to a caller's rows without disturbing their other columns, and sizing the tasks that do so."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,12 @@ def with_fields(rows: DataFrame, value: Column) -> DataFrame:
     return _unpack(rows.withColumn(name, value), name)
 
 
-def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
-    """Add the other columns of the stored `table` where its unique `key` column equals `key`, and nulls elsewhere."""
+def attach(rows: DataFrame, key: Column, table: DataFrame, join: Callable[..., DataFrame] = look_up) -> DataFrame:
+    """Add the other columns of `table` where its unique `key` column equals `key`, and nulls elsewhere."""
     key_name, value_name = unused_name("key", rows), unused_name("found", rows)
     value = F.struct(*table.drop("key").columns)
     packed = table.select(F.col("key").alias(key_name), value.alias(value_name))
-    return _unpack(look_up(rows.withColumn(key_name, key), packed, [key_name], "left").drop(key_name), value_name)
+    return _unpack(join(rows.withColumn(key_name, key), packed, [key_name], "left").drop(key_name), value_name)
 
 
 def _unpack(rows: DataFrame, name: str) -> DataFrame:

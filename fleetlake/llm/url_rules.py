@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.frames import attach
-from fleetlake.operators.lookups import look_up
+from fleetlake.operators.lookups import look_up, salted_join
 from fleetlake.storage import local_frame, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -65,7 +65,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
     fitting = candidate_rules(addresses, rules).where(F.regexp_like("key", "expression"))
     best = F.max(F.struct("priority", F.length("rule").alias("length"), "verdict", "rule")).alias("best")
     decided = fitting.groupBy("key").agg(best).select("key", "best.rule", "best.priority", "best.verdict")
-    judged = attach(located, address, materialize(decided, "url-verdicts"))
+    # Addresses compress so well that small files don't mean a small broadcast.
+    judged = attach(located, address, decided, salted_join)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
