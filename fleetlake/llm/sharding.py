@@ -27,7 +27,10 @@ from fleetlake.storage import materialize
 SPLIT_BITS = 8
 # Cuts move a little when they become exact, so ranges within this many groups of one are split along with it.
 NEARBY_GROUPS = 256
-MIN_BLOCKS = 64
+
+# Blocks are dealt to tasks by a hash, which evens out only if a task gets many.
+BLOCKS_PER_TASK = 16
+MIN_BLOCKS = 256
 
 
 class KeyRange(NamedTuple):
@@ -73,7 +76,7 @@ def assign_shards(rows: DataFrame, shards: int, *, group: Column, size: Column,
     groups = keyed.groupBy(F.col(key_name).alias("key")).agg(F.sum("size").alias("size"))
     plan = plan_shards(materialize(groups, "group-sizes"), shards)
 
-    block_bits = (max(MIN_BLOCKS, tasks_for(rows.sparkSession, plan.largest)) - 1).bit_length()
+    block_bits = (max(MIN_BLOCKS, BLOCKS_PER_TASK * tasks_for(rows.sparkSession, plan.largest)) - 1).bit_length()
     placed = keyed.withColumns(
         {"shard": _shard_of(F.col(key_name), plan.cuts), block: F.shiftright(draw, 64 - block_bits)}
     )
