@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.json_values import NUMBER_TEXT
 
-# The lowest of the limits: the digits of a number. No shorter text can reach any of them.
+# The limit on depth and on the digits of a number, and a length below the limits on names and strings.
 SHORTEST_LIMIT = 1000
 LONGEST_NAME = 40_000
 
@@ -21,6 +21,12 @@ _TOKEN = re.compile(
 )
 
 
+def may_be_oversized(text: Column) -> Column:
+    """Whether a text has enough characters, brackets or digits in a row to reach one of the limits."""
+    brackets = F.regexp_count(text, F.lit(r"[\[{]"))
+    return (F.octet_length(text) > LONGEST_NAME) | (brackets > SHORTEST_LIMIT // 2) | text.rlike(r"\d{300}")
+
+
 def reduced(text: Column, depth: int, fields: Collection[str]) -> Column:
     """The document with its bulk taken out, or null if the text isn't exactly one strict JSON document.
 

@@ -62,6 +62,7 @@ def rounded_mean(value: Column | str) -> Column:
 
     count = F.count(value)
     ordinary_sum = F.sum(F.when(ordinary, thousandths.cast("long")).otherwise(0))
+    largest = F.max(other)
     decimal_sum = F.try_sum(other.try_cast("decimal(38,18)"))
     # Scaling by a power of two loses nothing and keeps a sum of finite values finite.
     scale = 2.0**-64
@@ -72,14 +73,14 @@ def rounded_mean(value: Column | str) -> Column:
     total = (ordinary_sum.cast("decimal(19,0)") / 1000).cast(spare) + decimal_sum.try_cast(spare)
     return (
         F.when(count == 0, F.lit(None))
-        .when(scaled_sum == 0, floor_div(ordinary_sum + 5 * count, 10 * count) / 100)
-        .when(scaled_sum < 9e18 * scale, F.round(total / count, 2).cast("double"))
+        .when(largest.isNull(), floor_div(ordinary_sum + 5 * count, 10 * count) / 100)
+        .when((largest < 9e18) & (decimal_sum < 9 * 10**18), F.round(total / count, 2).cast("double"))
         .otherwise(F.round((ordinary_sum / 1000 * scale + scaled_sum) / count / scale, 2))
     )
 
 
 def _repeatable_sum(value: Column, counts: Column) -> Column:
-    """Aggregate: the sum of a double from 0 to 2**960 where it `counts`, the same in any order; 0 only for no rows.
+    """Aggregate: the sum of a double from 0 to 2**960 where it `counts`, the same in any order of the rows.
 
     Each value is cut into digits of 20 bits at fixed places, and 8e9 digits of one place add up exactly in a double.
     Six sums serve all places in turn: a digit that lies six places below another is too small to change its sum.

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.oversized_json import SHORTEST_LIMIT
+from fleetlake.functions.oversized_json import may_be_oversized
 
 
 def with_settled_column(rows: DataFrame, name: str, expression: Column) -> DataFrame:
@@ -28,13 +28,13 @@ def with_json_views(
     Spark's parser stops after the first value and ignores what follows. So the text is parsed inside an
     array, followed by its own hash: the hash is the second element only if the text was one whole value.
 
-    The parser also gives up on very deep or very long values. With `reduce`, the few texts that failed and are long
+    The parser also gives up on very deep or very long values. With `reduce`, the few texts that failed and are large
     enough for that get a second try in the form that it makes of them.
     """
     parsed = _parse_sealed(rows, F.col(text), "_json", "_seal")
     if reduce:
-        may_be_oversized = F.col("_json").isNull() & (F.octet_length(text) > SHORTEST_LIMIT)
-        reduced = parsed.withColumn("_reduced", reduce(F.when(may_be_oversized, F.col(text))))
+        is_suspect = F.col("_json").isNull() & may_be_oversized(F.col(text))
+        reduced = parsed.withColumn("_reduced", reduce(F.when(is_suspect, F.col(text))))
         parsed = _parse_sealed(reduced, F.col("_reduced"), "_second_json", "_second_seal").withColumns(
             {"_json": F.coalesce("_second_json", "_json"), "_seal": F.coalesce("_second_seal", "_seal")}
         )

@@ -46,7 +46,7 @@ def test_bodies_are_parsed_once_and_only_long_failures_leave_the_jvm(spark, smal
     plan = explain(query(spark, small_tables))
     assert (plan.count("parseJson(concat([, body#"), plan.count("parseJson")) == (1, 2)
     (argument,) = re.findall(r"reduce_documents\((.*) THEN", plan)
-    assert re.search(r"CASE WHEN \(isnull\(_json#\d+\) AND \(octet_length\(body#\d+\) > 1000\)\)$", argument)
+    assert re.search(r"CASE WHEN \(isnull\(_json#\d+\) AND \(+octet_length\(body#\d+\) > 40000\)", argument)
 
 
 def test_ingest_does_not_shuffle(spark, small_tables, explain):
