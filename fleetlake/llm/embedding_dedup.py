@@ -23,6 +23,9 @@ from fleetlake.storage import materialize
 
 _TILE = ["scope", "cell", "resident_part", "query_part"]
 
+# Vectors are hashed this many at a time, so that their distances to all the walls stay in the processor's cache.
+HASHING_ROWS = 512
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -81,13 +84,8 @@ def _distinct_vectors(keyed: DataFrame, index: LatticeHash, threshold: float) ->
     """One numbered `node` per distinct label and vector, with its `cells`. Only equal `scope`s share cells."""
 
     def cells(vectors: pa.Array, scopes: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        numbers = np.empty((len(vectors), index.tables * (1 + index.probes)), np.int64)
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            units = _normalise(as_matrix(vectors.take(rows), length))
-            numbers[rows] = index.cells(units, threshold).reshape(len(rows), -1)
-        return pa.array(list(numbers ^ scopes.to_numpy()[:, None]), pa.list_(pa.int64()))
+        numbers = _cells(vectors, scopes.to_numpy(), index, threshold)
+        return pa.array([each.ravel() for each in numbers], pa.list_(pa.int64()))
 
     grouped = keyed.where(F.col("key").isNotNull()).groupBy("key", "label", "vector")
     return (
@@ -99,6 +97,17 @@ def _distinct_vectors(keyed: DataFrame, index: LatticeHash, threshold: float) ->
     )
 
 
+def _cells(vectors: pa.Array, scopes: np.ndarray, index: LatticeHash, threshold: float) -> np.ndarray:
+    """`index.cells` for vectors of any lengths, each within its scope."""
+    lengths = vectors.value_lengths().to_numpy()
+    numbers = np.empty((len(vectors), index.tables, 1 + index.probes), np.int64)
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for rows in np.split(alike, range(HASHING_ROWS, len(alike), HASHING_ROWS)):
+            numbers[rows] = index.cells(_normalise(as_matrix(vectors.take(rows), length)), threshold)
+    return numbers ^ scopes[:, None, None]
+
+
 def _tiles(nodes: DataFrame, index: LatticeHash, tile_rows: int) -> DataFrame:
     """The rows of all tiles, each tile's together: a part of a cell's residents, and a part of its queries.
 
@@ -109,10 +118,12 @@ def _tiles(nodes: DataFrame, index: LatticeHash, tile_rows: int) -> DataFrame:
     entries = ranked.select("node", "rank", F.posexplode("cells").alias("place", "cell")).select(
         "node", "rank", "cell", (F.col("place") % (1 + index.probes) == 0).alias("is_own")
     )
+    # The leading bits of the ranks rule out nearly as many cells as all of them, and add little to the shuffle.
+    tier = F.shiftrightunsigned("rank", 60)
     crowds = entries.groupBy("cell").agg(
         F.ceil(F.count_if("is_own") / tile_rows).alias("resident_parts"),
         F.ceil(F.count("*") / tile_rows).alias("query_parts"),
-        (F.min("rank") < F.max(F.when(F.col("is_own"), F.col("rank")))).alias("has_pair"),
+        ((F.count("*") > 1) & (F.min(tier) <= F.max(F.when(F.col("is_own"), tier)))).alias("has_pair"),
     )
     busy = materialize(crowds.where("has_pair").drop("has_pair"), "busy-cells")
     candidates = look_up(entries.drop("rank"), busy, ["cell"]).join(ranked, "node")
@@ -128,17 +139,19 @@ def _tiles(nodes: DataFrame, index: LatticeHash, tile_rows: int) -> DataFrame:
         return F.transform(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1), place)
 
     everywhere = F.when(F.col("is_own"), F.concat(places(True), places(False))).otherwise(places(False))
-    placed = candidates.select("scope", "cell", F.inline(everywhere), "node", "rank", "copies", "vector", "cells")
+    placed = candidates.select("scope", "cell", F.inline(everywhere), "node", "rank", "copies", "vector")
     return placed.repartition(*_TILE).sortWithinPartitions(*_TILE, "rank")
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], index: LatticeHash, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each linked `node` of some tiles, its number of `links` there and a `root` to which they connect it."""
     for tiles, bounds in _whole_tiles(batches):
-        nodes, numbers = np.unique(tiles["node"].to_numpy(), return_inverse=True)
+        nodes, firsts, numbers = np.unique(tiles["node"].to_numpy(), return_index=True, return_inverse=True)
+        distinct = tiles.take(firsts)
+        cells = _cells(distinct["vector"].combine_chunks(), distinct["scope"].to_numpy(), index, threshold)
         copies = tiles["copies"].to_numpy()
         groups, links = LocalGroups(len(nodes)), np.zeros(len(nodes), np.int64)
-        for queries, residents in _new_links(tiles, bounds, index, threshold):
+        for queries, residents in _new_links(tiles, bounds, cells[numbers], threshold):
             groups.link(numbers[queries], numbers[residents])
             np.add.at(links, numbers[queries], copies[residents])
             np.add.at(links, numbers[residents], copies[queries])
@@ -146,11 +159,10 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], index: LatticeHash, thresh
 
 
 def _new_links(
-    tiles: pa.Table, bounds: np.ndarray, index: LatticeHash, threshold: float
+    tiles: pa.Table, bounds: np.ndarray, cells: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per tile, the row numbers of the linked pairs that meet in no earlier table. So each pair counts once."""
     rank, cell, is_resident = (tiles[name].to_numpy() for name in ("rank", "cell", "is_resident"))
-    cells = as_matrix(tiles["cells"], index.tables * (1 + index.probes)).reshape(len(tiles), index.tables, -1)
     vectors = tiles["vector"].combine_chunks()
     for start, end in pairwise(bounds):
         units = _normalise(as_matrix(vectors[start:end], len(vectors[start])))

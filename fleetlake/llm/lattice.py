@@ -35,6 +35,19 @@ def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:
     return rounded
 
 
+def _rounded(values: np.ndarray, binary_places: int) -> np.ndarray:
+    return np.rint(values * 2.0**binary_places) / 2.0**binary_places
+
+
+def _least(values: np.ndarray, count: int) -> np.ndarray:
+    """The columns of the `count` least values of each row, ties going to the first. Those values are overwritten."""
+    rows, columns = np.arange(len(values)), np.empty((len(values), count), np.intp)
+    for place in range(count):
+        columns[:, place] = values.argmin(axis=1)
+        values[rows, columns[:, place]] = np.inf
+    return columns
+
+
 @dataclass(frozen=True)
 class LatticeHash:
     """The shape of the index. Nothing in it is fitted to data.
@@ -53,19 +66,24 @@ class LatticeHash:
     seed: int = 0
 
     def cells(self, units: np.ndarray, threshold: float) -> np.ndarray:
-        """64-bit cell numbers for unit vectors, by vector and table: first its own cell, then those to probe."""
+        """64-bit cell numbers for unit vectors, by vector and table: first its own cell, then those to probe.
+
+        The factors of every matrix product are rounded so that it is exact. A vector therefore gets the same cells in
+        any batch and on any machine, and they can be computed again instead of being moved.
+        """
         random = np.random.default_rng([self.seed, units.shape[1]])
         unit = self.width * max(math.sqrt(2 - 2 * threshold), 1e-6)
-        return np.stack([self._table(units / unit, random) for _ in range(self.tables)], axis=1)
+        vectors = _rounded(units, 24)
+        return np.stack([self._table(vectors, unit, random) for _ in range(self.tables)], axis=1)
 
-    def _table(self, vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def _table(self, vectors: np.ndarray, unit: float, random: np.random.Generator) -> np.ndarray:
         size = 8 * self.blocks
-        projected = (vectors @ random.normal(size=(vectors.shape[1], size)) + random.uniform(0, 2, size)).reshape(-1, 8)
+        directions = _rounded(random.normal(size=(vectors.shape[1], size)), 16)
+        projected = _rounded(vectors @ directions / unit + random.uniform(0, 2, size), 32).reshape(-1, 8)
         points = nearest_points(projected)
         # A cell's number is linear in its doubled coordinates, modulo 2**64, so a neighbour's is one addition away.
         factors = random.integers(-(2**63), 2**63, size + 1)
         own = (2 * points).astype(np.int64).reshape(-1, size) @ factors[1:] + factors[:1]
         moves = (factors[1:].reshape(-1, 8) @ (2 * NEIGHBOURS).astype(np.int64).T).ravel()
         remoteness = ((points - projected) @ NEIGHBOURS.T).reshape(len(vectors), -1)
-        nearest = np.argpartition(remoteness, self.probes, axis=1)[:, : self.probes]
-        return np.column_stack([own, own[:, None] + moves[nearest]])
+        return np.column_stack([own, own[:, None] + moves[_least(remoteness, self.probes)]])

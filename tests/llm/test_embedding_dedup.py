@@ -44,6 +44,12 @@ def test_unrelated_vectors_seldom_share_a_cell():
     assert len(np.unique(cells)) > 0.995 * cells.size
 
 
+def test_a_vector_has_the_same_cells_in_any_batch():
+    vectors = units(np.random.default_rng(0).normal(size=(300, 96)))
+    in_parts = [LatticeHash().cells(part, 0.98) for part in np.split(vectors, [1, 4, 37])]
+    assert (np.concatenate(in_parts) == LatticeHash().cells(vectors, 0.98)).all()
+
+
 def test_links_against_comparing_every_pair(spark):
     random = np.random.default_rng(0)
     lone = units(random.normal(size=(200, 32)))
