@@ -7,15 +7,17 @@ Every stage reads whole texts, takes a null text as empty and a null id as any o
 All but the last return the rows that they keep unchanged, whatever other columns those have. Repeated rows share
 their fate, except that deduplication keeps one of them.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [--stages FOLDER]
 """
 
+import json
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import storage
 from fleetlake.llm import mixing, quality_ranker, quality_rules, queries, simhash
+from fleetlake.llm.stages import run_stages, stage_sizes
 from fleetlake.session import build_session
 
 # The share of the clean tokens to train on. It leaves room to reach the target weights without repeating a document.
@@ -63,19 +65,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all the stages to the table `documents` in `sf_dir`. An empty table gives no pieces."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = storage.materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, storage.scratch_folder(spark, "stages"))
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and print how many rows each stage gave."""
     parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the packed pieces as Parquet")
+    parser.add_argument("--stages", help="folder that keeps each stage's result, so that a stopped run can go on")
     args = parser.parse_args()
-    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+    spark = build_session("corpus pipeline")
+    folder = args.stages or storage.scratch_folder(spark, "stages")
+    run_stages(spark, STAGES, args.tables, folder).write.parquet(args.output)
+    print(json.dumps(stage_sizes(spark, STAGES, folder)))
 
 
 if __name__ == "__main__":
