@@ -6,6 +6,7 @@ day, however many readings the device sent.
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,25 +19,26 @@ def _histories(summary: DataFrame) -> DataFrame:
 
 
 def smoothed_levels(summary: DataFrame, level_rate: float = 0.3, trend_rate: float = 0.1) -> DataFrame:
-    """Holt's linear smoothing over each device's rows: the running `level`, and the next one as `projected`."""
+    """Holt's linear smoothing over each device's rows: the running `level`, and the next one as `projected`.
 
-    def state(day: Column, level: Column, trend: Column) -> Column:
-        return F.struct(day["dt"].alias("dt"), level.alias("level"), trend.alias("trend"))
-
-    def step(states: Column, day: Column) -> Column:
-        last = F.element_at(states, -1)
-        level = level_rate * day["avg_val"] + (1 - level_rate) * (last["level"] + last["trend"])
-        trend = trend_rate * (level - last["level"]) + (1 - trend_rate) * last["trend"]
-        return F.concat(states, F.array(state(day, level, trend)))
+    All the devices of a batch take each step together, so the work is linear in their days.
+    """
 
-    history = F.col("history")
-    first = F.array(state(history[0], history[0]["avg_val"], F.lit(0.0)))
-    states = F.aggregate(F.slice(history, 2, F.array_size(history)), first, step)
-    return (
-        _histories(summary)
-        .select("device_id", F.inline(states))
-        .select("device_id", "dt", "level", (F.col("level") + F.col("trend")).alias("projected"))
-    )
+    @F.arrow_udf("array<struct<level: double, projected: double>>")
+    def smooth(histories: pa.Array) -> pa.Array:
+        days = histories.value_lengths().to_numpy()
+        starts = np.r_[0, days.cumsum()]
+        levels = histories.flatten().to_numpy().copy()
+        trends = np.zeros_like(levels)
+        for step in range(1, days.max(initial=0)):
+            now = starts[:-1][days > step] + step
+            levels[now] = level_rate * levels[now] + (1 - level_rate) * (levels[now - 1] + trends[now - 1])
+            trends[now] = trend_rate * (levels[now] - levels[now - 1]) + (1 - trend_rate) * trends[now - 1]
+        states = pa.StructArray.from_arrays([levels, levels + trends], ["level", "projected"])
+        return pa.ListArray.from_arrays(starts, states)
+
+    smoothed = _histories(summary).select("device_id", "history.dt", smooth("history.avg_val").alias("state"))
+    return smoothed.select("device_id", F.inline(F.arrays_zip("dt", "state"))).select("device_id", "dt", "state.*")
 
 
 def _segment_bounds(averages: Column, min_days: int, min_gain: float) -> Column:
