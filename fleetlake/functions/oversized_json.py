@@ -1,4 +1,7 @@
-"""Bringing valid JSON documents within the limits that Spark's parser puts on depth and on the length of tokens."""
+"""Reading valid JSON documents that exceed the limits of Spark's variant parser on depth and on the length of tokens.
+
+`skimmed` reads fields that are known in advance, with built-in expressions. `reduced` keeps every name, and needs Python.
+"""
 
 import re
 from collections.abc import Collection
@@ -7,6 +10,7 @@ from hashlib import sha256
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from fleetlake.functions.json_values import NUMBER_TEXT
 
@@ -14,12 +18,18 @@ from fleetlake.functions.json_values import NUMBER_TEXT
 SHORTEST_LIMIT = 1000
 LONGEST_NAME = 40_000
 
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _TOKEN = re.compile(
-    r'[ \t\r\n]*+(?:(?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
-    rf"|(?P<scalar>{NUMBER_TEXT}|true|false|null)|(?P<mark>.))",
+    rf"[ \t\r\n]*+(?:(?P<string>{_STRING})|(?P<scalar>{NUMBER_TEXT}|true|false|null)|(?P<mark>.))",
     re.ASCII | re.DOTALL,
 )
 
+_STRICT_WITHOUT_LIMITS = {
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
 
 def may_be_oversized(text: Column) -> Column:
     """Whether a text has enough characters, brackets or digits in a row to reach one of the limits."""
@@ -27,6 +37,43 @@ def may_be_oversized(text: Column) -> Column:
     return (F.octet_length(text) > LONGEST_NAME) | (brackets > SHORTEST_LIMIT // 2) | text.rlike(r"\d{300}")
 
 
+def skimmed(text: Column, kind: StructType) -> Column:
+    """The fields of `kind`, or null if the text isn't exactly one strict JSON object whose containers fit `kind`.
+
+    `from_json` skips other fields of any size. Values are read as variants and then cast, so none is coerced. As in
+    `with_json_views`, the text's own hash shows where it ends. Of repeated names, the last counts.
+    """
+    seal = F.xxhash64(text).cast("string")
+    entered = [field.name for field in kind if isinstance(field.dataType, ArrayType | StructType)]
+    flat = _with_containers_aside(_without_long_names(text), entered)
+    sealed = F.format_string('{"items":[%1$s,{"seal":%2$s}],"seal":%2$s}', flat, seal)
+    outer = StructType().add("items", ArrayType(_untyped(kind).add("seal", "string"))).add("corrupt", "string")
+    # After a fault inside a field that it reads, the parser carries on out of step. So it first reads none.
+    is_json = F.from_json(sealed, "seal string", _STRICT_WITHOUT_LIMITS)["seal"] == seal
+    parsed = F.from_json(sealed, outer, _STRICT_WITHOUT_LIMITS)
+    is_whole = parsed["corrupt"].isNull() & (F.get(parsed["items"], 1)["seal"] == seal)
+    return F.when(is_json, F.when(is_whole, F.get(parsed["items"], 0).dropFields("seal").try_cast(kind)))
+
+
+def _untyped(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _untyped(field.dataType)) for field in kind])
+    return ArrayType(_untyped(kind.elementType)) if isinstance(kind, ArrayType) else VariantType()
+
+
+def _without_long_names(text: Column) -> Column:
+    """Empty the long names, since no option lifts the limit on them."""
+    short = rf'"(?:[^"\\]|\\.){{0,{SHORTEST_LIMIT}}}+"'
+    return F.regexp_replace(text, rf'\G((?:[^"]++|{short}|{_STRING}(?!\s*+:))*+){_STRING}', '$1""')
+
+
+def _with_containers_aside(text: Column, entered: Collection[str]) -> Column:
+    """Leave `[]` for each field that holds a container, but for `entered`, and give the container a name nobody reads."""
+    spellings = ("".join(rf"(?:{re.escape(each)}|\\u(?i:{ord(each):04x}))" for each in name) for name in entered)
+    passed = "|".join([r'[^":]++', *(rf'"{name}"\s*+:' for name in spellings), _STRING, r":(?!\s*+[\[{])"])
+    return F.regexp_replace(text, rf"\G((?:{passed})*+):", '$1:[],"":')
+
+
 def reduced(text: Column, depth: int, fields: Collection[str]) -> Column:
     """The document with its bulk taken out, or null if the text isn't exactly one strict JSON document.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlake import storage
 from fleetlake.functions import times
+from fleetlake.functions.oversized_json import reduced
 from fleetlake.operators import lines as line_format
 from fleetlake.operators.components import connected_components
 from fleetlake.operators.lookups import look_up
@@ -117,7 +118,9 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         & F.substring_index("line", ":", -1).contains(".")
     )
     others = good.withColumn("other", F.when(~usual, F.col("line")))
-    viewed = with_json_views(others, "other", fields="map<string, variant>")
+    viewed = with_json_views(
+        others, "other", lambda line: reduced(line, 1, line_format.READING_FIELDS), fields="map<string, variant>"
+    )
     field_types = F.coalesce(
         F.transform_values("fields", lambda _, value: _narrowest_type(value)),
         F.expr("map('device_id', 'string', 'ts', 'timestamp', 'value', 'double')"),

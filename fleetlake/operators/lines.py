@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import json_values, times
 from fleetlake.functions.values import is_finite
-from fleetlake.operators.parsing import with_json_views, with_settled_column
+from fleetlake.operators.parsing import with_json_fields, with_settled_column
 
 DEFAULT_PREFIX = "raw"
 READING_FIELDS = ("device_id", "ts", "value")
@@ -114,7 +114,7 @@ def _with_parsed_reading(lines: DataFrame, text: str) -> DataFrame:
         json_values.as_number(untyped["value"]).alias("value"),
     )
     converted = (
-        with_json_views(lines, text, _untyped="struct<device_id: variant, ts: variant, value: variant>")
+        with_json_fields(lines, text, "_untyped", "device_id: variant, ts: variant, value: variant")
         .withColumn("_ts_text", json_values.as_string(untyped["ts"]))
         .withColumn("_micros", times.time_text_micros(F.col("_ts_text")))
         .withColumn("reading", F.struct(*fields))

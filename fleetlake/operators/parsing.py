@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetlake.functions.oversized_json import may_be_oversized
+from fleetlake.functions.oversized_json import may_be_oversized, skimmed
 
 
 def with_settled_column(rows: DataFrame, name: str, expression: Column) -> DataFrame:
@@ -43,6 +44,13 @@ def with_json_views(
     return parsed.withColumns(columns).drop("_json", "_seal", "_reduced", "_second_json", "_second_seal")
 
 
+def with_json_fields(rows: DataFrame, text: str, name: str, fields: str) -> DataFrame:
+    """Add the view `name` of the given `fields`, however deep or long the others are, without leaving the JVM."""
+    viewed = with_json_views(rows, text, **{name: f"struct<{fields}>"})
+    second_try = F.when(may_be_oversized(F.col(text)), skimmed(F.col(text), StructType.fromDDL(fields)))
+    return viewed.withColumn(name, F.coalesce(name, second_try))
+
+
 def _parse_sealed(rows: DataFrame, text: Column, json_name: str, seal_name: str) -> DataFrame:
     seal = F.when(text.isNotNull(), F.xxhash64(text))
     sealed = F.concat(F.lit("["), text, F.lit(","), F.col(seal_name).cast("string"), F.lit("]"))

@@ -7,7 +7,16 @@ from fleetlake.functions import json_values, times
 from fleetlake.functions.times import SECOND, floor_div
 from fleetlake.operators.lines import READING_FIELDS
 from fleetlake.operators.lookups import look_up
-from fleetlake.operators.requests import EMPTY, INVALID, accepted_readings, decode, flatten, is_accepted, validate
+from fleetlake.operators.requests import (
+    EMPTY,
+    INVALID,
+    accepted_readings,
+    coerce,
+    decode,
+    flatten,
+    is_accepted,
+    validate,
+)
 from fleetlake.operators.sequences import Sequences, values_at_ranks
 from fleetlake.storage import materialize
 
@@ -42,8 +51,8 @@ def rejections(validated: DataFrame) -> DataFrame:
         .otherwise(F.flatten(F.transform("all_fields", _element_faults)))
     )
     # Decoding the few rejected bodies again is cheaper than keeping these details for every request.
-    rejected = validated.where(~is_accepted()).select("batch_id", "received_at", "body", "status", "readings")
-    return decode(rejected).select("batch_id", "received_at", "body", faults.alias("faults"))
+    rejected = validated.where(~is_accepted()).select("batch_id", "received_at", "body", "status")
+    return coerce(decode(rejected)).select("batch_id", "received_at", "body", faults.alias("faults"))
 
 
 def fault_rows(rejected: DataFrame) -> DataFrame:

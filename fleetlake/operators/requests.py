@@ -12,10 +12,13 @@ from fleetlake.functions import oversized_json, times
 from fleetlake.functions.json_values import NUMBER_TEXT
 from fleetlake.functions.values import is_finite
 from fleetlake.operators.lines import DEFAULT_PREFIX, READING_FIELDS
-from fleetlake.operators.parsing import with_json_views, with_settled_column
+from fleetlake.operators.parsing import with_json_fields, with_json_views, with_settled_column
 
 OK, EMPTY, INVALID = "ok", "empty", "invalid"
 
+# Only a JSON string converts to binary, which keeps the id 7 apart from the id "7".
+_DECLARED = "metrics: array<struct<device_id: binary, ts: string, value: string>>"
+
 
 def decode(requests: DataFrame) -> DataFrame:
     """Parse each body, adding these columns:
@@ -33,8 +36,7 @@ def decode(requests: DataFrame) -> DataFrame:
         # Readings lie three deep: in the body, in its array, in an object each.
         lambda body: oversized_json.reduced(body, 3, READING_FIELDS),
         outline="struct<metrics: variant>",
-        # Only a JSON string converts to binary, which keeps the id 7 apart from the id "7".
-        declared="struct<metrics: array<struct<device_id: binary, ts: string, value: string>>>",
+        declared=f"struct<{_DECLARED}>",
         complete="struct<metrics: array<map<string, variant>>>",
     )
     return viewed.select(
@@ -46,6 +48,10 @@ def decode(requests: DataFrame) -> DataFrame:
     )
 
 
+def _with_metrics(requests: DataFrame) -> DataFrame:
+    return with_json_fields(requests, "body", "declared", _DECLARED).select(*requests.columns, "declared.metrics")
+
+
 def _convert(element: Column) -> Column:
     ts, value = element["ts"], element["value"]
     return F.struct(
@@ -84,12 +90,15 @@ def arrival_day() -> Column:
     return times.utc_day("received_at")
 
 
-def validate(requests: DataFrame) -> DataFrame:
-    """Decode and coerce each request, then add its `status`, its arrival day `dt` and the `count` to store."""
+def validate(requests: DataFrame, *, in_full: bool = False) -> DataFrame:
+    """Parse and coerce each request, then add its `status`, its arrival day `dt` and the `count` to store.
+
+    Only `metrics` is parsed, which needs no Python worker. With `in_full`, all the columns of `decode` are added.
+    """
     size = F.array_size("readings")
     status = F.when(size == 0, EMPTY).when(F.forall("readings", is_valid), OK).otherwise(INVALID)
     return (
-        coerce(decode(requests))
+        coerce(decode(requests) if in_full else _with_metrics(requests))
         .withColumns({"status": status, "dt": arrival_day()})
         .withColumn("count", F.when(is_accepted(), size).otherwise(0).cast("long"))
     )

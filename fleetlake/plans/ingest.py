@@ -15,8 +15,8 @@ from fleetlake.sources.tables import Tables
 from fleetlake.storage import read_parquet, scratch_path
 
 
-def _validated(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.validate(Tables(spark, folder).requests())
+def _validated(spark: SparkSession, folder: str, *, in_full: bool = False) -> DataFrame:
+    return requests.validate(Tables(spark, folder).requests(), in_full=in_full)
 
 
 def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +198,7 @@ WHERE {TIMED} AND value IS NOT NULL AND batch_id IN (SELECT batch_id FROM reques
 
 def unknown_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that devices send and ingest silently drops, with their types and when they were seen."""
-    return request_health.unknown_field_census(_validated(spark, folder))
+    return request_health.unknown_field_census(_validated(spark, folder, in_full=True))
 
 
 UNKNOWN_FIELD_CENSUS_SQL = f"""
@@ -246,7 +246,7 @@ FROM offsets GROUP BY device_id
 
 def rollup_status_effect(spark: SparkSession, folder: str) -> DataFrame:
     """How the readings flagged as errors, a flag that ingest drops, shift each device's daily average."""
-    return rollup.status_effect(_validated(spark, folder))
+    return rollup.status_effect(_validated(spark, folder, in_full=True))
 
 
 ROLLUP_STATUS_EFFECT_SQL = f"""

@@ -67,6 +67,24 @@ def test_lines_are_good_or_bad(spark):
     assert found == GOOD_LINES | dict.fromkeys(BAD_LINES)
 
 
+def test_other_fields_of_any_size_change_no_verdict(spark):
+    deep, name = '[{"value":' * 20_000 + '"]:["' + "}]" * 20_000, f'"{"k" * 60_000}"'
+    verdicts = {line: found for line, found in (GOOD_LINES | dict.fromkeys(BAD_LINES)).items() if line != "{}"}
+    bulky = (f'"extra" : {deep}', f"{name}:{{{name}:1}}", f'"extra":{"9" * 5000}')
+    cases = [(line.replace("{", f"{{{field},", 1), found) for line, found in verdicts.items() for field in bulky]
+    cases.append((PLAIN.replace("{", f'{{"extra":"{"x" * 21_000_000}",'), verdicts[PLAIN]))
+    # Corrupted on purpose for the test.
+    cases += [(PLAIN.replace("1.5", text), None) for text in (deep, f'1,"x":{deep[:-1]}', f'"\\q,"ts":{"[" * 50_000}"')]
+    lines = frame(spark, "number int, line string", [(number, line) for number, (line, _) in enumerate(cases)])
+    parsed = sorted(parse_lines(lines).select("number", "reading").collect())
+    assert [row.reading for row in parsed] == [found for _, found in cases]
+
+
+def test_the_fields_of_a_very_deep_line_are_in_the_schema(spark):
+    lines = frame(spark, "dt date, line string", [(jan(15), f'{{"value":1,"extra":{"[" * 1100}{"]" * 1100}}}')])
+    assert_rows(lake_health.infer_schema(lines), [("value", "bigint"), ("extra", "array"), ("dt", "date")])
+
+
 def test_a_lake_without_data_has_the_full_schema(spark, lake, store):
     expected = frame(spark, schemas.RAW, []).dtypes
     assert (lake.read(jan(15)).dtypes, lake.read(jan(15)).count()) == (expected, 0)

@@ -41,7 +41,14 @@ def test_lines_are_parsed_once_and_in_the_jvm(spark, small_tables, explain):
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("query", [ingest.batch_flatten, ingest.batch_reject_empty, ingest.rollup_status_effect])
+@pytest.mark.parametrize("query", [ingest.batch_flatten, ingest.batch_reject_empty])
+def test_ingest_parses_bodies_once_and_in_the_jvm(spark, small_tables, explain, query):
+    plan = explain(query(spark, small_tables))
+    assert plan.count("parseJson") == 1
+    assert "Python" not in plan
+
+
+@pytest.mark.parametrize("query", [ingest.unknown_field_census, ingest.rollup_status_effect])
 def test_bodies_are_parsed_once_and_only_long_failures_leave_the_jvm(spark, small_tables, explain, query):
     plan = explain(query(spark, small_tables))
     assert (plan.count("parseJson(concat([, body#"), plan.count("parseJson")) == (1, 2)
