@@ -1,6 +1,7 @@
 """Adding results to a caller's rows without disturbing their other columns, and sizing the tasks that do so."""
 
 import math
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import unused_name
 from fleetlake.operators.lookups import look_up
+from fleetlake.storage import materialize
+
+# Up to this many rows with one id may be left to a single task.
+MAX_REPEATS = 256
 
 
 def with_fields(rows: DataFrame, value: Column) -> DataFrame:
@@ -28,6 +33,23 @@ def _unpack(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def with_repeat_numbers(rows: DataFrame, id_column: str, name: str) -> DataFrame:
+    """Add `name`: a number of its own for each row whose id, null included, has over `MAX_REPEATS` rows; else null.
+
+    No hash of their contents can spread equal rows over tasks, but one that includes this number does. The numbered
+    rows are stored, so a task that is run again sees the same numbers. If there are none, only the ids are read.
+    """
+    key = unused_name("id_hash", rows)
+    keyed = rows.withColumn(key, F.xxhash64(id_column))
+    crowded = materialize(keyed.groupBy(key).count().where(F.col("count") > MAX_REPEATS).select(key), "crowded-ids")
+    no_number = F.lit(None).cast("long")
+    if crowded.isEmpty():
+        return rows.withColumn(name, no_number)
+    repeats, others = (look_up(keyed, crowded, [key], how).drop(key) for how in ("left_semi", "left_anti"))
+    numbered = materialize(repeats.withColumn(name, F.monotonically_increasing_id()), "repeats")
+    return others.withColumn(name, no_number).union(numbered)
+
+
 def uniform(purpose: str, *columns: str | Column) -> Column:
     """A number in [0, 1) that depends only on its arguments, so a task that is run again draws the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *columns), 11) / float(2**53)
@@ -35,4 +57,6 @@ def uniform(purpose: str, *columns: str | Column) -> Column:
 
 def tasks_for(spark: SparkSession, size: int) -> int:
     """How many tasks `size` bytes need, if each takes as many as the session gives to a task that reads files."""
-    return max(1, math.ceil(size / spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()))
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting).groups()
+    return max(1, math.ceil(size / (int(number) * 1024 ** "bkmgtp".index(unit or "b"))))

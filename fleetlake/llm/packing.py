@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetlake.llm.frames import tasks_for
+from fleetlake.llm.frames import tasks_for, with_repeat_numbers
 from fleetlake.llm.tokens import ID_BYTES, id_bytes, worker_encoder
 from fleetlake.llm.workers import prepare_workers, utf8
 
@@ -89,8 +89,9 @@ def pack_documents(
             yield pa.RecordBatch.from_pylist([_sequence(*numbered, padding) for numbered in some], arrow_schema)
 
     prepare_workers(spark)
-    order = F.xxhash64("doc_id", "text")
-    return texts.repartition(tasks, order).sortWithinPartitions(order, "doc_id").mapInArrow(pack, schema)
+    order = F.xxhash64("doc_id", "text", "repeat")
+    dealt = with_repeat_numbers(texts, "doc_id", "repeat").repartition(tasks, order)
+    return dealt.sortWithinPartitions(order, "doc_id").mapInArrow(pack, schema)
 
 
 def unpack(sequences: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.errors import SettingError
 from fleetlake.functions.columns import unused_name
-from fleetlake.llm.frames import tasks_for
+from fleetlake.llm.frames import tasks_for, with_repeat_numbers
 from fleetlake.storage import materialize
 
 # A range is split by this many more bits of the key.
@@ -62,16 +62,17 @@ def assign_shards(rows: DataFrame, shards: int, *, group: Column, size: Column,
     balanced. With fewer groups than shards, the last shards stay empty.
 
     Slots follow a hash of id and group, so copies are scattered over their shard. They are numbered in blocks of
-    bounded size, so neither a shard nor a group passes through one task.
+    bounded size, so no shard, group or crowd of repeated rows passes through one task.
 
     Null keys form the first group. A size that is null or less than 1 counts as 1. Repeated rows and rows with null
-    ids each get a slot of their own, and no rows give none. Other columns are kept, unless they have the name of an added
-    one.
+    ids each get a slot of their own, and no rows give none. Other columns are kept, unless they have the name of an
+    added one.
     """
     key_name, draw, block, offset = (unused_name(stem, rows) for stem in ("key", "draw", "block", "offset"))
+    repeat = unused_name("repeat", rows)
     key = F.coalesce(group.cast("long"), F.lit(-(2**63)))
-    keyed = rows.withColumns(
-        {key_name: key, draw: F.xxhash64(id_column, key), "size": F.greatest(size.cast("long"), F.lit(1))}
+    keyed = with_repeat_numbers(rows, id_column, repeat).withColumns(
+        {key_name: key, draw: F.xxhash64(id_column, key, repeat), "size": F.greatest(size.cast("long"), F.lit(1))}
     )
     groups = keyed.groupBy(F.col(key_name).alias("key")).agg(F.sum("size").alias("size"))
     plan = plan_shards(materialize(groups, "group-sizes"), shards)
@@ -84,7 +85,7 @@ def assign_shards(rows: DataFrame, shards: int, *, group: Column, size: Column,
     offsets = placed.groupBy("shard", block).count().select("shard", block, rows_before.alias(offset))
     slot = F.col(offset) + F.row_number().over(Window.partitionBy("shard", block).orderBy(draw, id_column)) - 1
     numbered = placed.join(materialize(offsets, "block-offsets"), ["shard", block]).withColumn("slot", slot)
-    return numbered.drop(key_name, draw, block, offset)
+    return numbered.drop(key_name, repeat, draw, block, offset)
 
 
 def shard_documents(
