@@ -1,6 +1,7 @@
 """Reading valid JSON documents that exceed the limits of Spark's variant parser on depth and on the length of tokens.
 
-`skimmed` reads fields that are known in advance, with built-in expressions. `reduced` keeps every name, and needs Python.
+`skimmed` reads fields that are known in advance, with built-in expressions. `reduced` keeps every name, and needs
+Python.
 """
 
 import re
@@ -68,7 +69,7 @@ def _without_long_names(text: Column) -> Column:
 
 
 def _with_containers_aside(text: Column, entered: Collection[str]) -> Column:
-    """Leave `[]` for each field that holds a container, but for `entered`, and give the container a name nobody reads."""
+    """Leave `[]` in each field that holds a container, but for `entered`, and move the container to the name ""."""
     spellings = ("".join(rf"(?:{re.escape(each)}|\\u(?i:{ord(each):04x}))" for each in name) for name in entered)
     passed = "|".join([r'[^":]++', *(rf'"{name}"\s*+:' for name in spellings), _STRING, r":(?!\s*+[\[{])"])
     return F.regexp_replace(text, rf"\G((?:{passed})*+):", '$1:[],"":')

@@ -14,7 +14,7 @@ MAX_SALTS = 10_000
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or left semi join with a stored `table` that has few rows per key.
+    """An inner, left, left semi or left anti join with a stored `table` that has few rows per key.
 
     The table is broadcast if its files are small. Otherwise both sides are shuffled, with the rows of each
     frequent key dealt out over several tasks.
