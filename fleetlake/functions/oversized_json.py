@@ -1,9 +1,10 @@
-"""Reading valid JSON documents that exceed the limits of Spark's variant parser on depth and on the length of tokens.
+"""Reading valid JSON that Spark's variant parser refuses: for its depth, the length of a token, or a repeated name.
 
 `skimmed` reads fields that are known in advance, with built-in expressions. `reduced` keeps every name, and needs
 Python.
 """
 
+import json
 import re
 from collections.abc import Collection
 from hashlib import sha256
@@ -32,28 +33,28 @@ _STRICT_WITHOUT_LIMITS = {
 }
 
 
-def may_be_oversized(text: Column) -> Column:
-    """Whether a text has enough characters, brackets or digits in a row to reach one of the limits."""
-    brackets = F.regexp_count(text, F.lit(r"[\[{]"))
-    return (F.octet_length(text) > LONGEST_NAME) | (brackets > SHORTEST_LIMIT // 2) | text.rlike(r"\d{300}")
+def may_be_json(text: Column) -> Column:
+    """Whether a text is strict JSON once it is put inside an array. No value is read, so none is too large."""
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.format_string('{"items":[%s],"seal":%s}', _without_long_names(text), seal)
+    return F.from_json(sealed, "seal string", _STRICT_WITHOUT_LIMITS)["seal"] == seal
 
 
 def skimmed(text: Column, kind: StructType) -> Column:
     """The fields of `kind`, or null if the text isn't exactly one strict JSON object whose containers fit `kind`.
 
     `from_json` skips other fields of any size. Values are read as variants and then cast, so none is coerced. As in
-    `with_json_views`, the text's own hash shows where it ends. Of repeated names, the last counts.
+    `with_json_views`, the text's own hash shows where it ends. Of repeated names all must fit, and the last counts.
     """
     seal = F.xxhash64(text).cast("string")
     entered = [field.name for field in kind if isinstance(field.dataType, ArrayType | StructType)]
     flat = _with_containers_aside(_without_long_names(text), entered)
-    sealed = F.format_string('{"items":[%1$s,{"seal":%2$s}],"seal":%2$s}', flat, seal)
+    sealed = F.format_string('{"items":[%s,{"seal":%s}]}', flat, seal)
     outer = StructType().add("items", ArrayType(_untyped(kind).add("seal", "string"))).add("corrupt", "string")
-    # After a fault inside a field that it reads, the parser carries on out of step. So it first reads none.
-    is_json = F.from_json(sealed, "seal string", _STRICT_WITHOUT_LIMITS)["seal"] == seal
     parsed = F.from_json(sealed, outer, _STRICT_WITHOUT_LIMITS)
     is_whole = parsed["corrupt"].isNull() & (F.get(parsed["items"], 1)["seal"] == seal)
-    return F.when(is_json, F.when(is_whole, F.get(parsed["items"], 0).dropFields("seal").try_cast(kind)))
+    # After a fault inside a field that it reads, the parser carries on out of step. So it first reads none.
+    return F.when(may_be_json(text), F.when(is_whole, F.get(parsed["items"], 0).dropFields("seal").try_cast(kind)))
 
 
 def _untyped(kind: DataType) -> DataType:
@@ -79,26 +80,32 @@ def reduced(text: Column, depth: int, fields: Collection[str]) -> Column:
     """The document with its bulk taken out, or null if the text isn't exactly one strict JSON document.
 
     Containers below `depth` are emptied, and so are long strings unless they are the value of one of `fields`. Long
-    numbers are rounded to doubles. Every value keeps its JSON type. This runs in Python, so pass null for every text
-    that doesn't need it. The helpers are local so that they travel with the task.
+    numbers are rounded to doubles. Every value keeps its JSON type, and of repeated names the last stays. This runs in
+    Python, so pass null for every text that doesn't need it. The helpers are local so that they travel with the task.
     """
-    wanted = {f'"{name}"' for name in fields}
     any_value = {"string", "scalar", "{", "["}
 
     def shortened(token: str, kind: str, name: str) -> str:
         if kind == "name":
             return token if len(token) <= LONGEST_NAME else f'"{sha256(token.encode()).hexdigest()}"'
         if kind == "string":
-            return token if name in wanted else '""'
+            return token if name in fields else '""'
         return repr(float(token)).replace("inf", "1e999")
 
+    def written(value: object) -> str:
+        if isinstance(value, dict):
+            return "{%s}" % ",".join(f"{json.dumps(name)}:{written(each)}" for name, each in value.items())
+        if isinstance(value, list):
+            return "[%s]" % ",".join(map(written, value))
+        return value.decode() if isinstance(value, bytes) else json.dumps(value)
+
     def reduce_document(document: str) -> str | None:
         kept, closers, allowed, name = [], [], any_value, ""
         for match in _TOKEN.finditer(document.rstrip(" \t\r\n")):
             token = match[match.lastgroup]
             kind = token if match.lastgroup == "mark" else match.lastgroup
             if kind == "string" and "name" in allowed:
-                kind, name = "name", token
+                kind, name = "name", json.loads(token)
             if kind not in allowed:
                 return None
             if kind in ("}", "]"):
@@ -114,7 +121,8 @@ def reduced(text: Column, depth: int, fields: Collection[str]) -> Column:
                 allowed = {":"}
             else:
                 allowed = {",", closers[-1]} if closers else set()
-        return None if allowed else "".join(kept)
+        # Numbers pass through as bytes, which keeps their spelling.
+        return None if allowed else written(json.loads("".join(kept), parse_int=str.encode, parse_float=str.encode))
 
     @F.arrow_udf("string")
     def reduce_documents(texts: pa.Array) -> pa.Array:

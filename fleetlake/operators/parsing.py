@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlake.functions.oversized_json import may_be_oversized, skimmed
+from fleetlake.functions.oversized_json import may_be_json, skimmed
 
 
 def with_settled_column(rows: DataFrame, name: str, expression: Column) -> DataFrame:
@@ -29,12 +29,12 @@ def with_json_views(
     Spark's parser stops after the first value and ignores what follows. So the text is parsed inside an
     array, followed by its own hash: the hash is the second element only if the text was one whole value.
 
-    The parser also gives up on very deep or very long values. With `reduce`, the few texts that failed and are large
-    enough for that get a second try in the form that it makes of them.
+    The parser also gives up on very deep or very long values, and on repeated names. With `reduce`, the few texts that
+    failed although they may be JSON get a second try in the form that it makes of them.
     """
     parsed = _parse_sealed(rows, F.col(text), "_json", "_seal")
     if reduce:
-        is_suspect = F.col("_json").isNull() & may_be_oversized(F.col(text))
+        is_suspect = F.col("_json").isNull() & F.col(text).isNotNull() & may_be_json(F.col(text))
         reduced = parsed.withColumn("_reduced", reduce(F.when(is_suspect, F.col(text))))
         parsed = _parse_sealed(reduced, F.col("_reduced"), "_second_json", "_second_seal").withColumns(
             {"_json": F.coalesce("_second_json", "_json"), "_seal": F.coalesce("_second_seal", "_seal")}
@@ -45,9 +45,12 @@ def with_json_views(
 
 
 def with_json_fields(rows: DataFrame, text: str, name: str, fields: str) -> DataFrame:
-    """Add the view `name` of the given `fields`, however deep or long the others are, without leaving the JVM."""
+    """Add the view `name` of the given `fields`, however deep or long the others are, without leaving the JVM.
+
+    Every text that the first parser refuses gets a second try, so its size never decides how it is read.
+    """
     viewed = with_json_views(rows, text, **{name: f"struct<{fields}>"})
-    second_try = F.when(may_be_oversized(F.col(text)), skimmed(F.col(text), StructType.fromDDL(fields)))
+    second_try = F.when(F.col(text).isNotNull(), skimmed(F.col(text), StructType.fromDDL(fields)))
     return viewed.withColumn(name, F.coalesce(name, second_try))
 
 

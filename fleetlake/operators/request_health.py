@@ -15,6 +15,7 @@ from fleetlake.operators.requests import (
     decode,
     flatten,
     is_accepted,
+    is_valid,
     validate,
 )
 from fleetlake.operators.sequences import Sequences, values_at_ranks
@@ -48,6 +49,8 @@ def rejections(validated: DataFrame) -> DataFrame:
         .when(~F.col("has_metrics"), whole("metrics", "missing"))
         .when(F.col("all_fields").isNull(), whole("metrics", INVALID))
         .when(F.col("status") == EMPTY, whole("metrics", EMPTY))
+        # Only a misshapen earlier `metrics` in the same body can spoil sound readings.
+        .when(F.forall("readings", is_valid), whole("metrics", INVALID))
         .otherwise(F.flatten(F.transform("all_fields", _element_faults)))
     )
     # Decoding the few rejected bodies again is cheaper than keeping these details for every request.

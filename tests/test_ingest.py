@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake import schemas, storage
 from fleetlake.jobs import ingest as jobs
 from fleetlake.operators import lake_health, lines, request_health, requests
+from fleetlake.operators.parsing import with_json_fields
 from fleetlake.plans import ingest as queries
 from fleetlake.sources.lake import Lake
 from tests.support import NAN, assert_rows, at, body, data_files, frame, jan, put
@@ -68,6 +69,7 @@ INVALID = [
     *(changed(value=text) for text in (None, "null", "NaN", '"NaN"', '"Infinity"', "1e400", '"1e400"', "[1]", "01")),
     *(changed(value=f'"{text}"') for text in ("", "abc", "18,25", "1.5 C", "1.5d", " 1.5", r"1.5\n", "0x10")),
     body(("a", 0, 1), ("a", 0, "abc")),
+    SOUND.replace("{", '{"metrics":7,', 1),
 ]
 
 
@@ -90,6 +92,24 @@ def test_accepted_readings_are_normalised(spark):
     assert_rows(readings.select("batch_id", lines.encode_line(), "dt"), expected)
 
 
+@pytest.mark.parametrize("in_full", [False, True])
+def test_the_last_of_repeated_names_counts_at_every_size(spark, in_full):
+    lines_of = {
+        changed(value='7,"value":1.5'): stored(),
+        changed(value='{"value":[]},"\\u0076alue":1.50'): stored(),
+        changed(device_id='"b","device_id":"a"', extra='{"x":1,"x":2},"extra":null'): stored(),
+        SOUND.replace("{", '{"metrics":[{}],', 1): stored(),
+        changed(value='1.5,"value":null'): None,
+        changed(device_id='"a","device_id":7'): None,
+        SOUND.replace("]}", '],"metrics":[]}'): None,
+    }
+    paddings = ("0", f'"{"x" * 50_000}"', "[" * 1100 + "]" * 1100)
+    cases = [(text.replace("{", f'{{"pad":{pad},', 1), line) for text, line in lines_of.items() for pad in paddings]
+    validated = requests.validate(posted(spark, [text for text, _ in cases]), in_full=in_full)
+    expected = [(f"b{number}", line) for number, (_, line) in enumerate(cases) if line]
+    assert_rows(requests.accepted_readings(validated).select("batch_id", lines.encode_line()), expected)
+
+
 def test_only_strict_json_objects_are_decoded(spark):
     def is_object(text):
         try:
@@ -103,7 +123,10 @@ def test_only_strict_json_objects_are_decoded(spark):
         cut = dice.randrange(len(original) + 1)
         damaged.append(original[:cut] + dice.choice(["", *"{}[],:\"'\\ \t0.e-/"]) + original[cut + dice.randrange(2) :])
     decoded = requests.decode(posted(spark, damaged))
-    assert_rows(decoded.select("body", "is_object"), [(text, is_object(text)) for text in damaged])
+    expected = [(text, is_object(text)) for text in damaged]
+    assert_rows(decoded.select("body", "is_object"), expected)
+    viewed = with_json_fields(posted(spark, damaged), "body", "view", "zz: variant")
+    assert_rows(viewed.select("body", F.col("view").isNotNull()), expected)
 
 
 def test_exactly_the_rejected_requests_have_faults(spark):

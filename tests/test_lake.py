@@ -33,6 +33,7 @@ GOOD_LINES = {
     PLAIN.replace("00+", "00.1234569+"): ("a", at("2024-01-15 10:00:00.123456"), 1.5),
     '{"value": 7, "ts": "2024-01-15 11:00:00+01:00", "Value": "x", "dt": 1}': (None, TEN, 7.0),
     '{"device_id":null,"ts":null,"value":null}': (None, None, None),
+    '{"value":"x","value":2,"other":{"a":1,"a":2}}': (None, None, 2.0),
     "{}": (None, None, None),
 }
 

@@ -49,11 +49,11 @@ def test_ingest_parses_bodies_once_and_in_the_jvm(spark, small_tables, explain,
 
 
 @pytest.mark.parametrize("query", [ingest.unknown_field_census, ingest.rollup_status_effect])
-def test_bodies_are_parsed_once_and_only_long_failures_leave_the_jvm(spark, small_tables, explain, query):
+def test_bodies_are_parsed_once_and_only_refused_json_leaves_the_jvm(spark, small_tables, explain, query):
     plan = explain(query(spark, small_tables))
     assert (plan.count("parseJson(concat([, body#"), plan.count("parseJson")) == (1, 2)
     (argument,) = re.findall(r"reduce_documents\((.*) THEN", plan)
-    assert re.search(r"CASE WHEN \(isnull\(_json#\d+\) AND \(+octet_length\(body#\d+\) > 40000\)", argument)
+    assert re.search(r"CASE WHEN \(+isnull\(_json#\d+\) AND isnotnull\(body#\d+\)\) AND \(+from_json\(", argument)
 
 
 def test_ingest_does_not_shuffle(spark, small_tables, explain):
