@@ -61,8 +61,8 @@ def run_monitor(spark: SparkSession, args: Namespace) -> None:
 
 def run_columnar_copy(spark: SparkSession, args: Namespace) -> None:
     """Follow a lake as files land, and append their readings to a Parquet table."""
-    objects = options.lake_of(spark, args).object_stream(args.max_files)
-    await_all(ColumnarCopy(spark, args.output, args.prefix).start(objects, _runner(args)))
+    job = ColumnarCopy(spark, args.output, args.prefix)
+    await_all(job.follow(options.lake_of(spark, args), _runner(args), args.max_files))
 
 
 def _add_stream(commands, name: str, run, inbox: str | None) -> ArgumentParser:

@@ -70,18 +70,25 @@ class Lake:
             found = text_files.as_lines(logged.where(in_partitions("dt", wanted)))
         else:
             found = text_files.read_lines(self.spark, [])
-        return self._keyed(self._dated(found)).withColumn("line", _without_return(F.col("line")))
+        return self._keyed_lines(self._dated(found))
 
-    def object_stream(self, max_files: int | None = None) -> DataFrame:
+    def object_stream(self, max_files: int | None = None, *, skip_hidden: bool = False) -> DataFrame:
         """The lines of the objects below the prefix as a stream, each once, including those that land later.
 
-        Spark can't follow a file whose name begins with `_` or `.`, so a lake that has one is refused.
+        Spark can't follow the `hidden_files`, so a lake that has one is refused unless the caller sees to those.
         """
-        if hidden := text_files.hidden_files(self.spark, self._folders(self.days())):
+        if not skip_hidden and (hidden := self.hidden_files()):
             raise SettingError(f"a stream would miss {hidden[0]['uri']}; rename it, or follow a compacted copy")
         reader = follow_files(self.spark, max_files).options(recursiveFileLookup=True, **text_files.TEXT_OPTIONS)
-        found = text_files.as_lines(reader.text(self.path))
-        return self._keyed(found).withColumn("line", _without_return(F.col("line")))
+        return self._keyed_lines(text_files.as_lines(reader.text(self.path)))
+
+    def hidden_files(self) -> list[dict]:
+        """The `text_files.FILES` of all days that Spark passes over, for a name that begins with `_` or `.`."""
+        return text_files.hidden_files(self.spark, self._folders(self.days()))
+
+    def hidden_lines(self, files: DataFrame) -> DataFrame:
+        """The `object_lines` of some of the `hidden_files`."""
+        return self._keyed_lines(self._dated(text_files.read_hidden(files)))
 
     def lines(self, days: Days) -> DataFrame:
         """The non-blank lines of the days, as `(dt, line)`."""
@@ -143,6 +150,9 @@ class Lake:
         key = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
         return rows.withColumn("uri", key).withColumnRenamed("uri", "object_key")
 
+    def _keyed_lines(self, lines: DataFrame) -> DataFrame:
+        return self._keyed(lines).withColumn("line", _without_return(F.col("line")))
+
     def _line_writer(self, lines: DataFrame) -> DataFrameWriter:
         # On reading, a byte order mark at the start of a file and a CR before the LF are dropped. A line that has
         # one of its own keeps it by getting a blank line before it, or CRLF after it.

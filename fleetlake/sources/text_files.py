@@ -46,7 +46,7 @@ def read_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         return storage.empty_frame(spark, LINES)
     lines = as_lines(spark.read.text(list(folders), recursiveFileLookup=True, **TEXT_OPTIONS))
     hidden = hidden_files(spark, folders)
-    return lines.union(_read_hidden(storage.local_frame(spark, hidden, FILES))) if hidden else lines
+    return lines.union(read_hidden(storage.local_frame(spark, hidden, FILES))) if hidden else lines
 
 
 def as_lines(text_scan: DataFrame) -> DataFrame:
@@ -83,7 +83,9 @@ def _with_file_facts(scan: DataFrame, *others: str) -> DataFrame:
     return scan.selectExpr(*(f"_metadata.{fact}" for fact in facts), *others)
 
 
-def _read_hidden(files: DataFrame) -> DataFrame:
+def read_hidden(files: DataFrame) -> DataFrame:
+    """The `LINES` of some `FILES` of any names. Each is one split, which its task reads a batch at a time."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, uri in enumerate(batch["uri"].to_pylist()):

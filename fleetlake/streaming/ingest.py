@@ -12,10 +12,11 @@ from fleetlake.jobs.ingest import store_requests
 from fleetlake.operators import lines as line_format
 from fleetlake.operators import requests as request_ops
 from fleetlake.operators.lines import READING_FIELDS
+from fleetlake.sources import text_files
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.partitioned import KeyedTable, day_slot
 from fleetlake.sources.publishing import Publisher
-from fleetlake.storage import cached, read_parquet
+from fleetlake.storage import cached, local_frame, read_parquet
 from fleetlake.streaming.runner import Runner
 
 
@@ -82,16 +83,53 @@ class ColumnarCopy:
     def start(self, objects: DataFrame, runner: Runner) -> list[StreamingQuery]:
         """Start consuming stored objects, whole or as `Lake.object_stream` gives them. Strays are ignored."""
         lines = line_format.object_lines(objects) if "content" in objects.columns else objects
-        publish = partial(self._publish, Publisher(self.spark, f"{self.path}/readings", latest_only=True))
+        publish = partial(self._publish, self._publisher(latest_only=True))
         return [runner.each_batch("copy", line_format.lake_files(lines, self.prefix), publish)]
 
-    def _publish(self, publisher: Publisher, lines: DataFrame, batch: str) -> None:
+    def follow(self, lake: Lake, runner: Runner, max_files: int | None = None) -> list[StreamingQuery]:
+        """Start copying every file of `lake` once, whatever its name.
+
+        The hidden files, which no stream of Spark's sees, are looked for at the start and after each micro-batch.
+        """
+        publisher = self._publisher(latest_only=True)
+
+        def publish(lines: DataFrame, batch: str) -> None:
+            self._publish(publisher, lines, batch)
+            self._copy_hidden(lake)
+
+        self._copy_hidden(lake)
+        visible = line_format.lake_files(lake.object_stream(max_files, skip_hidden=True), lake.prefix)
+        return [runner.each_batch("copy", visible, publish)]
+
+    def _copy_hidden(self, lake: Lake) -> None:
+        """Copy the hidden files that a table of those already copied doesn't list.
+
+        That table is added to last, and a copy is named by its length. So after a crash the same name comes up again,
+        which finishes that copy before any newer files are taken.
+        """
+        if not (hidden := lake.hidden_files()):
+            return
+        found = local_frame(self.spark, hidden, text_files.FILES)
+        while True:
+            copied = read_parquet(self.spark, f"{self.path}/hidden_files", "uri string")
+            new = found.join(copied, "uri", "left_anti")
+            if new.isEmpty():
+                return
+            self._publish(self._publisher(latest_only=False), lake.hidden_lines(new), f"hidden-{copied.count()}", new)
+
+    def _publisher(self, *, latest_only: bool) -> Publisher:
+        return Publisher(self.spark, f"{self.path}/readings", latest_only=latest_only)
+
+    def _publish(self, publisher: Publisher, lines: DataFrame, batch: str, hidden: DataFrame | None = None) -> None:
         bad_line = F.when(F.col("is_bad"), F.col("line"))
         with cached(line_format.judge_lines(lines).withColumn("line", bad_line)) as judged:
             writers = {
                 f"{self.path}/readings": line_format.good_readings(judged).write.partitionBy("dt").parquet,
                 f"{self.path}/quarantine": line_format.numbered_bad_lines(judged).write.parquet,
             }
+            if hidden is not None:
+                # One file, so that one move records them all.
+                writers[f"{self.path}/hidden_files"] = hidden.select("uri").coalesce(1).write.parquet
             publisher.publish(batch, writers)
 
     def read(self) -> DataFrame:

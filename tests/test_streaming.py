@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetlake import schemas
+from fleetlake import schemas, storage
 from fleetlake.errors import SettingError
 from fleetlake.plans import daily, streams
 from fleetlake.settings import SPARE_FILES
@@ -161,6 +161,38 @@ def test_the_columnar_copy_takes_each_landing_file_once(spark, output, tmp_path)
     assert_rows(job.quarantine(), [("raw/dt=2024-01-16/file.jsonl", 2, jan(16), "[]")])
 
 
+def test_the_columnar_copy_takes_hidden_files_that_land_while_it_runs(spark, output, tmp_path):
+    lake, job = Lake(spark, str(tmp_path / "lake")), ColumnarCopy(spark, output)
+    put(Path(lake.path, "dt=2024-01-16/_early.jsonl"), '{"device_id":"a"}\r\n\n[]\n')
+    (query,) = job.follow(lake, Runner(str(tmp_path / "checkpoint"), interval="100 milliseconds"))
+    try:
+        put(Path(lake.path, "dt=2024-01-02/.late.jsonl"), '{"device_id":"b"}')
+        lake.append(frame(spark, schemas.RAW, [("c", None, None, jan(3))]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read().select("device_id", "dt"), [("a", jan(16)), ("b", jan(2)), ("c", jan(3))])
+    assert_rows(job.quarantine(), [("raw/dt=2024-01-16/_early.jsonl", 3, jan(16), "[]")])
+
+
+def test_a_crash_while_copying_hidden_files_doubles_and_loses_none(spark, output, tmp_path, monkeypatch):
+    lake, job, move = Lake(spark, str(tmp_path / "lake")), ColumnarCopy(spark, output), storage.move_contents
+    runner = Runner(str(tmp_path / "checkpoint"))
+
+    def crash_before_the_record(session, source, target):
+        if target.endswith("hidden_files"):
+            raise InterruptedError
+        move(session, source, target)
+
+    put(Path(lake.path, "dt=2024-01-16/_first.jsonl"), '{"device_id":"a"}')
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "move_contents", crash_before_the_record)
+        job.follow(lake, runner)
+    put(Path(lake.path, "dt=2024-01-16/_second.jsonl"), '{"device_id":"b"}')
+    await_all(job.follow(lake, runner))
+    assert_rows(job.read().select("device_id"), [("a",), ("b",)])
+
+
 def test_the_live_summary_replaces_stale_figures_and_sets_nameless_rows_aside(spark, deliver, output, tmp_path):
     job = LiveSummary(SummaryTable(spark, output), str(tmp_path / "quarantine"))
     job.summary.replace(frame(spark, schemas.SUMMARY, [(device, jan(1), 9, 9.0, 9.0, 9.0, EPOCH) for device in "az"]))
