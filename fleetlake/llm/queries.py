@@ -120,16 +120,24 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_groups(read_table(spark, folder, "embeddings"), threshold=0.98, within="label")
 
 
+def _stored_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return quality_rules.write_ledger(read_table(spark, folder, "documents"), storage.scratch_path(spark, "ledger"))
+
+
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Store every document's measures and failure bits, and return them with the standard policy's verdict."""
-    ledger = quality_rules.write_ledger(read_table(spark, folder, "documents"), storage.scratch_path(spark, "ledger"))
-    return quality_rules.apply_policy(ledger).select(
+    return quality_rules.apply_policy(_stored_ledger(spark, folder)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~quality_rules.BASE.keeps()).alias("base_failed"),
         *("kept", "failed_bits", "policy_version", "reasons"),
     )
 
 
+def quality_rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each quality rule, the documents and words whose fate under the standard policy it alone would decide."""
+    return quality_rules.ablations(_stored_ledger(spark, folder), quality_rules.STANDARD)
+
+
 def train_ranker(spark: SparkSession, folder: str) -> quality_ranker.Ranker:
     """The quality ranker learned from the labelled documents in `folder`, but for the fifth that is held out."""
     labels = read_table(spark, folder, "labels").where(_fold(5) != 0)
