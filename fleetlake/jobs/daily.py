@@ -108,11 +108,11 @@ class DailyJob:
 
     def _merge(self, days: Sequence[date]) -> dict[date, dict]:
         # The input is read once: the days are judged on the same stored tallies that are then merged.
-        tallies = storage.materialize(run_reports.tally(self.source.scan(days)), "tallies")
-        outcomes = {row.dt: row.asDict() for row in run_reports.day_outcomes(tallies).collect()}
-        changed = [day for day, outcome in outcomes.items() if outcome["affected_rows"]]
-        rollup = run_reports.rollup_rows(tallies).where(in_partitions("dt", changed))
-        self.summary.upsert_within(merge.stamp(rollup, self.now), changed)
+        with storage.materialized(run_reports.tally(self.source.scan(days)), "tallies") as tallies:
+            outcomes = {row.dt: row.asDict() for row in run_reports.day_outcomes(tallies).collect()}
+            changed = [day for day, outcome in outcomes.items() if outcome["affected_rows"]]
+            rollup = run_reports.rollup_rows(tallies).where(in_partitions("dt", changed))
+            self.summary.upsert_within(merge.stamp(rollup, self.now), changed)
         return outcomes
 
     def _store(self, reports: list[DayReport]) -> list[DayReport]:

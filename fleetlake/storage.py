@@ -180,6 +180,16 @@ def discard(stored: DataFrame) -> None:
     _scratch_tables.pop(stored).remove()
 
 
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A scratch table that lasts for one block, so that a job which runs for ever doesn't fill the shared folder."""
+    stored = materialize(rows, label)
+    try:
+        yield stored
+    finally:
+        discard(stored)
+
+
 def pinned(rows: DataFrame) -> DataFrame:
     """Compute a result of bounded size once, so that every plan that broadcasts it sees the same rows."""
     return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)

@@ -13,7 +13,7 @@ from fleetlake.operators.lookups import look_up
 from fleetlake.operators.reading_health import out_of_range
 from fleetlake.sources.partitioned import DAY_SLOTS, DeviceLog, KeyedTable, day_slot
 from fleetlake.sources.publishing import Publisher
-from fleetlake.storage import materialize, read_parquet
+from fleetlake.storage import materialize, materialized, read_parquet
 from fleetlake.streaming.runner import Runner
 
 
@@ -72,12 +72,12 @@ class WarningEscalations:
 
     def _publish(self, escalations: DeviceLog, events: DataFrame, batch: str) -> None:
         """Store the events, and add the matches in which one of them takes part."""
-        new = materialize(events.withColumn("slot", day_slot("ts")), "events")
-        touched = self._events.insert_new(new, "ts")
-        slots = {(int(slot) + step) % DAY_SLOTS for slot in touched for step in (-1, 0, 1)}
-        nearby = look_up(self._events.read(slots), new.select("device_id").distinct(), ["device_id"], "left_semi")
-        matches = record_ops.escalations(nearby).withColumn("record_id", F.explode(F.array("warn_id", "error_id")))
-        escalations.add(matches.join(new, "record_id", "left_semi"), batch)
+        with materialized(events.withColumn("slot", day_slot("ts")), "events") as new:
+            touched = self._events.insert_new(new, "ts")
+            slots = {(int(slot) + step) % DAY_SLOTS for slot in touched for step in (-1, 0, 1)}
+            nearby = look_up(self._events.read(slots), new.select("device_id").distinct(), ["device_id"], "left_semi")
+            matches = record_ops.escalations(nearby).withColumn("record_id", F.explode(F.array("warn_id", "error_id")))
+            escalations.add(matches.join(new, "record_id", "left_semi"), batch)
 
     def read(self) -> DataFrame:
         """The escalations as they stand."""

@@ -262,6 +262,7 @@ def test_a_late_error_becomes_the_match_of_a_warning(spark, deliver, output):
     assert_rows(job.read(), [(2, "a", warned, 1, at("2024-01-02 23:00"))])
     deliver(job, schemas.CLIENT_RECORDS, record(3, "2024-01-02 01:00:00", "error"), crash_first=True)
     assert_rows(job.read(), [(2, "a", warned, 3, at("2024-01-02 01:00"))])
+    assert not [name for name in storage.child_names(spark, storage.shared_folder(spark)) if name.startswith("events-")]
 
 
 def test_escalations_are_found_across_the_end_of_the_ring_of_days(spark, deliver, output):
