@@ -4,6 +4,9 @@ from pyspark.sql import SparkSession
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Noting the Python line behind each expression more than doubles the calls to the JVM that build a plan.
+AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # Streams keep state without a watermark, so it is held off the heap.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,7 +18,7 @@ DEFAULTS = {
 
 def build_session(app_name: str) -> SparkSession:
     """Start a session. Settings given to `spark-submit` win over `DEFAULTS`."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=AT_START).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in DEFAULTS.items():
         if not submitted.contains(key):
