@@ -20,9 +20,6 @@ from fleetlake.llm import mixing, quality_ranker, quality_rules, queries, simhas
 from fleetlake.llm.stages import run_stages, stage_sizes
 from fleetlake.session import build_session
 
-# The share of the clean tokens to train on. It leaves room to reach the target weights without repeating a document.
-TOKEN_BUDGET = 2 / 3
-
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the standard policy rejects, among them those with a null or empty text."""
@@ -44,9 +41,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample `docs` so that each language has its share of the tokens. Unlabelled ones are judged by their text."""
+    """Sample `docs` so that each language has its share of the tokens. Unlabelled ones are judged by their text.
+
+    No document is repeated, so the language that is scarcest for its weight sets the size. Only the surplus is dropped.
+    """
     model = mixing.train_domain_model(docs, label="lang")
-    return mixing.mix(docs, model, queries.TARGET_WEIGHTS, budget=TOKEN_BUDGET, max_rate=1.0)
+    return mixing.mix(docs, model, queries.TARGET_WEIGHTS, budget=None, max_rate=1.0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

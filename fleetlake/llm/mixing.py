@@ -100,7 +100,7 @@ def fit_mixture(
     domains: tuple[str, ...],
     targets: Mapping[str, float],
     *,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     max_steps: int = 100,
@@ -112,10 +112,13 @@ def fit_mixture(
     aggregation over the stored `n_tokens` and `posterior`. The descent ends when no domain's total moves by more than
     `tolerance` times the budget; targets out of reach are approached as far as the limits allow, with a warning.
 
+    A `budget` of None is the largest that every domain can supply: `max_rate` times the least ratio of a domain's
+    share of the tokens to its share of the targets. One very scarce domain therefore makes the whole mixture small.
+
     A domain without a target has weight 0. Targets for unknown domains are left out and the others scaled up. If no
     target remains, or there are no tokens, there is nothing to mix and every rate is 1, or `max_rate` if that is less.
     """
-    if not all(0 <= number < math.inf for number in (*targets.values(), budget, max_rate)):
+    if not all(0 <= number < math.inf for number in (*targets.values(), budget or 0, max_rate)):
         raise SettingError("target weights, the budget and the highest rate must be finite and not negative")
     table = materialize(members.select("n_tokens", "posterior").dropna(), "membership")
     nothing = np.zeros(len(domains))
@@ -125,6 +128,9 @@ def fit_mixture(
         rate = min(1.0, max_rate)
         return Mixture(domains, available, rate * available, rate * available, rate, max_rate)
 
+    if budget is None:
+        targeted = weights > 0
+        budget = max_rate * (available[targeted] / weights[targeted]).min() * weights.sum() / available.sum()
     total, rate = budget * available.sum(), float(min(budget, max_rate))
     mixture = Mixture(domains, available, total * weights / weights.sum(), rate * available, rate, max_rate)
     for _ in range(max_steps):
@@ -156,7 +162,7 @@ def mix(
     model: DomainModel,
     targets: Mapping[str, float],
     *,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     id_column: str = "doc_id",
     text: str = "text",

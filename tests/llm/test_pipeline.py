@@ -36,10 +36,25 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert kept["quality_classifier"] == Counter(row[0] for row in clean + copies)
     assert kept["simhash_near_dedup"] == Counter(row[0] for row in clean)
     assert kept["mixing"] < kept["simhash_near_dedup"]
-    assert kept["mixing"].total() == pytest.approx(corpus_pipeline.TOKEN_BUDGET * len(clean), rel=0.12)
+    # German is the scarcest for its weight, which is 0.18 of the 0.82 that these three languages have.
+    words = Counter(lang for _, text, lang in clean for _ in text.split())
+    assert kept["mixing"].total() == pytest.approx(words["de"] / words.total() / (0.18 / 0.82) * len(clean), rel=0.12)
     assert set(kept["packing"]) == set(kept["mixing"])
 
 
+@pytest.mark.parametrize("english", [250, 400, 1000])
+def test_mixing_drops_only_what_the_weights_require(spark, english):
+    balanced = Counter(en=250, de=90, fr=90, es=70)
+    langs = list((balanced | Counter(en=english)).elements())
+    # The French is made up for the test, like the other languages.
+    texts = ("eau oui çà été " * 20 if lang == "fr" else prose(number, 80, lang) for number, lang in enumerate(langs))
+    docs = documents(spark, list(zip(range(len(langs)), texts, langs)), LABELLED_DOCS)
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, "").collect()
+    kept = Counter(row.lang for row in mixed)
+    assert len(mixed) == len(set(mixed))
+    assert kept == {**balanced, "en": pytest.approx(250, rel=0.12 if english > 250 else 0)}
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, export(spark, tmp_path, documents(spark, [], LABELLED_DOCS), []))
     assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
