@@ -3,56 +3,83 @@
 A window partitioned by device sends all of a device's rows to a single task, and one device can send a third
 of all readings. `Sequences` cuts a long sequence into consecutive slices, runs the window on each slice in
 parallel, and then repairs the few rows or totals that depend on a neighbouring slice. The cuts affect only
-how the work is spread, never the result.
+how the work is spread, never the result. More rows make more tasks, not larger ones.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetlake.functions.values import uniform_hash
 from fleetlake.operators.parsing import with_settled_column
-from fleetlake.settings import SLICE_ROWS
+from fleetlake.settings import SLICE_ROWS, TASK_ROWS
 from fleetlake.storage import pinned
 
-# There are never more cuts than this; beyond it slices grow instead. The cuts and the per-slice carries are
-# the only things broadcast here, so neither grows with the data.
+# There are never more cuts than this; beyond it slices grow instead. The cuts, the crowds and the per-slice carries
+# are the only things broadcast here, so none of them grows with the data.
 MAX_CUTS = 250_000
 
 _MIN_CUTS = 4
 _SLICE = "_slice"
 
 
-def _choose_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per long sequence, the sorted positions at which its slices start.
+@dataclass(frozen=True)
+class _Layout:
+    """How some rows are to be spread over tasks.
 
-    A row starts a slice if its hash is small. That takes one scan and no counting, and follows any distribution
-    of times or values. A key that draws only a few cuts is short, and is left whole.
+    `cuts` has, per long sequence, the sorted positions at which its slices start. `crowds` has the hashes of the
+    positions whose copies alone would fill a slice, if there are any.
     """
-    return (
-        rows.select(*key, F.struct(*order).alias("_cut"), uniform_hash(*key, *order).alias("_lot"))
-        .where(F.col("_lot") < _MIN_CUTS / SLICE_ROWS.get(rows.sparkSession))
-        .distinct()
+
+    cuts: DataFrame
+    most_cuts: int
+    crowds: DataFrame | None
+    tasks: int
+
+
+def _choose_layout(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Layout:
+    """Draw rows by lot, once, and let each start a slice.
+
+    That takes one scan and follows any distribution of times or values. A key that draws only a few cuts is short,
+    and is left whole. A position that is drawn again and again is a crowd.
+    """
+    spark = rows.sparkSession
+    chance = min(_MIN_CUTS / SLICE_ROWS.get(spark), 1.0)
+    drawn = pinned(
+        rows.select(*key, *order, F.rand(seed=0).alias("_lot"))
+        .where(F.col("_lot") < chance)
+        .groupBy(*key, F.struct(*order).alias("_cut"), F.xxhash64(*key, *order).alias("_hash"))
+        .agg(F.min("_lot").alias("_lot"), F.count("*").alias("_draws"))
         .orderBy("_lot")
         .limit(MAX_CUTS)
-        .groupBy(*key)
+    )
+    cuts = pinned(
+        drawn.groupBy(*key)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         .where(F.array_size("_cuts") >= _MIN_CUTS)
     )
+    lots = [lot for (lot,) in drawn.select("_lot").collect()]
+    size = len(lots) / (max(lots) if len(lots) == MAX_CUTS else chance)
+    crowds = drawn.where(F.col("_draws") >= _MIN_CUTS).select("_hash")
+    return _Layout(
+        cuts=cuts,
+        most_cuts=max((count for (count,) in cuts.select(F.array_size("_cuts")).collect()), default=0),
+        crowds=None if crowds.isEmpty() else crowds,
+        tasks=math.ceil(size / TASK_ROWS.get(spark)),
+    )
 
 
-def _with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], layout: _Layout) -> DataFrame:
     """Number each row's slice from 0 in sequence order. The number is null for a key that isn't cut."""
-    cuts = pinned(_choose_cuts(rows, key, order))
-    most_cuts = max((size for (size,) in cuts.select(F.array_size("_cuts")).collect()), default=0)
-    if not most_cuts:
+    if not layout.most_cuts:
         return rows.withColumn(_SLICE, F.lit(None).cast("int"))
 
-    sliced = rows.join(F.broadcast(cuts), list(key), "left")
+    sliced = rows.join(F.broadcast(layout.cuts), list(key), "left")
     sliced = sliced.withColumns({"_position": F.struct(*order), _SLICE: F.lit(0)})
     # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
-    for bit in reversed(range(most_cuts.bit_length())):
+    for bit in reversed(range(layout.most_cuts.bit_length())):
         further = F.col(_SLICE) + 2**bit
         is_reached = F.try_element_at("_cuts", further) <= F.col("_position")
         sliced = sliced.withColumn(_SLICE, F.when(is_reached, further).otherwise(F.col(_SLICE)))
@@ -77,21 +104,21 @@ class Sequences:
     """Rows grouped by `key` and ordered by `order`, none of which may be null.
 
     Rows that agree in all of these must be merged into one by giving `merge`, the aggregates that make up the
-    other columns besides their number, `copies`. Merging begins before the shuffle, so even countless copies of
-    one row do no harm.
+    other columns besides their number, `copies`. A row with countless copies is merged before the shuffle, so it does
+    no harm. All others are merged after it, where a task has only its share of them to remember.
     """
 
     def __init__(
         self, rows: DataFrame, key: Sequence[str], order: Sequence[str], merge: Sequence[Column] | None = None
     ) -> None:
-        # Slicing comes first so that the repairs, which need only the keys that are cut, merge only those again.
-        self._sliced = _with_slices(rows, key, order)
-        if merge is not None:
-            self._sliced = self._sliced.groupBy(*key, _SLICE, *order).agg(F.count("*").alias("copies"), *merge)
-        self._columns = [name for name in self._sliced.columns if name != _SLICE]
         self._key = list(key)
         self._order = list(order)
         self._slice_key = [*key, _SLICE]
+        self._layout = _choose_layout(rows, key, order)
+        # Slicing comes first so that the repairs, which need only the keys that are cut, merge only those again.
+        sliced = _with_slices(rows, key, order, self._layout)
+        self._sliced = self._spread(sliced) if merge is None else self._spread_merged(sliced, merge)
+        self._columns = [name for name in self._sliced.columns if name != _SLICE]
         self._whole_slice = Window.partitionBy(*self._slice_key)
         self._within_slice = self._whole_slice.orderBy(*order)
         self._across_slices = Window.partitionBy(*key).orderBy(_SLICE)
@@ -176,6 +203,26 @@ class Sequences:
             .where(F.col("length") >= min_length)
         )
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Deal the slices out to tasks of about `TASK_ROWS` rows. Fewer rows than that are left to Spark.
+
+        Spark sizes tasks by compressed bytes, and readings take many times that room once they are sorted and grouped.
+        """
+        columns = self._slice_key if self._layout.most_cuts else self._key
+        if self._layout.tasks <= 1:
+            return rows.repartition(*columns)
+        return rows.repartition(max(self._layout.tasks, rows.sparkSession.sparkContext.defaultParallelism), *columns)
+
+    def _spread_merged(self, rows: DataFrame, merge: Sequence[Column]) -> DataFrame:
+        def merged(part: DataFrame) -> DataFrame:
+            return part.groupBy(*self._slice_key, *self._order).agg(F.count("*").alias("copies"), *merge)
+
+        if self._layout.crowds is None:
+            return merged(self._spread(rows))
+        crowds, is_member = F.broadcast(self._layout.crowds), F.xxhash64(*self._key, *self._order) == F.col("_hash")
+        crowded, others = (rows.join(crowds, is_member, how) for how in ("left_semi", "left_anti"))
+        return self._spread(merged(crowded).unionByName(merged(self._spread(others))))
+
     def _pieces_of_runs(self, label: str, lowest: Sequence[str]) -> DataFrame:
         """The runs within each slice, numbered from 1 in `_piece`."""
         moment = self._order[0]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetlake.settings import BROADCAST_BYTES, SLICE_ROWS, SPARE_FILES
+from fleetlake.settings import BROADCAST_BYTES, SLICE_ROWS, SPARE_FILES, TASK_ROWS
 from tests import awkward
 
 
@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Low limits, so that small tables take the paths that are meant for large ones.
         .config(SLICE_ROWS.key, "40")
+        .config(TASK_ROWS.key, "20000")
         .config(BROADCAST_BYTES.key, "1200")
         .config(SPARE_FILES.key, "3")
         .getOrCreate()

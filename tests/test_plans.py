@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.operators import run_reports
+from fleetlake.operators.sequences import Sequences
 from fleetlake.plans import daily, fleet, ingest, lake, readings, replay
+from fleetlake.settings import SLICE_ROWS
 from fleetlake.sources.tables import Tables
 
 
@@ -87,3 +90,18 @@ def test_ordered_work_is_shuffled_by_slice(spark, small_tables, explain, query):
     plan = explain(query(spark, small_tables))
     assert re.search(r"hashpartitioning\(device_id#\d+, (dt#\d+, )?_slice#\d+, 8\)", plan)
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
+
+
+def test_stuck_runs_remember_no_readings_until_they_are_dealt_out(spark, small_tables, explain, setting):
+    setting(SLICE_ROWS.key, 10**9)
+    plan = explain(readings.stuck_sensor_runs(spark, small_tables), "simple")
+    after_shuffle, before_shuffle = plan.rsplit("Exchange", 1)
+    assert "Window" in after_shuffle
+    assert not re.search("Aggregate|Sort", before_shuffle)
+
+
+def test_only_countless_copies_of_a_row_are_merged_before_any_shuffle(spark, explain):
+    rows = spark.range(5_000).select((F.col("id") % 2).alias("key"), F.least("id", F.lit(100)).alias("time"))
+    plan = explain(Sequences(rows, ["key"], ["time"], merge=[]).with_neighbours(lambda window: {}), "simple")
+    merged_unshuffled = re.findall(r"partial_count.*\n(?:(?!.*Exchange).*\n)*?.*(LeftSemi|LeftAnti)", plan)
+    assert set(merged_unshuffled) == {"LeftSemi"}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import sequences
 from fleetlake.operators.sequences import Sequences, latest_before, values_at_ranks
-from fleetlake.settings import SLICE_ROWS
+from fleetlake.settings import SLICE_ROWS, TASK_ROWS
 from tests.support import assert_rows, frame
 
 DICE = random.Random(5)
@@ -96,3 +96,37 @@ def test_the_number_of_cuts_is_bounded(spark, setting, monkeypatch):
     monkeypatch.setattr(sequences, "MAX_CUTS", 7)
     sizes = slice_sizes(spark.range(5_000).withColumn("key", F.lit("hot")))
     assert (len(sizes), sum(sizes)) == (8, 5_000)
+
+
+@pytest.mark.parametrize(
+    ("size", "keys", "max_cuts"), [(20_000, 1, 10**5), (80_000, 1, 10**5), (80_000, 40_000, 10**5), (80_000, 800, 200)]
+)
+def test_more_rows_make_more_tasks_not_larger_ones(spark, setting, monkeypatch, size, keys, max_cuts):
+    setting(SLICE_ROWS.key, 200)
+    setting(TASK_ROWS.key, 2_000)
+    monkeypatch.setattr(sequences, "MAX_CUTS", max_cuts)
+    rows = spark.range(size).withColumn("key", F.col("id") % keys)
+    counted = Sequences(rows, ["key"], ["id"], merge=[]).with_running_sum(F.col("copies"), "so_far", "total")
+    sizes = [row["count"] for row in counted.where("so_far > 0").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == size
+    assert max(sizes) < 5_000
+
+
+@pytest.mark.parametrize("slice_rows", [1, 200, 10**9])
+def test_countless_copies_are_merged_like_a_few(spark, setting, slice_rows):
+    setting(SLICE_ROWS.key, slice_rows)
+    groups = {("a", 1): [1.0, 2.0], ("a", 2): [1.0, 1.0, 4.0] * 1_000, ("a", 3): [5.0], ("b", 2): [7.0] * 3}
+    triples = [(*position, value) for position, values in groups.items() for value in values]
+    rows = frame(spark, "key string, time long, value double", triples)
+    merged = Sequences(rows, ["key"], ["time"], merge=[F.avg("value").alias("value")])
+    assert_rows(
+        merged.with_running_sum(F.col("copies"), "so_far", "total").drop("total"),
+        [("a", 1, 2, 1.5, 2), ("a", 2, 3_000, 2.0, 3_002), ("a", 3, 1, 5.0, 3_003), ("b", 2, 3, 7.0, 3)],
+    )
+
+
+@pytest.mark.parametrize("copies", [1, 500])
+def test_the_two_zeros_are_one_position(spark, copies):
+    rows = frame(spark, "key string, value double", [("a", 0.0)] * copies + [("a", -0.0), ("a", 1.0)])
+    summed = Sequences(rows, ["key"], ["value"], merge=[]).with_running_sum(F.col("copies"), "so_far", "total")
+    assert_rows(summed.select("value", "copies"), [(0.0, copies + 1), (1.0, 1)])
