@@ -162,7 +162,7 @@ class Lake:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self.require_no_commit_log()
-        return rows.write.partitionBy("dt")
+        return storage.unsorted_writer(rows).partitionBy("dt")
 
 
 @dataclass(frozen=True)

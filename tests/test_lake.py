@@ -1,10 +1,12 @@
 """Reading and tidying lakes of real files. The corrupt lines are made up for the tests."""
 
 import os
+import time
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from fleetlake import schemas
 from fleetlake.days import PLACEHOLDER_DAY, day_range
@@ -268,3 +270,33 @@ def test_every_line_goes_to_the_copy_or_the_quarantine(lake, copy, store, tmp_pa
 def test_schema_inference(spark, lines, expected):
     rows = frame(spark, "dt date, line string", [(date(2024, 1, 15), line) for line in lines])
     assert dict(lake_health.infer_schema(rows).collect()) == expected | {"dt": "date"}
+
+
+@pytest.mark.parametrize("append", [Lake.append, Lake.append_lines])
+def test_a_task_writes_its_rows_as_they_come_instead_of_holding_them(spark, tmp_path, append):
+    def end_once_both_days_are_on_disk(batches):
+        yield from batches
+        deadline = time.monotonic() + 15
+        while sum(path.stat().st_size > 0 for path in tmp_path.rglob("part-*")) < 2:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the task is holding its rows")
+            time.sleep(0.05)
+
+    reading = {"device_id": F.lit("a"), "ts": F.lit(TEN), "value": F.lit(1.5), "line": F.lit(PLAIN)}
+    day = F.when(F.col("id") % 2 == 0, jan(15)).otherwise(jan(16))
+    rows = spark.range(50_000, numPartitions=1).withColumns({**reading, "dt": day})
+    lake = Lake(spark, str(tmp_path))
+
+    append(lake, rows.mapInArrow(end_once_both_days_are_on_disk, rows.schema))
+
+    assert len(data_files(lake.path)) == 2
+    stored = lake.read(lake.days())
+    assert_rows(stored.groupBy(stored.columns).count(), [("a", TEN, 1.5, jan(n), 25_000) for n in (15, 16)])
+
+
+def test_a_task_with_more_days_than_open_files_stores_them_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetlake.storage.OPEN_FILES", 3)
+    rows = [("a", TEN, float(number), jan(1 + number % 10)) for number in range(50)]
+    lake = Lake(spark, str(tmp_path))
+    lake.append(frame(spark, schemas.RAW, rows).coalesce(1))
+    assert_rows(lake.read(lake.days()), rows)

@@ -29,3 +29,10 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_unsorted_writer_leaves_the_session_alone(spark, tmp_path):
+    writer = storage.unsorted_writer(spark.range(5))
+    assert spark.conf.get(storage.OPEN_FILES_SETTING, None) is None
+    writer.parquet(str(tmp_path / "numbers"))
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 5
