@@ -36,3 +36,15 @@ def test_an_unsorted_writer_leaves_the_session_alone(spark, tmp_path):
     assert spark.conf.get(storage.OPEN_FILES_SETTING, None) is None
     writer.parquet(str(tmp_path / "numbers"))
     assert spark.read.parquet(str(tmp_path / "numbers")).count() == 5
+
+
+def test_an_unsorted_writer_copies_every_setting_but_those_of_the_whole_application(spark, tmp_path):
+    # A micro-batch's session has the JVM options as they were given, and a new session has them with Spark's additions.
+    session, guard = spark.newSession(), "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+    session.conf.set(guard, "false")
+    session.conf.set("spark.executor.extraJavaOptions", "-Xss4m")
+    session.conf.unset(guard)
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    storage.unsorted_writer(session.range(5, numPartitions=1)).json(str(tmp_path / "numbers"))
+    assert [path.suffix for path in (tmp_path / "numbers").glob("[!.]*")] == [".json"] * 5
