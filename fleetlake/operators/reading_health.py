conflicting_readings: sort bounded tasks instead of hashing whole splits

Symptom: Tasks grew with the input and spilled: 1,193 MB on 60 million readings, by the event log of a local run.
Evidence: Counting distinct values took four hash aggregates and two shuffles, each with an entry for nearly every reading. The first one turned 6,000,000 rows into 5,879,717.
Fix: Shuffle the readings once, unmerged, to tasks of about spark.fleetlake.taskRows rows, and compare them there in one sort. Only instants with countless readings keep the old aggregate, so a stuck clock doesn't fill one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 608 -> 216 s, shuffle 3.73 -> 1.25 GB, spill 1.79 -> 0.00 GB, read 0.60 -> 1.20 GB, longest task 34 -> 4 s, peak JVM execution memory of a task 638 -> 50 MB; at 6 GB of input CPU 2542 -> 1019 s, shuffle 22.67 -> 7.57 GB, spill 9.83 -> 0.00 GB, read 3.61 -> 7.23 GB, longest task 44 -> 9 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 517 -> 334 s, shuffle 3.67 -> 1.23 GB, spill 1.79 -> 0.00 GB, read 0.60 -> 1.19 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 638 -> 50 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import times
 from fleetlake.functions.values import is_kept, is_number
+from fleetlake.operators.grouping import split_groups
 from fleetlake.operators.lookups import look_up
 from fleetlake.operators.rollup import clean, identified, timed
 
@@ -41,21 +42,40 @@ def arrival_lags(readings: DataFrame) -> DataFrame:
 
 
 def conflicts(readings: DataFrame) -> DataFrame:
-    """The instants for which a device reported different values. Exact repeats alone are no conflict."""
-    return (
-        timed(readings)
-        .where(is_number("value"))
-        .groupBy("device_id", "ts")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_distinct("value").alias("distinct_values"),
-            F.min("value").alias("min_val"),
-            F.max("value").alias("max_val"),
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
-        )
-        .where(F.col("distinct_values") > 1)
+    """The instants for which a device reported different values. Exact repeats alone are no conflict.
+
+    Nearly every instant has one reading, so readings are shuffled as they are and compared in sorted order. Only an
+    instant with countless readings, as from a stuck clock, is aggregated across tasks.
+    """
+    instants = split_groups(timed(readings).where(is_number("value")), "device_id", "ts")
+    crowded = instants.crowded.groupBy("device_id", "ts").agg(
+        F.count("*").alias("readings"),
+        F.count_distinct("value").alias("distinct_values"),
+        F.min("value").alias("min_val"),
+        F.max("value").alias("max_val"),
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+    )
+    return crowded.unionByName(_instants_by_sorting(instants.ordinary)).where(F.col("distinct_values") > 1)
+
+
+def _instants_by_sorting(readings: DataFrame) -> DataFrame:
+    """Each instant's running figures as they stand at its greatest value. One sort does for four hash tables."""
+    # Time comes first because it settles most comparisons, while ids tend to begin alike.
+    by_value = Window.partitionBy("ts", "device_id").orderBy("value")
+    so_far = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = readings.select(
+        "device_id",
+        "ts",
+        F.count("*").over(so_far).alias("readings"),
+        F.dense_rank().over(so_far).cast("long").alias("distinct_values"),
+        F.min("value").over(so_far).alias("min_val"),
+        F.max("value").over(so_far).alias("max_val"),
+        F.min("dt").over(so_far).alias("first_dt"),
+        F.max("dt").over(so_far).alias("last_dt"),
+        F.lead("value").over(by_value).isNull().alias("is_last"),
     )
+    return running.where("is_last").drop("is_last")
 
 
 def out_of_range(readings: DataFrame, ranges: DataFrame) -> DataFrame:

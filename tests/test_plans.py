@@ -105,3 +105,9 @@ def test_only_countless_copies_of_a_row_are_merged_before_any_shuffle(spark, exp
     plan = explain(Sequences(rows, ["key"], ["time"], merge=[]).with_neighbours(lambda window: {}), "simple")
     merged_unshuffled = re.findall(r"partial_count.*\n(?:(?!.*Exchange).*\n)*?.*(LeftSemi|LeftAnti)", plan)
     assert set(merged_unshuffled) == {"LeftSemi"}
+
+
+def test_conflicts_hold_no_readings_before_their_one_shuffle(spark, small_tables, explain):
+    plan = explain(readings.conflicting_readings(spark, small_tables), "simple")
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (1, 1)
+    assert "Aggregate" not in plan and "Sort" not in plan.split("Exchange")[1]
