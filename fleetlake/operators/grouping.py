hourly_downsample: shuffle sparse readings instead of their partial figures

Symptom: The query shuffled 192 MB for 0.06 GB of readings.
Evidence: Most devices report about once in an hour, so merging first only turned 5,242,754 kept readings into 4,060,447 partial rows, each over twice as large as a reading.
Fix: Estimate how many readings a partial row would stand for. Up to two, shuffle the readings themselves to bounded tasks and aggregate there, sorting by hour first. Dense data, crowded hours and streams are still merged first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 409 -> 385 s, shuffle 2.01 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.30 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 436 -> 84 MB; at 6 GB of input CPU 1744 -> 1582 s, shuffle 12.02 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 7.80 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 386 -> 325 s, shuffle 1.70 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.28 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 436 -> 84 MB.

@@ -9,9 +9,10 @@ affect only how the work is spread, never the result.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fleetlake.functions.values import uniform_hash
 from fleetlake.settings import SLICE_ROWS, TASK_ROWS
 
 # Only so many of the largest groups count as crowds, so their list doesn't grow with the data.
@@ -27,32 +28,42 @@ class Groups:
 
     `ordinary` is dealt out by key to tasks of about `TASK_ROWS` rows at most, so grouping it takes no further shuffle.
     `crowded` has the groups of about `SLICE_ROWS` rows or more, unshuffled. If there are none, it scans nothing.
+    `merge_ratio` estimates how many ordinary rows would become one if they were merged before the shuffle.
     """
 
     ordinary: DataFrame
     crowded: DataFrame
+    merge_ratio: float
 
 
 def split_groups(rows: DataFrame, *key: Column | str) -> Groups:
     """Set the crowds apart and deal out all other rows. Estimating their sizes takes one scan."""
     spark, group = rows.sparkSession, F.xxhash64(*key)
-    crowds = _largest_groups(rows.select(group.alias("group")))
-    total = crowds.pop(None, 0)
-    size = total - sum(crowds.values())
+    crowds = {row.group: row for row in _largest_groups(rows.select(group.alias("group")))}
+    total = crowds.pop(None, Row(size=0, parts=0))
+    size = total.size - sum(crowd.size for crowd in crowds.values())
     # Spark sizes tasks by compressed bytes, and readings take many times that room once they are sorted.
     tasks = max(math.ceil(size / TASK_ROWS.get(spark)), spark.sparkContext.defaultParallelism)
     is_crowded = group.isin(list(crowds))
-    return Groups(rows.where(~is_crowded).repartition(tasks, *key), rows.where(is_crowded))
+    return Groups(rows.where(~is_crowded).repartition(tasks, *key), rows.where(is_crowded), size / max(total.parts, 1))
 
 
-def _largest_groups(hashes: DataFrame) -> dict[int | None, float]:
-    """The estimated number of rows of each `group` that is a crowd, and under None that of all groups together."""
+def _largest_groups(hashes: DataFrame) -> list[Row]:
+    """The estimated `size` and `parts` of each `group` that is a crowd, and under null those of all groups together.
+
+    A part is what one input split holds of a group. Parts are drawn by hash, so a large one has no better chance.
+    """
     crowd_size = SLICE_ROWS.get(hashes.sparkSession)
     chance = min(_DRAWS_PER_CROWD / crowd_size, 1.0)
-    return dict(
-        hashes.where(F.rand(seed=0) < chance)
+    is_row_drawn, is_part_drawn = F.col("row_lot") < chance, F.col("part_lot") < chance
+    return (
+        hashes.withColumns({"row_lot": F.rand(seed=0), "part_lot": uniform_hash("group", F.spark_partition_id())})
+        .where(is_row_drawn | is_part_drawn)
         .rollup("group")
-        .agg((F.count("*") / chance).alias("size"))
+        .agg(
+            (F.count_if(is_row_drawn) / chance).alias("size"),
+            (F.approx_count_distinct(F.when(is_part_drawn, F.col("part_lot"))) / chance).alias("parts"),
+        )
         .where(F.col("group").isNull() | (F.col("size") >= crowd_size))
         .orderBy(F.desc("size"))
         .limit(MAX_CROWDS + 1)

@@ -10,24 +10,43 @@ from pyspark.sql import functions as F
 from fleetlake.functions import times
 from fleetlake.functions.times import DAY, HOUR, SECOND, floor_div
 from fleetlake.functions.values import is_finite, is_number, is_plausible
+from fleetlake.operators.grouping import split_groups
 from fleetlake.operators.rollup import clean, identified, timed
 from fleetlake.operators.sequences import Sequences, values_at_ranks
 
+# An hour's partial figures take over twice the room of a reading, so they must stand for more than two to save any.
+_USEFUL_MERGE_RATIO = 2
+
 
 def hourly_downsample(readings: DataFrame) -> DataFrame:
-    """Figures per device and UTC hour of measurement, with the hour's first and last kept value."""
+    """Figures per device and UTC hour of measurement, with the hour's first and last kept value.
+
+    It shuffles whichever is smaller: each task's partial figures or, where devices report seldom, the readings
+    themselves. An hour with countless readings is always merged first.
+    """
+    kept = timed(clean(readings))
+    if not kept.isStreaming:
+        hours = split_groups(kept, "device_id", times.hour_start("ts"))
+        if hours.merge_ratio <= _USEFUL_MERGE_RATIO:
+            return _hourly_figures(hours.crowded).unionByName(_hourly_figures(hours.ordinary))
+    return _hourly_figures(kept)
+
+
+def _hourly_figures(kept: DataFrame) -> DataFrame:
     ordered = F.struct("ts", "value")
+    figures = {
+        "readings": F.count("*"),
+        "mean_val": F.avg("value"),
+        "min_val": F.min("value"),
+        "max_val": F.max("value"),
+        "first_val": F.min(ordered)["value"],
+        "last_val": F.max(ordered)["value"],
+    }
+    # Spark sorts to aggregate a struct. The hour comes first because ids tend to begin alike, which slows a sort.
     return (
-        timed(clean(readings))
-        .groupBy("device_id", times.hour_start("ts").alias("hour_start"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("value").alias("mean_val"),
-            F.min("value").alias("min_val"),
-            F.max("value").alias("max_val"),
-            F.min(ordered)["value"].alias("first_val"),
-            F.max(ordered)["value"].alias("last_val"),
-        )
+        kept.groupBy(times.hour_start("ts").alias("hour_start"), "device_id")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("device_id", "hour_start", *figures)
     )
 
 

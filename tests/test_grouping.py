@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake import schemas
-from fleetlake.operators import reading_health
+from fleetlake.operators import reading_health, series
 from fleetlake.operators.grouping import split_groups
 from fleetlake.settings import SLICE_ROWS, TASK_ROWS
 from tests.support import INF, NAN, assert_rows, at, frame, jan
@@ -44,3 +44,22 @@ def test_conflicts_are_the_same_whichever_instants_are_crowded(spark, setting, c
     expected = [("a", NOON, 5, 3, -1.0, 2.0, jan(2), jan(6)), ("", NOON, 2, 2, -INF, INF, jan(3), jan(3))]
     assert_rows(reading_health.conflicts(frame(spark, schemas.RAW, rows)), expected)
     assert_rows(reading_health.conflicts(frame(spark, schemas.RAW, [])), [])
+
+
+@pytest.mark.parametrize(("crowd_size", "copies"), [(1, 1), (4, 1), (1_000, 1), (100, 10)])
+def test_hourly_figures_are_the_same_whatever_is_shuffled(spark, setting, crowd_size, copies):
+    setting(SLICE_ROWS.key, crowd_size)
+    points = [("a", NOON, value) for value in (4.0, 2.0, -1.0, NAN, None)] + [("a", LATER, 0.0), ("a", LATER, 3.0)]
+    points += [("A", LATER, INF), ("", at("1969-12-31 23:59:59"), 1.0), (None, NOON, 1.0), ("a", None, 1.0)]
+    expected = [
+        ("a", NOON, 4 * copies, 2.25, 0.0, 4.0, 2.0, 3.0),
+        ("A", NOON, copies, *[INF] * 5),
+        ("", at("1969-12-31 23:00"), copies, *[1.0] * 5),
+    ]
+    rows = [(*point, jan(1)) for point in points] * copies
+    assert_rows(series.hourly_downsample(frame(spark, schemas.RAW, rows)), expected)
+    assert_rows(series.hourly_downsample(frame(spark, schemas.RAW, [])), [])
+
+
+def test_a_stream_can_be_downsampled(spark, tmp_path):
+    assert series.hourly_downsample(spark.readStream.schema(schemas.RAW).parquet(str(tmp_path))).isStreaming

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators import run_reports
+from fleetlake.operators import run_reports, series
 from fleetlake.operators.sequences import Sequences
 from fleetlake.plans import daily, fleet, ingest, lake, readings, replay
 from fleetlake.settings import SLICE_ROWS
@@ -111,3 +111,20 @@ def test_conflicts_hold_no_readings_before_their_one_shuffle(spark, small_tables
     plan = explain(readings.conflicting_readings(spark, small_tables), "simple")
     assert (plan.count("Exchange"), plan.count("FileScan")) == (1, 1)
     assert "Aggregate" not in plan and "Sort" not in plan.split("Exchange")[1]
+
+
+@pytest.mark.parametrize(
+    ("second", "merged_first"),
+    [
+        pytest.param("id * 3000", [False], id="seldom"),
+        pytest.param("id * 60", [True], id="often"),
+        pytest.param("id % 5000 * 3600", [False], id="often but in different splits"),
+        pytest.param("if(id % 5 = 0, 0, id * 3000)", [True, False], id="seldom but for one crowded hour"),
+    ],
+)
+def test_hours_are_merged_before_the_shuffle_only_where_that_shrinks_it(spark, explain, setting, second, merged_first):
+    setting(SLICE_ROWS.key, 1_000)
+    numbers = spark.range(20_000, numPartitions=4)
+    rows = numbers.selectExpr("string(id % 2) AS device_id", f"timestamp_seconds({second}) AS ts", "id / 4 AS value")
+    before_shuffles = re.findall(r"Exchange.*\n(.*)", explain(series.hourly_downsample(rows), "simple"))
+    assert ["partial_count" in step for step in before_shuffles] == merged_first
